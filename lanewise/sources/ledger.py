@@ -1,0 +1,93 @@
+"""A small JSON document beside the data that says which writes have finished."""
+
+from __future__ import annotations
+
+import json
+import threading
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from lanewise.sources.files import Folder
+
+_VERSIONS_KEPT = 4
+_lock = threading.Lock()
+
+
+class Ledger:
+    """The document of one folder. Each change is a new numbered file, so readers never see half of one."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+
+    def read(self) -> dict:
+        """The current document; empty if none was ever written."""
+        return self._latest()[1]
+
+    def update(self, change: Callable[[dict], dict]) -> tuple[dict, dict]:
+        """Store `change(document)`, trying again if another writer got in first. Returns the old and the new one."""
+        with _lock:
+            while True:
+                version, old = self._latest()
+                new = change(old)
+                if new == old:
+                    return old, new
+                if self._folder.create_text(_file(version + 1), json.dumps(new), f"_ledger/{uuid.uuid4().hex}.draft"):
+                    self._folder.remove_if_made_here(_file(version + 1 - _VERSIONS_KEPT))
+                    return old, new
+                if not self._folder.exists(_file(version + 1)):
+                    raise OSError(f"could not write {self._folder.path(_file(version + 1))}")
+
+    def obsolete(self) -> list[str]:
+        """Old versions that earlier runs left behind."""
+        return [self._folder.path(name) for name in self._folder.glob("_ledger/*.json")[:-_VERSIONS_KEPT]]
+
+    def _latest(self) -> tuple[int, dict]:
+        files = self._folder.glob("_ledger/*.json")
+        if not files:
+            return 0, {}
+        version = int(files[-1].removeprefix("_ledger/").removesuffix(".json"))
+        return version, json.loads(self._folder.read_text(files[-1]))
+
+
+class Output:
+    """A result that is replaced as a whole, such as a snapshot, a panel or a model.
+
+    The earlier result stays readable until its successor is complete.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._folder = Folder(spark, root)
+        self._ledger = Ledger(self._folder)
+
+    def replace(self, write: Callable[[str], None]) -> str:
+        """Let `write` fill a new folder, make that the current one, and return its path."""
+        name = new_load_name()
+        write(self._folder.reserve(name))
+        old, _ = self._ledger.update(lambda _: {"current": name})
+        if old:
+            self._folder.remove_if_made_here(old["current"])
+        return self._folder.path(name)
+
+    def path(self) -> str:
+        """The folder that holds the current result."""
+        document = self._ledger.read()
+        if not document:
+            raise FileNotFoundError(f"nothing has been saved in {self._folder.root}")
+        return self._folder.path(document["current"])
+
+    def obsolete(self) -> list[str]:
+        """Replaced or unfinished results that earlier runs left behind."""
+        current = self._ledger.read().get("current")
+        unused = [self._folder.path(name) for name in self._folder.glob("load=*") if name != current]
+        return unused + self._ledger.obsolete()
+
+
+def new_load_name() -> str:
+    """A folder name for one write that no other write has used."""
+    return f"load={uuid.uuid4().hex}"
+
+
+def _file(version: int) -> str:
+    return f"_ledger/{version:012d}.json"
