@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted forms. Each must match the whole text.
-_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ISO_UTC = _ISO_TIME + r"Z?\z"
-_ISO_OFFSET = _ISO_TIME + r"[+-]\d\d:\d\d\z"
-_DATE_ONLY = r"^\d{4}-\d\d-\d\d\z"
+# The accepted forms. Each must match the whole text. The calendar has no year 0, although a cast accepts one.
+_YEAR = r"(?!0000)\d{4}"
+_ISO_TIME = rf"^{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ISO_UTC = rf"{_ISO_TIME}Z?\z"
+_ISO_OFFSET = rf"{_ISO_TIME}[+-]\d\d:\d\d\z"
+_DATE_ONLY = rf"^{_YEAR}-\d\d-\d\d\z"
 _EPOCH_SECONDS = r"^\d{10}\z"
-_COMPACT = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
-_DAY_FIRST = r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z"
-_HTTP_DATE = r"^[A-Za-z]{3}, (\d\d) [A-Z][a-z]{2} (\d{4}) (\d\d:\d\d:\d\d) GMT\z"
+_COMPACT = rf"^({_YEAR})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
+_DAY_FIRST = rf"^(\d\d)/(\d\d)/({_YEAR}) (\d\d:\d\d:\d\d)\z"
+_HTTP_DATE = rf"^[A-Za-z]{{3}}, (\d\d) [A-Z][a-z][a-z] ({_YEAR}) (\d\d:\d\d:\d\d) GMT\z"
 _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 
@@ -35,8 +36,7 @@ def parse_event_time(raw: Column | str) -> Column:
         .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1T$4Z"))
         .when(text.rlike(_HTTP_DATE), F.regexp_replace(text, _HTTP_DATE, F.format_string("$2-%02d-$1T$3Z", month)))
     )
-    # The calendar has no year 0, although the cast accepts one.
     return F.coalesce(
-        F.when(~iso.startswith("0000"), iso.try_cast("timestamp_ltz")),
+        iso.try_cast("timestamp_ltz"),
         F.when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("bigint"))),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}\z"
 _END = "_lanewise_end"
+_ITEMS = "_lanewise_items"
 _CORRUPT = "_lanewise_corrupt"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
@@ -22,20 +23,21 @@ def with_object(rows: DataFrame, text: Column, schema: str, into: str) -> DataFr
     A marker member is slipped in before the text's last brace. The parser meets it only if that brace closes the
     first object, which exposes trailing content.
     """
-    body = F.rtrim(text, F.lit(_WHITE_SPACE))
-    marked = F.when(
-        body.endswith("}") & body.contains('"'),
-        F.concat(F.left(body, F.length(body) - 1), F.lit(f',"{_END}":""}}')),
-    ).when(body.rlike(_EMPTY_OBJECT), F.lit(f'{{"{_END}":""}}'))
+    body = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    # Cutting bytes saves counting the characters.
+    unclosed = F.substring(body.cast("binary"), 1, F.octet_length(body) - 1).cast("string")
+    marked = F.when(body.endswith("}") & text.contains('"'), F.concat(unclosed, F.lit(f',"{_END}":""}}')))
+    marked = marked.when(text.rlike(_EMPTY_OBJECT), F.lit(f'{{"{_END}":""}}'))
     # Behind a generator, later filters use the parsed value instead of getting their own copy of the parse.
     parsed = rows.withColumn(into, F.explode(F.array(_parse(marked, schema))))
     return parsed.withColumn(into, F.when(_complete(F.col(into)), F.col(into)))
 
 
 def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one JSON value of any kind."""
-    wrapped = _parse(F.concat(F.lit('{"items":['), text, F.lit(f'],"{_END}":""}}')), "items array<string>")
-    return F.coalesce(_complete(wrapped) & (F.size(wrapped["items"]) == 1), F.lit(False))
+    """Whether `text` is exactly one JSON value of any kind: in an array, a marker after it comes second."""
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',"{_END}"],"{_END}":""}}'))
+    parsed = _parse(wrapped, f"{_ITEMS} array<string>")
+    return _complete(parsed) & F.get(parsed[_ITEMS], 1).eqNullSafe(_END)
 
 
 def string_value(member: Column) -> Column:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 BASIC_FACTS = ("events_minute", "latency_minute")
+MAPPABLE_COLUMNS = ("ts_event", "event_type", "ns", "event_id", "severity", "op", "status", "message", "payload_json")
 MAX_LANES = 10_000
 
 _NAME_PART = re.compile(r"[A-Za-z0-9_-]+")
@@ -21,6 +22,9 @@ class Lane:
     `facts` names the fact modules that the lane feeds. With `keep_payload`, the message's payload fills
     status, message and payload_json; otherwise it is discarded. With `keep_raw`, its records are also stored
     untouched, so that they can be parsed again without the broker. Raising `version` replays the topic.
+
+    `mapping` adapts a source that does not send envelopes. It gives parsed columns a SQL expression over the JSON
+    text `line`, such as `{"event_id": "get_json_object(line, '$.issue.key')"}`.
     """
 
     name: str
@@ -29,6 +33,11 @@ class Lane:
     facts: tuple[str, ...] = BASIC_FACTS
     keep_payload: bool = False
     keep_raw: bool = False
+    mapping: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.mapping) - set(MAPPABLE_COLUMNS)):
+            raise ValueError(f"lane {self.name} cannot map {', '.join(unknown)}")
 
     @classmethod
     def define(cls, org: str, domain: str, source: str, stream: str, version: int, **options) -> Lane:

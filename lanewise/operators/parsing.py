@@ -18,7 +18,8 @@ from lanewise.functions.text import filled, or_empty
 from lanewise.lanes import Lane
 
 # The envelope members that are read. The sender's own `source` is not: the lane's name takes its place.
-ENVELOPE_SCHEMA = "ts_event string, event_type string, ns string, event_id string, severity string, op string"
+ENVELOPE_MEMBERS = ("ts_event", "event_type", "ns", "event_id", "severity", "op")
+ENVELOPE_SCHEMA = ", ".join(f"{member} string" for member in ENVELOPE_MEMBERS)
 
 _PAYLOAD_SCHEMA = "payload struct<status: variant, message: variant>"
 _BLANK_LINE = r"^[ \t\r]*\z"
@@ -43,29 +44,34 @@ def decode_lanes(tagged_records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
     Missing members become '', and an unreadable event time becomes the arrival time.
     """
     keeping = [lane.name for lane in lanes if lane.keep_payload]
-    lines = decode_lines(tagged_records, with_payload=bool(keeping))
     envelope = F.col("envelope")
+    lines = decode_lines(tagged_records, with_payload=bool(keeping))
     lines = lines.where(envelope.isNotNull() | ~F.col("line").rlike(_BLANK_LINE))
-    status, message, payload_json = F.lit(""), F.lit(""), F.lit("{}")
+    found = {name: envelope[name] for name in ENVELOPE_MEMBERS}
     if keeping:
         # As text, an object and a string that holds one look alike; reading it as a struct tells them apart.
         wanted = F.col("lane").isin(keeping) & envelope["payload"].startswith("{")
         lines = lines.withColumn("payload", F.when(wanted, F.from_json("line", _PAYLOAD_SCHEMA)["payload"]))
-        payload = F.col("payload")
-        status, message = or_empty(string_value(payload["status"])), or_empty(string_value(payload["message"]))
-        payload_json = F.when(payload.isNotNull(), envelope["payload"]).otherwise(payload_json)
+        found |= {name: string_value(F.col("payload")[name]) for name in ("status", "message")}
+        found["payload_json"] = F.when(F.col("payload").isNotNull(), envelope["payload"])
+
+    def text(column: str, default: str = "") -> Column:
+        value = found.get(column, F.lit(default))
+        for lane in lanes:
+            if column in lane.mapping:
+                value = F.when(F.col("lane") == lane.name, F.expr(lane.mapping[column]).cast("string")).otherwise(value)
+        return F.coalesce(value, F.lit(default))
+
     return lines.select(
         "record_id",
         "line_no",
-        F.coalesce(parse_event_time(envelope["ts_event"]), "ts_ingest").alias("ts_event"),
+        F.coalesce(parse_event_time(text("ts_event")), "ts_ingest").alias("ts_event"),
         "ts_ingest",
         F.col("lane").alias("source"),
-        *(or_empty(envelope[name]).alias(name) for name in ("event_type", "ns", "event_id")),
-        F.lower(or_empty(envelope["severity"])).alias("severity"),
-        or_empty(envelope["op"]).alias("op"),
-        status.alias("status"),
-        message.alias("message"),
-        payload_json.alias("payload_json"),
+        *(text(column).alias(column) for column in ("event_type", "ns", "event_id")),
+        F.lower(text("severity")).alias("severity"),
+        *(text(column).alias(column) for column in ("op", "status", "message")),
+        text("payload_json", "{}").alias("payload_json"),
         F.when(envelope.isNull(), F.col("line")).alias("rejected"),
     )
 

@@ -12,6 +12,7 @@ from lanewise.functions.clock import DAY, HOUR, as_utc, date_of, ingest_lag, ins
 from lanewise.operators.filters import time_lookback, time_slice
 from lanewise.operators.rollups import LAG_CAP_MS, lane
 
+REQUIRED_DIMENSIONS = ("ns", "event_type", "op")
 MAX_CARDINALITY = 10_000
 MAX_LAG = timedelta(minutes=5)
 MAX_DRIFT = 0.25
@@ -48,7 +49,7 @@ def check_non_empty(counts: DataFrame, lanes: DataFrame, now: datetime) -> DataF
     return periods.withColumn("passed", F.col("fact_rows") > 0)
 
 
-def check_dim_hygiene(counts: DataFrame, dimensions: Sequence[str] = ("ns", "event_type", "op")) -> DataFrame:
+def check_dim_hygiene(counts: DataFrame, dimensions: Sequence[str] = REQUIRED_DIMENSIONS) -> DataFrame:
     """Per lane and required dimension, the rollup rows in which it is '' and the events behind them."""
 
     def blanks(dimension: str) -> Column:

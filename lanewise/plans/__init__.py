@@ -4,3 +4,23 @@ A plan only wires things up: it reads its tables, hands them to the operators an
 Plans that store something do so in a new warehouse in the session's shared folder. Where SQL can state a plan's
 result, `sql/<plan>.sql` does so in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = "ingest streams views facts dashboard quality exports delivery reliability signals enrichment".split()
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

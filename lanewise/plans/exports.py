@@ -13,14 +13,14 @@ from lanewise.warehouse import Warehouse, layers, snapshots
 
 def export_parsed_csv(spark: SparkSession, data_dir: str, name: str = "parsed") -> DataFrame:
     """Snapshot all parsed events, ordered by event time and id."""
-    return snapshots.export_parsed(Warehouse.scratch(spark), name, events(spark, data_dir))
+    return snapshots.export(Warehouse.scratch(spark), name, snapshots.parsed_rows(events(spark, data_dir)))
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str, name: str = "counts") -> DataFrame:
     """Store the count rollup, and snapshot its minutes and counts in order of time."""
     warehouse = Warehouse.scratch(spark)
     warehouse.table(layers.COUNTS).replace(rollups.events_minute(events(spark, data_dir)))
-    return snapshots.export_fact(warehouse, name)
+    return snapshots.export(warehouse, name, snapshots.fact_rows(warehouse))
 
 
 def peek_recent(spark: SparkSession, data_dir: str, lane: str = ORDER_LANE, now: datetime = NOW) -> DataFrame:

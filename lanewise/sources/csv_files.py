@@ -25,7 +25,8 @@ _ESCAPES = {"\\": "\\x5c", "\n": "\\n", "\r": "\\r", "\0": "\\0", "\ufeff": "\\u
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` into the new folder `path`. Sorted rows stay sorted across the files, taken in name order."""
     escaped = rows.withColumns({name: _escape(F.col(name)) for name in _text_columns(rows)})
-    escaped.write.options(**_OPTIONS).csv(path)
+    # A lone blank value needs quotes, or its line would be skipped as empty.
+    escaped.write.options(**_OPTIONS, quoteAll=len(rows.columns) == 1).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -15,6 +15,7 @@ from lanewise.operators import panels
 from lanewise.operators.merging import union_all
 from lanewise.session import run_concurrently
 from lanewise.sources.tables import Scope
+from lanewise.specs import FactSpec
 from lanewise.warehouse import layers
 from lanewise.warehouse.store import Warehouse
 
@@ -58,6 +59,12 @@ def refresh(
     return dict(run_concurrently(warehouse.spark, writes))
 
 
+def declared_panels(warehouse: Warehouse, spec: FactSpec, start: datetime, end: datetime) -> dict[str, DataFrame]:
+    """The panels of a fact's spec by title. Their SQL gets the time range as the parameters `:start` and `:end`."""
+    catalog, time_range = warehouse.catalog(), {"start": as_utc(start), "end": as_utc(end)}
+    return {title: catalog.select(statement, time_range) for title, statement in spec.panels.items()}
+
+
 def summary(results: Mapping[str, DataFrame]) -> DataFrame:
     """One row per panel: its `row_count`, and the `total` of its numeric column, null if it has none."""
 

@@ -85,12 +85,19 @@ def reparse_raw(warehouse: Warehouse, lanes: Sequence[Lane]) -> None:
     events = parsing.parsed_events(parsing.decode_lanes(raw, lanes))
     if parsed.is_empty():
         parsed.append(events)
-    elif days := dates_of(events, "ts_event"):
-        touched = Scope(days.start, days.end, names)
-        landed_since = raw.groupBy(F.col("lane").alias("source")).agg(F.min("ts_ingest").alias("landed_since"))
-        stored = parsed.read(touched).join(landed_since, "source", "left")
-        older = stored.where("landed_since IS NULL OR ts_ingest < landed_since").drop("landed_since")
-        parsed.replace(older.unionByName(events), touched)
+        return
+    first_landed = raw.groupBy(F.col("lane").alias("source")).agg(F.min("ts_ingest").alias("first_landed"))
+    superseded = F.coalesce(F.col("ts_ingest") >= F.col("first_landed"), F.lit(False))
+
+    def stored(scope: Scope) -> DataFrame:
+        return parsed.read(scope).join(first_landed, "source", "left")
+
+    with cached(events):
+        # A new mapping can move an event to another date, so its old date has to be rewritten as well.
+        old_times = stored(Scope(lanes=names)).where(superseded).select("ts_event")
+        if days := dates_of(events.select("ts_event").union(old_times), "ts_event"):
+            touched = Scope(days.start, days.end, names)
+            parsed.replace(stored(touched).where(~superseded).drop("first_landed").unionByName(events), touched)
 
 
 def ingest_changes(

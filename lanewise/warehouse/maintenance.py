@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, date_of
+from lanewise.functions.clock import DAY, date_of, utc_date
 from lanewise.operators.merging import union_all
 from lanewise.sources.tables import Scope, Table
 from lanewise.specs import FactSpec, build_fact
@@ -81,9 +81,12 @@ def backfill(
     fact = build_fact(spec, tables, period)
     table = declared_table(warehouse, spec, fact)
     first, last = window or (date.min, date.max)
-    lost = [day for day in table.dates() if first <= day <= last and not layers.PARSED_RETENTION.keeps(day, date_of(now))]
-    if lost:
-        raise BackfillRefused(f"the parsed input of {spec.name} has expired for {lost[0]} through {lost[-1]}")
+    if spec.split_by_date:
+        oldest = min((day for day in table.dates() if first <= day <= last), default=None)
+    else:
+        oldest = table.read().agg(utc_date(F.min(spec.bucket_column))).first()[0]
+    if oldest and not layers.PARSED_RETENTION.keeps(oldest, date_of(now)):
+        raise BackfillRefused(f"the parsed input of {spec.name} has expired for {oldest}")
     return table.replace(fact, Scope(first, last))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -28,34 +28,31 @@ class Comparison(NamedTuple):
     differences: DataFrame
 
 
-def parsed_columns(parsed: DataFrame) -> DataFrame:
-    """What a snapshot keeps of parsed events: the columns that do not depend on when they were fed."""
-    return parsed.select("ts_event", *filled("source", "event_type", "ns", "event_id", "severity", "op", "status"))
+def parsed_rows(parsed: DataFrame) -> DataFrame:
+    """What a snapshot keeps of parsed events: the columns that do not depend on when they were fed, by time and id."""
+    kept = parsed.select("ts_event", *filled("source", "event_type", "ns", "event_id", "severity", "op", "status"))
+    return kept.orderBy("ts_event", "event_id")
 
 
-def export(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Save `rows` in their order as the snapshot `name`, replacing an earlier one, and return them as read back."""
-    path = warehouse.output("snapshots", name).replace(partial(write_csv, rows))
-    return read_csv(warehouse.spark, path, rows.schema)
-
-
-def export_parsed(warehouse: Warehouse, name: str, parsed: DataFrame) -> DataFrame:
-    """Snapshot parsed events by event time and id. The sort is by ranges, so every task writes a file of its own."""
-    return export(warehouse, name, parsed_columns(parsed).orderBy("ts_event", "event_id"))
-
-
-def export_fact(
-    warehouse: Warehouse, name: str, table: str = layers.COUNTS.name, columns: Sequence[str] = DEFAULT_FACT_COLUMNS
-) -> DataFrame:
-    """Snapshot `columns` of a stored table or view, ordered by the first of them."""
-    return export(warehouse, name, warehouse.catalog()[table].select(*columns).orderBy(columns[0]))
-
-
-def export_query(
-    warehouse: Warehouse, name: str, statement: str, parameters: Mapping[str, object] | None = None
+def fact_rows(
+    warehouse: Warehouse, table: str = layers.COUNTS.name, columns: Sequence[str] = DEFAULT_FACT_COLUMNS
 ) -> DataFrame:
-    """Snapshot the result of a SELECT, in the order that it asks for."""
-    return export(warehouse, name, warehouse.catalog().select(statement, parameters))
+    """What a snapshot keeps of a stored table or view: `columns`, ordered by the first of them."""
+    catalog = warehouse.catalog()
+    if table not in catalog:
+        raise ValueError(f"unknown table {table!r}")
+    return catalog[table].select(*columns).orderBy(columns[0])
+
+
+def export(warehouse: Warehouse, name: str, rows: DataFrame | str) -> DataFrame:
+    """Save `rows`, or the result of a SELECT, as the snapshot `name` and return it as read back.
+
+    An earlier snapshot of that name is replaced. Spark sorts by ranges, so ordered rows are written by many tasks.
+    """
+    output = warehouse.output("snapshots", name)
+    if isinstance(rows, str):
+        rows = warehouse.catalog().select(rows)
+    return read_csv(warehouse.spark, output.replace(partial(write_csv, rows)), rows.schema)
 
 
 def compare(warehouse: Warehouse, name: str, rows: DataFrame) -> Comparison:

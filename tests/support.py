@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -36,11 +39,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def event(**values) -> dict:
+def event(payload: Mapping | None = None, **values) -> dict:
     """A parsed event with plain defaults, which arrives the moment it happens unless told otherwise."""
     ts_event = values.get("ts_event", NOON)
     defaults = dict(source="app_logs", event_type="log", ns="shop", event_id="e-1", severity="info", op="c")
-    return {"ts_event": ts_event, "ts_ingest": ts_event, **defaults, **values}
+    return {"ts_event": ts_event, "ts_ingest": ts_event, "payload_json": json.dumps(payload or {}), **defaults, **values}
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -54,6 +57,24 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(result, *columns))
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def data_files(folder: Path, containing: str = "") -> set[Path]:
+    """The Parquet files under `folder` whose path contains the given text."""
+    return {path for path in folder.rglob("*.parquet") if containing in str(path)}
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of `statement` in DuckDB, over the input tables in `folder`."""
     with duckdb.connect() as connection:
