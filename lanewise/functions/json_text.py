@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WHITE_SPACE = " \t\r\n"
-_EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}\z"
+_EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 _END = "_lanewise_end"
 _ITEMS = "_lanewise_items"
 _CORRUPT = "_lanewise_corrupt"
