@@ -31,8 +31,8 @@ def bucket_of(moment: datetime, width: timedelta) -> int:
 
 
 def start_of(number: int, width: timedelta) -> datetime:
-    """The moment at which the bucket with this number begins."""
-    return _EPOCH + number * width
+    """The moment at which the bucket with this number begins, or the nearest one that Python's calendar has."""
+    return _EPOCH + min(max(number, bucket_of(datetime.min, width)), bucket_of(datetime.max, width)) * width
 
 
 def micros(span: timedelta) -> int:

@@ -18,7 +18,18 @@ DIMENSIONS = 64
 # Words share this many frequency slots, which bounds the fitted weights at 1 MiB whatever the data.
 FREQUENCY_SLOTS = 1 << 18
 
-_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{So}]|[\p{L}\p{M}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+|0"
+# What counts as a word: a text without letters or digits as a whole, a number, a lower-case or capitalized run, an
+# acronym, one character of a script that has no spaces, or a run of a script that has no case.
+_WORD = "|".join(
+    (
+        r"\A[^\p{L}\p{N}]++\z",
+        r"\p{N}++",
+        r"\p{Lu}?[\p{Ll}\p{M}]++",
+        r"\p{Lu}+(?!\p{Ll})",
+        r"[\u3040-\u9fff]",
+        r"\p{L}[\p{Lo}\p{M}]*+",
+    )
+)
 
 
 def distinct_messages(parsed: DataFrame) -> DataFrame:
@@ -30,9 +41,18 @@ def distinct_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_words(messages: DataFrame) -> DataFrame:
+    """Add `words`, the hashes of all of a message's words. Case is ignored, and all numbers are the same word."""
+
+    def hashed(word: Column) -> Column:
+        return F.xxhash64(F.when(F.ascii(word).between(ord("0"), ord("9")), "0").otherwise(F.lower(word)))
+
+    return messages.withColumn("words", F.transform(F.regexp_extract_all("message", F.lit(_WORD), 0), hashed))
+
+
 def fit_word_weights(messages: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each slot, over distinct `messages`."""
-    slots = F.transform(_word_hashes("message"), lambda word: F.pmod(word, F.lit(FREQUENCY_SLOTS)))
+    """The inverse document frequency of each slot, over distinct messages `with_words`."""
+    slots = F.transform("words", lambda word: F.pmod(word, F.lit(FREQUENCY_SLOTS)))
     # Every message also counts in one slot past the end, which so holds the number of messages.
     seen = F.array_append(F.array_distinct(slots), FREQUENCY_SLOTS)
     counted = messages.select(F.explode(seen).alias("slot")).groupBy("slot").count().toArrow()
@@ -42,7 +62,7 @@ def fit_word_weights(messages: DataFrame) -> np.ndarray:
 
 
 def embed(messages: DataFrame, word_weights: np.ndarray) -> DataFrame:
-    """Add `embedding`, a unit vector over the whole message. Messages that differ only in numbers get the same."""
+    """Replace the `words` of each message by `embedding`, a unit vector."""
     shared_weights = messages.sparkSession.sparkContext.broadcast(word_weights)
 
     @F.arrow_udf("array<float>")
@@ -57,7 +77,7 @@ def embed(messages: DataFrame, word_weights: np.ndarray) -> DataFrame:
         offsets = np.arange(len(words) + 1, dtype=np.int32) * DIMENSIONS
         return pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
 
-    return messages.withColumn("embedding", project(_word_hashes("message")))
+    return messages.withColumn("embedding", project("words")).drop("words")
 
 
 def link_across_sources(embedded: DataFrame, lane: str) -> DataFrame:
@@ -67,10 +87,3 @@ def link_across_sources(embedded: DataFrame, lane: str) -> DataFrame:
     others = embedded.where(F.size(F.array_remove(sources, lane)) > 0)
     candidates = others.select(F.col("message").alias("linked_message"), "embedding")
     return nearest_neighbours(own, candidates, "linked_message", DIMENSIONS).drop("embedding")
-
-
-def _word_hashes(message: str) -> Column:
-    """The hashed words of a message. CamelCase is split, all numbers read 0, and text without words is one word."""
-    spaced = F.regexp_replace(message, r"(?<=\p{Ll})(?=\p{Lu})", " ")
-    words = F.regexp_extract_all(F.regexp_replace(F.lower(spaced), r"\p{N}+", "0"), F.lit(_WORD), 0)
-    return F.transform(F.when(F.size(words) > 0, words).otherwise(F.array(message)), lambda word: F.xxhash64(word))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import as_utc, instant
+from lanewise.functions.clock import MINUTE, as_utc, bucket_number, instant, start_of
 
 
 def time_range(rows: DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
@@ -26,6 +26,12 @@ def time_lookback(rows: DataFrame, column: str, span: timedelta, now: datetime)
     return rows.where(F.col(column) >= instant(as_utc(now) - span))
 
 
+def time_span(rows: DataFrame, column: str) -> tuple[datetime, datetime] | None:
+    """The first and the last minute that `rows` touch, or None if there are no rows. Runs a job."""
+    first, last = rows.agg(bucket_number(F.min(column), MINUTE), bucket_number(F.max(column), MINUTE)).first()
+    return None if first is None else (start_of(first, MINUTE), start_of(last, MINUTE))
+
+
 def apply_rules(rows: DataFrame, include: Iterable[str] = (), exclude: Iterable[str] = ()) -> DataFrame:
     """The rows for which every `include` condition holds and no `exclude` one does. Null does not hold."""
     for rule in include:

@@ -18,6 +18,7 @@ from lanewise.functions.clock import HOUR, MINUTE, bucket_number, bucket_of, buc
 from lanewise.operators.dimensions import is_error_log, is_type, keyed_by_payload
 from lanewise.operators.filters import time_slice
 from lanewise.operators.merging import merge_additive
+from lanewise.operators.skew import spread
 from lanewise.operators.tickets import has_status
 
 
@@ -81,13 +82,12 @@ def lag_correlation(aligned: DataFrame, pairs: Sequence[tuple[str, str]], max_la
     """For each pair of `align`ed minute series and each lag, the Pearson correlation of the first with the second
     `lag_minutes` later. It is null where either is constant. A peak at a positive lag means that the first leads.
     """
-    minutes = aligned.withColumn("minute", bucket_number("bucket", MINUTE))
-    # Both sides carry every series, so that they share one scan of the events.
-    values = F.struct(*sorted({name for pair in pairs for name in pair}))
+    # Both sides of the join read this one shuffle, which also spreads the fan-out over all tasks.
+    values = F.struct(*sorted({name for pair in pairs for name in pair})).alias("values")
+    minutes = spread(aligned.select(bucket_number("bucket", MINUTE).alias("minute"), values), "minute")
     lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag_minutes")
-    leading = minutes.select("minute", values.alias("first"), lags)
-    shifted = leading.withColumn("minute", F.col("minute") + F.col("lag_minutes"))
-    together = shifted.join(minutes.select("minute", values.alias("second")), "minute", "left")
+    leading, following = minutes.toDF("minute", "first").select("*", lags), minutes.toDF("later", "second")
+    together = leading.join(following, F.expr("minute + lag_minutes <=> later"), "left")
 
     def pearson(first: str, second: str) -> Column:
         x, y = F.col("first")[first], F.col("second")[second]

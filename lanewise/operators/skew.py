@@ -16,6 +16,11 @@ TILE_COLUMNS = ("_left_tile", "_right_tile")
 TILE_ROWS = 2048
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows` hashed over all shuffle partitions, even if they are so few that Spark would pool them into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tile(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> tuple[DataFrame, DataFrame]:
@@ -48,9 +53,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ti
     """The inner join of `left` and `right` on `keys`, repeats multiplied, with heavy keys spread over tiles."""
     left_tiles, right_tiles = tile(_numbered(left, "_left_copy"), _numbered(right, "_right_copy"), keys, tile_rows)
     on = [*keys, *TILE_COLUMNS]
-    # An explicit partition count keeps small inputs with a large output from being pooled into a few tasks.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = left_tiles.repartition(partitions, *on).join(right_tiles.repartition(partitions, *on), on)
+    pairs = spread(left_tiles, *on).join(spread(right_tiles, *on), on)
     return pairs.drop("_left_copy", "_right_copy", *TILE_COLUMNS)
 
 

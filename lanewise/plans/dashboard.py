@@ -6,7 +6,6 @@ A panel on its own rolls up only the arrivals that it can show, so the scan skip
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,6 @@ from lanewise.operators import panels, rollups
 from lanewise.operators.filters import time_lookback
 from lanewise.operators.panels import DEFAULT_RANGE
 from lanewise.plans.inputs import NOW, events
-from lanewise.session import run_concurrently
 from lanewise.warehouse import Warehouse, dashboard, layers
 
 
@@ -86,13 +84,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store both rollups, write every panel, and return each panel's row count and total."""
     warehouse, parsed = Warehouse.scratch(spark), events(spark, data_dir)
-    run_concurrently(
-        spark,
-        [
-            partial(warehouse.table(layers.COUNTS).replace, rollups.events_minute(parsed)),
-            partial(warehouse.table(layers.LATENCY).replace, rollups.latency_minute(parsed)),
-        ],
-    )
+    warehouse.replace_all({layers.COUNTS: rollups.events_minute(parsed), layers.LATENCY: rollups.latency_minute(parsed)})
     return dashboard.summary(dashboard.refresh(warehouse, parsed, now, span))
 
 

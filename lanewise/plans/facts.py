@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from lanewise.specs import FactSpec
 from lanewise.warehouse import Warehouse, facts, layers
 from lanewise.warehouse.catalog import Catalog
 
-PROBLEM_LANES = ("app_logs", "splunk_alerts", "dynatrace_alerts")
-
 
 def fact_events_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shared count rollup, and serve it as the event rate view."""
@@ -98,13 +94,11 @@ def lane_fact_modules(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("module", "lane", "day").agg(F.count("*").alias("fact_rows"), F.sum("amount").alias("total"))
 
 
-def fact_from_spec(
-    spark: SparkSession, data_dir: str, spec: FactSpec | None = None, lanes: Sequence[str] = PROBLEM_LANES
-) -> DataFrame:
-    """Build, store and check a fact declared over `lanes`; by default, the errors and warnings per team and hour."""
+def fact_from_spec(spark: SparkSession, data_dir: str, spec: FactSpec | None = None) -> DataFrame:
+    """Build, store and check a declared fact; by default, the errors and warnings per team and hour."""
     spec = spec or FactSpec.bundled("fact_team_problems_hour")
     lookups = {name: read_table(spark, data_dir, name) for name in ("dim_service", "severity_map")}
-    tables = Catalog.over_events(events(spark, data_dir), lanes, **lookups)
+    tables = Catalog.over_events(events(spark, data_dir), **lookups)
     return facts.write_declared(Warehouse.scratch(spark), spec, tables)
 
 

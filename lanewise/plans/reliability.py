@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import causes, entities, incidents, services
 from lanewise.plans.inputs import ORDER_LANE, events
-from lanewise.session import run_concurrently
 from lanewise.sources.datasets import read_table, read_tables
 from lanewise.warehouse import Warehouse, layers
 
@@ -46,14 +43,9 @@ def order_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def deploy_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store deploys and incidents per service and minute, and count the incidents within 30 minutes of each deploy."""
     warehouse, parsed = Warehouse.scratch(spark), events(spark, data_dir)
-    deploys, reports = run_concurrently(
-        spark,
-        [
-            partial(warehouse.table(layers.DEPLOYS).replace, incidents.service_minute(parsed, "deploy")),
-            partial(warehouse.table(layers.INCIDENTS).replace, incidents.service_minute(parsed, "incident")),
-        ],
-    )
-    return incidents.deploy_incidents(deploys.read(), reports.read())
+    counted = {layers.DEPLOYS: "deploy", layers.INCIDENTS: "incident"}
+    warehouse.replace_all({spec: incidents.service_minute(parsed, event_type) for spec, event_type in counted.items()})
+    return incidents.deploy_incidents(warehouse.table(layers.DEPLOYS).read(), warehouse.table(layers.INCIDENTS).read())
 
 
 def deploys_before_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,8 @@ def check_fact(spec: FactSpec, fact: DataFrame) -> DataFrame:
 
 def _selected_rows(spec: FactSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = union_all(tables[name] for name in spec.inputs).select("*", lane(), ingest_lag().alias("lag_ms"))
+    if spec.lanes:
+        rows = rows.where(F.col("source").isin(*spec.lanes))
     if isinstance(spec.severity_map, str):
         rows = canonicalize_severity(rows, tables[spec.severity_map])
     elif spec.severity_map:

@@ -70,8 +70,8 @@ class JoinSpec:
 class FactSpec:
     """What a fact reads, which rows it keeps, how it groups and measures them, and how it is stored and checked.
 
-    `severity_map` is the name of a mapping table, or the mapping itself. `dimensions` are SQL expressions for the
-    keys that are not plain columns.
+    `lanes`, if given, narrows the inputs to those sources. `severity_map` is the name of a mapping table, or the
+    mapping itself. `dimensions` are SQL expressions for the keys that are not plain columns.
     """
 
     name: str
@@ -81,6 +81,7 @@ class FactSpec:
     measures: tuple[MeasureSpec, ...]
     purpose: str = ""
     time: str = "ts_ingest"
+    lanes: tuple[str, ...] = ()
     payload_members: tuple[str, ...] = ()
     joins: tuple[JoinSpec, ...] = ()
     dimensions: Mapping[str, str] = field(default_factory=dict)
@@ -136,7 +137,7 @@ class FactSpec:
         built = ("name", "grain", "inputs", "dimensions", "measures", "filters", "retention", "quality_checks")
         refuse_unknown("sections", fact, (*built, "backfill", "panels", "purpose", "security", "ml_features", "owners"))
         grain = _section(fact, "grain", "bucket", "keys", "time")
-        inputs = _section(fact, "inputs", "parsed_tables", "payload_members", "joins")
+        inputs = _section(fact, "inputs", "parsed_tables", "lanes", "payload_members", "joins")
         filters = _section(fact, "filters", "include", "exclude", "canonicalize")
         storage = _section(fact, "retention", "ttl_days", "ttl_years", "partition_by", "order_by")
         dimensions = fact.get("dimensions") or []
@@ -155,6 +156,7 @@ class FactSpec:
             keys=tuple(grain.get("keys") or ()),
             time=grain.get("time", "ts_ingest"),
             inputs=tuple(inputs["parsed_tables"]),
+            lanes=tuple(inputs.get("lanes") or ()),
             payload_members=tuple(inputs.get("payload_members") or ()),
             joins=tuple(map(JoinSpec.from_dict, inputs.get("joins") or ())),
             dimensions={entry["name"]: entry["expr"] for entry in dimensions if "expr" in entry},

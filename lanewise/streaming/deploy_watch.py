@@ -13,35 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.functions.clock import DAY, bucket_number
+from lanewise.functions.clock import bucket_number, bucket_start, date_of
+from lanewise.operators.filters import time_span
 from lanewise.operators.incidents import NEARBY, deploy_incident_minutes, service_minute
 from lanewise.operators.merging import merge_additive
-from lanewise.session import cached, run_concurrently
-from lanewise.sources.tables import Batch, Scope, Table
+from lanewise.session import cached
+from lanewise.sources.tables import Batch, Scope, TableSpec
 from lanewise.streaming import runner
 from lanewise.warehouse import Warehouse, layers
-from lanewise.warehouse.facts import dates_of
 
 
 def update(warehouse: Warehouse, events: DataFrame, batch: Batch | None = None) -> None:
     """Count new deploys and incidents, and write the pairs of minutes near them afresh."""
-    deploys, incidents = warehouse.table(layers.DEPLOYS), warehouse.table(layers.INCIDENTS)
-    with cached(service_minute(events, "deploy")) as deployed, cached(service_minute(events, "incident")) as reported:
-        news = deployed.union(reported)
-        if not (days := dates_of(news, "t_min")):
-            return
-        run_concurrently(
-            warehouse.spark, [partial(deploys.append, deployed, batch), partial(incidents.append, reported, batch)]
-        )
+    with cached(service_minute(events, "deploy")) as deploys, cached(service_minute(events, "incident")) as incidents:
         block = bucket_number("t_min", NEARBY)
-        affected = news.select("service", F.explode(F.sequence(block - 1, block + 1)).alias("block")).distinct()
+        affected = deploys.union(incidents).select("service", F.explode(F.sequence(block - 1, block + 1)).alias("block"))
+        if not (span := time_span(affected.select(bucket_start(F.col("block"), NEARBY).alias("start")), "start")):
+            return
+        warehouse.append_all({layers.DEPLOYS: deploys, layers.INCIDENTS: incidents}, batch)
 
-        def near_news(table: Table) -> DataFrame:
-            stored = table.scan(Scope(days.start - DAY, days.end + DAY)).withColumn("block", block)
-            near = stored.join(affected, ["service", "block"], "left_semi")
+        def affected_minutes(spec: TableSpec) -> DataFrame:
+            stored = warehouse.table(spec).scan(Scope(*map(date_of, span))).withColumn("block", block)
+            near = stored.join(affected.distinct(), ["service", "block"], "left_semi")
             return merge_additive(near.select("t_min", "service", "c"), ["t_min", "service"])
 
-        pairs = deploy_incident_minutes(near_news(deploys), near_news(incidents))
+        pairs = deploy_incident_minutes(affected_minutes(layers.DEPLOYS), affected_minutes(layers.INCIDENTS))
         warehouse.table(layers.DEPLOY_INCIDENTS).append(pairs, batch)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.lanes import find_lane
 from lanewise.operators import rollups
-from lanewise.session import cached
 from lanewise.sources.tables import Batch
 from lanewise.streaming import runner
 from lanewise.warehouse import Warehouse, layers
@@ -36,9 +35,7 @@ def start_event_log(warehouse: Warehouse, events: DataFrame, every: timedelta |
     """Store a stream of parsed `events`, each under its event date however late, and count it in its arrival minute."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            warehouse.table(layers.EVENT_LOG).append(rows, batch)
-            warehouse.table(layers.COUNTS).append(rollups.events_minute(rows), batch)
+        warehouse.append_all({layers.EVENT_LOG: rows, layers.COUNTS: rollups.events_minute(rows)}, batch)
 
     return runner.start(warehouse, "event_log", events, store, [layers.COUNTS], every)
 

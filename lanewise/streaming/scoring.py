@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.functions.clock import HOUR, bucket_number, floor_to, start_of
+from lanewise.functions.clock import HOUR, bucket_of, date_of, floor_to, start_of
 from lanewise.operators import surprisal
-from lanewise.session import cached
+from lanewise.operators.filters import time_span
 from lanewise.sources.tables import Batch, Scope
 from lanewise.streaming import runner
 from lanewise.warehouse import Warehouse, layers
@@ -24,24 +24,22 @@ def score_batch(warehouse: Warehouse, events: DataFrame, batch: Batch | None = N
     in arrival order, it makes no difference where they are cut; a straggler gets the score of its own hour.
     """
     evidence, history = warehouse.table(layers.SCORE_EVIDENCE), warehouse.table(layers.SCORE_HISTORY)
-    with cached(events):
-        first, last = events.agg(*(bucket_number(edge("ts_ingest"), HOUR) for edge in (F.min, F.max))).first()
-        if first is None:
-            return
-        evidence.append(surprisal.hourly_evidence(events), batch)
-
-        due = first
-        if refreshed := history.dates():
-            newest = history.read(Scope(start=refreshed[-1])).agg(bucket_number(F.max("asof_ts"), HOUR))
-            due = newest.first()[0] + 1
-        if due <= last:
-            still_counting = evidence.scan(Scope(start=start_of(due, HOUR).date()))
-            history.append(surprisal.hourly_scores(still_counting, due, last), batch)
-
-        scores = history.read(Scope(start_of(first, HOUR).date(), start_of(last, HOUR).date()))
-        stamped = events.withColumn("asof_ts", floor_to("ts_ingest", HOUR))
-        scored = surprisal.attach_scores(stamped, scores, on=["asof_ts", *surprisal.KIND])
-        warehouse.table(layers.SCORED_EVENTS).append(scored, batch)
+    if not (arrivals := time_span(events, "ts_ingest")):
+        return
+    evidence.append(surprisal.hourly_evidence(events), batch)
+
+    first_due, last_due = (bucket_of(arrival, HOUR) for arrival in arrivals)
+    if refreshed := history.dates():
+        _, newest = time_span(history.read(Scope(start=refreshed[-1])), "asof_ts")
+        first_due = bucket_of(newest, HOUR) + 1
+    if first_due <= last_due:
+        still_counting = evidence.scan(Scope(start=date_of(start_of(first_due, HOUR))))
+        history.append(surprisal.hourly_scores(still_counting, first_due, last_due), batch)
+
+    scores = history.read(Scope(*map(date_of, arrivals)))
+    stamped = events.withColumn("asof_ts", floor_to("ts_ingest", HOUR))
+    scored = surprisal.attach_scores(stamped, scores, on=["asof_ts", *surprisal.KIND])
+    warehouse.table(layers.SCORED_EVENTS).append(scored, batch)
 
 
 def start_scoring(warehouse: Warehouse, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -24,6 +24,6 @@ def refresh_message_vectors(warehouse: Warehouse, parsed: DataFrame) -> DataFram
 
     All vectors are made anew, since only vectors under the same word weights can be compared.
     """
-    with cached(embeddings.distinct_messages(parsed)) as messages:
+    with cached(embeddings.with_words(embeddings.distinct_messages(parsed))) as messages:
         vectors = embeddings.embed(messages, embeddings.fit_word_weights(messages))
         return warehouse.save("enrich_message_vectors", vectors)

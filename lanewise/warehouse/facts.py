@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import date, datetime
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, HOUR, utc_date
+from lanewise.functions.clock import DAY, HOUR, date_of, utc_date
 from lanewise.lanes import Lane
 from lanewise.operators import quality, rollups
+from lanewise.operators.filters import time_range, time_span
 from lanewise.operators.merging import merge_additive
-from lanewise.session import cached, run_concurrently
+from lanewise.session import cached
 from lanewise.sources.tables import EVERYTHING, Batch, Scope, Table, TableSpec
 from lanewise.specs import FactSpec, build_fact, check_fact
 from lanewise.warehouse import layers
@@ -23,47 +23,22 @@ from lanewise.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 
-def dates_of(rows: DataFrame, time: str) -> Scope | None:
-    """The range of UTC dates that `rows` touch, or None if there are no rows."""
-    start, end = rows.agg(utc_date(F.min(time)), utc_date(F.max(time))).first()
-    return Scope(start, end) if start else None
-
-
 def rebuild_modules(warehouse: Warehouse, parsed: DataFrame, lanes: Sequence[Lane]) -> None:
     """Recompute every shared rollup from the events of the lanes that enable its module."""
-    run_concurrently(
-        warehouse.spark,
-        [
-            partial(warehouse.table(module.table).replace, module.build(events))
-            for module, events in _enabled_modules(parsed, lanes)
-        ],
-    )
+    warehouse.replace_all({module.table: module.build(events) for module, events in _enabled_modules(parsed, lanes)})
 
 
-def module_updates(
+def fact_additions(
     warehouse: Warehouse, parsed: DataFrame, lanes: Sequence[Lane], batch: Batch | None
-) -> Iterator[Callable[[], object]]:
-    """The writes that add newly parsed events to the shared rollups of the modules that their lanes enable."""
+) -> dict[TableSpec, DataFrame]:
+    """The rows that newly parsed events add to the shared rollups of the modules that their lanes enable."""
+    additions = {}
     for module, events in _enabled_modules(parsed, lanes):
         if module.table is layers.LATENCY:
-            yield partial(update_latency, warehouse, events, batch)
+            additions |= _latency_additions(warehouse, events, batch)
         else:
-            yield partial(warehouse.table(module.table).append, module.build(events), batch)
-
-
-def update_latency(warehouse: Warehouse, parsed: DataFrame, batch: Batch | None) -> None:
-    """Add new events to the lag histograms, and write the percentiles of the minutes they touch afresh.
-
-    The percentiles come from the stored histograms, so they cover a whole minute however many batches it spans.
-    """
-    histograms, latency = warehouse.table(layers.LAG_HISTOGRAM), warehouse.table(layers.LATENCY)
-    if latency.has(batch) or not (days := dates_of(parsed, "ts_ingest")):
-        return
-    histograms.append(rollups.lag_histogram(parsed), batch)
-    keys = list(rollups.LATENCY_KEYS)
-    touched = parsed.select(rollups.arrival_minute(), "ns", rollups.lane()).distinct()
-    stored = histograms.scan(days).drop("dt").join(touched, keys, "left_semi")
-    latency.append(rollups.lag_percentiles(merge_additive(stored, [*keys, "lag_ms"])), batch)
+            additions[module.table] = module.build(events)
+    return additions
 
 
 def roll_up_counts(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> None:
@@ -118,22 +93,32 @@ def publish_gated(
     read back from the published table.
     """
     keys = ["lane", "day"]
-    published, held = warehouse.table(layers.COUNTS_PUBLISHED), warehouse.table(layers.COUNTS_HELD)
-    with cached(counts) as candidate, cached(quality.check_lane_days(candidate, lanes)) as verdicts:
+    with cached(counts), cached(quality.check_lane_days(counts, lanes)) as verdicts:
         log.info("%d lane days are held back", verdicts.where(~F.col("passed")).count())
-        dated, passing = candidate.withColumn("day", utc_date("t_min")), verdicts.where("passed")
-        run_concurrently(
-            warehouse.spark,
-            [
-                partial(published.replace, dated.join(passing, keys, "left_semi"), days),
-                partial(held.replace, dated.join(passing, keys, "left_anti"), days),
-            ],
-        )
-        found = published.scan(days).groupBy("lane", F.col("dt").alias("day")).agg(F.sum("c").alias("published_events"))
+        dated, passing = counts.withColumn("day", utc_date("t_min")), verdicts.where("passed")
+        sides = {layers.COUNTS_PUBLISHED: "left_semi", layers.COUNTS_HELD: "left_anti"}
+        warehouse.replace_all({spec: dated.join(passing, keys, how) for spec, how in sides.items()}, days)
+        published = warehouse.table(layers.COUNTS_PUBLISHED).scan(days).withColumnRenamed("dt", "day")
+        found = published.groupBy(*keys).agg(F.sum("c").alias("published_events"))
         report = verdicts.withColumnRenamed("passed", "published").join(found, keys, "left").fillna(0)
         return warehouse.save("gate_report", report)
 
 
+def _latency_additions(warehouse: Warehouse, parsed: DataFrame, batch: Batch | None) -> dict[TableSpec, DataFrame]:
+    """The lag histograms of new events, and new percentiles for the minutes that they touch.
+
+    The percentiles take in what earlier batches stored, so they cover a whole minute however many batches it spans.
+    """
+    histograms, keys = warehouse.table(layers.LAG_HISTOGRAM), list(rollups.LATENCY_KEYS)
+    added = complete = rollups.lag_histogram(parsed)
+    touched = parsed.select(rollups.arrival_minute(), "ns", rollups.lane())
+    if not histograms.is_empty() and (minutes := time_span(touched, "t_min")):
+        stored = time_range(histograms.scan(Scope(*map(date_of, minutes))), "t_min", *minutes).drop("dt")
+        stored = stored.join(touched.distinct(), keys, "left_semi")
+        complete = merge_additive(stored if histograms.has(batch) else stored.unionByName(added), [*keys, "lag_ms"])
+    return {layers.LAG_HISTOGRAM: added, layers.LATENCY: rollups.lag_percentiles(complete)}
+
+
 def _enabled_modules(parsed: DataFrame, lanes: Sequence[Lane]) -> Iterator[tuple[layers.FactModule, DataFrame]]:
     for name, module in layers.FACT_MODULES.items():
         if enabled := [lane.name for lane in lanes if name in lane.facts]:

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import date_of
 from lanewise.lanes import Lane, find_lane
 from lanewise.operators import cdc, parsing, quality
+from lanewise.operators.filters import time_span
 from lanewise.session import cached, run_concurrently
 from lanewise.sources import jsonl
 from lanewise.sources.tables import Batch, Scope
 from lanewise.warehouse import layers
-from lanewise.warehouse.facts import dates_of, module_updates
+from lanewise.warehouse.facts import fact_additions
 from lanewise.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,11 +56,11 @@ def ingest(
         per_lane = decoded.groupBy("source").agg(F.count("*"), F.count("rejected")).collect()
         counts = {lane: LineCounts(lines - rejected, rejected) for lane, lines, rejected in per_lane}
         events = parsing.parsed_events(decoded)
-        writes = [partial(warehouse.table(layers.PARSED).append, events, batch)]
-        writes += module_updates(warehouse, events, [lane for lane in lanes if lane.name in counts], batch)
+        active = [lane for lane in lanes if lane.name in counts]
+        additions = {layers.PARSED: events, **fact_additions(warehouse, events, active, batch)}
         if any(lines.rejected for lines in counts.values()):
-            writes.append(partial(warehouse.table(layers.QUARANTINE).append, parsing.rejected_lines(decoded), batch))
-        run_concurrently(warehouse.spark, writes)
+            additions[layers.QUARANTINE] = parsing.rejected_lines(decoded)
+        warehouse.append_all(additions, batch)
     log.info("ingested %s", counts)
     return counts
 
@@ -95,8 +96,8 @@ def reparse_raw(warehouse: Warehouse, lanes: Sequence[Lane]) -> None:
     with cached(events):
         # A new mapping can move an event to another date, so its old date has to be rewritten as well.
         old_times = stored(Scope(lanes=names)).where(superseded).select("ts_event")
-        if days := dates_of(events.select("ts_event").union(old_times), "ts_event"):
-            touched = Scope(days.start, days.end, names)
+        if span := time_span(events.select("ts_event").union(old_times), "ts_event"):
+            touched = Scope(*map(date_of, span), names)
             parsed.replace(stored(touched).where(~superseded).drop("first_landed").unionByName(events), touched)
 
 
@@ -104,9 +105,9 @@ def ingest_changes(
     warehouse: Warehouse, records: DataFrame, collections: Collection[str], lane: Lane, batch: Batch | None = None
 ) -> None:
     """Add a connector's change `records` for the captured `collections` to a lane's parsed table and facts."""
-    with cached(cdc.unwrap(records, collections, lane.name)) as events:
-        warehouse.table(layers.PARSED).append(events, batch)
-        run_concurrently(warehouse.spark, module_updates(warehouse, events, [lane], batch))
+    events = cdc.unwrap(records, collections, lane.name)
+    with cached(events) if lane.facts else nullcontext():
+        warehouse.append_all({layers.PARSED: events, **fact_additions(warehouse, events, [lane], batch)}, batch)
 
 
 def feed_files(warehouse: Warehouse, folder: str, lane_name: str, now: datetime) -> FeedReport:

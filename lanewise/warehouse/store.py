@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.lanes import Lane
 from lanewise.operators import views
-from lanewise.session import scratch_folder
+from lanewise.session import run_concurrently, scratch_folder
 from lanewise.sources.files import Folder, plain_name
 from lanewise.sources.ledger import Ledger, Output
-from lanewise.sources.tables import Scope, Table, TableSpec
+from lanewise.sources.tables import EVERYTHING, Batch, Scope, Table, TableSpec
 from lanewise.warehouse import layers
 from lanewise.warehouse.catalog import Catalog
 
@@ -48,6 +48,14 @@ class Warehouse:
         """The tables that have been declared or written."""
         return [path.split("/")[1] for path in self._folder.glob("tables/*/_ledger")]
 
+    def append_all(self, additions: Mapping[TableSpec, DataFrame], batch: Batch | None = None) -> None:
+        """Append to several tables side by side."""
+        run_concurrently(self.spark, [partial(self.table(spec).append, rows, batch) for spec, rows in additions.items()])
+
+    def replace_all(self, contents: Mapping[TableSpec, DataFrame], scope: Scope = EVERYTHING) -> None:
+        """Replace the same part of several tables side by side."""
+        run_concurrently(self.spark, [partial(self.table(spec).replace, rows, scope) for spec, rows in contents.items()])
+
     def save(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Store `rows` as the table `name`, in place of any earlier rows, and return them as stored."""
         return self.table(layers.BUILT_IN.get(name) or TableSpec.like(name, rows, **layout)).replace(rows).read()

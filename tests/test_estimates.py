@@ -124,7 +124,7 @@ def test_comments_without_a_ticket_get_the_most_similar_one(spark, rough_dir):
 def test_message_vectors_follow_the_words_of_the_whole_text(spark):
     texts = ["outbox stalled after 18 ms", "Outbox stalled after 907 ms", "OutboxStalled", "coupon was issued", "?!", " "]
     texts += ["word " * 5000, "word " * 5000 + "ending"]
-    messages = frame(spark, "message string", [(text,) for text in texts])
+    messages = embeddings.with_words(frame(spark, "message string", [(text,) for text in texts]))
     vectors = dict(rows_of(embeddings.embed(messages, embeddings.fit_word_weights(messages)), "message", "embedding"))
     first, renumbered, camel, unrelated, _, _, long, longer = (np.array(vectors[text]) for text in texts)
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
