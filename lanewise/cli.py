@@ -24,9 +24,11 @@ from lanewise.session import build_session
 from lanewise.sources import jsonl, kafka
 from lanewise.sources.datasets import stream_folder
 from lanewise.sources.tables import Scope
-from lanewise.specs import FactSpec
+from lanewise.specs import FactSpec, bundled_yaml
+from lanewise.specs.model import refuse_unknown
 from lanewise.streaming import deploy_watch, documents, lanes, runner, scoring
-from lanewise.warehouse import Warehouse, dashboard, enrichment, facts, gates, ingest, layers, maintenance, snapshots
+from lanewise.warehouse import dashboard, declared, enrichment, facts, gates, ingest, layers, maintenance, snapshots
+from lanewise.warehouse.store import Warehouse
 
 Handler = Callable[[Warehouse, Namespace], bool | None]
 Argument = tuple[str, dict]
@@ -105,8 +107,12 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _spec_yaml(name: str) -> str:
+    return Path(name).read_text("utf-8") if Path(name).suffix else bundled_yaml(name)
+
+
 def _spec(name: str) -> FactSpec:
-    return FactSpec.from_yaml(Path(name).read_text("utf-8")) if Path(name).suffix else FactSpec.bundled(name)
+    return FactSpec.from_yaml(_spec_yaml(name))
 
 
 def _show(rows: DataFrame, args: Namespace, title: str = "") -> None:
@@ -119,14 +125,22 @@ def _records(warehouse: Warehouse, args: Namespace, topics: Sequence[str], like:
     if bool(args.brokers) == bool(args.inbox):
         raise ValueError("give either --brokers or --inbox")
     if args.brokers:
-        return kafka.read_topics(warehouse.spark, args.brokers, topics)
+        return kafka.read_topics(warehouse.spark, args.brokers, topics, dict(args.kafka))
     return stream_folder(warehouse.spark, args.inbox, like)
 
 
 _LANE = _argument("--lane", help="one lane instead of all")
 _SPEC = _argument("spec", help="a YAML file, or the name of a bundled spec")
 _EVERY = _argument("--every", type=_seconds, metavar="SECONDS", help="keep running; by default, catch up and stop")
-_SOURCE = (_argument("--brokers", help="Kafka bootstrap servers"), _argument("--inbox", help="a folder of Parquet files"))
+_SOURCE = (
+    _argument("--brokers", help="Kafka bootstrap servers"),
+    _argument("--kafka", type=_assignment, action="append", default=[], metavar="OPTION=VALUE", help="a reader option"),
+    _argument("--inbox", help="a folder of Parquet files"),
+)
+_CAPTURED = (
+    _argument("collections", nargs="+", metavar="DATABASE.COLLECTION"),
+    _argument("--topics", nargs="+", default=[], help="the connector's topics"),
+)
 _DATES = (
     _argument("--start", type=date.fromisoformat, help="the first date"),
     _argument("--end", type=date.fromisoformat, help="the last date"),
@@ -149,15 +163,23 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
     "add-lane",
     *(_argument(f"--{part}", required=True) for part in ("org", "domain", "source", "stream")),
     _argument("--version", type=int, required=True),
-    _argument("--facts", nargs="*", choices=layers.FACT_MODULES, default=BASIC_FACTS),
+    _argument("--facts", nargs="*", default=BASIC_FACTS, help="built-in or declared fact modules"),
     _argument("--keep-payload", action="store_true"),
     _argument("--keep-raw", action="store_true"),
     _argument("--map", type=_assignment, action="append", default=[], metavar="COLUMN=SQL"),
 )
 def _add_lane(warehouse: Warehouse, args: Namespace) -> None:
     """Register a lane, or redefine one."""
-    lane = Lane.define(args.org, args.domain, args.source, args.stream, args.version, mapping=dict(args.map))
-    warehouse.add_lanes([replace(lane, facts=tuple(args.facts), keep_payload=args.keep_payload, keep_raw=args.keep_raw)])
+    modules = [*layers.FACT_MODULES, *(spec.name for spec in warehouse.declared_modules())]
+    refuse_unknown("fact modules", args.facts, modules)
+    lane = Lane.define(args.org, args.domain, args.source, args.stream, args.version, facts=tuple(args.facts))
+    warehouse.add_lanes([replace(lane, keep_payload=args.keep_payload, keep_raw=args.keep_raw, mapping=dict(args.map))])
+
+
+@_command("add-module", _SPEC)
+def _add_module(warehouse: Warehouse, args: Namespace) -> None:
+    """Offer a declared fact as a module that lanes can enable."""
+    declared.add_module(warehouse, _spec_yaml(args.spec))
 
 
 @_command("replay", _argument("lane"), _argument("--keep-payload", action=BooleanOptionalAction))
@@ -196,13 +218,14 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         runner.wait_for(lanes.start_lanes(warehouse, source, args.every))
 
 
-@_command(
-    "stream-documents",
-    _argument("collections", nargs="+", metavar="DATABASE.COLLECTION"),
-    _argument("--topics", nargs="+", default=[]),
-    *_SOURCE,
-    _EVERY,
-)
+@_command("stream-changes", _argument("lane"), *_CAPTURED, *_SOURCE, _EVERY)
+def _stream_changes(warehouse: Warehouse, args: Namespace) -> None:
+    """Stream a database's change records into a lane's parsed table and facts."""
+    records, lane = _records(warehouse, args, args.topics, "cdc_records"), find_lane(warehouse.lanes(), args.lane)
+    runner.wait_for([lanes.start_change_lane(warehouse, records, args.collections, lane, args.every)])
+
+
+@_command("stream-documents", *_CAPTURED, *_SOURCE, _EVERY)
 def _stream_documents(warehouse: Warehouse, args: Namespace) -> None:
     """Stream a database's change records into the table of current documents."""
     records = _records(warehouse, args, args.topics, "cdc_records")
@@ -254,18 +277,20 @@ def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
 def _check(warehouse: Warehouse, args: Namespace) -> bool:
     """Run the quality gates, and show what fails them."""
     if args.spec:
-        return facts.check_declared(warehouse, _spec(args.spec))
-    reports = {name: warehouse.save(f"gate_{name}", rows) for name, rows in gates.run_gates(warehouse, args.now).items()}
-    failures = {name: rows for name, report in reports.items() if not (rows := report.where("NOT passed")).isEmpty()}
-    for name, rows in failures.items():
-        _show(rows, args, f"failed: {name}")
-    return not failures
+        return declared.check(warehouse, _spec(args.spec))
+    passed = True
+    for name, report in gates.run_gates(warehouse, args.now).items():
+        failures = warehouse.save(f"gate_{name}", report).where("NOT passed")
+        if not failures.isEmpty():
+            _show(failures, args, f"failed: {name}")
+            passed = False
+    return passed
 
 
 @_command("fact", _SPEC)
 def _fact(warehouse: Warehouse, args: Namespace) -> None:
     """Build and check a declared fact for the first time."""
-    _show(facts.write_declared(warehouse, _spec(args.spec), warehouse.catalog()), args)
+    _show(declared.write(warehouse, _spec(args.spec), warehouse.catalog()), args)
 
 
 @_command("backfill", _SPEC, *_DATES)
@@ -287,7 +312,7 @@ def _roll_up(warehouse: Warehouse, args: Namespace) -> None:
 def _release(warehouse: Warehouse, args: Namespace) -> None:
     """Publish each lane's days of the count rollup that pass the gates, and hold back the others."""
     days, names = Scope(args.start, args.end), [lane.name for lane in warehouse.lanes()]
-    _show(facts.publish_gated(warehouse, warehouse.table(layers.COUNTS).read(days), names, days), args)
+    _show(gates.publish_gated(warehouse, warehouse.table(layers.COUNTS).read(days), names, days), args)
 
 
 @_command("enrich", _argument("sidecar", choices=("scores", "vectors")))
@@ -342,10 +367,10 @@ def _sweep(warehouse: Warehouse, args: Namespace) -> None:
         print(f"{result.table}: dropped {result.rows_dropped}, kept {result.rows_kept} since {result.oldest_day}")
 
 
-@_command("compact", _argument("tables", nargs="*"))
+@_command("compact", _argument("tables", nargs="*"), *_DATES)
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge what many small writes have added into few ordered files."""
-    maintenance.compact(warehouse, args.tables)
+    maintenance.compact(warehouse, args.tables, args.start, args.end)
 
 
 @_command("obsolete")

@@ -19,9 +19,9 @@ _NAME_PART = re.compile(r"[A-Za-z0-9_-]+")
 class Lane:
     """One source stream.
 
-    `facts` names the fact modules that the lane feeds. With `keep_payload`, the message's payload fills
-    status, message and payload_json; otherwise it is discarded. With `keep_raw`, its records are also stored
-    untouched, so that they can be parsed again without the broker. Raising `version` replays the topic.
+    `facts` names the fact modules, built-in or declared, that the lane feeds. With `keep_payload`, the message's
+    payload fills status, message and payload_json; otherwise it is discarded. With `keep_raw`, its records are also
+    stored untouched, so that they can be parsed again without the broker. Raising `version` replays the topic.
 
     `mapping` adapts a source that does not send envelopes. It gives parsed columns a SQL expression over the JSON
     text `line`, such as `{"event_id": "get_json_object(line, '$.issue.key')"}`.

@@ -21,6 +21,7 @@ from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import or_empty
 from lanewise.operators.dimensions import is_type
 from lanewise.operators.incidents import NEARBY
+from lanewise.operators.skew import look_up
 from lanewise.session import cut_lineage
 
 # For each type of cause: the event types that it covers, and the members that it must share with an incident.
@@ -61,7 +62,7 @@ def rank_causes(parsed: DataFrame, top: int = 5, within: timedelta = NEARBY) ->
         .select(*_INCIDENT, *_KIND, "cause.*")
     )
     lead = millis_between("cause_ts", "started_ts") / 1000
-    scored = latest.join(lifts, _KIND).withColumns(
+    scored = look_up(latest, lifts, _KIND).withColumns(
         {"lead_seconds": lead, "score": F.col("lift") * F.pow(0.5, lead / HALF_LIFE.total_seconds())}
     )
     ranking = Window.partitionBy(*_INCIDENT).orderBy(F.desc("score"), *_KIND)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import first_ticket_id, or_empty
+from lanewise.operators.skew import look_up
 
 # The spellings of each environment.
 ENVIRONMENTS = {
@@ -75,7 +76,7 @@ def canonical_dims(events: DataFrame, dim_service: DataFrame) -> DataFrame:
     rows = rows.withColumns(clues)
     for clue in clues:
         owners = dim_service.groupBy(clue).agg(F.min("service").alias(f"{clue}_owner"))
-        rows = rows.join(owners, clue, "left")
+        rows = look_up(rows, owners, [clue])
     service = F.when(unlabelled, F.coalesce("repo_owner", "host_prefix_owner")).otherwise(F.col("service"))
     env = F.coalesce(*(F.when(F.col("env").isin(*spellings), name) for name, spellings in ENVIRONMENTS.items()))
     return rows.select(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import millis_between, utc_date
 from lanewise.functions.text import filled
 from lanewise.operators.dimensions import is_type
 from lanewise.operators.merging import merge_latest
+from lanewise.operators.skew import look_up, split_hot
 from lanewise.operators.temporal import Measure, first_occurrence, running
 
 ENTITY = ("source", "ns", "event_id")
@@ -21,14 +22,14 @@ def latest_state(parsed: DataFrame) -> DataFrame:
 
 
 def flag_out_of_order(parsed: DataFrame) -> DataFrame:
-    """Add `out_of_order` and `behind_ms`: whether, and how far, an event is older than one that arrived before it."""
-    arrivals = _identified(parsed).groupBy(*ENTITY, "ts_ingest").agg(F.max("ts_event").alias("newest"))
-    seen = running(arrivals, ENTITY, ["ts_ingest"], Measure(F.max, F.col("newest")), "seen_ts")
-    followers = seen.where(F.col("seen_ts").isNotNull()).drop("newest")
+    """Add `out_of_order` and `behind_ms`: whether, and how far, an event is older than one that arrived before it.
+
+    Ordinary entities take a single window. Those with more events than one task should sort are taken hour by hour.
+    """
+    ordinary, hot = split_hot(parsed, ENTITY)
+    seen = _with_newest_seen(ordinary).unionByName(_with_newest_seen_by_blocks(hot))
     behind = F.greatest(millis_between("ts_event", "seen_ts"), F.lit(0))
-    return parsed.join(followers, [*ENTITY, "ts_ingest"], "left").select(
-        *parsed.columns, (behind > 0).alias("out_of_order"), behind.alias("behind_ms")
-    )
+    return seen.select(*parsed.columns, (behind > 0).alias("out_of_order"), behind.alias("behind_ms"))
 
 
 def order_retry_recovery(parsed: DataFrame) -> DataFrame:
@@ -43,5 +44,20 @@ def order_retry_recovery(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _with_newest_seen(parsed: DataFrame) -> DataFrame:
+    """Add `seen_ts`, the latest event time among the entity's earlier arrivals."""
+    arrivals = Window.partitionBy(*ENTITY).orderBy(F.unix_micros("ts_ingest"))
+    newest = F.max(F.when(F.col("event_id") != "", F.col("ts_event")))
+    return parsed.withColumn("seen_ts", newest.over(arrivals.rangeBetween(Window.unboundedPreceding, -1)))
+
+
+def _with_newest_seen_by_blocks(parsed: DataFrame) -> DataFrame:
+    arrival = [*ENTITY, "ts_ingest"]
+    times = F.min("ts_event").alias("oldest"), F.max("ts_event").alias("newest")
+    arrivals = _identified(parsed).groupBy(*arrival).agg(*times)
+    seen = running(arrivals, ENTITY, ["ts_ingest"], Measure(F.max, F.col("newest")), "seen_ts")
+    return look_up(parsed, seen.where(F.col("seen_ts") > F.col("oldest")).select(*arrival, "seen_ts"), arrival)
+
+
 def _identified(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("event_id") != "")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.skew import look_up
 from lanewise.session import cut_lineage
 
 
@@ -32,13 +33,13 @@ def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    moved = edges.join(_smallest_neighbours(edges, "low"), "low", "left")
+    moved = look_up(edges, _smallest_neighbours(edges, "low"), ["low"])
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges, "high"), "high")
+    joined = look_up(edges, _smallest_neighbours(edges, "high"), ["high"])
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

@@ -7,13 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import MINUTE, bucket_number, bucket_start, floor_to
-from lanewise.operators.dimensions import is_type, keyed_by_payload
+from lanewise.functions.clock import MINUTE, bucket_number, bucket_start, floor_to, millis_between
+from lanewise.operators.dimensions import is_new, is_type, keyed_by_payload
 from lanewise.operators.rollups import is_failure
-from lanewise.operators.temporal import Measure, count_where, events_near
+from lanewise.operators.temporal import Measure, count_where, events_near, first_occurrence
 from lanewise.operators.tickets import openings
 
 NEARBY = timedelta(minutes=30)
+# The statuses of a deploy that did not stay live.
+UNDONE_STATUSES = ("failed", "reverted")
 
 
 def incident_starts(parsed: DataFrame, *members: str) -> DataFrame:
@@ -68,6 +70,38 @@ def deploys_before_incidents(parsed: DataFrame, within: timedelta = NEARBY) -> D
     return found.select("event_id", "service", "started_ts", "deploys", "latest.*")
 
 
+def change_failure_rate(parsed: DataFrame, within: timedelta = NEARBY) -> DataFrame:
+    """Per service, the share of its distinct deploys that were undone, or that a new incident followed soon."""
+    deploys = (
+        keyed_by_payload(parsed.where(is_type("deploy")), "service")
+        .groupBy("service", "event_id")
+        .agg(
+            F.min("ts_event").alias("deployed_ts"),
+            (F.count_if(F.lower("status").isin(*UNDONE_STATUSES)) > 0).alias("undone"),
+        )
+    )
+    starts = incident_starts(parsed, "service").withColumnRenamed("started_ts", "ts_event")
+    watched = events_near(deploys, starts, ["service"], "deployed_ts", {"incidents": count_where()}, after=within)
+    followed = F.col("incidents") > 0
+    return watched.groupBy("service").agg(
+        F.count("*").alias("deploys"),
+        F.count_if("undone").alias("undone_deploys"),
+        F.count_if(followed).alias("deploys_with_incident"),
+        (F.count_if(F.col("undone") | followed) / F.count("*")).alias("failure_rate"),
+    )
+
+
+def mean_time_to_resolve(parsed: DataFrame) -> DataFrame:
+    """Per service, its declared incidents, how many were closed since, and the mean seconds until they were."""
+    reports = keyed_by_payload(parsed.where(is_type("incident")), "service")
+    lives = first_occurrence(reports, ["service", "event_id"], is_new("incident"), F.lower("status") == "closed")
+    return lives.groupBy("service").agg(
+        F.count("*").alias("incidents"),
+        F.count("ended_ts").alias("resolved"),
+        (F.avg(millis_between("started_ts", "ended_ts")) / 1000).alias("mttr_seconds"),
+    )
+
+
 def api_calls_before_outage(parsed: DataFrame, within: timedelta = NEARBY) -> DataFrame:
     """Per incident, the cloud API calls on its account and service just before it, and how many were denied."""
     keys = ["service", "account_id"]

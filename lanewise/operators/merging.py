@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all `frames`, matched by column name, repeats included."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def merge_partials(partials: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Combine each of `measures` by its 'sum', 'min' or 'max' over the rows that agree in all other columns."""
+    keys = [column for column in partials.columns if column not in measures]
+    combined = [_COMBINERS[function](column).alias(column) for column, function in measures.items()]
+    return partials.groupBy(*keys).agg(*combined).select(*partials.columns)
+
+
 def merge_additive(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column summed."""
-    sums = [F.sum(column).alias(column) for column in partials.columns if column not in keys]
-    return partials.groupBy(*keys).agg(*sums).select(*partials.columns)
+    return merge_partials(partials, {column: "sum" for column in partials.columns if column not in keys})
 
 
 def merge_latest(

@@ -1,7 +1,7 @@
 """From broker records to typed events and back.
 
 A record's body holds one JSON envelope per line. `decode_lanes` parses each line once, and its result feeds both
-`parsed_events` and `rejected_lines`. Nothing here shuffles.
+`parsed_events` and `rejected_lines` without a shuffle.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _ENVELOPE_TIME = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.S
 
 def tag_lanes(records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
     """The records on the topics of `lanes`, each with its `lane`."""
-    return _look_up(records, "topic", "lane", [(lane.topic, lane.name) for lane in lanes])
+    return _translate(records, "topic", "lane", [(lane.topic, lane.name) for lane in lanes])
 
 
 def decode_lines(records: DataFrame, with_payload: bool = False) -> DataFrame:
@@ -105,6 +105,26 @@ def event_times(records: DataFrame) -> DataFrame:
     )
 
 
+def member_profile(tagged_records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
+    """Per lane and `member` that its senders write, also inside the payload: in how many `messages`, and when.
+
+    `kept` says whether the member reaches the parsed table without a mapping. Ingest ignores unknown members, so
+    this is where a new or renamed one shows.
+    """
+    lines = decode_lines(tagged_records).where(F.col("envelope").isNotNull())
+    payload = F.from_json("line", "payload map<string, string>")["payload"]
+    nested = F.transform(F.map_keys(payload), lambda name: F.concat(F.lit("payload."), name))
+    names = F.array_union(F.json_object_keys("line"), F.coalesce(nested, F.array()))
+    seen = (
+        lines.select("lane", "ts_ingest", F.explode(names).alias("member"))
+        .groupBy("lane", "member")
+        .agg(F.count("*").alias("messages"), F.min("ts_ingest").alias("first_ts"), F.max("ts_ingest").alias("last_ts"))
+    )
+    keeping = F.col("lane").isin([lane.name for lane in lanes if lane.keep_payload])
+    in_payload = F.substring_index("member", ".", 1) == "payload"
+    return seen.withColumn("kept", F.col("member").isin(*ENVELOPE_MEMBERS) | (keeping & in_payload))
+
+
 def as_messages(events: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
     """The events of `lanes` as messages that a lane can take in again: `topic`, and the envelope as `value`."""
     envelope = F.struct(
@@ -112,11 +132,11 @@ def as_messages(events: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
         *filled("source", "event_type", "ns", "event_id", "severity", "op"),
         F.struct(*filled("status", "message")).alias("payload"),
     )
-    addressed = _look_up(events, "source", "topic", [(lane.name, lane.topic) for lane in lanes])
+    addressed = _translate(events, "source", "topic", [(lane.name, lane.topic) for lane in lanes])
     return addressed.select("topic", F.to_json(envelope, _ENVELOPE_TIME).alias("value"))
 
 
-def _look_up(rows: DataFrame, column: str, into: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def _translate(rows: DataFrame, column: str, into: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """An inner join with a few configured pairs, as a filter that reaches the scan and a literal map."""
     values = defaultdict(list)
     for key, value in pairs:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import DAY, HOUR, as_utc, date_of, ingest_lag, instant, utc_date
 from lanewise.operators.filters import time_lookback, time_slice
 from lanewise.operators.rollups import LAG_CAP_MS, lane
+from lanewise.operators.views import EVENT_COLUMNS
 
 REQUIRED_DIMENSIONS = ("ns", "event_type", "op")
 MAX_CARDINALITY = 10_000
 MAX_LAG = timedelta(minutes=5)
 MAX_DRIFT = 0.25
+MAX_RESENT_SHARE = 0.05
 INGEST_CHECK_RANGE = timedelta(minutes=10)
 WEEK = timedelta(days=7)
 
@@ -116,6 +118,23 @@ def check_lateness(parsed: DataFrame, max_lag: timedelta = MAX_LAG) -> DataFrame
     return found.withColumn("passed", F.col("late_events") == 0)
 
 
+def check_resends(parsed: DataFrame, max_share: float = MAX_RESENT_SHARE) -> DataFrame:
+    """Per lane and event day, the rows that repeat another in all but their arrival time, and so inflate the counts.
+
+    Rows are compared by a digest, so their texts are not shuffled.
+    """
+    content = [column for column in EVENT_COLUMNS if column not in ("ts_event", "ts_ingest")]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(F.unix_micros("ts_event"), *content)), 256))
+    found = (
+        parsed.groupBy(lane(), utc_date("ts_event").alias("day"), digest)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("lane", "day")
+        .agg(F.sum("copies").alias("events"), F.sum(F.col("copies") - 1).alias("resent_events"))
+    )
+    share = F.col("resent_events") / F.col("events")
+    return found.withColumns({"resent_share": share, "passed": share <= max_share})
+
+
 def check_lane_days(counts: DataFrame, lanes: Sequence[str], max_namespaces: int = MAX_CARDINALITY) -> DataFrame:
     """For each of `lanes` on each day of the count rollup, whether that day is fit to publish.
 

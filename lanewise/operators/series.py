@@ -97,6 +97,22 @@ def lag_correlation(aligned: DataFrame, pairs: Sequence[tuple[str, str]], max_la
     return by_lag.unpivot("lag_minutes", None, "pair", "correlation").select("pair", "lag_minutes", "correlation")
 
 
+def silences(counts: DataFrame, now: datetime, at_least: timedelta = 30 * MINUTE) -> DataFrame:
+    """From the count rollup, the stretches before `now` in which a lane that had been active delivered nothing.
+
+    A stretch covers whole `minutes` from `silent_from` up to `silent_until`, which is null if it still lasts.
+    """
+    current, minute = bucket_of(now, MINUTE), F.col("minute")
+    active = counts.select("lane", bucket_number("t_min", MINUTE).alias("minute")).where(minute < current).distinct()
+    gaps = active.withColumn("resumed", F.lead(minute).over(Window.partitionBy("lane").orderBy(minute))).select(
+        "lane",
+        bucket_start(minute + 1, MINUTE).alias("silent_from"),
+        bucket_start(F.col("resumed"), MINUTE).alias("silent_until"),
+        (F.coalesce("resumed", F.lit(current)) - minute - 1).alias("minutes"),
+    )
+    return gaps.where(F.col("minutes") >= at_least / MINUTE)
+
+
 def rate_anomalies(parsed: DataFrame, history: int = 24, threshold: float = 3.0) -> DataFrame:
     """Each namespace's hourly arrivals against its `history` hours before, with silent hours counting 0.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.vectors import divided, usable_norm
-from lanewise.operators.skew import TILE_COLUMNS, tile
+from lanewise.operators.skew import TILE_COLUMNS, look_up, tile
 from lanewise.session import cut_lineage
 
 _SEED = 7
@@ -68,7 +68,7 @@ def nearest_neighbours(
     tiles = left.groupBy("cell", *TILE_COLUMNS).cogroup(right.groupBy("cell", *TILE_COLUMNS))
     found = tiles.applyInArrow(best_in_tile, schema)
     nearest = found.groupBy("vector_id").agg(F.max(F.struct("similarity", label)).alias("nearest"))
-    return asked.join(nearest, "vector_id", "left").select(*queries.columns, f"nearest.{label}", "nearest.similarity")
+    return look_up(asked, nearest, ["vector_id"]).select(*queries.columns, f"nearest.{label}", "nearest.similarity")
 
 
 def _with_unit_vector(rows: DataFrame, dimensions: int) -> DataFrame:

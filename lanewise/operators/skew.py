@@ -1,8 +1,6 @@
-"""Spreading the keys that are heavy on both sides of a match over many tasks.
+"""Sharing work evenly between tasks when one key, or one split of the input, holds much of the data.
 
-Adaptive execution splits a join by the size of its input. It cannot see that a modest key with many rows on both
-sides makes a huge output, so such keys are cut into a grid of tiles here. Salts are hashes of the rows, never
-random numbers, so a retried task sends every row to the same tile again.
+Salts are hashes of the rows, never random numbers, so a retried task sends every row to the same place again.
 """
 
 from __future__ import annotations
@@ -15,10 +13,49 @@ from pyspark.sql import functions as F
 TILE_COLUMNS = ("_left_tile", "_right_tile")
 TILE_ROWS = 2048
 
+_SLOTS_PER_TASK = 16
+
+
+def widen(source: DataFrame) -> DataFrame:
+    """The rows of a `source`, dealt out to all cores if they come in fewer splits than that.
+
+    Decoding JSON costs far more than moving it, so a topic with one partition or a few dense files should not
+    decide how many cores decode. A large input has enough splits and is not shuffled.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if source.rdd.getNumPartitions() < cores else source
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """`rows` hashed over all shuffle partitions, even if they are so few that Spark would pool them into one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`rows` in two parts: keys that surely hold no more than one task's fair share of them, and all other keys.
+
+    Runs one job, which counts hashed slots of keys instead of the keys themselves. Fewer slots than there are tasks
+    can be over the share, and only those are collected.
+    """
+    tasks = _shuffle_partitions(rows)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks))
+    sizes = rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("size"))
+    overfull = sizes.where(F.col("size") > sizes.agg(F.sum("size") / tasks).scalar())
+    hot = slot.isin([row.slot for row in overfull.collect()])
+    return rows.where(~hot), rows.where(hot)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` with one row per key, in a form in which Spark can split a hot key over tasks.
+
+    A table that proves small is broadcast. Otherwise adaptive execution splits hot keys, but only if both sides
+    come straight from a shuffle, which a table that was just grouped by `keys` does not. Comparing null-safely
+    gives it a shuffle of its own. Null keys still match nothing.
+    """
+    aliases = {key: f"_table_{key}" for key in keys}
+    entries = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(entries, same_keys, how).drop(*aliases.values())
 
 
 def tile(
@@ -26,7 +63,9 @@ def tile(
 ) -> tuple[DataFrame, DataFrame]:
     """Add `TILE_COLUMNS` to both sides, so that two rows with equal `keys` meet in exactly one tile.
 
-    A tile has about `tile_rows` rows of each side at most, provided that the rows of a side are distinct.
+    Adaptive execution splits a join by the size of its input. It cannot see that a modest key with many rows on
+    both sides makes a huge output. A tile has about `tile_rows` rows of each side at most, provided that the rows
+    of a side are distinct.
     """
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     heavy_keys = (
@@ -40,7 +79,7 @@ def tile(
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.greatest(f"{column}s", F.lit(1)) for column in (own, other))
-        return rows.join(heavy_keys, list(keys), "left").select(
+        return look_up(rows, heavy_keys, keys).select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), own_tiles).alias(own),
             F.explode(F.sequence(F.lit(0).cast("bigint"), other_tiles - 1)).alias(other),
@@ -57,6 +96,10 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ti
     return pairs.drop("_left_copy", "_right_copy", *TILE_COLUMNS)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _numbered(rows: DataFrame, number: str, run_length: int = 100_000) -> DataFrame:
     """`rows`, with identical ones told apart by a `number`. Many copies are made again in runs, by many tasks."""
     runs = (

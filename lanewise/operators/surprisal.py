@@ -12,6 +12,7 @@ from lanewise.functions.clock import DAY, HOUR, as_utc, bucket_number, bucket_st
 from lanewise.functions.text import filled, or_empty
 from lanewise.operators.merging import merge_latest
 from lanewise.operators.rollups import arrival_hour
+from lanewise.operators.skew import look_up
 
 KIND = ("ns", "event_type", "op", "status")
 HORIZON = DAY
@@ -38,8 +39,9 @@ def upsert_scores(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def attach_scores(events: DataFrame, scores: DataFrame, on: Sequence[str] = KIND) -> DataFrame:
     """Add `surprisal_24h` from `scores`, which hold one row per value of `on`; 0.0 without a match."""
-    scored = events.withColumn("status", or_empty("status")).join(scores.select(*on, "surprisal"), list(on), "left")
-    return scored.select(*events.columns, F.coalesce(F.col("surprisal").cast("double"), F.lit(0.0)).alias("surprisal_24h"))
+    scored = look_up(events.withColumn("status", or_empty("status")), scores.select(*on, "surprisal"), on)
+    score = F.coalesce(F.col("surprisal").cast("double"), F.lit(0.0))
+    return scored.select(*events.columns, score.alias("surprisal_24h"))
 
 
 def hourly_evidence(parsed: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def hourly_scores(evidence: DataFrame, first_hour: int, last_hour: int) -> DataF
     counts = spread.groupBy("hour", *KIND).agg(F.sum("n").alias("n"))
     totals = counts.groupBy("hour").agg(F.sum("n").alias("total"))
     asof = bucket_start(F.col("hour"), HOUR).alias("asof_ts")
-    return counts.join(totals, "hour").select(*KIND, asof, _bits(F.col("total")))
+    return look_up(counts, totals, ["hour"]).select(*KIND, asof, _bits(F.col("total")))
 
 
 def event_entropy(parsed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, bucket_number, micros
+from lanewise.operators.skew import look_up
 
 BLOCK = HOUR
 
@@ -76,7 +77,7 @@ def events_near(
     )
     found = parts.where(F.col("_edge").isNotNull()).groupBy(*keys, at).agg(*merged())
     sums = [name for name, measure in measures.items() if measure.combine is F.sum]
-    return anchors.join(found, [*keys, at], "left").fillna(0, sums).select(*anchors.columns, *measures)
+    return look_up(anchors, found, [*keys, at]).fillna(0, sums)
 
 
 def running(

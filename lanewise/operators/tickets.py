@@ -11,6 +11,7 @@ from lanewise.operators.graph import connected_components
 from lanewise.operators.percentiles import histogram, median
 from lanewise.operators.rollups import arrival_hour
 from lanewise.operators.similarity import nearest_neighbours
+from lanewise.operators.skew import look_up
 from lanewise.operators.temporal import Measure, first_occurrence, running
 
 EMBEDDING_DIMENSIONS = 32
@@ -66,7 +67,7 @@ def resolution_time(tickets: DataFrame) -> DataFrame:
 def mentions(comments: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per comment and known ticket that its body names. Look-alikes such as UTF-8 drop out."""
     named = comments.select("comment_id", "ts_event", "author", F.explode(ticket_ids("body")).alias("ticket_id"))
-    return named.distinct().join(_known(tickets), "ticket_id", "left_semi")
+    return look_up(named.distinct(), _known(tickets), ["ticket_id"], "inner")
 
 
 def comments_per_ticket(comments: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -90,12 +91,15 @@ def linked_groups(comments: DataFrame, tickets: DataFrame) -> DataFrame:
     smallest = F.min("ticket_id").over(Window.partitionBy("comment_id"))
     links = mentions(comments, tickets).select("ticket_id", smallest.alias("other_id"))
     linked = connected_components(links).toDF("ticket_id", "group_id")
-    members = _known(tickets).join(linked, "ticket_id", "left").withColumn("group_id", F.coalesce("group_id", "ticket_id"))
+    group = F.coalesce("group_id", "ticket_id").alias("group_id")
+    members = _known(tickets).join(linked, "ticket_id", "left").select("ticket_id", group)
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return members.join(sizes, "group_id", "left").fillna(1).select("ticket_id", "group_id", "group_size")
+    return look_up(members, sizes, ["group_id"]).fillna(1)
 
 
-def link_by_embedding(comments: DataFrame, ticket_texts: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
+def link_by_embedding(
+    comments: DataFrame, ticket_texts: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """For each comment that names no ticket, the ticket with the most similar embedding and their cosine."""
     unlinked = comments.where(first_ticket_id("body") == "").select("comment_id", "embedding").distinct()
     nearest = nearest_neighbours(unlinked, ticket_texts.select("ticket_id", "embedding"), "ticket_id", dimensions)

@@ -11,7 +11,7 @@ from lanewise.plans.inputs import ORDER_LANE, events, registered_lanes
 from lanewise.sources.datasets import read_table
 from lanewise.sources.tables import TableSpec
 from lanewise.specs import FactSpec
-from lanewise.warehouse import Warehouse, facts, layers
+from lanewise.warehouse import Warehouse, declared, facts, gates, layers
 from lanewise.warehouse.catalog import Catalog
 
 
@@ -88,7 +88,8 @@ def lane_fact_modules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def amounts(module: str, spec: TableSpec) -> DataFrame:
         amount = F.col("p95_ms" if spec is layers.LATENCY else "c").alias("amount")
-        return warehouse.table(spec).scan().select(F.lit(module).alias("module"), "lane", F.col("dt").alias("day"), amount)
+        rollup = warehouse.table(spec).scan()
+        return rollup.select(F.lit(module).alias("module"), "lane", F.col("dt").alias("day"), amount)
 
     stored = union_all(amounts(name, module.table) for name, module in layers.FACT_MODULES.items())
     return stored.groupBy("module", "lane", "day").agg(F.count("*").alias("fact_rows"), F.sum("amount").alias("total"))
@@ -99,13 +100,13 @@ def fact_from_spec(spark: SparkSession, data_dir: str, spec: FactSpec | None = N
     spec = spec or FactSpec.bundled("fact_team_problems_hour")
     lookups = {name: read_table(spark, data_dir, name) for name in ("dim_service", "severity_map")}
     tables = Catalog.over_events(events(spark, data_dir), **lookups)
-    return facts.write_declared(Warehouse.scratch(spark), spec, tables)
+    return declared.write(Warehouse.scratch(spark), spec, tables)
 
 
 def gated_fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each lane's day of the count rollup only if it passes the gates, and return the stored report."""
     lanes = [lane.name for lane in registered_lanes(spark, data_dir)]
-    return facts.publish_gated(Warehouse.scratch(spark), rollups.events_minute(events(spark, data_dir)), lanes)
+    return gates.publish_gated(Warehouse.scratch(spark), rollups.events_minute(events(spark, data_dir)), lanes)
 
 
 def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.lanes import BASIC_FACTS, Lane
 from lanewise.operators import parsing
 from lanewise.operators.merging import union_all
+from lanewise.operators.skew import widen
 from lanewise.plans.inputs import CAPTURED_COLLECTIONS, ORDER_LANE, events, registered_lanes
 from lanewise.sources import jsonl
 from lanewise.sources.datasets import read_table
@@ -20,7 +21,13 @@ CORE_VIEWS = ("parsed_all", "vw_events", "vw_alerts", "vw_changes", "vw_events_r
 
 def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event time of every message, read from its mixed formats, or its arrival time where that fails."""
-    return parsing.event_times(read_table(spark, data_dir, "lane_messages"))
+    return parsing.event_times(widen(read_table(spark, data_dir, "lane_messages")))
+
+
+def lane_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON members that each lane's senders write, how often and since when, and whether ingest keeps them."""
+    records, lanes = widen(read_table(spark, data_dir, "lane_messages")), registered_lanes(spark, data_dir)
+    return parsing.member_profile(parsing.tag_lanes(records, lanes), lanes)
 
 
 def lane_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

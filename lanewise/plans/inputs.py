@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.lanes import Lane, lanes_from_registry
+from lanewise.operators.skew import widen
 from lanewise.sources.datasets import read_table
 
 # The clock is pinned, so that a plan gives the same result whenever it runs.
@@ -26,6 +27,11 @@ def events(spark: SparkSession, data_dir: str, lane: str | None = None) -> DataF
     return parsed if lane is None else parsed.where(F.col("source") == lane)
 
 
+def wide_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All parsed events on all cores, for a plan that decodes or encodes most of them."""
+    return widen(events(spark, data_dir))
+
+
 def registered_lanes(spark: SparkSession, data_dir: str, **overrides) -> list[Lane]:
     """The lanes of the registry, with `overrides` in place of their own settings."""
     return [replace(lane, **overrides) for lane in lanes_from_registry(read_table(spark, data_dir, "lane_registry"))]

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.clock import DAY
-from lanewise.operators import quality, rollups
+from lanewise.operators import quality, rollups, series
 from lanewise.operators.filters import time_lookback
-from lanewise.plans.inputs import NOW, events
+from lanewise.plans.inputs import NOW, events, wide_events
 from lanewise.sources.datasets import read_table
 
 CANDIDATE_DIMENSIONS = ("ns", "event_type", "op", "severity", "status", "event_id")
@@ -46,3 +46,13 @@ def check_drift(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
 def check_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each lane's events arrived within five minutes, day by day."""
     return quality.check_lateness(events(spark, data_dir))
+
+
+def check_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether resent copies make up at most a twentieth of each lane's events, day by day."""
+    return quality.check_resends(wide_events(spark, data_dir))
+
+
+def lane_silences(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The stretches of half an hour or more in which a lane delivered nothing."""
+    return series.silences(rollups.events_minute(events(spark, data_dir)), now)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import causes, entities, incidents, services
-from lanewise.plans.inputs import ORDER_LANE, events
+from lanewise.plans.inputs import ORDER_LANE, events, wide_events
 from lanewise.sources.datasets import read_table, read_tables
 from lanewise.warehouse import Warehouse, layers
 
@@ -30,9 +30,20 @@ def fact_mttd(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.mean_time_to_detect(events(spark, data_dir))
 
 
+def fact_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's mean time from declaring an incident to closing it."""
+    return incidents.mean_time_to_resolve(events(spark, data_dir))
+
+
+def fact_change_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each service's deploys that failed, were reverted or were followed by an incident."""
+    return incidents.change_failure_rate(events(spark, data_dir))
+
+
 def service_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's logs, alerts, incidents and deploys per day, with its team."""
-    return services.health_daily(*read_tables(spark, data_dir, "parsed_events", "dim_service", "severity_map"))
+    dim_service, severity_map = read_tables(spark, data_dir, "dim_service", "severity_map")
+    return services.health_daily(wide_events(spark, data_dir), dim_service, severity_map)
 
 
 def order_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +82,4 @@ def db_events_before_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outage_cause_ranking(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The `top` deploys, API calls and database changes that most likely caused each incident."""
-    return causes.rank_causes(events(spark, data_dir), top)
+    return causes.rank_causes(wide_events(spark, data_dir), top)

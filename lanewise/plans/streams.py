@@ -8,16 +8,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.lanes import BASIC_FACTS, find_lane
+from lanewise.lanes import BASIC_FACTS, Lane, find_lane
 from lanewise.operators import rollups, surprisal
 from lanewise.plans.inputs import CAPTURED_COLLECTIONS, ORDER_LANE, registered_lanes
-from lanewise.sources.datasets import stream_table
+from lanewise.sources.datasets import read_table, stream_table
+from lanewise.specs import bundled_yaml
 from lanewise.streaming.deploy_watch import start_deploy_watch
 from lanewise.streaming.documents import current_documents, start_upserts
-from lanewise.streaming.lanes import RecordSource, start_event_log, start_lane, start_lanes
+from lanewise.streaming.lanes import RecordSource, start_change_lane, start_event_log, start_lane, start_lanes
 from lanewise.streaming.runner import wait_for
 from lanewise.streaming.scoring import start_scoring
-from lanewise.warehouse import Warehouse, layers
+from lanewise.warehouse import Warehouse, declared, layers
 
 # A backlog is worked off in batches of this much input, so that a failure costs at most one of them.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -42,6 +43,17 @@ def stream_latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.select(*rollups.LATENCY_KEYS, "p50_ms", "p95_ms")
 
 
+def stream_declared_fact(spark: SparkSession, data_dir: str, spec_yaml: str | None = None) -> DataFrame:
+    """Stream all lanes into a fact module that a spec declares; by default, the events per team and severity."""
+    warehouse = Warehouse.scratch(spark)
+    for lookup in ("dim_service", "severity_map"):
+        warehouse.save(lookup, read_table(spark, data_dir, lookup))
+    fact = declared.add_module(warehouse, spec_yaml or bundled_yaml("fact_team_events_minute"))
+    warehouse.add_lanes(registered_lanes(spark, data_dir, facts=(fact.spec.name,), keep_payload=True))
+    wait_for(start_lanes(warehouse, _messages(spark, data_dir)))
+    return fact.read()
+
+
 def lane_version_replay(spark: SparkSession, data_dir: str, lane: str = ORDER_LANE) -> DataFrame:
     """Stream all lanes, then replay one as a new version that keeps its payload; tally what is stored."""
     warehouse = _run_lanes(spark, data_dir, ("events_minute",))
@@ -67,6 +79,16 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_day_and_minute.agg(F.count("*").alias("c"))
 
 
+def stream_cdc_lane(
+    spark: SparkSession, data_dir: str, collections: Collection[str] = CAPTURED_COLLECTIONS
+) -> DataFrame:
+    """Stream change records into the order lane's parsed table and minute counts, and return the counts."""
+    warehouse, lane = Warehouse.scratch(spark), Lane(ORDER_LANE, topic="", facts=("events_minute",))
+    records = stream_table(spark, data_dir, "cdc_records", MAX_BATCH_BYTES)
+    start_change_lane(warehouse, records, collections, lane).awaitTermination()
+    return warehouse.table(layers.COUNTS).read()
+
+
 def stream_cdc_upsert(
     spark: SparkSession, data_dir: str, collections: Collection[str] = CAPTURED_COLLECTIONS
 ) -> DataFrame:

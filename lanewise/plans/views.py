@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators import dimensions, entities, views
-from lanewise.plans.inputs import events
+from lanewise.plans.inputs import events, wide_events
 from lanewise.sources.datasets import read_table
 from lanewise.warehouse.catalog import Catalog
 
@@ -71,7 +71,9 @@ def restricted_view(spark: SparkSession, data_dir: str, secret: str | None = Non
         masked={"event_id": "entity_token"},
         secret=secret or _TRIAL_SECRET,
     )
-    return shown.select("ts_event", "ts_ingest", "source", "ns", "event_type", "op", "status", "severity", "entity_token")
+    return shown.select(
+        "ts_event", "ts_ingest", "source", "ns", "event_type", "op", "status", "severity", "entity_token"
+    )
 
 
 def canonicalize_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def canonicalize_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's service, environment, ticket, account and region."""
-    derived = dimensions.canonical_dims(events(spark, data_dir), read_table(spark, data_dir, "dim_service"))
+    derived = dimensions.canonical_dims(wide_events(spark, data_dir), read_table(spark, data_dir, "dim_service"))
     return derived.select("ts_event", "source", "event_id", "service", "env", "ticket_id", "account_id", "region")
 
 

@@ -40,12 +40,14 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 
 def _escape(text: Column) -> Column:
+    escaped = text
     for character, escape in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    return escaped
 
 
 def _unescape(text: Column) -> Column:
+    restored = text
     for character, escape in reversed(_ESCAPES.items()):
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return text
+        restored = F.replace(restored, F.lit(escape), F.lit(character))
+    return F.when(text.contains("\\"), restored).otherwise(text)

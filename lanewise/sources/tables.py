@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import calendar
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
@@ -25,12 +25,17 @@ from pyspark.sql.types import StructType
 
 from lanewise.functions.clock import utc_date
 from lanewise.functions.text import or_empty
+from lanewise.operators.merging import merge_partials
 from lanewise.sources.files import Folder
 from lanewise.sources.ledger import Ledger, new_load_name
 
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class RewriteConflict(RuntimeError):
+    """Another job replaced the rows that were being rewritten. Nothing was changed."""
+
+
 class Batch(NamedTuple):
     """One micro-batch of a named stream. A table takes each batch only once."""
 
@@ -38,6 +43,13 @@ class Batch(NamedTuple):
     number: int
 
 
+class Replaced(NamedTuple):
+    """A partition folder of a load that its table no longer reads; with '', the whole load."""
+
+    load: str
+    partition: str
+
+
 @dataclass(frozen=True)
 class Retention:
     """How long a date is kept: calendar years, days, or both."""
@@ -57,7 +69,8 @@ class TableSpec:
     """A table's columns and layout.
 
     `dated_by` is the timestamp whose UTC date splits the table. `lane_column` holds a row's lane, and with
-    `split_by_lane` each lane has its own folders. `merge` folds rows that share a key into one.
+    `split_by_lane` each lane has its own folders. Rows that share a key become one, either by combining their
+    `partials`, each a column with 'sum', 'min' or 'max', or through a `merge` function.
     """
 
     name: str
@@ -67,6 +80,7 @@ class TableSpec:
     lane_column: str | None = None
     split_by_lane: bool = False
     retention: Retention | None = None
+    partials: tuple[tuple[str, str], ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
@@ -84,6 +98,13 @@ class TableSpec:
         """The folder levels inside a load."""
         return ([self.lane_column] if self.split_by_lane else []) + (["dt"] if self.dated_by else [])
 
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, with one row per key if the table has keys."""
+        rows = rows.select(*self.struct.names)
+        if self.merge:
+            return self.merge(rows)
+        return merge_partials(rows, dict(self.partials)) if self.partials else rows
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -131,8 +152,12 @@ class Table:
         stored = Ledger(Folder(spark, root)).read().get("spec")
         if stored is None:
             raise FileNotFoundError(f"no table is stored in {root}")
-        retention = stored["retention"] and Retention(**stored["retention"])
-        return cls(spark, root, TableSpec(**{**stored, "sort_by": tuple(stored["sort_by"]), "retention": retention}))
+        stored |= {
+            "sort_by": tuple(stored["sort_by"]),
+            "retention": stored["retention"] and Retention(**stored["retention"]),
+            "partials": tuple(stored["partials"].items()),
+        }
+        return cls(spark, root, TableSpec(**stored))
 
     def create(self) -> None:
         """Declare the table, keeping any rows that it already has."""
@@ -159,9 +184,7 @@ class Table:
         """The table's rows, one per key if it merges. Folders outside `scope` are not even listed."""
         loads = self._loads(scope)
         rows = self._scan(loads, scope.lanes)
-        if self.spec.merge and self._unmerged_partitions(loads):
-            rows = self.spec.merge(rows.drop("dt"))
-        return rows.select(*self.spec.struct.names)
+        return self.spec.merged(rows) if self._unmerged_partitions(loads) else rows.drop("dt")
 
     def scan(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows as they are stored, unmerged, with the date that they lie under as `dt`."""
@@ -177,7 +200,7 @@ class Table:
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING) -> Table:
         """Put `rows`, which must lie inside `scope` and hold each key once, in place of that part of the table."""
         new = self._write(rows, merged=True)
-        self._commit(lambda loads: [*(self._without(load, scope) for load in loads), new])
+        self.discard(self._commit(lambda loads: [*(self._without(load, scope) for load in loads), new]))
         return self
 
     def drop(self, scope: Scope) -> None:
@@ -185,7 +208,7 @@ class Table:
 
         A lane that shares its files with other lanes is hidden at once and leaves the files at the next `compact`.
         """
-        self._commit(lambda loads: [self._without(load, scope) for load in loads])
+        self.discard(self._commit(lambda loads: [self._without(load, scope) for load in loads]))
 
     def compact(self, start: date | None = None, end: date | None = None) -> Table:
         """Rewrite the partitions that several writes have added to as merged, ordered, well-sized files.
@@ -194,20 +217,21 @@ class Table:
         """
         loads = self._loads(Scope(start, end))
         untidy = self._unmerged_partitions(loads).union(*(load.partitions for load in loads if load.withdrawn_lanes))
-        if not untidy:
-            return self
-        read = {load.name: load.only(untidy.__contains__) for load in loads if untidy.intersection(load.partitions)}
-        rows = self._scan(list(read.values())).drop("dt")
-        new = self._write(self.spec.merge(rows) if self.spec.merge else rows, merged=True)
+        self.discard(self._rewrite(loads, untidy))
+        return self
 
-        def swap(current: list[_Load]) -> list[_Load]:
-            if {load.name: load.only(untidy.__contains__) for load in current if load.name in read} != read:
-                raise RuntimeError(f"{self.spec.name} was rewritten during its compaction; run it again")
-            rest = [load.only(lambda part: part not in untidy) if load.name in read else load for load in current]
-            return [*rest, new]
+    def fold_appends(self) -> list[Replaced]:
+        """Rewrite the pending appends as one load, at a cost that follows their size and not the table's.
 
-        self._commit(swap)
-        return self
+        Readers may still be on the folders that this replaces, so they are returned to `discard` later.
+        """
+        pending = [load for load in self._loads() if not load.merged]
+        return self._rewrite(pending, {partition for load in pending for partition in load.partitions})
+
+    def discard(self, folders: Iterable[Replaced]) -> None:
+        """Delete those of the replaced `folders` that this run wrote."""
+        for load, partition in folders:
+            self._folder.remove_if_made_here(load, partition)
 
     def obsolete(self) -> list[str]:
         """Paths that the table no longer reads. Take the list while no job is writing to the table."""
@@ -258,9 +282,8 @@ class Table:
 
     def _write(self, rows: DataFrame, merged: bool) -> _Load:
         """Write one load. Rebalancing lets Spark split a heavy date over many tasks and pool the light ones."""
-        rows = rows.selectExpr(
-            *(f"cast(`{column.name}` as {column.dataType.simpleString()}) `{column.name}`" for column in self.spec.struct)
-        )
+        kinds = {column.name: column.dataType.simpleString() for column in self.spec.struct}
+        rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) `{name}`" for name, kind in kinds.items()))
         if self.spec.dated_by:
             rows = rows.withColumn("dt", utc_date(self.spec.dated_by))
         levels = self.spec.partition_columns
@@ -271,12 +294,29 @@ class Table:
         rows.write.partitionBy(*levels).parquet(self._folder.reserve(name))
         return _Load(name, self._list_partitions(name), merged)
 
+    def _rewrite(self, loads: list[_Load], partitions: set[str]) -> list[Replaced]:
+        """Put one merged load in place of what `loads` hold of these `partitions`."""
+        read = {load.name: load.only(partitions.__contains__) for load in loads if partitions & set(load.partitions)}
+        if not read:
+            return []
+        new = self._write(self.spec.merged(self._scan(list(read.values()))), merged=True)
+
+        def swap(current: list[_Load]) -> list[_Load]:
+            if {load.name: load.only(partitions.__contains__) for load in current if load.name in read} != read:
+                raise RewriteConflict(f"{self.spec.name} was rewritten during its compaction; run it again")
+            rest = [load.only(lambda part: part not in partitions) if load.name in read else load for load in current]
+            return [*rest, new]
+
+        return self._commit(swap)
+
     def _list_partitions(self, load: str) -> list[str]:
         pattern = "/".join([load, *(f"{column}=*" for column in self.spec.partition_columns)])
         return [path.partition("/")[2] for path in self._folder.glob(pattern)]
 
-    def _commit(self, change: Callable[[list[_Load]], list[_Load]], batch: Batch | None = None) -> None:
-        declared = {**asdict(replace(self.spec, merge=None)), "sort_by": list(self.spec.sort_by)}
+    def _commit(self, change: Callable[[list[_Load]], list[_Load]], batch: Batch | None = None) -> list[Replaced]:
+        """Record the changed list of loads, and return the folders that it no longer has."""
+        declared = asdict(replace(self.spec, merge=None))
+        declared |= {"sort_by": list(self.spec.sort_by), "partials": dict(self.spec.partials)}
 
         def changed(document: dict) -> dict:
             loads = [asdict(load) for load in change(_listed_loads(document)) if load.partitions]
@@ -285,9 +325,11 @@ class Table:
 
         old, new = self._ledger.update(changed)
         live = {load.name: set(load.partitions) for load in _listed_loads(new)}
-        for load in _listed_loads(old):
-            for partition in set(load.partitions) - live[load.name] if load.name in live else [""]:
-                self._folder.remove_if_made_here(load.name, partition)
+        return [
+            Replaced(load.name, partition)
+            for load in _listed_loads(old)
+            for partition in (set(load.partitions) - live[load.name] if load.name in live else [""])
+        ]
 
 
 def _listed_loads(document: dict) -> list[_Load]:

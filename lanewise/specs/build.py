@@ -17,6 +17,7 @@ from lanewise.operators.filters import apply_rules, time_slice
 from lanewise.operators.merging import union_all
 from lanewise.operators.percentiles import histogram, percentiles
 from lanewise.operators.rollups import lane
+from lanewise.operators.skew import look_up
 from lanewise.specs.model import FactSpec, JoinSpec, MeasureSpec, SpecError, refuse_unknown
 
 _AGGREGATES = {
@@ -81,13 +82,13 @@ def _selected_rows(spec: FactSpec, tables: Mapping[str, DataFrame]) -> DataFrame
     if spec.payload_members:
         rows = with_string_members(rows, "payload_json", *spec.payload_members)
     for join in spec.joins:
-        rows = rows.join(_lookup(join, tables[join.table]), list(join.using), join.how)
+        rows = look_up(rows, _one_per_key(join, tables[join.table]), join.using, join.how)
     rows = rows.withColumns({name: F.expr(expression) for name, expression in spec.dimensions.items()})
     return apply_rules(rows, spec.include, spec.exclude)
 
 
-def _lookup(join: JoinSpec, table: DataFrame) -> DataFrame:
-    """One row per key. A key with differing rows would multiply events, so it fails the job instead."""
+def _one_per_key(join: JoinSpec, table: DataFrame) -> DataFrame:
+    """The table of a join. A key with differing rows would multiply events, so it fails the job instead."""
     row = F.struct(*join.columns)
     ambiguous = F.raise_error(F.lit(f"{join.table} has differing rows for one value of {', '.join(join.using)}"))
     only = F.when(F.min(row) == F.max(row), F.min(row)).otherwise(ambiguous)

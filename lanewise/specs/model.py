@@ -16,6 +16,8 @@ except ImportError:
 
 BUCKET_COLUMNS = {"minute": "t_min", "hour": "t_hour", "day": "t_day"}
 MEASURE_FUNCTIONS = ("count", "count_distinct", "sum", "min", "max", "avg", "last", "percentile")
+# The functions whose results over separate batches can be combined, and how.
+COMBINERS = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 _MEASURE = re.compile(r"(?P<function>\w+)\(\s*(?:\*|(?P<column>\w+))?\s*(?:,\s*(?P<percent>\d{1,2})\s*)?\)")
 _CARDINALITY_CHECK = re.compile(r"max_(\w+)_cardinality")
@@ -107,6 +109,13 @@ class FactSpec:
         """The fact's columns, in order."""
         return [self.bucket_column, *self.keys, *(measure.name for measure in self.measures)]
 
+    @property
+    def partials(self) -> tuple[tuple[str, str], ...]:
+        """Each measure with the way in which it combines over batches; empty unless all of them do."""
+        if any(measure.function not in COMBINERS for measure in self.measures):
+            return ()
+        return tuple((measure.name, COMBINERS[measure.function]) for measure in self.measures)
+
     def __post_init__(self) -> None:
         refuse_unknown("buckets", [self.bucket], BUCKET_COLUMNS)
         if not self.inputs or not self.measures:
@@ -118,7 +127,7 @@ class FactSpec:
     @classmethod
     def bundled(cls, name: str) -> FactSpec:
         """One of the specs that come with the library."""
-        return cls.from_yaml((resources.files(__package__) / f"{name}.yml").read_text("utf-8"))
+        return cls.from_yaml(bundled_yaml(name))
 
     @classmethod
     def from_yaml(cls, text: str) -> FactSpec:
@@ -179,6 +188,11 @@ class FactSpec:
         return spec
 
 
+def bundled_yaml(name: str) -> str:
+    """The text of one of the specs that come with the library."""
+    return (resources.files(__package__) / f"{name}.yml").read_text("utf-8")
+
+
 def refuse_unknown(what: str, names: Collection[str], known: Collection[str]) -> None:
     """Raise a `SpecError` if any of `names` is not `known`."""
     if unknown := [str(name) for name in names if name not in known]:

@@ -27,7 +27,8 @@ def update(warehouse: Warehouse, events: DataFrame, batch: Batch | None = None)
     """Count new deploys and incidents, and write the pairs of minutes near them afresh."""
     with cached(service_minute(events, "deploy")) as deploys, cached(service_minute(events, "incident")) as incidents:
         block = bucket_number("t_min", NEARBY)
-        affected = deploys.union(incidents).select("service", F.explode(F.sequence(block - 1, block + 1)).alias("block"))
+        around = F.explode(F.sequence(block - 1, block + 1))
+        affected = deploys.union(incidents).select("service", around.alias("block"))
         if not (span := time_span(affected.select(bucket_start(F.col("block"), NEARBY).alias("start")), "start")):
             return
         warehouse.append_all({layers.DEPLOYS: deploys, layers.INCIDENTS: incidents}, batch)
@@ -43,5 +44,4 @@ def update(warehouse: Warehouse, events: DataFrame, batch: Batch | None = None)
 
 def start_deploy_watch(warehouse: Warehouse, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep the table of deploy and incident minutes current from a stream of parsed `events`."""
-    tables = [layers.DEPLOYS, layers.INCIDENTS, layers.DEPLOY_INCIDENTS]
-    return runner.start(warehouse, "deploy_watch", events, partial(update, warehouse), tables, every)
+    return runner.start(warehouse, "deploy_watch", events, partial(update, warehouse), every)

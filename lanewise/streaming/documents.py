@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.operators import cdc
+from lanewise.operators.skew import widen
 from lanewise.sources.tables import Batch
 from lanewise.streaming import runner
 from lanewise.warehouse import Warehouse, layers
@@ -20,7 +21,8 @@ def upsert(warehouse: Warehouse, records: DataFrame, collections: Collection[str
     Only each document's winning change is written, so the cost follows the batch and not the table. The table
     resolves versions by their order in the source database, which makes late, resent and repeated records harmless.
     """
-    warehouse.table(layers.DOCUMENTS).append(cdc.newest_versions(cdc.document_versions(records, collections)), batch)
+    versions = cdc.document_versions(widen(records), collections)
+    warehouse.table(layers.DOCUMENTS).append(cdc.newest_versions(versions), batch)
 
 
 def start_upserts(
@@ -31,7 +33,7 @@ def start_upserts(
     def apply(rows: DataFrame, batch: Batch) -> None:
         upsert(warehouse, rows, collections, batch)
 
-    return runner.start(warehouse, "documents", records, apply, [layers.DOCUMENTS], every)
+    return runner.start(warehouse, "documents", records, apply, every)
 
 
 def current_documents(warehouse: Warehouse) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.lanes import find_lane
+from lanewise.lanes import Lane, find_lane
 from lanewise.operators import rollups
 from lanewise.sources.tables import Batch
 from lanewise.streaming import runner
 from lanewise.warehouse import Warehouse, layers
-from lanewise.warehouse.ingest import ingest
+from lanewise.warehouse.ingest import ingest, ingest_changes
 
 # Opens a stream of broker records that holds at least the given topics.
 RecordSource = Callable[[Sequence[str]], DataFrame]
@@ -31,13 +31,24 @@ def start_lane(warehouse: Warehouse, name: str, source: RecordSource, every: tim
     return _start_reader(warehouse, reader, source, every)
 
 
+def start_change_lane(
+    warehouse: Warehouse, records: DataFrame, collections: Collection[str], lane: Lane, every: timedelta | None = None
+) -> StreamingQuery:
+    """Feed `lane` from a stream of a connector's change `records` for the captured `collections`."""
+
+    def take(rows: DataFrame, batch: Batch) -> None:
+        ingest_changes(warehouse, rows, collections, lane, batch)
+
+    return runner.start(warehouse, f"changes-{lane.name}-v{lane.version}", records, take, every)
+
+
 def start_event_log(warehouse: Warehouse, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Store a stream of parsed `events`, each under its event date however late, and count it in its arrival minute."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
         warehouse.append_all({layers.EVENT_LOG: rows, layers.COUNTS: rollups.events_minute(rows)}, batch)
 
-    return runner.start(warehouse, "event_log", events, store, [layers.COUNTS], every)
+    return runner.start(warehouse, "event_log", events, store, every)
 
 
 def _start_reader(warehouse: Warehouse, reader: str, source: RecordSource, every: timedelta | None) -> StreamingQuery:
@@ -46,4 +57,4 @@ def _start_reader(warehouse: Warehouse, reader: str, source: RecordSource, every
         ingest(warehouse, records, warehouse.readers().get(reader, []), batch)
 
     records = source([lane.topic for lane in warehouse.readers()[reader]])
-    return runner.start(warehouse, reader, records, take, [spec for spec in layers.LANE_TABLES if spec.merge], every)
+    return runner.start(warehouse, reader, records, take, every)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.sources.tables import Batch, TableSpec
-from lanewise.warehouse import Warehouse, maintenance
+from lanewise.sources.tables import Batch, Replaced, RewriteConflict
+from lanewise.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 MAX_PENDING_LOADS = 64
 
@@ -19,19 +22,23 @@ def start(
     name: str,
     stream: DataFrame,
     apply: Callable[[DataFrame, Batch], object],
-    keep_compact: Sequence[TableSpec] = (),
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Run `apply` on each micro-batch of `stream`, resuming from the position saved under `name`.
 
-    The stream triggers `every` so often, or by default takes what has arrived and stops. The tables in
-    `keep_compact` are compacted whenever enough batches have piled up to slow their readers.
+    The stream triggers `every` so often, or by default takes what has arrived and stops. Before its small writes
+    pile up and slow their readers, it folds them into one.
     """
+    folded: dict[str, list[Replaced]] = {}
 
     def apply_batch(rows: DataFrame, number: int) -> None:
+        nonlocal folded
         apply(rows, Batch(name, number))
-        if keep_compact:
-            maintenance.compact(warehouse, [spec.name for spec in keep_compact], MAX_PENDING_LOADS)
+        if (number + 1) % MAX_PENDING_LOADS == 0:
+            # Queries that were running during the fold before have had many batches to finish.
+            for table, folders in folded.items():
+                warehouse.table(table).discard(folders)
+            folded = _fold_appends(warehouse, name)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", warehouse.path(f"positions/{name}"))
@@ -47,3 +54,15 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _fold_appends(warehouse: Warehouse, stream: str) -> dict[str, list[Replaced]]:
+    """Fold every table that `stream` has written to, and return the folders that each no longer reads."""
+    folded = {}
+    for table in map(warehouse.table, warehouse.table_names()):
+        if table.has(Batch(stream, 0)):
+            try:
+                folded[table.spec.name] = table.fold_appends()
+            except RewriteConflict:
+                log.info("another job rewrote %s first", table.spec.name)
+    return folded

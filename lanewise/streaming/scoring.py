@@ -44,4 +44,4 @@ def score_batch(warehouse: Warehouse, events: DataFrame, batch: Batch | None = N
 
 def start_scoring(warehouse: Warehouse, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Score a stream of parsed `events` that comes in arrival order, resuming where it last stopped."""
-    return runner.start(warehouse, "scoring", events, partial(score_batch, warehouse), [layers.SCORE_EVIDENCE], every)
+    return runner.start(warehouse, "scoring", events, partial(score_batch, warehouse), every)

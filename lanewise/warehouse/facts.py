@@ -1,27 +1,23 @@
-"""Writing facts: the lanes' modules, in one batch or step by step, coarser grains, declared facts and scores."""
+"""Writing the shared rollups: the lanes' modules, in one batch or step by step, and their coarser grains."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, HOUR, date_of, utc_date
+from lanewise.functions.clock import DAY, HOUR, date_of
 from lanewise.lanes import Lane
-from lanewise.operators import quality, rollups
+from lanewise.operators import rollups
 from lanewise.operators.filters import time_range, time_span
 from lanewise.operators.merging import merge_additive
-from lanewise.session import cached
-from lanewise.sources.tables import EVERYTHING, Batch, Scope, Table, TableSpec
-from lanewise.specs import FactSpec, build_fact, check_fact
-from lanewise.warehouse import layers
+from lanewise.operators.skew import look_up
+from lanewise.sources.tables import Batch, Scope, TableSpec
+from lanewise.warehouse import declared, layers
 from lanewise.warehouse.store import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def rebuild_modules(warehouse: Warehouse, parsed: DataFrame, lanes: Sequence[Lane]) -> None:
     """Recompute every shared rollup from the events of the lanes that enable its module."""
@@ -32,7 +28,7 @@ def fact_additions(
     warehouse: Warehouse, parsed: DataFrame, lanes: Sequence[Lane], batch: Batch | None
 ) -> dict[TableSpec, DataFrame]:
     """The rows that newly parsed events add to the shared rollups of the modules that their lanes enable."""
-    additions = {}
+    additions = declared.module_additions(warehouse, parsed, lanes)
     for module, events in _enabled_modules(parsed, lanes):
         if module.table is layers.LATENCY:
             additions |= _latency_additions(warehouse, events, batch)
@@ -52,58 +48,6 @@ def roll_up_counts(warehouse: Warehouse, start: date | None = None, end: date |
     warehouse.table(layers.COUNTS_DAY).replace(rollups.coarsen(hours.read(days), "t_hour", DAY, "t_day"), days)
 
 
-def declared_table(warehouse: Warehouse, spec: FactSpec, fact: DataFrame) -> Table:
-    """The table of a declared fact: the built-in one of its name, or one laid out as the spec says."""
-    declared = TableSpec.like(
-        spec.name,
-        fact,
-        sort_by=spec.order_by or (spec.bucket_column, *spec.keys),
-        dated_by=spec.bucket_column if spec.split_by_date else None,
-        retention=spec.retention,
-    )
-    return warehouse.table(layers.BUILT_IN.get(spec.name, declared))
-
-
-def write_declared(warehouse: Warehouse, spec: FactSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Build a declared fact for the first time, check it, and return it as stored. Later builds are backfills."""
-    fact = build_fact(spec, tables)
-    table = declared_table(warehouse, spec, fact)
-    if not table.is_empty():
-        raise FileExistsError(f"{spec.name} already has rows; backfill it instead")
-    stored = table.replace(fact).read()
-    check_declared(warehouse, spec)
-    return stored
-
-
-def check_declared(warehouse: Warehouse, spec: FactSpec) -> bool:
-    """Run a stored fact's quality checks, save the outcome as `<fact>_checks`, and say whether all passed."""
-    report = warehouse.save(f"{spec.name}_checks", check_fact(spec, warehouse.table(spec.name).read()))
-    failures = report.where(~F.col("passed")).collect()
-    for failure in failures:
-        log.warning("%s failed a quality check: %s", spec.name, failure.asDict())
-    return not failures
-
-
-def publish_gated(
-    warehouse: Warehouse, counts: DataFrame, lanes: Sequence[str], days: Scope = EVERYTHING
-) -> DataFrame:
-    """Publish each lane's day of the count rollup that passes the gates, hold back the rest, and return the report.
-
-    `counts` must be the whole rollup of `days`; other days stay as they are. The report's `published_events` is
-    read back from the published table.
-    """
-    keys = ["lane", "day"]
-    with cached(counts), cached(quality.check_lane_days(counts, lanes)) as verdicts:
-        log.info("%d lane days are held back", verdicts.where(~F.col("passed")).count())
-        dated, passing = counts.withColumn("day", utc_date("t_min")), verdicts.where("passed")
-        sides = {layers.COUNTS_PUBLISHED: "left_semi", layers.COUNTS_HELD: "left_anti"}
-        warehouse.replace_all({spec: dated.join(passing, keys, how) for spec, how in sides.items()}, days)
-        published = warehouse.table(layers.COUNTS_PUBLISHED).scan(days).withColumnRenamed("dt", "day")
-        found = published.groupBy(*keys).agg(F.sum("c").alias("published_events"))
-        report = verdicts.withColumnRenamed("passed", "published").join(found, keys, "left").fillna(0)
-        return warehouse.save("gate_report", report)
-
-
 def _latency_additions(warehouse: Warehouse, parsed: DataFrame, batch: Batch | None) -> dict[TableSpec, DataFrame]:
     """The lag histograms of new events, and new percentiles for the minutes that they touch.
 
@@ -114,7 +58,7 @@ def _latency_additions(warehouse: Warehouse, parsed: DataFrame, batch: Batch | N
     touched = parsed.select(rollups.arrival_minute(), "ns", rollups.lane())
     if not histograms.is_empty() and (minutes := time_span(touched, "t_min")):
         stored = time_range(histograms.scan(Scope(*map(date_of, minutes))), "t_min", *minutes).drop("dt")
-        stored = stored.join(touched.distinct(), keys, "left_semi")
+        stored = look_up(stored, touched.distinct(), keys, "left_semi")
         complete = merge_additive(stored if histograms.has(batch) else stored.unionByName(added), [*keys, "lag_ms"])
     return {layers.LAG_HISTOGRAM: added, layers.LATENCY: rollups.lag_percentiles(complete)}
 

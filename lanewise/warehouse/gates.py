@@ -1,19 +1,24 @@
-"""Running every quality gate over the stored layers of an installation."""
+"""Running the quality gates over the stored layers, and publishing only what passes them."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, as_utc, date_of
+from lanewise.functions.clock import DAY, as_utc, date_of, utc_date
 from lanewise.operators import quality, rollups
 from lanewise.operators.filters import time_lookback
-from lanewise.sources.tables import Scope
+from lanewise.operators.skew import look_up
+from lanewise.session import cached
+from lanewise.sources.tables import EVERYTHING, Scope
 from lanewise.warehouse import layers
 from lanewise.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def run_gates(warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
     """Each gate's report by name, over the last two weeks of the count rollup and the last day's arrivals."""
@@ -30,4 +35,25 @@ def run_gates(warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
         "drift": quality.check_drift(counts, now),
         "latency": quality.check_latency(rollups.latency_minute(arrivals, cap_ms=None)),
         "lateness": quality.check_lateness(arrivals),
+        "resends": quality.check_resends(time_lookback(warehouse.events(), "ts_event", DAY, now)),
     }
+
+
+def publish_gated(
+    warehouse: Warehouse, counts: DataFrame, lanes: Sequence[str], days: Scope = EVERYTHING
+) -> DataFrame:
+    """Publish each lane's day of the count rollup that passes the gates, hold back the rest, and return the report.
+
+    `counts` must be the whole rollup of `days`; other days stay as they are. The report's `published_events` is
+    read back from the published table.
+    """
+    keys = ["lane", "day"]
+    with cached(counts), cached(quality.check_lane_days(counts, lanes)) as verdicts:
+        log.info("%d lane days are held back", verdicts.where(~F.col("passed")).count())
+        dated, passing = counts.withColumn("day", utc_date("t_min")), verdicts.where("passed")
+        sides = {layers.COUNTS_PUBLISHED: "left_semi", layers.COUNTS_HELD: "left_anti"}
+        warehouse.replace_all({spec: look_up(dated, passing, keys, how) for spec, how in sides.items()}, days)
+        published = warehouse.table(layers.COUNTS_PUBLISHED).scan(days).withColumnRenamed("dt", "day")
+        found = published.groupBy(*keys).agg(F.sum("c").alias("published_events"))
+        report = verdicts.withColumnRenamed("passed", "published").join(found, keys, "left").fillna(0)
+        return warehouse.save("gate_report", report)

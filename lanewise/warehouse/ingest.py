@@ -15,6 +15,7 @@ from lanewise.functions.clock import date_of
 from lanewise.lanes import Lane, find_lane
 from lanewise.operators import cdc, parsing, quality
 from lanewise.operators.filters import time_span
+from lanewise.operators.skew import look_up, widen
 from lanewise.session import cached, run_concurrently
 from lanewise.sources import jsonl
 from lanewise.sources.tables import Batch, Scope
@@ -48,7 +49,7 @@ def ingest(
     redone after a stop fills in only the writes that were missing.
     """
     with ExitStack() as stack:
-        tagged = parsing.tag_lanes(records, lanes)
+        tagged = parsing.tag_lanes(widen(records), lanes)
         if landing := [lane.name for lane in lanes if lane.keep_raw]:
             tagged = stack.enter_context(cached(tagged))
             warehouse.table(layers.RAW).append(tagged.where(F.col("lane").isin(landing)), batch)
@@ -67,7 +68,7 @@ def ingest(
 
 def rebuild_parsed(warehouse: Warehouse, records: DataFrame, lanes: Sequence[Lane]) -> None:
     """Make the events in `records` the whole content of the parsed tables of `lanes`. A rerun changes nothing."""
-    events = parsing.parsed_events(parsing.decode_lanes(parsing.tag_lanes(records, lanes), lanes))
+    events = parsing.parsed_events(parsing.decode_lanes(parsing.tag_lanes(widen(records), lanes), lanes))
     warehouse.table(layers.PARSED).replace(events, Scope(lanes=[lane.name for lane in lanes]))
 
 
@@ -83,7 +84,7 @@ def reparse_raw(warehouse: Warehouse, lanes: Sequence[Lane]) -> None:
     """
     names = [lane.name for lane in lanes]
     raw, parsed = warehouse.table(layers.RAW).read(Scope(lanes=names)), warehouse.table(layers.PARSED)
-    events = parsing.parsed_events(parsing.decode_lanes(raw, lanes))
+    events = parsing.parsed_events(parsing.decode_lanes(widen(raw), lanes))
     if parsed.is_empty():
         parsed.append(events)
         return
@@ -91,7 +92,7 @@ def reparse_raw(warehouse: Warehouse, lanes: Sequence[Lane]) -> None:
     superseded = F.coalesce(F.col("ts_ingest") >= F.col("first_landed"), F.lit(False))
 
     def stored(scope: Scope) -> DataFrame:
-        return parsed.read(scope).join(first_landed, "source", "left")
+        return look_up(parsed.read(scope), first_landed, ["source"])
 
     with cached(events):
         # A new mapping can move an event to another date, so its old date has to be rewritten as well.
@@ -105,7 +106,7 @@ def ingest_changes(
     warehouse: Warehouse, records: DataFrame, collections: Collection[str], lane: Lane, batch: Batch | None = None
 ) -> None:
     """Add a connector's change `records` for the captured `collections` to a lane's parsed table and facts."""
-    events = cdc.unwrap(records, collections, lane.name)
+    events = cdc.unwrap(widen(records), collections, lane.name)
     with cached(events) if lane.facts else nullcontext():
         warehouse.append_all({layers.PARSED: events, **fact_additions(warehouse, events, [lane], batch)}, batch)
 

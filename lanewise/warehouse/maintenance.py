@@ -13,8 +13,7 @@ from lanewise.functions.clock import DAY, date_of, utc_date
 from lanewise.operators.merging import union_all
 from lanewise.sources.tables import Scope, Table
 from lanewise.specs import FactSpec, build_fact
-from lanewise.warehouse import layers
-from lanewise.warehouse.facts import declared_table
+from lanewise.warehouse import declared, layers
 from lanewise.warehouse.store import Warehouse
 
 
@@ -79,7 +78,7 @@ def backfill(
         raise BackfillRefused(f"{spec.name} has no dates from {window[0]} through {window[1]} to replace")
     period = window and (datetime.combine(window[0], time()), datetime.combine(window[1], time()) + DAY)
     fact = build_fact(spec, tables, period)
-    table = declared_table(warehouse, spec, fact)
+    table = declared.fact_table(warehouse, spec, fact)
     first, last = window or (date.min, date.max)
     if spec.split_by_date:
         oldest = min((day for day in table.dates() if first <= day <= last), default=None)
@@ -90,8 +89,9 @@ def backfill(
     return table.replace(fact, Scope(first, last))
 
 
-def compact(warehouse: Warehouse, names: Sequence[str] = (), more_loads_than: int = 0) -> None:
-    """Merge what many small writes have added to the tables `names`, by default all, into few ordered files."""
+def compact(
+    warehouse: Warehouse, names: Sequence[str] = (), start: date | None = None, end: date | None = None
+) -> None:
+    """Merge what many writes have added to these dates of the tables `names`, by default all, into few files."""
     for table in map(warehouse.table, names or warehouse.table_names()):
-        if table.pending_loads() > more_loads_than:
-            table.compact()
+        table.compact(start, end)

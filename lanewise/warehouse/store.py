@@ -16,6 +16,7 @@ from lanewise.session import run_concurrently, scratch_folder
 from lanewise.sources.files import Folder, plain_name
 from lanewise.sources.ledger import Ledger, Output
 from lanewise.sources.tables import EVERYTHING, Batch, Scope, Table, TableSpec
+from lanewise.specs import FactSpec
 from lanewise.warehouse import layers
 from lanewise.warehouse.catalog import Catalog
 
@@ -27,6 +28,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root)
         self._registry = Ledger(Folder(spark, self._folder.path("lanes")))
+        self._modules = Ledger(Folder(spark, self._folder.path("modules")))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -50,11 +52,13 @@ class Warehouse:
 
     def append_all(self, additions: Mapping[TableSpec, DataFrame], batch: Batch | None = None) -> None:
         """Append to several tables side by side."""
-        run_concurrently(self.spark, [partial(self.table(spec).append, rows, batch) for spec, rows in additions.items()])
+        writes = [partial(self.table(spec).append, rows, batch) for spec, rows in additions.items()]
+        run_concurrently(self.spark, writes)
 
     def replace_all(self, contents: Mapping[TableSpec, DataFrame], scope: Scope = EVERYTHING) -> None:
         """Replace the same part of several tables side by side."""
-        run_concurrently(self.spark, [partial(self.table(spec).replace, rows, scope) for spec, rows in contents.items()])
+        writes = [partial(self.table(spec).replace, rows, scope) for spec, rows in contents.items()]
+        run_concurrently(self.spark, writes)
 
     def save(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Store `rows` as the table `name`, in place of any earlier rows, and return them as stored."""
@@ -87,8 +91,8 @@ class Warehouse:
             and (known[lane.name]["topic"], known[lane.name]["version"]) != (lane.topic, lane.version)
         ]
         if replayed:
-            for spec in layers.LANE_TABLES:
-                self.table(spec).drop(Scope(lanes=replayed))
+            for spec in (*layers.LANE_TABLES, *self.declared_modules()):
+                self.table(spec.name).drop(Scope(lanes=replayed))
         readers = {name: entry["reader"] for name, entry in known.items() if name not in replayed}
         new_reader = f"lanes-{uuid.uuid4().hex[:12]}"
         entries = {
@@ -108,6 +112,14 @@ class Warehouse:
         """The registered lanes, by name."""
         return sorted((lane for group in self.readers().values() for lane in group), key=lambda lane: lane.name)
 
+    def register_module(self, spec_yaml: str) -> None:
+        """Keep the spec of a declared fact module, where every later ingest finds it."""
+        self._modules.update(lambda modules: modules | {FactSpec.from_yaml(spec_yaml).name: spec_yaml})
+
+    def declared_modules(self) -> list[FactSpec]:
+        """The fact modules that lanes can enable besides the built-in ones."""
+        return [FactSpec.from_yaml(spec_yaml) for spec_yaml in self._modules.read().values()]
+
     def events(self, lane: str | None = None) -> DataFrame:
         """The parsed events of one lane, or of all."""
         return views.parsed_all(self.table(layers.PARSED).read(Scope(lanes=None if lane is None else [lane])))
@@ -128,7 +140,7 @@ class Warehouse:
         They are listed for the operator or a storage lifecycle rule to delete. Take the list while no job is writing.
         """
         outputs = [self.output(*path.split("/")[1:3]) for path in self._folder.glob("outputs/*/*")]
-        owners = [*map(self.table, self.table_names()), *outputs, self._registry]
+        owners = [*map(self.table, self.table_names()), *outputs, self._registry, self._modules]
         return [path for owner in owners for path in owner.obsolete()]
 
     def _read(self, name: str, lanes: Sequence[str] | None = None) -> DataFrame:

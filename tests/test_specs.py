@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 import yaml
 
+from lanewise.lanes import Lane
+from lanewise.sources.tables import Batch
 from lanewise.specs import FactSpec, SpecError, build_fact, check_fact
-from lanewise.warehouse import dashboard, facts
+from lanewise.warehouse import dashboard, declared, ingest
 from lanewise.warehouse.catalog import Catalog
 from lanewise.warehouse.maintenance import BackfillRefused, backfill
 from tests.support import NOON, at, bag, data_files, event, frame, rows_of
@@ -19,10 +21,15 @@ PLAIN = {
     "measures": [{"name": "c", "expr": "count()"}],
     "backfill": {"allowed": True},
 }
+MODULE = {"grain": {"bucket": "day", "keys": ["lane"]}, "inputs": {"parsed_tables": ["parsed_all"]}}
+
+
+def yaml_with(**sections):
+    return yaml.safe_dump({"fact": PLAIN | sections})
 
 
 def spec_with(**sections):
-    return FactSpec.from_yaml(yaml.safe_dump({"fact": PLAIN | sections}))
+    return FactSpec.from_yaml(yaml_with(**sections))
 
 
 def measures(*expressions):
@@ -109,10 +116,10 @@ def test_quality_checks_pass_and_fail(spark):
 
 def test_a_stored_fact_serves_its_panels_and_is_not_built_over(spark, warehouse):
     spec = spec_with(panels=[{"title": "Logs", "sql": "SELECT sum(c) FROM fact_logs_day WHERE t_day BETWEEN :start AND :end"}])
-    facts.write_declared(warehouse, spec, tables(spark, event(), event(ts_event=at(days=-5))))
+    declared.write(warehouse, spec, tables(spark, event(), event(ts_event=at(days=-5))))
     assert rows_of(dashboard.declared_panels(warehouse, spec, at(days=-1), NOON)["Logs"]) == [(1,)]
     with pytest.raises(FileExistsError):
-        facts.write_declared(warehouse, spec, tables(spark))
+        declared.write(warehouse, spec, tables(spark))
 
 
 def test_a_window_backfill_drops_emptied_dates_and_rewrites_no_other(spark, warehouse, tmp_path):
@@ -140,3 +147,36 @@ def test_backfill_keeps_facts_whose_input_has_expired(spark, warehouse, sections
     with pytest.raises(BackfillRefused, match="expired"):
         backfill(warehouse, spec_with(**sections), tables(spark), at(days=90), window)
     assert rows_of(table.read(), "c") == [(1,)]
+
+
+def test_a_module_follows_the_batches_and_the_replay_of_the_lanes_that_enable_it(spark, warehouse):
+    combinable = measures("count()", "sum(lag_ms)", "min(lag_ms)", "max(lag_ms)")
+    declared.add_module(warehouse, yaml_with(**MODULE, measures=combinable))
+    lanes = [Lane(name, "logs", facts=(PLAIN["name"],)) for name in "ab"] + [Lane("without", "logs", facts=())]
+    warehouse.add_lanes(lanes)
+    for number, lag in [(0, 3), (1, 5), (1, 5)]:
+        record = (number, "logs", at(seconds=lag), f'{{"ts_event":"{NOON.isoformat()}"}}')
+        ingest.ingest(warehouse, frame(spark, "lane_messages", [record]), lanes, Batch("logs", number))
+
+    def stored():
+        return sorted(rows_of(warehouse.catalog()[PLAIN["name"]].drop("t_day")))
+
+    assert stored() == [(lane, 2, 8000, 3000, 5000) for lane in "ab"]
+    warehouse.add_lanes([replace(lanes[0], version=2)])
+    assert stored() == [("b", 2, 8000, 3000, 5000)]
+    with pytest.raises(SpecError, match="backfill"):
+        declared.add_module(warehouse, yaml_with(**MODULE))
+
+
+@pytest.mark.parametrize(
+    "sections, named",
+    [
+        ({"measures": measures("count()", "avg(lag_ms)")}, "batch by batch"),
+        ({"grain": PLAIN["grain"]}, "key lane"),
+        ({"inputs": {"parsed_tables": ["event_log"]}}, "parsed_all"),
+        ({"name": "fact_events_minute_all"}, "built-in"),
+    ],
+)
+def test_a_fact_that_batches_cannot_keep_current_is_no_module(warehouse, sections, named):
+    with pytest.raises(SpecError, match=named):
+        declared.add_module(warehouse, yaml_with(**MODULE | sections))

@@ -57,6 +57,17 @@ def test_a_batch_counts_once_even_after_compaction(spark, table):
     assert rows_of(table.append(rows, Batch("other", 0)).read(), "c") == [(2,)]
 
 
+def test_folding_spares_settled_files_and_those_that_a_reader_is_on(spark, table, tmp_path):
+    table.replace(counts(spark, (0, "a", 1)))
+    settled = data_files(tmp_path)
+    reader = table.append(counts(spark, (0, "a", 2))).append(counts(spark, (0, "a", 4))).read()
+    replaced = table.fold_appends()
+    assert rows_of(reader, "c") == rows_of(table.read(), "c") == [(7,)]
+    table.discard(replaced)
+    assert bag(table.scan(), "c") == {(1,): 1, (6,): 1}
+    assert len(data_files(tmp_path) - settled) == 1
+
+
 def test_appends_side_by_side_all_count(spark, table):
     run_concurrently(spark, [lambda: table.append(counts(spark, (0, "a", 1)))] * 6)
     assert rows_of(table.read(), "c") == [(6,)]

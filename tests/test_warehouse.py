@@ -12,7 +12,7 @@ from lanewise.operators import rollups
 from lanewise.plans.inputs import registered_lanes
 from lanewise.sources.datasets import read_table
 from lanewise.sources.tables import Scope
-from lanewise.warehouse import dashboard, enrichment, facts, ingest, layers, maintenance, snapshots
+from lanewise.warehouse import dashboard, enrichment, facts, gates, ingest, layers, maintenance, snapshots
 from lanewise.warehouse.catalog import Catalog
 from tests.rough_tables import AWKWARD_TEXTS
 from tests.support import NOON, at, bag, data_dir, data_files, event, frame, rows_of, settings
@@ -94,7 +94,7 @@ def test_hours_and_days_outlive_the_minutes_that_they_were_summed_from(spark, wa
 
 def test_a_day_that_fails_the_gates_is_held_until_it_is_mended(spark, warehouse):
     def publish(days, *events):
-        facts.publish_gated(warehouse, rollups.events_minute(frame(spark, "parsed_events", events)), ["app_logs"], days)
+        gates.publish_gated(warehouse, rollups.events_minute(frame(spark, "parsed_events", events)), ["app_logs"], days)
         return [sorted(rows_of(warehouse.table(spec).read(), "ns")) for spec in (layers.COUNTS_PUBLISHED, layers.COUNTS_HELD)]
 
     assert publish(Scope(), event(ts_event=at(days=-1), ns="a"), event(ns="b"), event(ns="")) == [[("a",)], [("",), ("b",)]]
