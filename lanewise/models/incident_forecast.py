@@ -60,7 +60,9 @@ def examples(parsed: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> PipelineModel:
     """A logistic regression on these examples."""
-    regression = LogisticRegression(labelCol="target", probabilityCol="odds", family="binomial", regParam=0.01, tol=1e-4)
+    regression = LogisticRegression(
+        labelCol="target", probabilityCol="odds", family="binomial", regParam=0.01, tol=1e-4
+    )
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
     return pipeline.fit(training.withColumn("target", F.col("label").cast("double")))
 

@@ -88,15 +88,13 @@ def delivery_trace(tickets: DataFrame, commits: DataFrame, parsed: DataFrame) ->
             F.max(F.when(has_status("done"), F.col("ts_event"))).alias("done_ts"),
         )
     )
-    return (
-        lives.join(work, "ticket_id", "left")
-        .fillna(0)
-        .select("ticket_id", "opened_ts", "first_commit_ts", "first_deploy_ts", "done_ts", "commits", "deployed_commits")
-    )
+    milestones = ("opened_ts", "first_commit_ts", "first_deploy_ts", "done_ts")
+    traced = lives.join(work, "ticket_id", "left").fillna(0)
+    return traced.select("ticket_id", *milestones, "commits", "deployed_commits")
 
 
 def _commit_history(commits: DataFrame, parsed: DataFrame) -> DataFrame:
     """When each sha was committed and when it was `deployed`, as one table."""
-    made = commits.where(F.col("commit_sha") != "").selectExpr("commit_sha", "commit_ts AS ts_event", "false AS deployed")
+    made = commits.where("commit_sha != ''").selectExpr("commit_sha", "commit_ts AS ts_event", "false AS deployed")
     deploys = keyed_by_payload(parsed.where(is_type("deploy")), "commit_sha")
     return made.unionByName(deploys.selectExpr("commit_sha", "ts_event", "true AS deployed"))

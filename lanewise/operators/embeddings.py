@@ -70,9 +70,8 @@ def embed(messages: DataFrame, word_weights: np.ndarray) -> DataFrame:
         hashes = words.flatten().to_numpy()
         owners = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
         weights = shared_weights.value[hashes % FREQUENCY_SLOTS]
-        vectors = np.column_stack(
-            [np.bincount(owners, np.where(hashes >> bit & 1, weights, -weights), len(words)) for bit in range(DIMENSIONS)]
-        )
+        signed = (np.where(hashes >> bit & 1, weights, -weights) for bit in range(DIMENSIONS))
+        vectors = np.column_stack([np.bincount(owners, values, len(words)) for values in signed])
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         offsets = np.arange(len(words) + 1, dtype=np.int32) * DIMENSIONS
         return pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())

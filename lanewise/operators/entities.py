@@ -17,8 +17,9 @@ ENTITY = ("source", "ns", "event_id")
 
 def latest_state(parsed: DataFrame) -> DataFrame:
     """The last event of each entity by event time, unless that event deletes it."""
-    history = _identified(parsed).select(*ENTITY, "ts_event", "ts_ingest", "op", *filled("status", "severity", "message"))
-    return merge_latest(history, ENTITY, ["ts_event", "ts_ingest"]).where(F.col("op") != "d")
+    times = ("ts_event", "ts_ingest")
+    history = _identified(parsed).select(*ENTITY, *times, "op", *filled("status", "severity", "message"))
+    return merge_latest(history, ENTITY, times).where(F.col("op") != "d")
 
 
 def flag_out_of_order(parsed: DataFrame) -> DataFrame:

@@ -36,9 +36,8 @@ def parsed_all(stored: DataFrame) -> DataFrame:
 
 def events(parsed: DataFrame) -> DataFrame:
     """Every event, without its payload and with '' for a missing status or severity."""
-    return parsed.select(
-        "ts_event", "ts_ingest", "source", "ns", "event_type", "op", *filled("status", "severity"), "event_id", "message"
-    )
+    state = filled("status", "severity")
+    return parsed.select("ts_event", "ts_ingest", "source", "ns", "event_type", "op", *state, "event_id", "message")
 
 
 def events_enriched(parsed: DataFrame, scores: DataFrame) -> DataFrame:

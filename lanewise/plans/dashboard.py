@@ -84,7 +84,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store both rollups, write every panel, and return each panel's row count and total."""
     warehouse, parsed = Warehouse.scratch(spark), events(spark, data_dir)
-    warehouse.replace_all({layers.COUNTS: rollups.events_minute(parsed), layers.LATENCY: rollups.latency_minute(parsed)})
+    counts, latency = rollups.events_minute(parsed), rollups.latency_minute(parsed)
+    warehouse.replace_all({layers.COUNTS: counts, layers.LATENCY: latency})
     return dashboard.summary(dashboard.refresh(warehouse, parsed, now, span))
 
 

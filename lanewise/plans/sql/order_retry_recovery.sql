@@ -1,5 +1,9 @@
-WITH orders AS (SELECT * REPLACE (lower(status) AS status) FROM {{events}} WHERE event_type = 'order' AND event_id <> ''),
-failed AS (SELECT source, ns, event_id, min(ts_event) AS failed_ts FROM orders WHERE status = 'payment_failed' GROUP BY ALL),
+WITH orders AS (
+    SELECT * REPLACE (lower(status) AS status) FROM {{events}} WHERE event_type = 'order' AND event_id <> ''
+),
+failed AS (
+    SELECT source, ns, event_id, min(ts_event) AS failed_ts FROM orders WHERE status = 'payment_failed' GROUP BY ALL
+),
 outcomes AS (
     SELECT *, (
         SELECT min(ts_event) FROM orders p

@@ -8,7 +8,10 @@ SELECT record_id, make_timestamp(epoch_us(ts_ingest)) AS ts_ingest,
     if(json_valid(document), document, '{}') AS d,
     if(json_type(d, '$.status') = 'VARCHAR', d ->> '$.status', '') AS status,
     if(json_type(d, '$.message') = 'VARCHAR', d ->> '$.message', '') AS message
-FROM (SELECT *, if(json_valid(body), body, '{}') AS b, if(json_valid(record_key), record_key, '{}') AS k FROM cdc_records)
+FROM (
+    SELECT *, if(json_valid(body), body, '{}') AS b, if(json_valid(record_key), record_key, '{}') AS k
+    FROM cdc_records
+)
 WHERE (b ->> '$.source.db') = 'demo' AND (b ->> '$.source.collection') = 'orders'
     AND json_type(b, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT') AND (b ->> '$.op') IN ('c', 'r', 'u', 'd')
     AND json_type(k, '$.id') = 'VARCHAR' AND (k ->> '$.id') <> ''

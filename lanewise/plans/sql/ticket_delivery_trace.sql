@@ -1,5 +1,6 @@
 WITH lives AS (
-    SELECT ticket_id, min(ts_event) FILTER (status = 'open') AS opened_ts, max(ts_event) FILTER (status = 'done') AS done_ts
+    SELECT ticket_id, min(ts_event) FILTER (status = 'open') AS opened_ts,
+        max(ts_event) FILTER (status = 'done') AS done_ts
     FROM {{tickets}} WHERE ticket_id <> '' GROUP BY ALL
 )
 SELECT t.ticket_id, opened_ts, min(commit_ts) AS first_commit_ts, min(d.ts_event) AS first_deploy_ts, done_ts,

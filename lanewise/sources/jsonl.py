@@ -36,7 +36,7 @@ def write_topics(messages: DataFrame, folder: str) -> None:
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The envelopes in the topic folders under `folder`, with the payload's members as columns."""
     envelopes = spark.read.schema(PUBLISHED_SCHEMA).json(folder, lineSep="\n", mode="FAILFAST")
-    return envelopes.select("topic", "ts_event", "source", "event_type", "ns", "event_id", "severity", "op", "payload.*")
+    return envelopes.select("topic", *envelopes.drop("topic", "payload").columns, "payload.*")
 
 
 def _require(spark: SparkSession, folder: str) -> None:

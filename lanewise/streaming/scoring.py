@@ -6,7 +6,6 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.functions.clock import HOUR, bucket_of, date_of, floor_to, start_of

@@ -70,7 +70,7 @@ def summary(results: Mapping[str, DataFrame]) -> DataFrame:
 
     def summarize(name: str, rows: DataFrame) -> DataFrame:
         numeric = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
-        total = F.coalesce(F.sum(numeric[0]), F.lit(0)) if numeric else F.lit(None)
-        return rows.agg(F.lit(name).alias("panel"), F.count("*").alias("row_count"), total.cast("double").alias("total"))
+        total = (F.coalesce(F.sum(numeric[0]), F.lit(0)) if numeric else F.lit(None)).cast("double")
+        return rows.agg(F.lit(name).alias("panel"), F.count("*").alias("row_count"), total.alias("total"))
 
     return union_all(summarize(name, rows) for name, rows in results.items())

@@ -29,7 +29,11 @@ ODD_PAYLOADS = (
 
 # Per table: the columns that may be null, the text columns that may be awkward, and whether rows may repeat.
 _DAMAGE = {
-    "parsed_events": (["severity", "status", "message", "payload_json"], ["ns", "event_id", "severity", "status"], True),
+    "parsed_events": (
+        ["severity", "status", "message", "payload_json"],
+        ["ns", "event_id", "severity", "status"],
+        True,
+    ),
     "lane_messages": (["body"], ["body"], False),
     "cdc_records": (["record_key", "body"], ["record_key"], False),
     "parsed_commits": (["ticket_id", "author"], ["ticket_id", "commit_sha"], True),

@@ -43,7 +43,7 @@ def event(payload: Mapping | None = None, **values) -> dict:
     """A parsed event with plain defaults, which arrives the moment it happens unless told otherwise."""
     ts_event = values.get("ts_event", NOON)
     defaults = dict(source="app_logs", event_type="log", ns="shop", event_id="e-1", severity="info", op="c")
-    return {"ts_event": ts_event, "ts_ingest": ts_event, "payload_json": json.dumps(payload or {}), **defaults, **values}
+    return dict(defaults, ts_event=ts_event, ts_ingest=ts_event, payload_json=json.dumps(payload or {})) | values
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

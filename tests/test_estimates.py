@@ -33,7 +33,9 @@ def assert_within_a_percent_of_rank(estimates, lags):
 
 
 def test_daily_latency_estimates(spark, rough_dir):
-    statement = f"SELECT source, ts_ingest::DATE, list_sort(list(lag_ms)) FROM {subquery('events')} WHERE lag_ms >= 0 GROUP BY ALL"
+    statement = f"""
+        SELECT source, ts_ingest::DATE, list_sort(list(lag_ms)) FROM {subquery("events")} WHERE lag_ms >= 0 GROUP BY ALL
+    """
     exact = {(lane, day): lags for lane, day, lags in sql_rows(statement, rough_dir)}
     found = rows_of(facts.approx_latency_rollup(spark, rough_dir))
     assert Counter(row[:3] for row in found) == Counter((*key, len(lags)) for key, lags in exact.items())
@@ -45,7 +47,8 @@ def test_entity_count_estimates(spark, rough_dir):
     statement = f"""
         WITH seen AS (SELECT ns, ts_ingest::DATE AS day, event_id FROM {subquery("events")} WHERE event_id <> '')
         SELECT ns, day, count(*), count(DISTINCT event_id),
-            (SELECT count(DISTINCT event_id) FROM seen w WHERE w.ns = seen.ns AND w.day BETWEEN seen.day - 6 AND seen.day)
+            (SELECT count(DISTINCT event_id) FROM seen w
+             WHERE w.ns = seen.ns AND w.day BETWEEN seen.day - 6 AND seen.day)
         FROM seen GROUP BY ns, day
     """
     found = sorted(rows_of(facts.approx_entity_counts(spark, rough_dir)))
@@ -122,7 +125,8 @@ def test_comments_without_a_ticket_get_the_most_similar_one(spark, rough_dir):
 
 
 def test_message_vectors_follow_the_words_of_the_whole_text(spark):
-    texts = ["outbox stalled after 18 ms", "Outbox stalled after 907 ms", "OutboxStalled", "coupon was issued", "?!", " "]
+    texts = ["outbox stalled after 18 ms", "Outbox stalled after 907 ms", "OutboxStalled"]
+    texts += ["coupon was issued", "?!", " "]
     texts += ["word " * 5000, "word " * 5000 + "ending"]
     messages = embeddings.with_words(frame(spark, "message string", [(text,) for text in texts]))
     vectors = dict(rows_of(embeddings.embed(messages, embeddings.fit_word_weights(messages)), "message", "embedding"))
@@ -142,7 +146,8 @@ def test_every_distinct_message_gets_one_vector(spark, rough_dir):
 
 def test_incident_texts_link_to_messages_of_other_lanes_with_their_words(spark):
     folder = data_dir("sf0.001")
-    lanes = dict(sql_rows("SELECT message, list(DISTINCT source) FROM parsed_events WHERE message <> '' GROUP BY ALL", folder))
+    statement = "SELECT message, list(DISTINCT source) FROM parsed_events WHERE message <> '' GROUP BY ALL"
+    lanes = dict(sql_rows(statement, folder))
     links = dict(rows_of(enrichment.link_incident_messages(spark, folder), "message", "linked_message"))
     assert set(links) == {message for message in lanes if "desk_incidents" in lanes[message]}
     assert all(lanes[linked] != ["desk_incidents"] for linked in links.values())
@@ -155,8 +160,8 @@ def test_a_planted_cause_outranks_routine_activity(spark):
         where = {"service": f"service-{number % 4}", "account_id": "account"}
         start = number * 400
         rows.append(event(where, event_type="incident", event_id=f"incident-{number}", ts_event=at(start, seconds=30)))
-        rows.append(event(where, event_type="deploy", event_id=f"culprit-{number}", status="failed", ts_event=at(start - 12)))
-        rows.append(event(where, event_type="deploy", event_id="too-late", status="failed", ts_event=at(start, seconds=31)))
+        for name, time in [(f"culprit-{number}", at(start - 12)), ("too-late", at(start, seconds=31))]:
+            rows.append(event(where, event_type="deploy", event_id=name, status="failed", ts_event=time))
         for event_type in ("api_call", "cdc", "deploy") * 15:
             rows.append(event(where, event_type=event_type, status="ok", ts_event=at(chance.uniform(0, 16_000))))
     ranked = causes.rank_causes(frame(spark, "parsed_events", rows))

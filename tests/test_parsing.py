@@ -117,13 +117,15 @@ def test_a_broken_line_costs_no_other_line_of_its_record(spark):
 def test_members_become_text_and_the_lane_names_the_source(spark):
     body = '{"source":"other","event_type":null,"ns":" Shop ","event_id":42,"severity":"ÉLEVÉ","op":[1, true],"x":1}'
     columns = ("ts_event", "source", "event_type", "ns", "event_id", "severity", "op", "status", "payload_json")
-    assert rows_of(decode(spark, [body]), *columns) == [(NOON, LANE.name, "", " Shop ", "42", "élevé", "[1,true]", "", "{}")]
+    expected = (NOON, LANE.name, "", " Shop ", "42", "élevé", "[1,true]", "", "{}")
+    assert rows_of(decode(spark, [body]), *columns) == [expected]
 
 
 def test_only_an_object_is_a_payload(spark):
     payloads = [{"status": "paid", "message": 7, "more": {"status": "x"}}, {}, '{"status":"paid"}', [1], None]
     decoded = decode(spark, [json.dumps({"payload": payload}) for payload in payloads], [PAYLOAD_LANE])
-    found = [(status, message, json.loads(text)) for status, message, text in rows_of(decoded, "status", "message", "payload_json")]
+    payloads = rows_of(decoded, "status", "message", "payload_json")
+    found = [(status, message, json.loads(text)) for status, message, text in payloads]
     assert found == [("paid", "", payloads[0])] + [("", "", {})] * 4
 
 

@@ -11,7 +11,7 @@ from lanewise import Warehouse
 from lanewise.cli import main
 from lanewise.operators import entities, panels, rollups
 from lanewise.sources import jsonl
-from tests.support import NOON, at, bag, data_dir, rows_of
+from tests.support import NOON, at, bag, rows_of
 
 LANE = "shop_orders"
 # Per entity, its events in the order in which they are sent: seconds before noon, operation and status.
@@ -25,7 +25,7 @@ ORDERS = {
 
 
 def envelope(event_id, seconds_ago, op, status, **members):
-    plain = {"ts_event": at(seconds=-seconds_ago).isoformat(), "event_type": "order", "ns": "orders", "severity": "info"}
+    plain = dict(ts_event=at(seconds=-seconds_ago).isoformat(), event_type="order", ns="orders", severity="info")
     return json.dumps(plain | {"event_id": event_id, "op": op, "payload": {"status": status, "noise": [1]}} | members)
 
 
@@ -52,7 +52,8 @@ def shop(spark, root, run):
     (root / "feed" / "mixed.jsonl").write_text("\n".join(mixed))
     definition = "--org acme --domain ops --source shop --stream orders --version 1 --keep-payload --facts"
     modules = "events_minute latency_minute order_failures_minute ticket_starts_hour"
-    assert run("setup") == run("add-lane", *definition.split(), *modules.split()) == run("feed", LANE, root / "feed") == 0
+    assert run("setup") == run("add-lane", *definition.split(), *modules.split()) == 0
+    assert run("feed", LANE, root / "feed") == 0
     return Warehouse(spark, str(root / "warehouse"))
 
 
@@ -80,7 +81,8 @@ def test_domain_facts_views_and_quarantine(shop):
     assert rows_of(catalog["vw_alerts"], "event_id", "severity") == [("disk", "error")]
     assert catalog["vw_changes"].isEmpty()
     assert rows_of(catalog["quarantine"], "line", "reason") == [('{"cut":', "not_json")]
-    assert rows_of(panels.top_namespaces(catalog["vw_events_rate_minute"], NOON)) == [("orders", 12), ("board", 1), ("watch", 1)]
+    busiest = panels.top_namespaces(catalog["vw_events_rate_minute"], NOON)
+    assert rows_of(busiest) == [("orders", 12), ("board", 1), ("watch", 1)]
 
 
 def test_the_latest_state_goes_by_event_time(shop):
@@ -95,7 +97,8 @@ def test_refreshed_scores_show_in_the_enriched_view(shop, run):
 
 
 def test_sql_with_a_parameter(run, capsys):
-    assert run("sql", "SELECT concat(ns, '/', op) FROM vw_events_rate_minute WHERE c > :floor", "--param", "floor=5") == 0
+    statement = "SELECT concat(ns, '/', op) FROM vw_events_rate_minute WHERE c > :floor"
+    assert run("sql", statement, "--param", "floor=5") == 0
     printed = capsys.readouterr().out
     assert "orders/u" in printed and "orders/c" not in printed
 
@@ -126,7 +129,17 @@ def test_rolling_up_releasing_and_publishing(spark, shop, run, root):
 
 
 @pytest.mark.parametrize(
-    "words", [("sql", ""), ("snapshot", ""), ("compare", "never"), ("feed", LANE, "/no/such/folder"), ("stream",), ("plan", "x")]
+    "words",
+    [
+        ("sql", ""),
+        ("snapshot", ""),
+        ("compare", "never"),
+        ("feed", LANE, "/no/such/folder"),
+        ("stream",),
+        ("plan", "x"),
+        ("add-module", "fact_team_problems_hour"),
+        "add-lane --org a --domain b --source c --stream d --version 1 --facts unknown".split(),
+    ],
 )
 def test_a_bad_request_is_refused_with_a_message(run, capsys, words):
     assert run(*words) == 2

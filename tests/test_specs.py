@@ -63,7 +63,7 @@ def test_rules_treat_null_as_false_and_null_keys_form_one_group(spark):
             "exclude": ["status = 'muted'"],
         },
     )
-    events = [event(severity="Sev1"), event(severity="ERROR"), event(severity=None), event(severity="error", status="muted")]
+    events = [event(severity=word) for word in ("Sev1", "ERROR", None)] + [event(severity="error", status="muted")]
     assert rows_of(build_fact(spec, tables(spark, *events))) == [(NOON, None, 2, 0)]
 
 
@@ -115,7 +115,8 @@ def test_quality_checks_pass_and_fail(spark):
 
 
 def test_a_stored_fact_serves_its_panels_and_is_not_built_over(spark, warehouse):
-    spec = spec_with(panels=[{"title": "Logs", "sql": "SELECT sum(c) FROM fact_logs_day WHERE t_day BETWEEN :start AND :end"}])
+    statement = "SELECT sum(c) FROM fact_logs_day WHERE t_day BETWEEN :start AND :end"
+    spec = spec_with(panels=[{"title": "Logs", "sql": statement}])
     declared.write(warehouse, spec, tables(spark, event(), event(ts_event=at(days=-5))))
     assert rows_of(dashboard.declared_panels(warehouse, spec, at(days=-1), NOON)["Logs"]) == [(1,)]
     with pytest.raises(FileExistsError):

@@ -134,7 +134,7 @@ def test_a_running_lane_takes_in_files_as_they_are_dropped(spark, warehouse, tmp
 
 def test_late_events_join_their_old_date_and_count_on_arrival(spark, warehouse):
     inbox, old = Inbox(warehouse, "parsed_events"), at(days=-120)
-    for delivery in ([event(ts_event=old)], [event(ts_event=old, ts_ingest=NOON), event(ts_event=at(days=9), ts_ingest=NOON)]):
+    for delivery in ([event(ts_event=old)], [event(ts_event=time, ts_ingest=NOON) for time in (old, at(days=9))]):
         inbox.deliver(frame(spark, "parsed_events", delivery))
         start_event_log(warehouse, inbox.stream()).awaitTermination()
     assert bag(warehouse.table(layers.EVENT_LOG).scan(), "dt") == {(old.date(),): 2, (at(days=9).date(),): 1}
@@ -153,7 +153,8 @@ def test_documents_do_not_depend_on_arrival_order(spark, warehouse):
 def test_only_a_newer_change_revives_a_deleted_document(spark, warehouse):
     def apply(op, ts_ms, after):
         body = {"op": op, "after": after, "source": {"db": "demo", "collection": "orders", "ts_ms": ts_ms}}
-        upsert(warehouse, frame(spark, "cdc_records", [(1, "t", NOON, '{"id":"a"}', json.dumps(body))]), ["demo.orders"])
+        record = (1, "t", NOON, '{"id":"a"}', json.dumps(body))
+        upsert(warehouse, frame(spark, "cdc_records", [record]), ["demo.orders"])
         warehouse.table(layers.DOCUMENTS).compact()
         return rows_of(current_documents(warehouse), "status")
 

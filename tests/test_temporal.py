@@ -98,8 +98,9 @@ def test_the_median_averages_the_middle_two(spark):
 
 def test_a_tiled_join_equals_the_plain_one(spark):
     chance = random.Random(6)
-    left = frame(spark, "key string, a int", [(chance.choice("aaabc"), chance.choice([1, 1, 2, None])) for _ in range(90)])
-    right = frame(spark, "key string, b int", [(chance.choice([*"aaabd", None]), chance.randrange(9)) for _ in range(70)])
+    left_rows = [(chance.choice("aaabc"), chance.choice([1, 1, 2, None])) for _ in range(90)]
+    right_rows = [(chance.choice([*"aaabd", None]), chance.randrange(9)) for _ in range(70)]
+    left, right = frame(spark, "key string, a int", left_rows), frame(spark, "key string, b int", right_rows)
     assert bag(many_to_many_join(left, right, ["key"], tile_rows=8)) == bag(left.join(right, "key"))
 
 

@@ -25,7 +25,8 @@ def message(number, arrived, body='{"ts_event":"2025-03-17","payload":{"status":
 
 
 def test_parsed_files_are_split_by_lane_and_date_ordered_and_the_same_on_a_rerun(spark, warehouse, tmp_path):
-    records, lanes = read_table(spark, data_dir("sf0.001"), "lane_messages"), registered_lanes(spark, data_dir("sf0.001"))
+    folder = data_dir("sf0.001")
+    records, lanes = read_table(spark, folder, "lane_messages"), registered_lanes(spark, folder)
     ingest.rebuild_parsed(warehouse, records, lanes)
     first = bag(warehouse.events())
     ingest.rebuild_parsed(warehouse, records, lanes)
@@ -95,16 +96,19 @@ def test_hours_and_days_outlive_the_minutes_that_they_were_summed_from(spark, wa
 def test_a_day_that_fails_the_gates_is_held_until_it_is_mended(spark, warehouse):
     def publish(days, *events):
         gates.publish_gated(warehouse, rollups.events_minute(frame(spark, "parsed_events", events)), ["app_logs"], days)
-        return [sorted(rows_of(warehouse.table(spec).read(), "ns")) for spec in (layers.COUNTS_PUBLISHED, layers.COUNTS_HELD)]
+        sides = (layers.COUNTS_PUBLISHED, layers.COUNTS_HELD)
+        return [sorted(rows_of(warehouse.table(spec).read(), "ns")) for spec in sides]
 
-    assert publish(Scope(), event(ts_event=at(days=-1), ns="a"), event(ns="b"), event(ns="")) == [[("a",)], [("",), ("b",)]]
+    yesterday = event(ts_event=at(days=-1), ns="a")
+    assert publish(Scope(), yesterday, event(ns="b"), event(ns="")) == [[("a",)], [("",), ("b",)]]
     assert publish(Scope(NOON.date(), NOON.date()), event(ns="b")) == [[("a",), ("b",)], []]
 
 
 def test_a_repeated_score_refresh_changes_nothing(spark, warehouse):
-    stored = [("tied", "log", "c", "", NOON, 9.0), ("newer", "log", "c", "", at(1), 9.0), ("idle", "log", "c", "", at(-1), 9.0)]
+    stored = [(ns, "log", "c", "", asof, 9.0) for ns, asof in [("tied", NOON), ("newer", at(1)), ("idle", at(-1))]]
     warehouse.table(layers.SCORES).append(frame(spark, layers.SCORES.schema, stored))
-    events = frame(spark, "parsed_events", [event(ns="tied"), event(ns="newer"), event(ns="idle", ts_event=at(days=-1))])
+    too_old = event(ns="idle", ts_event=at(days=-1))
+    events = frame(spark, "parsed_events", [event(ns="tied"), event(ns="newer"), too_old])
     for _ in range(2):
         scores = dict(rows_of(enrichment.refresh_scores(warehouse, events, NOON), "ns", "surprisal"))
         assert scores == {"tied": 1.0, "newer": 9.0, "idle": 9.0}
@@ -155,7 +159,9 @@ def test_sql_parameters_are_values_and_not_text(spark):
     assert rows_of(catalog.select(statement, {"ns": "' OR true --"})) == []
 
 
-@pytest.mark.parametrize("statement", ["", " ; ", "DROP VIEW vw_events", "SELECT 1; SET a=b", "INSERT INTO raw SELECT 1"])
+@pytest.mark.parametrize(
+    "statement", ["", " ; ", "DROP VIEW vw_events", "SELECT 1; SET a=b", "INSERT INTO raw SELECT 1"]
+)
 def test_only_a_query_is_run(spark, statement):
     with pytest.raises(ValueError):
         Catalog.over_events(frame(spark, "parsed_events", [])).select(statement)
