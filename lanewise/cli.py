@@ -293,13 +293,18 @@ def _fact(warehouse: Warehouse, args: Namespace) -> None:
     _show(declared.write(warehouse, _spec(args.spec), warehouse.catalog()), args)
 
 
-@_command("backfill", _SPEC, *_DATES)
+@_command("backfill", _argument("spec", nargs="?", help="a declared fact instead of the lanes' modules"), *_DATES)
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
-    """Recompute a declared fact, in full or for a range of dates."""
+    """Recompute a range of dates of the lanes' fact modules, or a declared fact in full or in part."""
     if bool(args.start) != bool(args.end):
         raise ValueError("give both --start and --end, or neither")
     window = (args.start, args.end) if args.start else None
-    maintenance.backfill(warehouse, _spec(args.spec), warehouse.catalog(), args.now, window)
+    if args.spec:
+        maintenance.backfill(warehouse, _spec(args.spec), warehouse.catalog(), args.now, window)
+    elif window:
+        maintenance.backfill_modules(warehouse, args.now, *window)
+    else:
+        raise ValueError("give a spec, or the dates of the modules to recompute")
 
 
 @_command("roll-up", *_DATES)

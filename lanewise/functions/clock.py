@@ -12,6 +12,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
+# A stretch of time from its start up to, but not including, its end.
+Period = tuple[datetime, datetime]
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 

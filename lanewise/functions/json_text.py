@@ -2,6 +2,9 @@
 
 Left to itself, `from_json` accepts single quotes and NaN, ignores whatever follows the first value and returns
 the number 7 and the string "7" alike. These helpers close those gaps and still parse each text only once.
+
+The parser's own limits remain. It refuses a text with a number of over 1,000 digits, or with a repeated name inside
+an object that is read as a variant.
 """
 
 from __future__ import annotations

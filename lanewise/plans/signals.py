@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import Period
 from lanewise.models import incident_forecast
 from lanewise.models.lag_weights import fit_lag_weights
 from lanewise.operators import series
@@ -15,8 +16,6 @@ from lanewise.plans.inputs import ORDER_LANE, PERIOD, events
 from lanewise.sources.datasets import read_tables
 from lanewise.warehouse import Warehouse
 
-Period = tuple[datetime, datetime]
-
 FEATURE_OFFSETS = (("errors", -5), ("deploys", -15), ("tickets", 30))
 TRAINING_CUTOFF = datetime(2025, 3, 15, tzinfo=timezone.utc)
 

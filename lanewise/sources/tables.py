@@ -163,9 +163,9 @@ class Table:
         """Declare the table, keeping any rows that it already has."""
         self._commit(lambda loads: loads)
 
-    def dates(self) -> list[date]:
+    def dates(self, scope: Scope = EVERYTHING) -> list[date]:
         """The dates that have rows, oldest first."""
-        days = {_lane_and_day(partition)[1] for load in self._loads() for partition in load.partitions}
+        days = {_lane_and_day(partition)[1] for load in self._loads(scope) for partition in load.partitions}
         return sorted(days - {None})
 
     def is_empty(self) -> bool:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import GRAINS, floor_to, ingest_lag
+from lanewise.functions.clock import GRAINS, Period, floor_to, ingest_lag
 from lanewise.functions.json_text import with_string_members
 from lanewise.operators.dimensions import canonicalize_severity
 from lanewise.operators.filters import apply_rules, time_slice
@@ -30,9 +29,7 @@ _AGGREGATES = {
 }
 
 
-def build_fact(
-    spec: FactSpec, tables: Mapping[str, DataFrame], period: tuple[datetime, datetime] | None = None
-) -> DataFrame:
+def build_fact(spec: FactSpec, tables: Mapping[str, DataFrame], period: Period | None = None) -> DataFrame:
     """The fact's rows, from the `tables` that the spec names; only from the start of `period` up to its end if given.
 
     Besides the parsed columns, a spec can use `lane`, `lag_ms`, its payload members and its joined columns.

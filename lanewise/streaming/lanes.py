@@ -56,5 +56,4 @@ def _start_reader(warehouse: Warehouse, reader: str, source: RecordSource, every
         # Looked up for each batch, since a lane that gets a new version moves to another reader.
         ingest(warehouse, records, warehouse.readers().get(reader, []), batch)
 
-    records = source([lane.topic for lane in warehouse.readers()[reader]])
-    return runner.start(warehouse, reader, records, take, every)
+    return runner.start(warehouse, reader, source(warehouse.subscription(reader)), take, every)

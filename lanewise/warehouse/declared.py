@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import Period
 from lanewise.lanes import Lane
 from lanewise.operators import views
 from lanewise.sources.tables import Table, TableSpec
@@ -74,12 +75,14 @@ def add_module(warehouse: Warehouse, spec_yaml: str) -> Table:
     return table
 
 
-def module_additions(warehouse: Warehouse, parsed: DataFrame, lanes: Sequence[Lane]) -> dict[TableSpec, DataFrame]:
-    """The partial rows that newly parsed events add to the declared modules that their lanes enable."""
-    additions = {}
+def module_rows(
+    warehouse: Warehouse, parsed: DataFrame, lanes: Sequence[Lane], period: Period | None = None
+) -> dict[TableSpec, DataFrame]:
+    """What `parsed` events give each declared module that their lanes enable, if need be only within `period`."""
+    rows = {}
     for spec in warehouse.declared_modules():
         if enabled := [lane.name for lane in lanes if spec.name in lane.facts]:
             events = views.parsed_all(parsed).where(F.col("source").isin(enabled))
-            fact = build_fact(spec, ChainMap({"parsed_all": events}, warehouse.catalog()))
-            additions[fact_table(warehouse, spec, fact).spec] = fact
-    return additions
+            fact = build_fact(spec, ChainMap({"parsed_all": events}, warehouse.catalog()), period)
+            rows[fact_table(warehouse, spec, fact).spec] = fact
+    return rows

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, HOUR, date_of
+from lanewise.functions.clock import DAY, HOUR, Period, date_of
 from lanewise.lanes import Lane
 from lanewise.operators import rollups
-from lanewise.operators.filters import time_range, time_span
+from lanewise.operators.filters import time_range, time_slice, time_span
 from lanewise.operators.merging import merge_additive
 from lanewise.operators.skew import look_up
 from lanewise.sources.tables import Batch, Scope, TableSpec
@@ -28,7 +28,7 @@ def fact_additions(
     warehouse: Warehouse, parsed: DataFrame, lanes: Sequence[Lane], batch: Batch | None
 ) -> dict[TableSpec, DataFrame]:
     """The rows that newly parsed events add to the shared rollups of the modules that their lanes enable."""
-    additions = declared.module_additions(warehouse, parsed, lanes)
+    additions = declared.module_rows(warehouse, parsed, lanes)
     for module, events in _enabled_modules(parsed, lanes):
         if module.table is layers.LATENCY:
             additions |= _latency_additions(warehouse, events, batch)
@@ -37,6 +37,17 @@ def fact_additions(
     return additions
 
 
+def recomputed_modules(warehouse: Warehouse, period: Period) -> dict[TableSpec, DataFrame]:
+    """What ingest would have given each module within `period`, had the lanes always been set up as they are now."""
+    parsed, lanes = warehouse.events(), warehouse.lanes()
+    contents = declared.module_rows(warehouse, parsed, lanes, period)
+    for module, events in _enabled_modules(time_slice(parsed, "ts_ingest", *period), lanes):
+        contents[module.table] = module.build(events)
+        if module.table is layers.LATENCY:
+            contents[layers.LAG_HISTOGRAM] = rollups.lag_histogram(events)
+    return contents
+
+
 def roll_up_counts(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> None:
     """Sum the stored minute counts to hours and days. Dates older than the minute fact keep what they have."""
     minutes = warehouse.table(layers.COUNTS)

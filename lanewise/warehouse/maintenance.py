@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import DAY, date_of, utc_date
+from lanewise.functions.clock import DAY, Period, date_of, utc_date
 from lanewise.operators.merging import union_all
 from lanewise.sources.tables import Scope, Table
 from lanewise.specs import FactSpec, build_fact
-from lanewise.warehouse import declared, layers
+from lanewise.warehouse import declared, facts, layers
 from lanewise.warehouse.store import Warehouse
 
 
@@ -76,17 +76,28 @@ def backfill(
         raise BackfillRefused(f"the spec of {spec.name} does not allow backfill")
     if window and (window[0] > window[1] or not spec.split_by_date):
         raise BackfillRefused(f"{spec.name} has no dates from {window[0]} through {window[1]} to replace")
-    period = window and (datetime.combine(window[0], time()), datetime.combine(window[1], time()) + DAY)
-    fact = build_fact(spec, tables, period)
-    table = declared.fact_table(warehouse, spec, fact)
-    first, last = window or (date.min, date.max)
+    fact = build_fact(spec, tables, window and _whole_days(*window))
+    table, days = declared.fact_table(warehouse, spec, fact), Scope(*window or ())
     if spec.split_by_date:
-        oldest = min((day for day in table.dates() if first <= day <= last), default=None)
+        oldest = min(table.dates(days), default=None)
     else:
         oldest = table.read().agg(utc_date(F.min(spec.bucket_column))).first()[0]
-    if oldest and not layers.PARSED_RETENTION.keeps(oldest, date_of(now)):
-        raise BackfillRefused(f"the parsed input of {spec.name} has expired for {oldest}")
-    return table.replace(fact, Scope(first, last))
+    _require_input(spec.name, oldest, now)
+    return table.replace(fact, days)
+
+
+def backfill_modules(warehouse: Warehouse, now: datetime, start: date, end: date) -> None:
+    """Recompute the dates from `start` through `end` of every fact module, from the lanes that enable it now.
+
+    This fills a module that was enabled late, and brings the facts in line with events that were parsed again.
+    The rules of `backfill` hold, and no table is changed if any has to be refused.
+    """
+    contents, days = facts.recomputed_modules(warehouse, _whole_days(start, end)), Scope(start, end)
+    for spec in contents:
+        if start > end or not spec.dated_by:
+            raise BackfillRefused(f"{spec.name} has no dates from {start} through {end} to replace")
+        _require_input(spec.name, min(warehouse.table(spec).dates(days), default=None), now)
+    warehouse.replace_all(contents, days)
 
 
 def compact(
@@ -95,3 +106,12 @@ def compact(
     """Merge what many writes have added to these dates of the tables `names`, by default all, into few files."""
     for table in map(warehouse.table, names or warehouse.table_names()):
         table.compact(start, end)
+
+
+def _whole_days(start: date, end: date) -> Period:
+    return datetime.combine(start, time()), datetime.combine(end, time()) + DAY
+
+
+def _require_input(fact: str, oldest_replaced: date | None, now: datetime) -> None:
+    if oldest_replaced and not layers.PARSED_RETENTION.keeps(oldest_replaced, date_of(now)):
+        raise BackfillRefused(f"the parsed input of {fact} has expired for {oldest_replaced}")

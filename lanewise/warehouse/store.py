@@ -83,7 +83,7 @@ class Warehouse:
         """
         if len({lane.name for lane in lanes}) < len(lanes):
             raise ValueError("each lane needs a name of its own")
-        known = self._registry.read()
+        known = self._registry.read().get("lanes", {})
         replayed = [
             lane.name
             for lane in lanes
@@ -99,15 +99,21 @@ class Warehouse:
             lane.name: {**asdict(lane), "facts": list(lane.facts), "reader": readers.get(lane.name, new_reader)}
             for lane in lanes
         }
-        self._registry.update(lambda registered: registered | entries)
+        new_topics = sorted({lane.topic for lane in lanes if lane.name not in readers})
+        added = {"lanes": entries, "topics": {new_reader: new_topics} if new_topics else {}}
+        self._registry.update(lambda registry: {part: registry.get(part, {}) | added[part] for part in added})
 
     def readers(self) -> dict[str, list[Lane]]:
         """The registered lanes, grouped by the reader that keeps their position."""
         readers = defaultdict(list)
-        for entry in self._registry.read().values():
+        for entry in self._registry.read().get("lanes", {}).values():
             readers[entry.pop("reader")].append(Lane(**{**entry, "facts": tuple(entry["facts"])}))
         return dict(readers)
 
+    def subscription(self, reader: str) -> list[str]:
+        """The topics that `reader` began with. A stream cannot resume with fewer, so they stay when a lane leaves."""
+        return self._registry.read()["topics"][reader]
+
     def lanes(self) -> list[Lane]:
         """The registered lanes, by name."""
         return sorted((lane for group in self.readers().values() for lane in group), key=lambda lane: lane.name)

@@ -33,11 +33,13 @@ class Inbox:
 
     def __init__(self, warehouse, like):
         self._spark, self._path, self._like = warehouse.spark, warehouse.path("inbox"), like
+        self.subscriptions = []
 
     def deliver(self, rows):
         rows.write.mode("append").parquet(self._path)
 
     def stream(self, topics=()):
+        self.subscriptions.append(list(topics))
         return stream_folder(self._spark, self._path, self._like)
 
 
@@ -102,6 +104,7 @@ def test_a_new_version_replays_one_lane_and_leaves_the_others(spark, warehouse,
     assert bag(warehouse.events(), "source", "status") == {("shop_orders", "paid"): 3, ("shop_logs", ""): 2}
     assert dict(rows_of(warehouse.table(layers.COUNTS).read(), "lane", "c")) == {"shop_orders": 3, "shop_logs": 2}
     assert untouched <= data_files(tmp_path)
+    assert sorted(inbox.subscriptions) == [["logs", "orders"], ["logs", "orders"], ["orders"]]
 
 
 def test_an_added_lane_catches_up_and_a_repeated_set_up_changes_nothing(spark, warehouse):

@@ -61,6 +61,23 @@ def test_reparsing_can_move_an_event_to_another_date(spark, warehouse):
     assert rows_of(warehouse.events(), "ts_event") == [(NOON,)]
 
 
+def test_modules_that_are_enabled_late_are_backfilled_and_then_carry_on(spark, warehouse):
+    def take(*arrivals):
+        body = f'{{"ts_event":"{NOON.isoformat()}"}}'
+        records = frame(spark, "lane_messages", [message(1, arrived, body) for arrived in arrivals])
+        ingest.ingest(warehouse, records, warehouse.lanes())
+
+    warehouse.add_lanes([replace(LANE, facts=()), replace(LANE, name="without", facts=())])
+    take(at(seconds=8), at(seconds=9), at(days=1))
+    warehouse.add_lanes([LANE])
+    maintenance.backfill_modules(warehouse, NOON, NOON.date(), NOON.date())
+    take(at(seconds=1))
+    assert rows_of(warehouse.table(layers.COUNTS).read(), "t_min", "lane", "c") == [(NOON, LANE.name, 3)]
+    assert rows_of(warehouse.table(layers.LATENCY).read(), "p50_ms", "p95_ms") == [(8000, 9000)]
+    with pytest.raises(maintenance.BackfillRefused, match="expired"):
+        maintenance.backfill_modules(warehouse, at(days=90), NOON.date(), NOON.date())
+
+
 def test_feeding_a_missing_folder_or_lane_fails_clearly(warehouse, tmp_path):
     warehouse.set_up([LANE])
     with pytest.raises(FileNotFoundError, match="nowhere"):
