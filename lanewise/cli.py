@@ -16,7 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.clock import as_utc
+from lanewise.functions.clock import HOUR, as_utc
 from lanewise.lanes import BASIC_FACTS, Lane, find_lane, lanes_from_registry
 from lanewise.operators import panels, parsing
 from lanewise.plans import all_plans
@@ -202,7 +202,7 @@ def _list(warehouse: Warehouse, args: Namespace) -> None:
 def _feed(warehouse: Warehouse, args: Namespace) -> None:
     """Feed a folder of JSON-lines files to a lane, and show its newest rows."""
     ingest.feed_files(warehouse, args.folder, args.lane, args.now)
-    _show(panels.peek_recent(warehouse.events(args.lane), args.now), args)
+    _show(panels.peek_recent(warehouse.events(args.lane, args.now - panels.PEEK_RANGE), args.now), args)
 
 
 @_command("stream", _LANE, *_SOURCE, _EVERY)
@@ -255,11 +255,12 @@ def _import(warehouse: Warehouse, args: Namespace) -> None:
     "sql",
     _argument("statement", nargs="?", help="by default, standard input"),
     _argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE"),
+    *_DATES,
 )
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a SELECT over the tables and views."""
+    """Run a SELECT over the tables and views, or over some of their dates."""
     statement = sys.stdin.read() if args.statement is None else args.statement
-    _show(warehouse.catalog().select(statement, dict(args.param)), args)
+    _show(warehouse.catalog(Scope(args.start, args.end)).select(statement, dict(args.param)), args)
 
 
 @_command("dashboard", _argument("--hours", type=float, default=6), _argument("--spec", help="a fact's own panels"))
@@ -270,7 +271,8 @@ def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
         for title, rows in dashboard.declared_panels(warehouse, _spec(args.spec), args.now - span, args.now).items():
             _show(rows, args, title)
     else:
-        _show(dashboard.summary(dashboard.refresh(warehouse, warehouse.events(), args.now, span)), args)
+        shown = warehouse.events(arrived_since=args.now - max(span, HOUR))
+        _show(dashboard.summary(dashboard.refresh(warehouse, shown, args.now, span)), args)
 
 
 @_command("check", _argument("--spec", help="a declared fact's own checks"))

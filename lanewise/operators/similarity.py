@@ -42,7 +42,9 @@ def nearest_neighbours(
     vectors are searched once, and the smallest label stands for them.
     """
     asked = _with_unit_vector(queries, dimensions)
-    offered = cut_lineage(_with_unit_vector(candidates, dimensions).groupBy("unit").agg(F.min(label).alias(label)))
+    # Grouping sorts by the first key, and a hash is much cheaper to compare than a vector.
+    copies = _with_unit_vector(candidates, dimensions).groupBy(F.xxhash64("unit"), "unit")
+    offered = cut_lineage(copies.agg(F.min(label).alias(label)).select("unit", label))
     directions = _draw_directions(offered.count() / cell_rows, dimensions, min_similarity, recall)
     asked = asked.withColumn("vector_id", F.unhex(F.md5(F.col("unit").cast("string"))))
     distinct_queries = asked.select("vector_id", "unit").distinct()

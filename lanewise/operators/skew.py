@@ -35,13 +35,13 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     """`rows` in two parts: keys that surely hold no more than one task's fair share of them, and all other keys.
 
     Runs one job, which counts hashed slots of keys instead of the keys themselves. Fewer slots than there are tasks
-    can be over the share, and only those are collected.
+    can be over the share, so only that many are collected, after the total.
     """
     tasks = _shuffle_partitions(rows)
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * tasks))
-    sizes = rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("size"))
-    overfull = sizes.where(F.col("size") > sizes.agg(F.sum("size") / tasks).scalar())
-    hot = slot.isin([row.slot for row in overfull.collect()])
+    sizes = rows.select(slot.alias("slot")).rollup("slot").agg(F.count("*").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), F.asc_nulls_first("slot")).take(tasks)
+    hot = slot.isin([row.slot for row in largest[1:] if row.size > largest[0].size / tasks])
     return rows.where(~hot), rows.where(hot)
 
 

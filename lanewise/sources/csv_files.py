@@ -14,8 +14,9 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
 }
+# Spark reads this form without being told, and faster so.
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 # Characters that are written as escapes. With one line per row, large files can be split between tasks, and
 # no text can be taken for the null marker or for a byte order mark.
@@ -26,7 +27,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` into the new folder `path`. Sorted rows stay sorted across the files, taken in name order."""
     escaped = rows.withColumns({name: _escape(F.col(name)) for name in _text_columns(rows)})
     # A lone blank value needs quotes, or its line would be skipped as empty.
-    escaped.write.options(**_OPTIONS, quoteAll=len(rows.columns) == 1).csv(path)
+    escaped.write.options(**_OPTIONS, timestampFormat=_TIME_FORMAT, quoteAll=len(rows.columns) == 1).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -14,7 +14,7 @@ import calendar
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.clock import utc_date
+from lanewise.functions.clock import MINUTE, bucket_of, utc_date
 from lanewise.functions.text import or_empty
 from lanewise.operators.merging import merge_partials
 from lanewise.sources.files import Folder
@@ -129,6 +129,7 @@ class _Load:
     name: str
     partitions: list[str]
     merged: bool
+    last_arrival: int | None = None
     whole: bool = True
     withdrawn_lanes: list[str] = field(default_factory=list)
 
@@ -181,19 +182,37 @@ class Table:
         return batch is not None and self._ledger.read().get("batches", {}).get(batch.stream, -1) >= batch.number
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """The table's rows, one per key if it merges. Folders outside `scope` are not even listed."""
+        """The table's rows, one per key if it merges.
+
+        Folders outside `scope` are not even listed, and only dates that were added to since their last compaction
+        go through a shuffle.
+        """
         loads = self._loads(scope)
-        rows = self._scan(loads, scope.lanes)
-        return self.spec.merged(rows) if self._unmerged_partitions(loads) else rows.drop("dt")
+        unmerged = self._unmerged_partitions(loads) if self.spec.merge or self.spec.partials else set()
+        settled = _cut(loads, lambda partition: partition not in unmerged)
+        rows = self._scan(settled, scope.lanes).drop("dt")
+        if unmerged:
+            rows = rows.unionByName(self.spec.merged(self._scan(_cut(loads, unmerged.__contains__), scope.lanes)))
+        return rows
+
+    def scan(self, scope: Scope = EVERYTHING, arrived_since: datetime | None = None) -> DataFrame:
+        """The rows as they are stored, unmerged, with the date that they lie under as `dt`.
 
-    def scan(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """The rows as they are stored, unmerged, with the date that they lie under as `dt`."""
-        return self._scan(self._loads(scope), scope.lanes)
+        `arrived_since` skips the loads that are known to hold only earlier arrivals. It does not filter the others.
+        """
+        loads = self._loads(scope)
+        if arrived_since:
+            since = bucket_of(arrived_since, MINUTE)
+            loads = [load for load in loads if load.last_arrival is None or load.last_arrival >= since]
+        return self._scan(loads, scope.lanes)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> Table:
-        """Add `rows`, unless they are a micro-batch that the table has taken before."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, last_arrival: int | None = None) -> Table:
+        """Add `rows`, unless they are a micro-batch that the table has taken before.
+
+        `last_arrival` is the number of the last minute in which any of them arrived, if the caller knows it.
+        """
         if not self.has(batch):
-            new = self._write(rows, merged=False)
+            new = replace(self._write(rows, merged=False), last_arrival=last_arrival)
             self._commit(lambda loads: [*loads, new], batch)
         return self
 
@@ -244,8 +263,7 @@ class Table:
         return [self._folder.path(name) for name in sorted(unused)] + self._ledger.obsolete()
 
     def _loads(self, scope: Scope = EVERYTHING) -> list[_Load]:
-        loads = (load.only(scope.covers) for load in _listed_loads(self._ledger.read()))
-        return [load for load in loads if load.partitions]
+        return _cut(_listed_loads(self._ledger.read()), scope.covers)
 
     def _unmerged_partitions(self, loads: list[_Load]) -> set[str]:
         writes = Counter(partition for load in loads for partition in load.partitions)
@@ -296,10 +314,12 @@ class Table:
 
     def _rewrite(self, loads: list[_Load], partitions: set[str]) -> list[Replaced]:
         """Put one merged load in place of what `loads` hold of these `partitions`."""
-        read = {load.name: load.only(partitions.__contains__) for load in loads if partitions & set(load.partitions)}
+        read = {load.name: load for load in _cut(loads, partitions.__contains__)}
         if not read:
             return []
         new = self._write(self.spec.merged(self._scan(list(read.values()))), merged=True)
+        if None not in (arrivals := [load.last_arrival for load in read.values()]):
+            new = replace(new, last_arrival=max(arrivals))
 
         def swap(current: list[_Load]) -> list[_Load]:
             if {load.name: load.only(partitions.__contains__) for load in current if load.name in read} != read:
@@ -336,6 +356,11 @@ def _listed_loads(document: dict) -> list[_Load]:
     return [_Load(**load) for load in document.get("loads", [])]
 
 
+def _cut(loads: list[_Load], wanted: Callable[[str], bool]) -> list[_Load]:
+    """The `loads` that have `wanted` partitions, with those alone."""
+    return [part for load in loads if (part := load.only(wanted)).partitions]
+
+
 def _lane_and_day(partition: str) -> tuple[str | None, date | None]:
     lane = day = None
     for level in filter(None, partition.split("/")):

@@ -39,9 +39,9 @@ def fact_additions(
 
 def recomputed_modules(warehouse: Warehouse, period: Period) -> dict[TableSpec, DataFrame]:
     """What ingest would have given each module within `period`, had the lanes always been set up as they are now."""
-    parsed, lanes = warehouse.events(), warehouse.lanes()
-    contents = declared.module_rows(warehouse, parsed, lanes, period)
-    for module, events in _enabled_modules(time_slice(parsed, "ts_ingest", *period), lanes):
+    lanes, arrivals = warehouse.lanes(), time_slice(warehouse.events(arrived_since=period[0]), "ts_ingest", *period)
+    contents = declared.module_rows(warehouse, warehouse.events(), lanes, period)
+    for module, events in _enabled_modules(arrivals, lanes):
         contents[module.table] = module.build(events)
         if module.table is layers.LATENCY:
             contents[layers.LAG_HISTOGRAM] = rollups.lag_histogram(events)
@@ -68,8 +68,8 @@ def _latency_additions(warehouse: Warehouse, parsed: DataFrame, batch: Batch | N
     added = complete = rollups.lag_histogram(parsed)
     touched = parsed.select(rollups.arrival_minute(), "ns", rollups.lane())
     if not histograms.is_empty() and (minutes := time_span(touched, "t_min")):
-        stored = time_range(histograms.scan(Scope(*map(date_of, minutes))), "t_min", *minutes).drop("dt")
-        stored = look_up(stored, touched.distinct(), keys, "left_semi")
+        stored = histograms.scan(Scope(*map(date_of, minutes)), arrived_since=minutes[0]).drop("dt")
+        stored = look_up(time_range(stored, "t_min", *minutes), touched.distinct(), keys, "left_semi")
         complete = merge_additive(stored if histograms.has(batch) else stored.unionByName(added), [*keys, "lag_ms"])
     return {layers.LAG_HISTOGRAM: added, layers.LATENCY: rollups.lag_percentiles(complete)}
 

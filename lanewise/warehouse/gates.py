@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import DAY, as_utc, date_of, utc_date
 from lanewise.operators import quality, rollups
-from lanewise.operators.filters import time_lookback
 from lanewise.operators.skew import look_up
 from lanewise.session import cached
 from lanewise.sources.tables import EVERYTHING, Scope
@@ -26,7 +25,7 @@ def run_gates(warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
     counting = [lane.name for lane in warehouse.lanes() if "events_minute" in lane.facts]
     lanes = warehouse.spark.range(1).select(F.explode(F.lit(counting).cast("array<string>")).alias("lane"))
     counts = warehouse.table(layers.COUNTS).read(Scope(start=date_of(as_utc(now) - 2 * quality.WEEK)))
-    arrivals = time_lookback(warehouse.events(), "ts_ingest", DAY, now)
+    arrivals = warehouse.events(arrived_since=as_utc(now) - DAY)
     limits = dict.fromkeys(quality.REQUIRED_DIMENSIONS, quality.MAX_CARDINALITY)
     return {
         "ingest_counts": quality.check_ingest_counts(arrivals.where(F.col("source").isin(counting)), counts, now),
@@ -36,7 +35,7 @@ def run_gates(warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
         "drift": quality.check_drift(counts, now),
         "latency": quality.check_latency(rollups.latency_minute(arrivals, cap_ms=None)),
         "lateness": quality.check_lateness(arrivals),
-        "resends": quality.check_resends(time_lookback(warehouse.events(), "ts_event", DAY, now)),
+        "resends": quality.check_resends(arrivals),
     }
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from contextlib import ExitStack, nullcontext
+from contextlib import ExitStack
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import date_of
+from lanewise.functions.clock import HOUR, MINUTE, bucket_number, date_of
 from lanewise.lanes import Lane, find_lane
 from lanewise.operators import cdc, parsing, quality
 from lanewise.operators.filters import time_span
@@ -54,14 +54,14 @@ def ingest(
             tagged = stack.enter_context(cached(tagged))
             warehouse.table(layers.RAW).append(tagged.where(F.col("lane").isin(landing)), batch)
         decoded = stack.enter_context(cached(parsing.decode_lanes(tagged, lanes)))
-        per_lane = decoded.groupBy("source").agg(F.count("*"), F.count("rejected")).collect()
-        counts = {lane: LineCounts(lines - rejected, rejected) for lane, lines, rejected in per_lane}
+        per_lane = decoded.groupBy("source").agg(F.count("*"), F.count("rejected"), _last_arrival()).collect()
+        counts = {lane: LineCounts(lines - rejected, rejected) for lane, lines, rejected, _ in per_lane}
         events = parsing.parsed_events(decoded)
         active = [lane for lane in lanes if lane.name in counts]
         additions = {layers.PARSED: events, **fact_additions(warehouse, events, active, batch)}
         if any(lines.rejected for lines in counts.values()):
             additions[layers.QUARANTINE] = parsing.rejected_lines(decoded)
-        warehouse.append_all(additions, batch)
+        warehouse.append_all(additions, batch, max((row.last_arrival for row in per_lane), default=None))
     log.info("ingested %s", counts)
     return counts
 
@@ -106,17 +106,22 @@ def ingest_changes(
     warehouse: Warehouse, records: DataFrame, collections: Collection[str], lane: Lane, batch: Batch | None = None
 ) -> None:
     """Add a connector's change `records` for the captured `collections` to a lane's parsed table and facts."""
-    events = cdc.unwrap(widen(records), collections, lane.name)
-    with cached(events) if lane.facts else nullcontext():
-        warehouse.append_all({layers.PARSED: events, **fact_additions(warehouse, events, [lane], batch)}, batch)
+    with cached(cdc.unwrap(widen(records), collections, lane.name)) as events:
+        additions = {layers.PARSED: events, **fact_additions(warehouse, events, [lane], batch)}
+        warehouse.append_all(additions, batch, events.agg(_last_arrival()).first().last_arrival)
 
 
 def feed_files(warehouse: Warehouse, folder: str, lane_name: str, now: datetime) -> FeedReport:
     """Feed the JSON-lines files in `folder` to a registered lane as arriving at `now`, and confirm that they did."""
     lane = find_lane(warehouse.lanes(), lane_name)
     ingest(warehouse, jsonl.read_records(warehouse.spark, folder, lane.topic, now), [lane])
-    counts = warehouse.table(layers.COUNTS).scan(Scope(lanes=[lane.name]))
-    found = quality.check_ingest_counts(warehouse.events(lane.name), counts, now).select(*FeedReport._fields).first()
+    recent = warehouse.events(lane.name, arrived_since=now - HOUR)
+    counts = warehouse.table(layers.COUNTS).scan(Scope(start=date_of(now - HOUR), lanes=[lane.name]))
+    found = quality.check_ingest_counts(recent, counts, now).select(*FeedReport._fields).first()
     report = FeedReport(*(found or ()))
     log.info("fed %s to %s: %s", folder, lane.name, report)
     return report
+
+
+def _last_arrival() -> Column:
+    return bucket_number(F.max("ts_ingest"), MINUTE).alias("last_arrival")

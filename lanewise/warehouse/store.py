@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.functions.clock import instant
 from lanewise.lanes import Lane
 from lanewise.operators import views
 from lanewise.session import run_concurrently, scratch_folder
@@ -50,9 +52,11 @@ class Warehouse:
         """The tables that have been declared or written."""
         return [path.split("/")[1] for path in self._folder.glob("tables/*/_ledger")]
 
-    def append_all(self, additions: Mapping[TableSpec, DataFrame], batch: Batch | None = None) -> None:
+    def append_all(
+        self, additions: Mapping[TableSpec, DataFrame], batch: Batch | None = None, last_arrival: int | None = None
+    ) -> None:
         """Append to several tables side by side."""
-        writes = [partial(self.table(spec).append, rows, batch) for spec, rows in additions.items()]
+        writes = [partial(self.table(spec).append, rows, batch, last_arrival) for spec, rows in additions.items()]
         run_concurrently(self.spark, writes)
 
     def replace_all(self, contents: Mapping[TableSpec, DataFrame], scope: Scope = EVERYTHING) -> None:
@@ -126,19 +130,33 @@ class Warehouse:
         """The fact modules that lanes can enable besides the built-in ones."""
         return [FactSpec.from_yaml(spec_yaml) for spec_yaml in self._modules.read().values()]
 
-    def events(self, lane: str | None = None) -> DataFrame:
-        """The parsed events of one lane, or of all."""
-        return views.parsed_all(self.table(layers.PARSED).read(Scope(lanes=None if lane is None else [lane])))
+    def events(self, lane: str | None = None, arrived_since: datetime | None = None) -> DataFrame:
+        """The parsed events of one lane, or of all.
 
-    def catalog(self) -> Catalog:
-        """Every table and view by name, with `parsed_<lane>` and `fact_<module>_<lane>` for each lane."""
-        tables = {name: partial(self._read, name) for name in (*layers.BUILT_IN, *self.table_names())}
+        Recent arrivals can lie under any event date, so `arrived_since` finds them by the writes that stored them.
+        """
+        stored = self.table(layers.PARSED).scan(Scope(lanes=None if lane is None else [lane]), arrived_since)
+        if arrived_since:
+            stored = stored.where(stored["ts_ingest"] >= instant(arrived_since))
+        return views.parsed_all(stored)
+
+    def catalog(self, days: Scope = EVERYTHING) -> Catalog:
+        """Every table and view by name, with `parsed_<lane>` and `fact_<module>_<lane>` for each lane.
+
+        Tables that are split by date show only these `days`, and their other folders are not read.
+        """
+
+        def events(scope: Scope) -> DataFrame:
+            return views.parsed_all(self._read(layers.PARSED.name, scope))
+
+        tables = {name: partial(self._read, name, days) for name in (*layers.BUILT_IN, *self.table_names())}
         for lane in self.lanes():
-            tables[f"parsed_{lane.name}"] = partial(self.events, lane.name)
+            own = replace(days, lanes=[lane.name])
+            tables[f"parsed_{lane.name}"] = partial(events, own)
             for module in layers.FACT_MODULES.keys() & lane.facts:
                 shared = layers.FACT_MODULES[module].table.name
-                tables[f"fact_{module}_{lane.name}"] = partial(self._read, shared, [lane.name])
-        return Catalog(self.spark, tables | {"parsed_all": self.events})
+                tables[f"fact_{module}_{lane.name}"] = partial(self._read, shared, own)
+        return Catalog(self.spark, tables | {"parsed_all": partial(events, days)})
 
     def obsolete(self) -> list[str]:
         """Paths that earlier runs wrote and nothing reads any more: expired, replaced or never finished.
@@ -149,8 +167,8 @@ class Warehouse:
         owners = [*map(self.table, self.table_names()), *outputs, self._registry, self._modules]
         return [path for owner in owners for path in owner.obsolete()]
 
-    def _read(self, name: str, lanes: Sequence[str] | None = None) -> DataFrame:
-        return self.table(name).read(Scope(lanes=lanes))
+    def _read(self, name: str, scope: Scope) -> DataFrame:
+        return self.table(name).read(scope)
 
     def _table_path(self, name: str) -> str:
         return self.path(f"tables/{plain_name(name, 'table')}")

@@ -53,10 +53,10 @@ def stop_before_writing(spec, run):
     """Run a stream that dies just before it appends to one of its tables."""
     append = Table.append
 
-    def dying_append(table, rows, batch=None):
+    def dying_append(table, *arguments):
         if table.spec.name == spec.name:
             raise OSError("stopped midway")
-        return append(table, rows, batch)
+        return append(table, *arguments)
 
     with mock.patch.object(Table, "append", dying_append), pytest.raises(StreamingQueryException, match="midway"):
         run()

@@ -51,6 +51,11 @@ def test_compaction_rewrites_only_the_dates_that_were_added_to(spark, table, tmp
     assert bag(table.scan(), "dt", "c") == {(TODAY, 2): 1, (YESTERDAY, 1): 1}
 
 
+def test_settled_and_added_to_dates_read_as_one_merged_table(spark, table):
+    table.replace(counts(spark, (0, "a", 1), (1, "a", 4))).append(counts(spark, (0, "a", 1), (2, "a", 3), (2, "a", 3)))
+    assert sorted(rows_of(table.read(), "t_min", "c")) == [(at(days=-2), 6), (at(days=-1), 4), (NOON, 2)]
+
+
 def test_a_batch_counts_once_even_after_compaction(spark, table):
     rows = counts(spark, (0, "a", 1))
     table.append(rows, Batch("s", 0)).append(rows, Batch("s", 0)).compact().append(rows, Batch("s", 0))

@@ -78,6 +78,20 @@ def test_modules_that_are_enabled_late_are_backfilled_and_then_carry_on(spark, w
         maintenance.backfill_modules(warehouse, at(days=90), NOON.date(), NOON.date())
 
 
+def test_recent_arrivals_and_chosen_dates_are_read_without_the_other_files(spark, warehouse):
+    lane = replace(LANE, facts=())
+    for arrivals in ([at(days=-2)], [at(-1), at(seconds=10), at(seconds=30)]):
+        ingest.ingest(warehouse, frame(spark, "lane_messages", [message(1, time) for time in arrivals]), [lane])
+    recent = warehouse.events(arrived_since=at(seconds=30))
+    assert len(recent.inputFiles()) == 1
+    assert rows_of(recent, "ts_ingest") == [(at(seconds=30),)]
+    maintenance.compact(warehouse)
+    assert warehouse.events(arrived_since=NOON).count() == 2
+    assert not warehouse.events(arrived_since=at(1)).inputFiles()
+    assert warehouse.catalog(Scope(end=date(2025, 3, 17)))["vw_events"].count() == 4
+    assert not warehouse.catalog(Scope(start=date(2025, 3, 18)))["vw_events"].inputFiles()
+
+
 def test_feeding_a_missing_folder_or_lane_fails_clearly(warehouse, tmp_path):
     warehouse.set_up([LANE])
     with pytest.raises(FileNotFoundError, match="nowhere"):
