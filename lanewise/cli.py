@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import logging
 import sys
+import time
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -164,8 +165,9 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
     *(_argument(f"--{part}", required=True) for part in ("org", "domain", "source", "stream")),
     _argument("--version", type=int, required=True),
     _argument("--facts", nargs="*", default=BASIC_FACTS, help="built-in or declared fact modules"),
-    _argument("--keep-payload", action="store_true"),
-    _argument("--keep-raw", action="store_true"),
+    _argument("--keep-payload", action="store_true", help="fill status, message and payload_json"),
+    _argument("--keep-raw", action="store_true", help="also store the messages untouched"),
+    _argument("--keep-millis", action="store_true", help="do not cut event times to whole seconds"),
     _argument("--map", type=_assignment, action="append", default=[], metavar="COLUMN=SQL"),
 )
 def _add_lane(warehouse: Warehouse, args: Namespace) -> None:
@@ -173,7 +175,8 @@ def _add_lane(warehouse: Warehouse, args: Namespace) -> None:
     modules = [*layers.FACT_MODULES, *(spec.name for spec in warehouse.declared_modules())]
     refuse_unknown("fact modules", args.facts, modules)
     lane = Lane.define(args.org, args.domain, args.source, args.stream, args.version, facts=tuple(args.facts))
-    warehouse.add_lanes([replace(lane, keep_payload=args.keep_payload, keep_raw=args.keep_raw, mapping=dict(args.map))])
+    lane = replace(lane, keep_payload=args.keep_payload, keep_raw=args.keep_raw, keep_millis=args.keep_millis)
+    warehouse.add_lanes([replace(lane, mapping=dict(args.map))])
 
 
 @_command("add-module", _SPEC)
@@ -263,16 +266,29 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     _show(warehouse.catalog(Scope(args.start, args.end)).select(statement, dict(args.param)), args)
 
 
-@_command("dashboard", _argument("--hours", type=float, default=6), _argument("--spec", help="a fact's own panels"))
+@_command(
+    "dashboard",
+    _argument("--hours", type=float, default=6, help="the time range"),
+    _argument("--spec", help="a declared fact's own panels"),
+    _argument("--every", type=_seconds, metavar="SECONDS", help="keep refreshing; by default, do so once"),
+)
 def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Refresh the overview dashboard, or show the panels of a declared fact."""
+    started = time.monotonic()
+    _show_panels(warehouse, args, args.now)
+    while args.every:
+        time.sleep((started - time.monotonic()) % args.every.total_seconds())
+        _show_panels(warehouse, args, args.now + timedelta(seconds=time.monotonic() - started))
+
+
+def _show_panels(warehouse: Warehouse, args: Namespace, now: datetime) -> None:
     span = timedelta(hours=args.hours)
     if args.spec:
-        for title, rows in dashboard.declared_panels(warehouse, _spec(args.spec), args.now - span, args.now).items():
+        for title, rows in dashboard.declared_panels(warehouse, _spec(args.spec), now - span, now).items():
             _show(rows, args, title)
     else:
-        shown = warehouse.events(arrived_since=args.now - max(span, HOUR))
-        _show(dashboard.summary(dashboard.refresh(warehouse, shown, args.now, span)), args)
+        shown = warehouse.events(arrived_since=now - max(span, HOUR))
+        _show(dashboard.summary(dashboard.refresh(warehouse, shown, now, span)), args)
 
 
 @_command("check", _argument("--spec", help="a declared fact's own checks"))

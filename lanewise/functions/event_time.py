@@ -18,19 +18,21 @@ _HTTP_DATE = rf"^[A-Za-z]{{3}}, (\d\d) [A-Z][a-z][a-z] ({_YEAR}) (\d\d:\d\d:\d\d
 _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 
-def parse_event_time(raw: Column | str) -> Column:
-    """The instant that `raw` names, to whole seconds, or null if it is unreadable or impossible.
+def parse_event_time(raw: Column | str, keep_millis: Column | None = None) -> Column:
+    """The instant that `raw` names, to whole seconds unless `keep_millis` holds; null if unreadable or impossible.
 
     Accepts ISO 8601 and SQL style, a date alone, ten digits of epoch seconds, `yyyyMMddHHmmss`,
     `dd/MM/yyyy HH:mm:ss` and HTTP dates. Text without a zone is UTC. Every form is rewritten as ISO text with
     an explicit zone before the cast, since a bare cast would read `12:00:00` as today in the session's zone.
     """
     text = F.trim(raw)
-    to_the_second = F.substring(text, 1, 19)
+    wall_clock = F.substring(text, 1, 19)
+    if keep_millis is not None:
+        wall_clock = F.concat_ws("", wall_clock, F.when(keep_millis, F.regexp_extract(text, r"\.\d{1,3}", 0)))
     month = F.find_in_set(F.substring(text, 9, 3), F.lit(_MONTHS))
     iso = (
-        F.when(text.rlike(_ISO_UTC), F.concat(to_the_second, F.lit("Z")))
-        .when(text.rlike(_ISO_OFFSET), F.concat(to_the_second, F.substring(text, -6, 6)))
+        F.when(text.rlike(_ISO_UTC), F.concat(wall_clock, F.lit("Z")))
+        .when(text.rlike(_ISO_OFFSET), F.concat(wall_clock, F.substring(text, -6, 6)))
         .when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
         .when(text.rlike(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6Z"))
         .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1T$4Z"))

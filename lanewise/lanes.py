@@ -21,7 +21,8 @@ class Lane:
 
     `facts` names the fact modules, built-in or declared, that the lane feeds. With `keep_payload`, the message's
     payload fills status, message and payload_json; otherwise it is discarded. With `keep_raw`, its records are also
-    stored untouched, so that they can be parsed again without the broker. Raising `version` replays the topic.
+    stored untouched, so that they can be parsed again without the broker. Event times are cut to whole seconds,
+    which overstates lags, unless the lane has `keep_millis`. Raising `version` replays the topic.
 
     `mapping` adapts a source that does not send envelopes. It gives parsed columns a SQL expression over the JSON
     text `line`, such as `{"event_id": "get_json_object(line, '$.issue.key')"}`.
@@ -33,6 +34,7 @@ class Lane:
     facts: tuple[str, ...] = BASIC_FACTS
     keep_payload: bool = False
     keep_raw: bool = False
+    keep_millis: bool = False
     mapping: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:

@@ -62,10 +62,12 @@ def decode_lanes(tagged_records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
                 value = F.when(F.col("lane") == lane.name, F.expr(lane.mapping[column]).cast("string")).otherwise(value)
         return F.coalesce(value, F.lit(default))
 
+    precise = [lane.name for lane in lanes if lane.keep_millis]
+    stated = parse_event_time(text("ts_event"), F.col("lane").isin(precise) if precise else None)
     return lines.select(
         "record_id",
         "line_no",
-        F.coalesce(parse_event_time(text("ts_event")), "ts_ingest").alias("ts_event"),
+        F.coalesce(stated, "ts_ingest").alias("ts_event"),
         "ts_ingest",
         F.col("lane").alias("source"),
         *(text(column).alias(column) for column in ("event_type", "ns", "event_id")),

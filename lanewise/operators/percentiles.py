@@ -24,7 +24,7 @@ def percentiles(
 ) -> DataFrame:
     """One row per key of a histogram: the number of values `n`, and a column for each `wanted` percentile.
 
-    Pass `narrow` if the values are known to span a small range, as capped lags do; it saves two shuffles.
+    Pass `narrow` if one task can surely sort any key's histogram, as with capped lags; it saves three shuffles.
     """
     picks = [_value_at(value, F.expr(f"_total * {percent} div 100")).alias(name) for name, percent in wanted.items()]
     ranked = _ranked(counts, keys, value) if narrow else _ranked_in_bands(counts, keys, value)

@@ -16,6 +16,7 @@ from lanewise.functions.clock import HOUR, MINUTE, floor_to, ingest_lag
 from lanewise.operators.dimensions import is_type
 from lanewise.operators.merging import merge_additive
 from lanewise.operators.percentiles import histogram, percentiles
+from lanewise.operators.skew import split_hot
 
 COUNT_KEYS = ("t_min", "ns", "event_type", "op", "lane")
 LATENCY_KEYS = ("t_min", "ns", "lane")
@@ -99,15 +100,21 @@ def lag_histogram(parsed: DataFrame, cap_ms: int | None = LAG_CAP_MS) -> DataFra
 
 
 def lag_percentiles(
-    counts: DataFrame, keys: Sequence[str] = LATENCY_KEYS, percents: Sequence[int] = (50, 95), capped: bool = True
+    counts: DataFrame, keys: Sequence[str] = LATENCY_KEYS, percents: Sequence[int] = (50, 95), narrow: bool = True
 ) -> DataFrame:
     """Per key of a lag histogram, the number of lags `n` and each percentile as `p<percent>_ms`."""
-    return percentiles(counts, keys, "lag_ms", {f"p{percent}_ms": percent for percent in percents}, narrow=capped)
+    return percentiles(counts, keys, "lag_ms", {f"p{percent}_ms": percent for percent in percents}, narrow)
 
 
 def latency_minute(parsed: DataFrame, cap_ms: int | None = LAG_CAP_MS) -> DataFrame:
-    """The latency rollup: p50 and p95 of the `n` lags per minute, namespace and lane."""
-    return lag_percentiles(lag_histogram(parsed, cap_ms), capped=cap_ms is not None)
+    """The latency rollup: p50 and p95 of the `n` lags per minute, namespace and lane.
+
+    A cap bounds the size of every histogram. Without one, the keys that are too hot for one task are split off.
+    """
+    if cap_ms is not None:
+        return lag_percentiles(lag_histogram(parsed, cap_ms))
+    ordinary, hot = split_hot(parsed, [arrival_minute(), "ns", "source"])
+    return lag_percentiles(lag_histogram(ordinary, None)).union(lag_percentiles(lag_histogram(hot, None), narrow=False))
 
 
 def latency_hour(minute_histogram: DataFrame) -> DataFrame:

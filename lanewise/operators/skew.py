@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_COLUMNS = ("_left_tile", "_right_tile")
@@ -31,7 +31,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_hot(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
     """`rows` in two parts: keys that surely hold no more than one task's fair share of them, and all other keys.
 
     Runs one job, which counts hashed slots of keys instead of the keys themselves. Fewer slots than there are tasks

@@ -12,7 +12,7 @@ from lanewise.functions.event_time import parse_event_time
 from lanewise.functions.json_text import with_string_members
 from lanewise.lanes import Lane, lanes_from_registry
 from lanewise.operators import parsing
-from tests.support import NOON, bag, event, frame, rows_of
+from tests.support import NOON, at, bag, event, frame, rows_of
 
 LANE = Lane("shop_orders", "acme.ops.shop.orders.v1")
 PAYLOAD_LANE = Lane(LANE.name, LANE.topic, keep_payload=True)
@@ -124,8 +124,8 @@ def test_members_become_text_and_the_lane_names_the_source(spark):
 def test_only_an_object_is_a_payload(spark):
     payloads = [{"status": "paid", "message": 7, "more": {"status": "x"}}, {}, '{"status":"paid"}', [1], None]
     decoded = decode(spark, [json.dumps({"payload": payload}) for payload in payloads], [PAYLOAD_LANE])
-    payloads = rows_of(decoded, "status", "message", "payload_json")
-    found = [(status, message, json.loads(text)) for status, message, text in payloads]
+    parts = rows_of(decoded, "status", "message", "payload_json")
+    found = [(status, message, json.loads(text)) for status, message, text in parts]
     assert found == [("paid", "", payloads[0])] + [("", "", {})] * 4
 
 
@@ -208,3 +208,12 @@ def test_a_lane_cannot_map_its_own_name():
 def test_the_registry_gives_versions_and_distinct_modules(spark):
     registry = frame(spark, "lane_registry", [("a_b", "o.d.a.b.v12", ["events_minute", None, "events_minute"])])
     assert lanes_from_registry(registry) == [Lane("a_b", "o.d.a.b.v12", 12, ("events_minute",))]
+
+
+def test_only_a_lane_that_asks_for_them_keeps_milliseconds(spark):
+    lanes = [Lane("precise", "orders", keep_millis=True), Lane("plain", "orders")]
+    stated = {"2025-03-21T12:00:00.98765Z": 987, "2025-03-21 13:00:00.5+01:00": 500, "20250321120000": 0}
+    records = frame(spark, "lane_messages", [(1, "orders", at(5), json.dumps({"ts_event": text})) for text in stated])
+    found = rows_of(parsing.decode_lanes(parsing.tag_lanes(records, lanes), lanes), "source", "ts_event")
+    precise = [("precise", at(milliseconds=millis)) for millis in stated.values()]
+    assert sorted(found) == sorted([("plain", NOON)] * 3 + precise)

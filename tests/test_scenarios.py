@@ -4,6 +4,7 @@ All events are made up for the tests.
 """
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -144,3 +145,11 @@ def test_rolling_up_releasing_and_publishing(spark, shop, run, root):
 def test_a_bad_request_is_refused_with_a_message(run, capsys, words):
     assert run(*words) == 2
     assert "lanewise: " in capsys.readouterr().err
+
+
+def test_a_dashboard_that_keeps_refreshing_moves_its_clock(run):
+    with mock.patch("lanewise.cli._show_panels", side_effect=[None, KeyboardInterrupt]) as show:
+        with pytest.raises(KeyboardInterrupt):
+            run("dashboard", "--every", 0.2)
+    first, second = (call.args[2] for call in show.call_args_list)
+    assert first == NOON < second < at(1)

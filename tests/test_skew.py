@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.operators.entities import flag_out_of_order
+from lanewise.operators.rollups import latency_minute
 from lanewise.operators.skew import look_up, split_hot, widen
-from tests.support import at, bag, frame, settings
+from tests.support import at, bag, event, frame, settings
 
 # Makes a few thousand rows count as a large table.
 SCALED_DOWN = {
@@ -67,3 +68,13 @@ def test_hot_and_ordinary_entities_are_flagged_as_by_a_scan_per_event(spark):
 
     rows = frame(spark, "source string, ns string, event_id string, ts_event timestamp, ts_ingest timestamp", events)
     assert bag(flag_out_of_order(rows)) == Counter(flagged(*row) for row in events)
+
+
+def test_uncapped_latency_of_a_hot_minute_and_ordinary_ones(spark):
+    chance = random.Random(9)
+    lags = {minute: sorted(chance.randrange(10**9) for _ in range(20 if minute else 300)) for minute in range(30)}
+    arrivals = [event(ts_event=at(key, milliseconds=-lag), ts_ingest=at(key)) for key in lags for lag in lags[key]]
+    found = latency_minute(frame(spark, "parsed_events", arrivals), cap_ms=None)
+    assert bag(found, "t_min", "p50_ms", "p95_ms") == Counter(
+        (at(minute), values[len(values) // 2], values[95 * len(values) // 100]) for minute, values in lags.items()
+    )
