@@ -17,7 +17,9 @@ from lanewise.warehouse.catalog import Catalog
 
 def fact_events_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shared count rollup, and serve it as the event rate view."""
-    return views.events_rate_minute(_stored(layers.COUNTS, rollups.events_minute(events(spark, data_dir))))
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(layers.COUNTS).replace(rollups.events_minute(events(spark, data_dir)))
+    return warehouse.catalog().select("SELECT * FROM vw_events_rate_minute")
 
 
 def fact_latency_minute(spark: SparkSession, data_dir: str) -> DataFrame:

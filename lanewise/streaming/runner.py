@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise.session import run_concurrently
 from lanewise.sources.tables import Batch, Replaced, RewriteConflict
 from lanewise.warehouse import Warehouse
 
@@ -58,11 +60,13 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 def _fold_appends(warehouse: Warehouse, stream: str) -> dict[str, list[Replaced]]:
     """Fold every table that `stream` has written to, and return the folders that each no longer reads."""
-    folded = {}
-    for table in map(warehouse.table, warehouse.table_names()):
-        if table.has(Batch(stream, 0)):
-            try:
-                folded[table.spec.name] = table.fold_appends()
-            except RewriteConflict:
-                log.info("another job rewrote %s first", table.spec.name)
-    return folded
+
+    def fold(table: str) -> list[Replaced]:
+        try:
+            return warehouse.table(table).fold_appends()
+        except RewriteConflict:
+            log.info("another job rewrote %s first", table)
+            return []
+
+    written = [table for table in warehouse.table_names() if warehouse.table(table).has(Batch(stream, 0))]
+    return dict(zip(written, run_concurrently(warehouse.spark, [partial(fold, table) for table in written])))

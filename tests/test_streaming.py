@@ -119,6 +119,18 @@ def test_an_added_lane_catches_up_and_a_repeated_set_up_changes_nothing(spark, w
     assert catalog["parsed_silent"].isEmpty()
 
 
+def test_two_streams_can_fold_the_tables_that_they_share(spark, warehouse):
+    inbox = Inbox(warehouse, "lane_messages")
+    for lane in (ORDERS, LOGS):
+        warehouse.set_up([lane])
+    with mock.patch.object(runner, "MAX_PENDING_LOADS", 1):
+        for _ in range(2):
+            inbox.deliver(messages(spark, "orders", "logs"))
+            runner.wait_for(start_lanes(warehouse, inbox.stream))
+    assert bag(warehouse.events(), "source") == {("shop_orders",): 2, ("shop_logs",): 2}
+    assert bag(warehouse.table(layers.COUNTS).read(), "lane", "c") == {("shop_orders", 2): 1, ("shop_logs", 2): 1}
+
+
 def test_a_running_lane_takes_in_files_as_they_are_dropped(spark, warehouse, tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()
