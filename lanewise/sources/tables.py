@@ -68,7 +68,7 @@ class Retention:
 class TableSpec:
     """A table's columns and layout.
 
-    `dated_by` is the timestamp whose UTC date splits the table. `lane_column` holds a row's lane, and with
+    `dated_by` is the date, or the timestamp in UTC, that splits the table. `lane_column` holds a row's lane, and with
     `split_by_lane` each lane has its own folders. Rows that share a key become one, either by combining their
     `partials`, each a column with 'sum', 'min' or 'max', or through a `merge` function.
     """
@@ -302,8 +302,8 @@ class Table:
         """Write one load. Rebalancing lets Spark split a heavy date over many tasks and pool the light ones."""
         kinds = {column.name: column.dataType.simpleString() for column in self.spec.struct}
         rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) `{name}`" for name, kind in kinds.items()))
-        if self.spec.dated_by:
-            rows = rows.withColumn("dt", utc_date(self.spec.dated_by))
+        if dated_by := self.spec.dated_by:
+            rows = rows.withColumn("dt", F.col(dated_by) if kinds[dated_by] == "date" else utc_date(dated_by))
         levels = self.spec.partition_columns
         rows = rows.hint("rebalance", *levels)
         if order := [*levels, *self.spec.sort_by]:

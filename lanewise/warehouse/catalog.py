@@ -10,10 +10,22 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators import cdc, views
+from lanewise.operators import (
+    cdc,
+    delivery,
+    dimensions,
+    entities,
+    incidents,
+    rollups,
+    series,
+    services,
+    surprisal,
+    tickets,
+    views,
+)
 from lanewise.warehouse import layers
 
-# Each view, with the names that it is made from.
+# Each view, with the tables that it is made from. Those that are not built in are imported under these names.
 VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "vw_events": (views.events, ("parsed_all",)),
     "vw_alerts": (views.alerts, ("parsed_all",)),
@@ -23,6 +35,28 @@ VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "vw_events_rate_minute": (views.events_rate_minute, (layers.COUNTS.name,)),
     "vw_latency_p95_minute": (views.latency_p95_minute, (layers.LATENCY.name,)),
     "vw_documents": (cdc.live_documents, (layers.DOCUMENTS.name,)),
+    "vw_latency_hour": (rollups.latency_hour, (layers.LAG_HISTOGRAM.name,)),
+    "vw_errors_minute": (rollups.errors_minute, ("parsed_all",)),
+    "vw_entity_state": (entities.latest_state, ("parsed_all",)),
+    "vw_order_retry_recovery": (entities.order_retry_recovery, ("parsed_all",)),
+    "vw_event_entropy": (surprisal.event_entropy, ("parsed_all",)),
+    "vw_rate_anomalies": (series.rate_anomalies, ("parsed_all",)),
+    "vw_alerts_per_service": (services.alerts_per_service, ("parsed_all",)),
+    "vw_mttd": (services.mean_time_to_detect, ("parsed_all",)),
+    "vw_mttr": (incidents.mean_time_to_resolve, ("parsed_all",)),
+    "vw_change_failure_rate": (incidents.change_failure_rate, ("parsed_all",)),
+    "vw_deploys_before_incidents": (incidents.deploys_before_incidents, ("parsed_all",)),
+    "vw_api_calls_before_outage": (incidents.api_calls_before_outage, ("parsed_all",)),
+    "vw_event_dims": (dimensions.canonical_dims, ("parsed_all", "dim_service")),
+    "vw_alerts_with_service": (services.alerts_with_service, ("parsed_all", "dim_service")),
+    "vw_service_health_daily": (services.health_daily, ("parsed_all", "dim_service", "severity_map")),
+    "vw_ticket_changes": (tickets.moves_into, ("parsed_tickets",)),
+    "vw_ticket_resolution_time": (tickets.resolution_time, ("parsed_tickets",)),
+    "vw_incidents_after_tickets": (incidents.incidents_after_tickets, ("parsed_tickets", "parsed_all")),
+    "vw_comments_per_ticket": (tickets.comments_per_ticket, ("team_comments", "parsed_tickets")),
+    "vw_ticket_commits": (delivery.commit_links, ("parsed_commits",)),
+    "vw_lead_time": (delivery.lead_time, ("parsed_commits", "parsed_all")),
+    "vw_ticket_delivery": (delivery.delivery_trace, ("parsed_tickets", "parsed_commits", "parsed_all")),
 }
 
 

@@ -56,4 +56,4 @@ def publish_gated(
         published = warehouse.table(layers.COUNTS_PUBLISHED).scan(days).withColumnRenamed("dt", "day")
         found = published.groupBy(*keys).agg(F.sum("c").alias("published_events"))
         report = verdicts.withColumnRenamed("passed", "published").join(found, keys, "left").fillna(0)
-        return warehouse.save("gate_report", report)
+        return warehouse.table(layers.RELEASE_REPORT).replace(report, days).read(days)

@@ -76,6 +76,14 @@ COUNTS_HOUR = additive_fact("fact_events_hour_all", f"t_hour timestamp, {_COUNT_
 COUNTS_DAY = additive_fact("fact_events_day_all", f"t_day timestamp, {_COUNT_KEYS}", HOUR_RETENTION)
 COUNTS_PUBLISHED = replace(COUNTS, name="fact_events_minute_published")
 COUNTS_HELD = replace(COUNTS, name="fact_events_minute_held")
+RELEASE_REPORT = TableSpec(
+    "gate_report",
+    "lane string, day date, fact_rows bigint, blank_rows bigint, namespaces bigint, published boolean, "
+    "published_events bigint",
+    sort_by=("lane",),
+    dated_by="day",
+    retention=MINUTE_RETENTION,
+)
 ORDER_FAILURES = additive_fact(
     "fact_order_failures_minute_all", "t_min timestamp, ns string, lane string", MINUTE_RETENTION
 )
@@ -168,7 +176,7 @@ BUILT_IN = {
     spec.name: spec
     for spec in (
         *LANE_TABLES,
-        *(COUNTS_HOUR, COUNTS_DAY, COUNTS_PUBLISHED, COUNTS_HELD, LATENCY_SKETCHES, ENTITY_SKETCHES),
+        *(COUNTS_HOUR, COUNTS_DAY, COUNTS_PUBLISHED, COUNTS_HELD, RELEASE_REPORT, LATENCY_SKETCHES, ENTITY_SKETCHES),
         *(EVENT_LOG, DEPLOYS, INCIDENTS, DEPLOY_INCIDENTS, DOCUMENTS),
         *(SCORES, SCORE_HISTORY, SCORE_EVIDENCE, SCORED_EVENTS),
     )

@@ -6,16 +6,30 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.lanes import Lane
 from lanewise.operators import rollups
+from lanewise.plans.expected import expected_sql
 from lanewise.plans.inputs import registered_lanes
 from lanewise.sources.datasets import read_table
 from lanewise.sources.tables import Scope
 from lanewise.warehouse import dashboard, enrichment, facts, gates, ingest, layers, maintenance, snapshots
-from lanewise.warehouse.catalog import Catalog
+from lanewise.warehouse.catalog import VIEWS, Catalog
 from tests.rough_tables import AWKWARD_TEXTS
-from tests.support import NOON, at, bag, data_dir, data_files, event, frame, rows_of, settings
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    at,
+    bag,
+    data_dir,
+    data_files,
+    event,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 LANE = Lane("shop_orders", "orders")
 
@@ -133,6 +147,7 @@ def test_a_day_that_fails_the_gates_is_held_until_it_is_mended(spark, warehouse)
     yesterday = event(ts_event=at(days=-1), ns="a")
     assert publish(Scope(), yesterday, event(ns="b"), event(ns="")) == [[("a",)], [("",), ("b",)]]
     assert publish(Scope(NOON.date(), NOON.date()), event(ns="b")) == [[("a",), ("b",)], []]
+    assert bag(warehouse.table(layers.RELEASE_REPORT).read(), "published", "published_events") == {(True, 1): 2}
 
 
 def test_a_repeated_score_refresh_changes_nothing(spark, warehouse):
@@ -183,6 +198,19 @@ def test_a_snapshot_needs_a_name(spark, warehouse):
         snapshots.export(warehouse, "", spark.range(1))
 
 
+def test_analyses_become_views_once_their_tables_are_imported(spark, warehouse):
+    folder = data_dir("sf0.001")
+    positions = {"record_id": F.lit(0), "line_no": F.lit(1)}
+    warehouse.table(layers.PARSED).append(read_table(spark, folder, "parsed_events").withColumns(positions))
+    assert "vw_ticket_delivery" not in warehouse.catalog()
+    for name in ("dim_service", "severity_map", "parsed_tickets", "parsed_commits", "team_comments"):
+        warehouse.save(name, read_table(spark, folder, name))
+    catalog = warehouse.catalog()
+    assert all(catalog[view].columns for view in VIEWS)
+    found = catalog.select("SELECT * FROM vw_ticket_delivery").toArrow()
+    assert_same_rows(found, run_sql(expected_sql("ticket_delivery_trace"), folder))
+
+
 def test_sql_parameters_are_values_and_not_text(spark):
     catalog = Catalog.over_events(frame(spark, "parsed_events", [event(ns="it's"), event()]))
     statement = "WITH picked AS (SELECT ns FROM VW_EVENTS WHERE ns = :ns) SELECT * FROM picked ORDER BY ns -- note"
