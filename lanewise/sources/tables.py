@@ -86,6 +86,8 @@ class TableSpec:
     @classmethod
     def like(cls, name: str, rows: DataFrame, **layout) -> TableSpec:
         """A table with the columns of `rows`."""
+        if taken := [column for column in rows.columns if column.lower() in ("dt", "load")]:
+            raise ValueError(f"rename {', '.join(taken)} in {name}; tables use that name for their folders")
         return cls(name, ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes), **layout)
 
     @cached_property

@@ -148,6 +148,11 @@ def test_a_saved_table_is_found_again_by_name(spark, warehouse):
     assert rows_of(reopened.read(), "lane", "c") == [("a", 1)]
 
 
+def test_a_column_named_like_a_folder_level_is_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="rename dt"):
+        warehouse.save("imported", counts(spark).withColumnRenamed("t_min", "dt"))
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden"])
 def test_a_name_cannot_leave_the_warehouse(spark, warehouse, name):
     with pytest.raises(ValueError):
