@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import map_texts
-from lanewise.llm.html_tree import HEADINGS, Node, parse_blocks
+from lanewise.llm.html_tree import HEADINGS, Node, parse_page
 
 # A paragraph, heading, item or cell that is one link is still content; only these can be a list of links.
 _LINK_HOLDERS = frozenset("body div dl ol section table ul".split())
+# How much more a sum of densities counts where the page points to its article. A short article so beats long comments.
+_LANDMARK_WEIGHT = 8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -35,14 +37,17 @@ def main_text(html: str) -> str:
     The lowest density on the path from the body to that subtree is the threshold. A sibling of the same kind that
     reaches it continues the article, and a list of links inside that stays below it is dropped. Headings just before
     belong to it, as does the rest of an enclosing `article` element. What the page itself marks as furniture, such
-    as a `nav` or a class of adverts or comments, has no density and gives no text.
+    as a `nav` or a class of adverts or comments, has no density and gives no text, and sums count more at landmarks.
     """
-    nodes = parse_blocks(html)
+    title, nodes = parse_page(html)
     furniture = _furniture(nodes)
     densities = [0.0 if skip else composite_density(node, nodes[0]) for node, skip in zip(nodes, furniture)]
     sums = [0.0] * len(nodes)
     for node, density in zip(nodes[1:], densities[1:]):
         sums[node.parent] += density
+    headline = _headline(nodes, furniture, title)
+    for place in _landmarks(nodes, headline):
+        sums[place] *= _LANDMARK_WEIGHT
     path = [sums.index(max(sums))]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
@@ -50,7 +55,7 @@ def main_text(html: str) -> str:
     core = next((place for place in path if nodes[place].tag == "article"), path[0])
 
     blocks = []
-    for root in _with_continuations(nodes, core, densities, threshold):
+    for root in _with_continuations(nodes, core, headline, densities, threshold):
         place = root
         while place < nodes[root].end:
             node = nodes[place]
@@ -75,16 +80,45 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes lie in furniture. A marked element that holds a title or `main` and most text is only a wrapper."""
-    landmarks = list(accumulate((node.tag in ("main", "h1") for node in nodes), initial=0))
-    inside = [False]
+    """Which nodes lie in furniture.
+
+    A marked element that holds an `h1` or `main` and most of the text only wraps the page, and a header in an
+    `article`, or one with an `h1` and no link, heads the article rather than the site.
+    """
+    titles = list(accumulate((node.tag in ("main", "h1") for node in nodes), initial=0))
+    inside, in_article = [False], [False]
     for place, node in enumerate(nodes[1:], 1):
-        wraps = node.tag != "header" and landmarks[node.end] > landmarks[place] and 2 * node.chars > nodes[0].chars
-        inside.append(inside[node.parent] or node.furniture and not wraps)
+        has_title = titles[node.end] > titles[place]
+        if node.marks == {"header"}:
+            spared = in_article[node.parent] or has_title and not node.links and node.parent > 0
+        else:
+            spared = has_title and 2 * node.chars > nodes[0].chars
+        inside.append(inside[node.parent] or bool(node.marks) and not spared)
+        in_article.append(in_article[node.parent] or node.tag == "article")
     return inside
 
 
-def _with_continuations(nodes: list[Node], core: int, densities: list[float], threshold: float) -> list[int]:
+def _headline(nodes: list[Node], furniture: list[bool], title: str) -> int | None:
+    """The `h1` or `h2` that repeats the most of the page's title."""
+    repeats = [
+        (node.chars, -node.parent)
+        for node, skip in zip(nodes, furniture)
+        if node.text and not skip and nodes[node.parent].tag in ("h1", "h2") and node.text in title
+    ]
+    return -max(repeats)[1] if repeats else None
+
+
+def _landmarks(nodes: list[Node], headline: int | None) -> set[int]:
+    """Where the page points to: what holds or directly follows its headline, or else its first `article`."""
+    if headline is None:
+        return set([place for place, node in enumerate(nodes) if node.tag == "article"][:1])
+    holder, after = nodes[headline].parent, nodes[headline].end
+    return {holder, *range(after, nodes[after].end if after < len(nodes) else after)} - {0}
+
+
+def _with_continuations(
+    nodes: list[Node], core: int, headline: int | None, densities: list[float], threshold: float
+) -> list[int]:
     """`core` and those of its siblings that belong to the same article, in page order."""
     if nodes[core].tag in ("body", "article"):
         return [core]
@@ -95,7 +129,9 @@ def _with_continuations(nodes: list[Node], core: int, densities: list[float], th
     for place in reversed([place for place, node in enumerate(nodes) if node.parent == nodes[core].parent]):
         node = nodes[place]
         continues = telling and (node.tag, node.names) == kind and (node.tag == "p" or densities[place] >= threshold)
-        next_is_chosen = place == core or continues or node.tag in HEADINGS and next_is_chosen
+        next_is_chosen = place in (core, headline) or continues or node.tag in HEADINGS and next_is_chosen
         if next_is_chosen:
             chosen.append(place)
+    if headline is not None and 0 < nodes[core].parent < headline < chosen[-1]:
+        chosen.append(headline)
     return chosen[::-1]

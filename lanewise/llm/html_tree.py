@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -19,14 +20,15 @@ _BLOCKS = HEADINGS | frozenset(
 _INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_SKIPPED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ad|advert|advertisement|banner|breadcrumb|comment|consent|cookie|footer|header|masthead|menu|nav|"
-    r"navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor|sponsored|"
-    r"subscribe|widget)s?(?![a-z])"
+_INLINE_FURNITURE = frozenset("ad ads advert adverts advertisement hidden promo sponsor sponsored".split())
+_FURNITURE_NAMES = _INLINE_FURNITURE - {"hidden"} | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu nav navbar "
+    "navigation newsletter notice popup related replies reply share sidebar social subscribe widget".split()
 )
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses numbers of thousands of digits. Eight are enough to tell that a reference names no character.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -37,12 +39,15 @@ _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
 @dataclass
 class Node:
-    """A block element, or a run of `text`. Its subtree is the nodes from itself up to `end`; counts cover that."""
+    """A block element, or a run of `text`. Its subtree is the nodes from itself up to `end`; counts cover that.
+
+    `names` are its classes, and `marks` the signs by which the page calls it furniture.
+    """
 
     tag: str
     parent: int
     names: str = ""
-    furniture: bool = False
+    marks: frozenset[str] = frozenset()
     text: str = ""
     end: int = 0
     chars: int = 0
@@ -51,51 +56,65 @@ class Node:
     links: int = 0
 
 
-def parse_blocks(html: str) -> list[Node]:
-    """The nodes of a page; the first is the body. Inline markup melts into text, and broken nesting is tolerated."""
+class Page(NamedTuple):
+    """A page's `title`, and its `nodes`, of which the first is the body."""
+
+    title: str
+    nodes: list[Node]
+
+
+def parse_page(html: str) -> Page:
+    """The blocks of a page. Inline markup melts into text, and broken nesting is tolerated."""
     builder = _BlockBuilder()
     builder.feed(_LONG_NUMBER.sub(r"&#\1", html))
     builder.close()
-    return builder.nodes
+    return Page(" ".join("".join(builder.title).split()), builder.nodes)
 
 
 class _BlockBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
+        self.title: list[str] = []
         self.nodes = [Node("body", -1)]
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
         self._run_links = self._run_link_chars = 0
         self._in_link = False
-        self._hidden_tag, self._hidden_depth = "", 0
+        # The element whose content is being skipped, and the elements that are open from there on.
+        self._skipping = ""
+        self._skipped_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._hidden_depth:
-            self._hidden_depth += tag == self._hidden_tag
+        if self._skipping:
+            self._skipped_tags[tag] += 1
         elif tag in _BLOCKS:
             self._start_block(tag, dict(attrs))
         elif tag in ("br", "hr"):
             self._end_run()
-        elif tag in _INVISIBLE or attrs and tag not in _VOID and tag not in ("html", "body") and _hides(dict(attrs)):
-            self._hidden_tag, self._hidden_depth = tag, 1
+        elif tag in _INVISIBLE or attrs and tag not in _NEVER_SKIPPED and _marks(dict(attrs)) & _INLINE_FURNITURE:
+            self._skipping, self._skipped_tags = tag, Counter([tag])
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
             self._run_links += self._in_link
 
     def handle_endtag(self, tag: str) -> None:
-        if self._hidden_depth:
-            self._hidden_depth -= tag == self._hidden_tag
-        elif tag == "a":
-            self._in_link = False
+        if self._skipping and self._skipped_tags[tag]:
+            self._skipped_tags[tag] -= 1
+            self._skipping = self._skipping if self._skipped_tags[self._skipping] else ""
         elif self._open_tags[tag]:
+            self._skipping = ""
             while self._end_block() != tag:
                 pass
+        elif tag == "a":
+            self._in_link = False
         elif tag == "p":
             self._end_run()
 
     def handle_data(self, data: str) -> None:
-        if not self._hidden_depth:
+        if self._skipping == "title":
+            self.title.append(data)
+        elif not self._skipping:
             self._run.append(data)
             self._run_link_chars += len(data) if self._in_link else 0
 
@@ -112,13 +131,8 @@ class _BlockBuilder(HTMLParser):
         self._end_run()
         while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in _ENDS.get(tag, ()):
             self._end_block()
-        marks = {tag} & _FURNITURE_TAGS
-        if attrs:
-            marks |= {attrs.get("role")} & _FURNITURE_ROLES
-            marks.update(_FURNITURE_NAME.findall(f"{attrs.get('class')} {attrs.get('id')}".lower()))
-        if self._open_tags["article"]:
-            marks.discard("header")
-        self.nodes.append(Node(tag, self._open[-1], attrs.get("class") or "", bool(marks) or _hides(attrs)))
+        marks = _FURNITURE_TAGS & {tag} | _marks(attrs)
+        self.nodes.append(Node(tag, self._open[-1], attrs.get("class") or "", marks))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
 
@@ -148,5 +162,10 @@ class _BlockBuilder(HTMLParser):
             parent.links += node.links
 
 
-def _hides(attrs: dict[str, str | None]) -> bool:
-    return "hidden" in attrs or "style" in attrs and bool(_HIDING_STYLE.search(attrs["style"] or ""))
+def _marks(attrs: dict[str, str | None]) -> frozenset[str]:
+    if attrs.keys() <= {"href"}:
+        return frozenset()
+    parts = _NAME_PART.findall(f"{attrs.get('class')} {attrs.get('id')}")
+    marks = _FURNITURE_NAMES & {part.lower().rstrip("0123456789") for part in parts}
+    marks |= _FURNITURE_ROLES & {attrs.get("role")}
+    return marks | {"hidden"} if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "") else marks

@@ -34,6 +34,10 @@ LAYOUTS = {
         f"{MENU}<div><h2>Title</h2><div class='part'><p>{ONE}<p>{TWO}</div><div class='promo'>{NOISE}</div>"
         f"<div class='part'><p>{THREE}</div><div class='part'><a href='/more'>More</a></div></div>"
     ),
+    "a headline in a wrapper, an inline advert and a button that is never closed": (
+        f"{MENU}<div><div class='post-header'><h1>Title</h1></div><p>{ONE} <span class='adBox'>{NOISE}</span></p>"
+        f"<div><button>Share</div><p>{TWO}</p><p>{THREE}</p></div><div id='commentList'>{STORY * 2}</div>"
+    ),
     "a form around the whole page": (
         f"<form><div class='has-sidebar'>{MENU}<div><h1>Title</h1>{STORY}</div>"
         f"<div class='sidebar'>{NOISE}</div></div></form>"
@@ -42,11 +46,19 @@ LAYOUTS = {
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found(layout):
-    page = f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}</body></html>"
+@pytest.mark.parametrize("title", ["Site", "Title - Site"])
+def test_the_article_is_found(layout, title):
+    page = f"<html><head><title>{title}</title></head><body>{LAYOUTS[layout]}</body></html>"
     assert main_text(page).split("\n") == ["Title", ONE, TWO, THREE]
 
 
+@pytest.mark.parametrize("article", ["<h1>Title</h1><p>{}</p>", "<div><h1>Title</h1></div><div><p>{}</p></div>"])
+def test_a_short_article_under_its_headline_beats_long_unmarked_comments(article):
+    comments = f"<div><p>{THREE}</p></div>" * 4
+    page = f"<title>Title | Site</title>{MENU}<div>{NOISE}</div><div>{article.format(TWO)}</div><div>{comments}</div>"
+    assert main_text(page).split("\n") == ["Title", TWO]
+
+
 def test_markup_goes_and_references_are_decoded_once():
     page = (
         "<article><p> a\n\t<b>b</b>c <a href='x>y'>&lt;d&gt;</a> &amp;amp; &#x1F600;<script>s = '</p>'</script>"
