@@ -61,9 +61,9 @@ def remove_repeats(
     rows = docs.drop("spans", "kept")
     rows = rows.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(utf8("text")).alias("checksum"))
     rows = look_up(rows, staged(by_text), ["doc_id", "checksum"])
-    rows = rows.withColumn("spans", F.sort_array(F.coalesce("spans", F.array())))
+    rows = rows.withColumns({"spans": F.sort_array(F.coalesce("spans", F.array())), "bytes": utf8("row.text")})
 
-    text = utf8("row.text")
+    text = F.col("bytes")
     gap_starts = F.array_prepend(F.col("spans.end"), F.lit(0).cast("long"))
     gap_ends = F.array_append(F.col("spans.start"), F.length(text).cast("long"))
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
