@@ -2,11 +2,12 @@
 
 Suspects are the deploys of the incident's service, the cloud API calls on its service and account, and database
 changes, which only time links to it. Suspects come in kinds, such as "failed deploy in release.main". A kind's
-`lift` is how many more incidents follow it than would by chance, and a suspect's `score` is that lift, fading with
-the time until the incident. This measures association: it tells people where to look first.
+`lift` is how much more often its events come shortly before an incident than they would by chance, and its `score`
+for one incident is that lift, fading with the time since its latest event. This measures association: it tells
+people where to look first.
 
-All matching is between minutes, each of which holds one row per scope and kind, so busy services and storms of
-incidents do not multiply into pairs of events.
+Every event in the window counts, but events and incidents are never paired up, so busy services and storms of
+incidents do not multiply.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import MINUTE, bucket_number, millis_between
+from lanewise.functions.clock import bucket_number, millis_between
 from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import or_empty
 from lanewise.operators.dimensions import is_type
 from lanewise.operators.incidents import NEARBY
 from lanewise.operators.skew import look_up
+from lanewise.operators.temporal import Measure, events_near
 from lanewise.session import cut_lineage
 
 # For each type of cause: the event types that it covers, and the members that it must share with an incident.
@@ -31,46 +33,30 @@ CAUSE_TYPES = {
     "db_change": (("cdc",), ()),
 }
 HALF_LIFE = timedelta(minutes=30)
-# Added to the incidents seen and expected, so that a kind with little history has a lift near 1.
-PRIOR_INCIDENTS = 5.0
+# Added to the events seen and expected before incidents, so that a kind with little history has a lift near 1.
+PRIOR_EVENTS = 5.0
 
 _SCOPE = ["cause_type", "scope"]
 _KIND = ["cause_type", "cause_ns", "cause_status"]
 _INCIDENT = ["event_id", "service", "started_ts"]
 
 
-def rank_causes(parsed: DataFrame, top: int = 5, within: timedelta = NEARBY) -> DataFrame:
-    """The `top` suspects of each incident, at most one of each kind. Incidents without suspects get no row."""
-    incidents = cut_lineage(_incident_scopes(parsed))
-    activity = cut_lineage(_activity(parsed))
-    onsets = incidents.groupBy(*_SCOPE, "onset").agg(F.count("*").alias("incidents"))
-    looked_back = onsets.withColumn("minute", F.explode(F.sequence(F.col("onset") - within // MINUTE, "onset")))
-    # A suspect from an incident's own minute may still turn out to be later than it, so an earlier one is kept too.
-    suspects = (
-        looked_back.join(activity, [*_SCOPE, "minute"])
-        .groupBy(*_KIND, "scope", "onset", (F.col("minute") == F.col("onset")).alias("same_minute"))
-        .agg(F.max("cause").alias("cause"), F.sum("incidents").alias("followed"))
-    )
-    suspects = cut_lineage(suspects)
-    lifts = _lifts(activity, onsets, suspects, within)
-
-    latest = (
-        incidents.join(suspects, [*_SCOPE, "onset"])
-        .where(F.col("cause.cause_ts") <= F.col("started_ts"))
-        .groupBy(*_INCIDENT, *_KIND)
-        .agg(F.max("cause").alias("cause"))
-        .select(*_INCIDENT, *_KIND, "cause.*")
-    )
+def rank_causes(parsed: DataFrame, within: timedelta = NEARBY) -> DataFrame:
+    """One ranked row per incident and kind with events `within` the time up to its start, both ends included.
+
+    `events` counts them, and cause_id and cause_ts name the latest. An incident without suspects has one row of nulls.
+    """
+    incidents, activity = cut_lineage(_incidents(parsed)), cut_lineage(_activity(parsed))
+    scopes = incidents.select(*_INCIDENT, F.inline(F.array_compact(F.array(*map(_scope, CAUSE_TYPES)))))
+    suspects = cut_lineage(_suspects(scopes, activity, within))
+
     lead = millis_between("cause_ts", "started_ts") / 1000
-    scored = look_up(latest, lifts, _KIND).withColumns(
+    scored = look_up(suspects, _lifts(activity, scopes, suspects, within), _KIND).withColumns(
         {"lead_seconds": lead, "score": F.col("lift") * F.pow(0.5, lead / HALF_LIFE.total_seconds())}
     )
     ranking = Window.partitionBy(*_INCIDENT).orderBy(F.desc("score"), *_KIND)
-    return (
-        scored.withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= top)
-        .select(*_INCIDENT, "rank", *_KIND, "cause_id", "cause_ts", "lead_seconds", "lift", "score")
-    )
+    ranked = incidents.join(scored.withColumn("rank", F.row_number().over(ranking)), _INCIDENT, "left")
+    return ranked.select(*_INCIDENT, "rank", *_KIND, "events", "cause_id", "cause_ts", "lead_seconds", "lift", "score")
 
 
 def _scope(cause_type: str) -> Column:
@@ -80,50 +66,68 @@ def _scope(cause_type: str) -> Column:
     return F.when(~F.array_contains(members, ""), scope)
 
 
-def _incident_scopes(parsed: DataFrame) -> DataFrame:
-    """Each incident once per scope in which it can have causes, with `onset`, the minute of its first report."""
+def _incidents(parsed: DataFrame) -> DataFrame:
+    """One row per incident id and service, with the time and account of its first report.
+
+    An incident whose reports never name a service has '' as its service.
+    """
     reports = with_string_members(parsed.where(is_type("incident")), "payload_json", "service", "account_id")
     first = F.min(F.struct(F.col("ts_event").alias("started_ts"), "account_id")).alias("first")
-    started = reports.where(F.col("service") != "").groupBy("event_id", "service").agg(first)
-    return started.select("event_id", "service", "first.*").select(
-        *_INCIDENT,
-        bucket_number("started_ts", MINUTE).alias("onset"),
-        F.inline(F.array_compact(F.array(*map(_scope, CAUSE_TYPES)))),
-    )
+    started = reports.groupBy("event_id", "service").agg(first)
+    started = started.withColumn("named", F.max("service").over(Window.partitionBy("event_id")) != "")
+    return started.where("service != '' OR NOT named").select("event_id", "service", "first.*")
 
 
 def _activity(parsed: DataFrame) -> DataFrame:
-    """One row per scope, kind and minute with possible causes; the minute's first event stands for them."""
+    """The possible causes: per scope, kind and instant, their number `n` and the greatest of their ids."""
     event_types = [event_type for types, _ in CAUSE_TYPES.values() for event_type in types]
-    events = with_string_members(parsed.where(is_type(*event_types)), "payload_json", "service", "account_id")
+    with_members = [event_type for types, members in CAUSE_TYPES.values() if members for event_type in types]
+    events = parsed.where(is_type(*event_types))
+    events = events.withColumn("payload_json", F.when(is_type(*with_members), F.col("payload_json")))
     placed = F.coalesce(*(F.when(is_type(*types), _scope(name)) for name, (types, _) in CAUSE_TYPES.items()))
     return (
-        events.withColumn("placed", placed)
+        with_string_members(events, "payload_json", "service", "account_id")
+        .withColumn("placed", placed)
         .where(F.col("placed").isNotNull())
         .groupBy(
             "placed.cause_type",
             "placed.scope",
             F.col("ns").alias("cause_ns"),
             F.lower(or_empty("status")).alias("cause_status"),
-            bucket_number("ts_event", MINUTE).alias("minute"),
+            "ts_event",
         )
-        .agg(F.min(F.struct(F.col("ts_event").alias("cause_ts"), F.col("event_id").alias("cause_id"))).alias("cause"))
+        .agg(F.count("*").alias("n"), F.max("event_id").alias("cause_id"))
     )
 
 
-def _lifts(activity: DataFrame, onsets: DataFrame, suspects: DataFrame, within: timedelta) -> DataFrame:
-    """Per kind: the incidents that followed its active minutes, over those its scopes' own rates would bring."""
-    minutes = activity.select("minute").union(onsets.select("onset"))
-    span = minutes.agg(F.max("minute") - F.min("minute") + 1).scalar()
-    per_scope = onsets.groupBy(*_SCOPE).agg(F.sum("incidents").alias("incidents"))
+def _suspects(scopes: DataFrame, activity: DataFrame, within: timedelta) -> DataFrame:
+    """Per incident and kind with events in its window: their number and the latest.
+
+    A window touches two blocks of its own length, so only the kinds that are active in those are looked up.
+    """
+    block = bucket_number("started_ts", within)
+    active = activity.select(*_KIND, "scope", bucket_number("ts_event", within).alias("block")).distinct()
+    nearby = scopes.withColumn("block", F.explode(F.array(block - 1, block))).join(active, [*_SCOPE, "block"])
+    latest = F.struct(F.col("ts_event").alias("cause_ts"), "cause_id")
+    measures = {"events": Measure(F.sum, F.col("n")), "latest": Measure(F.max, latest)}
+    anchors = nearby.drop("block").distinct()
+    found = events_near(anchors, activity, [*_KIND, "scope"], "started_ts", measures, before=within)
+    return found.where("events > 0").select(*_INCIDENT, *_KIND, "events", "latest.*")
+
+
+def _lifts(activity: DataFrame, scopes: DataFrame, suspects: DataFrame, within: timedelta) -> DataFrame:
+    """Per kind: its events in the windows of incidents, over those that its scopes' own rates would put there."""
+    times = activity.select("ts_event").union(scopes.select("started_ts"))
+    window_ms = within / timedelta(milliseconds=1)
+    windows = times.agg(millis_between(F.min("ts_event"), F.max("ts_event")) / window_ms + 1).scalar()
+    per_scope = scopes.groupBy(*_SCOPE).agg(F.count("*").alias("incidents"))
     exposure = (
         activity.groupBy(*_KIND, "scope")
-        .count()
+        .agg(F.sum("n").cast("double").alias("n"))
         .join(per_scope, _SCOPE)
         .groupBy(*_KIND)
-        .agg(F.sum(F.col("count") * F.col("incidents")).alias("exposure"))
+        .agg(F.sum(F.col("n") * F.col("incidents")).alias("exposure"))
     )
-    followed = suspects.groupBy(*_KIND).agg(F.sum("followed").alias("followed"))
-    expected = F.col("exposure") / span * (within // MINUTE + 1)
-    lift = (F.col("followed") + PRIOR_INCIDENTS) / (expected + PRIOR_INCIDENTS)
-    return followed.join(exposure, _KIND).select(*_KIND, lift.alias("lift"))
+    seen = suspects.groupBy(*_KIND).agg(F.sum("events").alias("seen"))
+    lift = (F.col("seen") + PRIOR_EVENTS) / (F.col("exposure") / windows + PRIOR_EVENTS)
+    return seen.join(exposure, _KIND).select(*_KIND, lift.alias("lift"))
