@@ -32,7 +32,7 @@ SERIES = ("errors", "alerts", "raised_alerts", "deploys", "incidents")
 LOOKBACKS = ((0, 0), (2, 1), (6, 3), (24, 7), (288, 25))
 FEATURES = [f"{series}_{oldest}_{newest}" for series in SERIES for oldest, newest in LOOKBACKS]
 
-_AUC_STEPS = 100_000
+_BANDS_PER_DOUBLING = 256
 
 
 def examples(parsed: DataFrame) -> DataFrame:
@@ -76,15 +76,20 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def roc_auc(scored: DataFrame) -> DataFrame:
     """The ROC AUC of ranking by the 'model' and by the number of 'signals'; null if only one label occurs.
 
-    Scores are counted in a fixed number of steps, so no task ranks the examples themselves.
+    The figure is exact. Examples are counted per score, and scores are ranked in bands, so no task sorts them all.
     """
-    rankings = scored.select("label", F.col("probability").alias("model"), F.expr("signals / (signals + 100) signals"))
+    rankings = scored.select("label", F.col("probability").alias("model"), F.col("signals").cast("double"))
     steps = (
         rankings.unpivot("label", None, "ranking", "score")
-        .groupBy("ranking", F.floor(F.col("score") * _AUC_STEPS).alias("step"))
+        .groupBy("ranking", "score")
         .agg(F.count_if("label").cast("double").alias("hits"), F.count_if(~F.col("label")).alias("misses"))
+        .withColumn("band", F.floor(F.log2(F.col("score") + 1e-30) * _BANDS_PER_DOUBLING))
     )
-    outranked = F.sum("misses").over(Window.partitionBy("ranking").orderBy("step")) - F.col("misses") / 2
+    lower = F.sum("misses").over(Window.partitionBy("ranking").orderBy("band")) - F.col("misses")
+    bands = steps.groupBy("ranking", "band").agg(F.sum("misses").alias("misses"))
+    steps = steps.join(bands.select("ranking", "band", lower.alias("in_lower_bands")), ["ranking", "band"])
+    in_band = F.sum("misses").over(Window.partitionBy("ranking", "band").orderBy("score")) - F.col("misses") / 2
+    outranked = F.col("in_lower_bands") + in_band
     pairs_in_order = steps.withColumn("in_order", F.col("hits") * outranked)
     return pairs_in_order.groupBy("ranking").agg(
         F.try_divide(F.sum("in_order"), F.sum("hits") * F.sum("misses")).alias("roc_auc")

@@ -1,8 +1,8 @@
 """Vectors for event messages that need no outside model, for fuzzy links between sources.
 
 A message's vector is a random projection of its TF-IDF word weights (Achlioptas, "Database-friendly random
-projections", 2003). The bits of a word's hash are its signs, so there is no vocabulary to hold, and the cosine of
-two vectors estimates that of the word weights.
+projections", 2003). The bits of a word's hash are its signs, so there is no projection matrix to hold, and the
+cosine of two vectors estimates that of the word weights.
 """
 
 from __future__ import annotations
@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.similarity import nearest_neighbours
+from lanewise.operators.skew import look_up
 
 DIMENSIONS = 64
-# Words share this many frequency slots, which bounds the fitted weights at 1 MiB whatever the data.
-FREQUENCY_SLOTS = 1 << 18
+# Messages of different lanes share only some of their words, so the search is tuned to find matches this loose.
+MIN_LINK_SIMILARITY = 0.45
 
-# What counts as a word: a text without letters or digits as a whole, a number, a lower-case or capitalized run, an
-# acronym, one character of a script that has no spaces, or a run of a script that has no case.
+# What counts as a word: a text without letters or digits as a whole, an id such as PAY-153, a hash in hex, a number,
+# a lower-case or capitalized run, an acronym, one character of a script that has no spaces, or a run of a script
+# that has no case.
 _WORD = "|".join(
     (
         r"\A[^\p{L}\p{N}]++\z",
+        r"(?<![A-Za-z])[A-Za-z]++-[0-9]++",
+        r"\b(?=[a-f]*+[0-9])[0-9a-f]{7,}+\b",
         r"\p{N}++",
         r"\p{Lu}?[\p{Ll}\p{M}]++",
         r"\p{Lu}+(?!\p{Ll})",
@@ -42,47 +46,50 @@ def distinct_messages(parsed: DataFrame) -> DataFrame:
 
 
 def with_words(messages: DataFrame) -> DataFrame:
-    """Add `words`, the hashes of all of a message's words. Case is ignored, and all numbers are the same word."""
+    """Add `words`, the hashes of all of a message's words, with case ignored.
+
+    Ids are words of their own. A bare number of up to five digits is taken for a measurement, and those are all alike.
+    """
 
     def hashed(word: Column) -> Column:
-        return F.xxhash64(F.when(F.ascii(word).between(ord("0"), ord("9")), "0").otherwise(F.lower(word)))
+        return F.xxhash64(F.when(word.rlike(r"\A[0-9]{1,5}\z"), "0").otherwise(F.lower(word)))
 
     return messages.withColumn("words", F.transform(F.regexp_extract_all("message", F.lit(_WORD), 0), hashed))
 
 
-def fit_word_weights(messages: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each slot, over distinct messages `with_words`."""
-    slots = F.transform("words", lambda word: F.pmod(word, F.lit(FREQUENCY_SLOTS)))
-    # Every message also counts in one slot past the end, which so holds the number of messages.
-    seen = F.array_append(F.array_distinct(slots), FREQUENCY_SLOTS)
-    counted = messages.select(F.explode(seen).alias("slot")).groupBy("slot").count().toArrow()
-    frequency = np.zeros(FREQUENCY_SLOTS + 1)
-    frequency[counted["slot"].to_numpy()] = counted["count"].to_numpy()
-    return (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1).astype(np.float32)
+def fit_word_weights(messages: DataFrame) -> DataFrame:
+    """Each `word` with its inverse document frequency as `weight`, over distinct messages `with_words`."""
+    frequency = messages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    return frequency.select("word", (F.log((1 + messages.count()) / (1 + F.col("count"))) + 1).alias("weight"))
 
 
-def embed(messages: DataFrame, word_weights: np.ndarray) -> DataFrame:
-    """Replace the `words` of each message by `embedding`, a unit vector."""
-    shared_weights = messages.sparkSession.sparkContext.broadcast(word_weights)
+def embed(messages: DataFrame, word_weights: DataFrame) -> DataFrame:
+    """Replace the `words` of each distinct message by `embedding`, a unit vector."""
 
     @F.arrow_udf("array<float>")
-    def project(words: pa.Array) -> pa.Array:
-        hashes = words.flatten().to_numpy()
-        owners = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
-        weights = shared_weights.value[hashes % FREQUENCY_SLOTS]
+    def project(terms: pa.Array) -> pa.Array:
+        hashes, weights = (part.to_numpy() for part in terms.flatten().flatten())
+        owners = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
         signed = (np.where(hashes >> bit & 1, weights, -weights) for bit in range(DIMENSIONS))
-        vectors = np.column_stack([np.bincount(owners, values, len(words)) for values in signed])
+        vectors = np.column_stack([np.bincount(owners, values, len(terms)) for values in signed])
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        offsets = np.arange(len(words) + 1, dtype=np.int32) * DIMENSIONS
+        offsets = np.arange(len(terms) + 1, dtype=np.int32) * DIMENSIONS
         return pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
 
-    return messages.withColumn("embedding", project("words")).drop("words")
+    keyed = messages.withColumn("message_id", F.unhex(F.md5("message")))
+    uses = look_up(keyed.select("message_id", F.explode("words").alias("word")), word_weights, ["word"], "inner")
+    terms = uses.groupBy("message_id").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("terms"))
+    vectors = terms.select("message_id", project("terms").alias("embedding"))
+    return keyed.join(vectors, "message_id").drop("message_id", "words")
 
 
 def link_across_sources(embedded: DataFrame, lane: str) -> DataFrame:
-    """For each embedded message of `lane`, the most similar message that some other lane carries."""
+    """For each embedded message of `lane`, the most similar message found that some other lane carries.
+
+    The search is approximate: it finds a best match of `MIN_LINK_SIMILARITY` or more at least 99 times in 100.
+    """
     sources = F.col("sources")
     own = embedded.where(F.array_contains(sources, lane)).select("message", "events", "embedding")
     others = embedded.where(F.size(F.array_remove(sources, lane)) > 0)
     candidates = others.select(F.col("message").alias("linked_message"), "embedding")
-    return nearest_neighbours(own, candidates, "linked_message", DIMENSIONS).drop("embedding")
+    return nearest_neighbours(own, candidates, "linked_message", DIMENSIONS, MIN_LINK_SIMILARITY).drop("embedding")

@@ -32,20 +32,20 @@ def nearest_neighbours(
     label: str,
     dimensions: int,
     min_similarity: float = 0.8,
-    recall: float = 0.95,
+    recall: float = 0.99,
     cell_rows: int = 1024,
 ) -> DataFrame:
     """Each query with a usable `embedding`, plus the `label` and cosine `similarity` of the best candidate found.
 
     A candidate with a cosine of `min_similarity` is found with probability `recall`, and closer ones more
-    surely. Both columns are null if none is found. Up to `cell_rows` candidates are searched exactly. Equal
-    vectors are searched once, and the smallest label stands for them.
+    surely, whatever the number of candidates. Both columns are null if none is found. A cell holds about `cell_rows`
+    candidates at most. Equal vectors are searched once, and the smallest label stands for them.
     """
     asked = _with_unit_vector(queries, dimensions)
     # Grouping sorts by the first key, and a hash is much cheaper to compare than a vector.
     copies = _with_unit_vector(candidates, dimensions).groupBy(F.xxhash64("unit"), "unit")
     offered = cut_lineage(copies.agg(F.min(label).alias(label)).select("unit", label))
-    directions = _draw_directions(offered.count() / cell_rows, dimensions, min_similarity, recall)
+    directions = _draw_directions(max(offered.count() / cell_rows, 2), dimensions, min_similarity, recall)
     asked = asked.withColumn("vector_id", F.unhex(F.md5(F.col("unit").cast("string"))))
     distinct_queries = asked.select("vector_id", "unit").distinct()
 
@@ -80,15 +80,13 @@ def _with_unit_vector(rows: DataFrame, dimensions: int) -> DataFrame:
     return measured.where(norm.isNotNull()).withColumn("unit", divided(embedding, norm)).drop("norm")
 
 
-def _draw_directions(cells: float, dimensions: int, similarity: float, recall: float) -> np.ndarray | None:
-    """Random directions, indexed by table, hash, dimension and direction; None if one cell is enough.
+def _draw_directions(cells: float, dimensions: int, similarity: float, recall: float) -> np.ndarray:
+    """Random directions, indexed by table, hash, dimension and direction.
 
     A hash is the signed direction that a vector is closest to, and a table joins enough hashes to have `cells`
     cells. How often two vectors at `similarity` hash alike is measured on random pairs, which gives the number of
     tables that reach `recall`.
     """
-    if cells <= 1:
-        return None
     hashes = math.ceil(math.log(cells, 2 * _MAX_DIRECTIONS))
     width = math.ceil(cells ** (1 / hashes) / 2)
     random = np.random.default_rng(_SEED)
@@ -107,10 +105,8 @@ def _draw_directions(cells: float, dimensions: int, similarity: float, recall: f
     return unit(random.normal(size=(tables, hashes, dimensions, width)), axis=2)
 
 
-def _in_cells(rows: DataFrame, directions: np.ndarray | None) -> DataFrame:
+def _in_cells(rows: DataFrame, directions: np.ndarray) -> DataFrame:
     """Each row once per hash table, with its `cell`. Cell numbers of different tables never coincide."""
-    if directions is None:
-        return rows.withColumn("cell", F.lit(0))
     tables, _, dimensions, width = directions.shape
 
     @F.arrow_udf("array<bigint>")
