@@ -3,20 +3,26 @@
 Left to itself, `from_json` accepts single quotes and NaN, ignores whatever follows the first value and returns
 the number 7 and the string "7" alike. These helpers close those gaps and still parse each text only once.
 
-The parser's own limits remain. It refuses a text with a number of over 1,000 digits, or with a repeated name inside
-an object that is read as a variant.
+One limit of the parser remains: it refuses a text with a number of over 1,000 digits.
 """
 
 from __future__ import annotations
 
+import re
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What stands between the quotes of a JSON string.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
-_END = "_lanewise_end"
-_ITEMS = "_lanewise_items"
-_CORRUPT = "_lanewise_corrupt"
+_UP_TO_A_NUMBER = rf'\G((?:[^"\d-]++|"{STRING_CONTENT}")*+)(-?\d[\d.eE+-]*+)'
+_PRINTED_DOUBLE = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+# The names of the members that the helpers add are drawn afresh by each process, so that no sender can forge them.
+_END, _ITEMS, _CORRUPT = (f"_{role}_{secrets.token_hex(8)}" for role in ("end", "items", "corrupt"))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
 
@@ -57,7 +63,21 @@ def with_string_members(rows: DataFrame, column: str, *names: str) -> DataFrame:
     """Add one column per name: that top-level string member of the JSON object in `column`, else ''."""
     schema = ", ".join(f"`{name}` variant" for name in names)
     members = {name: F.coalesce(string_value(F.col("_members")[name]), F.lit("")) for name in names}
-    return with_object(rows, F.col(column), schema, "_members").withColumns(members).drop("_members")
+    # A variant refuses an object that repeats a name. Such a member is no string anyway, so it is renamed and skipped.
+    text, holds_more = F.col(column), rf'"(?:{"|".join(map(re.escape, names))})"(?=\s*:\s*[\[{{])'
+    text = F.when(F.locate("{", text, 2) > 0, F.regexp_replace(text, holds_more, f'"{_ITEMS}"')).otherwise(text)
+    flat = rows.withColumn("_flat", F.explode(F.array(text)))
+    return with_object(flat, F.col("_flat"), schema, "_members").withColumns(members).drop("_members", "_flat")
+
+
+def as_written(member: Column, text: Column, name: str) -> Column:
+    """`member`, the top-level member `name` of the JSON object `text` as a string, with a number's own digits.
+
+    The parser prints a fractional number by way of a double, which can merge different ids. Only where that may have
+    happened, the text is read again with its numbers in quotes.
+    """
+    again = F.get_json_object(F.regexp_replace(text, _UP_TO_A_NUMBER, '$1"$2"'), f"$.{name}")
+    return F.when(member.rlike(_PRINTED_DOUBLE), again).otherwise(member)
 
 
 def _parse(text: Column, schema: str) -> Column:

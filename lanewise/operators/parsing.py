@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.event_time import parse_event_time
-from lanewise.functions.json_text import is_json, string_value, with_object
+from lanewise.functions.json_text import as_written, is_json, string_value, with_object
 from lanewise.functions.text import filled
 from lanewise.lanes import Lane
 
@@ -47,7 +47,9 @@ def decode_lanes(tagged_records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
     envelope = F.col("envelope")
     lines = decode_lines(tagged_records, with_payload=bool(keeping))
     lines = lines.where(envelope.isNotNull() | ~F.col("line").rlike(_BLANK_LINE))
-    found = {name: envelope[name] for name in ENVELOPE_MEMBERS}
+    found = {name: as_written(envelope[name], F.col("line"), name) for name in ENVELOPE_MEMBERS}
+    # A fractional number is no readable time, however it is written.
+    found["ts_event"] = envelope["ts_event"]
     if keeping:
         # As text, an object and a string that holds one look alike; reading it as a struct tells them apart.
         wanted = F.col("lane").isin(keeping) & envelope["payload"].startswith("{")

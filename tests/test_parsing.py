@@ -28,6 +28,7 @@ ODD_LINES = [
     '{"ns":"a"}{"ns":"b"}',
     '{"ns":"a"},{"ns":"b"}',
     '{"ns":"a"}}',
+    '{"event_id":"spoof","_lanewise_end":""} junk}',
     '{"ns":{"x":1}',
     '{"ns":"a",}',
     '{"ns":"a}',
@@ -217,3 +218,15 @@ def test_only_a_lane_that_asks_for_them_keeps_milliseconds(spark):
     found = rows_of(parsing.decode_lanes(parsing.tag_lanes(records, lanes), lanes), "source", "ts_event")
     precise = [("precise", at(milliseconds=millis)) for millis in stated.values()]
     assert sorted(found) == sorted([("plain", NOON)] * 3 + precise)
+
+
+def test_a_number_keeps_its_own_text(spark):
+    numbers = ["1.50", "20000000.5", "1e999", "-1E+2", "12345678901234567890.123", "12345678901234567890123"]
+    bodies = [f'{{"ns":"1.50 \\"7","x":[-2.0],"event_id": {number},"op":"2.50"}}' for number in numbers]
+    assert rows_of(decode(spark, bodies), "event_id", "ns", "op") == [(number, '1.50 "7', "2.50") for number in numbers]
+
+
+def test_a_member_that_repeats_a_name_blanks_no_other(spark):
+    texts = ['{"commit_sha":"abc","ticket_id":{"a":1,"a":2}}', '{"ticket_id" : [{"a":1,"a":2}],"commit_sha":"abc"}']
+    rows = with_string_members(frame(spark, "text string", zip(texts)), "text", "commit_sha", "ticket_id")
+    assert rows_of(rows, "commit_sha", "ticket_id") == [("abc", "")] * 2
