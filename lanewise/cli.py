@@ -17,14 +17,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.clock import HOUR, as_utc
+from lanewise.functions.clock import DAY, HOUR, as_utc, date_of
 from lanewise.lanes import BASIC_FACTS, Lane, find_lane, lanes_from_registry
-from lanewise.operators import panels, parsing
+from lanewise.operators import panels, parsing, surprisal
 from lanewise.plans import all_plans
 from lanewise.session import build_session
 from lanewise.sources import jsonl, kafka
 from lanewise.sources.datasets import stream_folder
-from lanewise.sources.tables import Scope
+from lanewise.sources.tables import RewriteConflict, Scope
 from lanewise.specs import FactSpec, bundled_yaml
 from lanewise.specs.model import refuse_unknown
 from lanewise.streaming import deploy_watch, documents, lanes, runner, scoring
@@ -35,7 +35,7 @@ Handler = Callable[[Warehouse, Namespace], bool | None]
 Argument = tuple[str, dict]
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[Argument]]] = {}
-_REFUSALS = (ValueError, FileNotFoundError, FileExistsError, maintenance.BackfillRefused)
+_REFUSALS = (ValueError, FileNotFoundError, FileExistsError, maintenance.BackfillRefused, RewriteConflict)
 _EVENT_STREAMS = {
     "log": lanes.start_event_log,
     "score": scoring.start_scoring,
@@ -248,6 +248,12 @@ def _reparse(warehouse: Warehouse, args: Namespace) -> None:
     ingest.reparse_raw(warehouse, [find_lane(warehouse.lanes(), args.lane)])
 
 
+@_command("load-mapped", _argument("records"), _argument("mappings"))
+def _load_mapped(warehouse: Warehouse, args: Namespace) -> None:
+    """Fill the lanes of a Parquet table of mappings from the records of sources that send their own JSON shape."""
+    ingest.rebuild_mapped(warehouse, *map(warehouse.spark.read.parquet, (args.records, args.mappings)))
+
+
 @_command("import", _argument("name"), _argument("path"))
 def _import(warehouse: Warehouse, args: Namespace) -> None:
     """Store a Parquet table, such as dim_service, under a name that specs and SQL can use."""
@@ -295,7 +301,7 @@ def _show_panels(warehouse: Warehouse, args: Namespace, now: datetime) -> None:
 def _check(warehouse: Warehouse, args: Namespace) -> bool:
     """Run the quality gates, and show what fails them."""
     if args.spec:
-        return declared.check(warehouse, _spec(args.spec))
+        return _passes(warehouse, _spec(args.spec), args)
     passed = True
     for name, report in gates.run_gates(warehouse, args.now).items():
         failures = warehouse.save(f"gate_{name}", report).where("NOT passed")
@@ -306,9 +312,19 @@ def _check(warehouse: Warehouse, args: Namespace) -> bool:
 
 
 @_command("fact", _SPEC)
-def _fact(warehouse: Warehouse, args: Namespace) -> None:
-    """Build and check a declared fact for the first time."""
-    _show(declared.write(warehouse, _spec(args.spec), warehouse.catalog()), args)
+def _fact(warehouse: Warehouse, args: Namespace) -> bool:
+    """Build and check a declared fact for the first time, and show it, or only its release if it has one."""
+    spec = _spec(args.spec)
+    declared.write(warehouse, spec, warehouse.catalog())
+    _show(warehouse.table((spec.release or spec).name).read(), args)
+    return _passes(warehouse, spec, args)
+
+
+def _passes(warehouse: Warehouse, spec: FactSpec, args: Namespace) -> bool:
+    verdict = declared.check(warehouse, spec, warehouse.catalog(), [lane.name for lane in warehouse.lanes()], args.now)
+    for failure in (*verdict.failed_checks, *(f"lane {lane}" for lane in verdict.failed_lanes)):
+        print(f"failed: {failure}")
+    return verdict.passed
 
 
 @_command("backfill", _argument("spec", nargs="?", help="a declared fact instead of the lanes' modules"), *_DATES)
@@ -331,6 +347,12 @@ def _roll_up(warehouse: Warehouse, args: Namespace) -> None:
     facts.roll_up_counts(warehouse, args.start, args.end)
 
 
+@_command("service-facts", *_DATES)
+def _service_facts(warehouse: Warehouse, args: Namespace) -> None:
+    """Count deploys and incidents per service and minute from the parsed table's stored dimensions."""
+    facts.rebuild_service_facts(warehouse, args.start, args.end)
+
+
 @_command("release", *_DATES)
 def _release(warehouse: Warehouse, args: Namespace) -> None:
     """Publish each lane's days of the count rollup that pass the gates, and hold back the others."""
@@ -342,7 +364,8 @@ def _release(warehouse: Warehouse, args: Namespace) -> None:
 def _enrich(warehouse: Warehouse, args: Namespace) -> None:
     """Refresh the rarity scores or the message vectors."""
     if args.sidecar == "scores":
-        enrichment.refresh_scores(warehouse, warehouse.events(), args.now)
+        recent = Scope(date_of(args.now - surprisal.HORIZON), date_of(args.now))
+        enrichment.refresh_scores(warehouse, warehouse.events(days=recent), args.now)
     else:
         enrichment.refresh_message_vectors(warehouse, warehouse.events())
 
@@ -388,12 +411,14 @@ def _sweep(warehouse: Warehouse, args: Namespace) -> None:
     """Expire the dates that each table's retention no longer covers."""
     for result in maintenance.sweep(warehouse, args.now):
         print(f"{result.table}: dropped {result.rows_dropped}, kept {result.rows_kept} since {result.oldest_day}")
+        for path in result.still_on_storage:
+            print(f"  hidden, not deleted: {path}")
 
 
 @_command("compact", _argument("tables", nargs="*"), *_DATES)
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge what many small writes have added into few ordered files."""
-    maintenance.compact(warehouse, args.tables, args.start, args.end)
+    """Merge what many small writes have added into few ordered files; by default, the dates before today."""
+    maintenance.compact(warehouse, args.tables, args.start, args.end or date_of(args.now - DAY))
 
 
 @_command("obsolete")

@@ -6,7 +6,8 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BASIC_FACTS = ("events_minute", "latency_minute")
 MAPPABLE_COLUMNS = ("ts_event", "event_type", "ns", "event_id", "severity", "op", "status", "message", "payload_json")
@@ -65,6 +66,11 @@ def lanes_from_registry(registry: DataFrame) -> list[Lane]:
     ]
 
 
+def lanes_frame(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A table with one `lane` per name."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("lane"))
+
+
 def find_lane(lanes: Iterable[Lane], name: str) -> Lane:
     """The lane called `name`."""
     for lane in lanes:

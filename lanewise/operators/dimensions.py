@@ -6,6 +6,8 @@ beyond it shuffles with skew handling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import first_ticket_id, or_empty
 from lanewise.operators.skew import look_up
 
+# The dimensions that are stored with every parsed event.
+DIMENSIONS = ("service", "env", "host", "pod", "account_id", "region", "commit_sha", "ticket_id")
+
 # The spellings of each environment.
 ENVIRONMENTS = {
     "prod": ("prod", "production"),
@@ -64,26 +69,43 @@ def canonical_dims(events: DataFrame, dim_service: DataFrame) -> DataFrame:
 
     The service is the payload's own, else the one that owns its repo, else the one that owns its host.
     """
-    members = ("service", "repo", "host", "env", "account_id", "region")
-    rows = with_string_members(events, "payload_json", *members).withColumns(
-        {member: F.lower(F.trim(member)) for member in members}
-    )
-    unlabelled = F.col("service") == ""
-    clues = {
-        "repo": F.when(unlabelled & (F.col("repo") != ""), F.col("repo")),
-        "host_prefix": F.when(unlabelled & (F.col("host") != ""), F.substring_index("host", "-", 1)),
-    }
-    rows = rows.withColumns(clues)
-    for clue in clues:
-        owners = dim_service.groupBy(clue).agg(F.min("service").alias(f"{clue}_owner"))
-        rows = look_up(rows, owners, [clue])
-    service = F.when(unlabelled, F.coalesce("repo_owner", "host_prefix_owner")).otherwise(F.col("service"))
+    rows = _with_cleaned_members(events, dim_service, ("account_id", "region"))
+    ticket = first_ticket_id("message").alias("ticket_id")
+    return rows.select(*events.columns, "service", "env", ticket, "account_id", "region")
+
+
+def with_dimensions(events: DataFrame, dim_service: DataFrame | None) -> DataFrame:
+    """Add all `DIMENSIONS` from one parse of the payload, to be stored with the events; '' where there is none.
+
+    They follow `canonical_dims`, but a ticket that the payload names goes before one in the message.
+    """
+    rows = _with_cleaned_members(events, dim_service, ("account_id", "region", "pod", "commit_sha"), "ticket_id")
+    ticket = F.when(F.col("ticket_id") != "", F.col("ticket_id")).otherwise(first_ticket_id("message"))
+    return rows.withColumn("ticket_id", ticket).select(*events.columns, *DIMENSIONS)
+
+
+def with_blank_dimensions(events: DataFrame) -> DataFrame:
+    """Add those `DIMENSIONS` that `events` lack, as ''."""
+    return events.withColumns({name: F.lit("") for name in DIMENSIONS if name not in events.columns})
+
+
+def _with_cleaned_members(
+    events: DataFrame, dim_service: DataFrame | None, cleaned: Sequence[str], *unchanged: str
+) -> DataFrame:
+    """Add the canonical service and env, the host and the `cleaned` members trimmed and lower-cased, and others."""
+    members = ("service", "repo", "host", "env", *cleaned)
+    rows = with_string_members(events, "payload_json", *members, *unchanged)
+    rows = rows.withColumns({member: F.lower(F.trim(member)) for member in members})
+    service, unlabelled = F.col("service"), F.col("service") == ""
+    if dim_service is not None:
+        clues = {
+            "repo": F.when(unlabelled & (F.col("repo") != ""), F.col("repo")),
+            "host_prefix": F.when(unlabelled & (F.col("host") != ""), F.substring_index("host", "-", 1)),
+        }
+        rows = rows.withColumns(clues)
+        for clue in clues:
+            owners = dim_service.groupBy(clue).agg(F.min("service").alias(f"{clue}_owner"))
+            rows = look_up(rows, owners, [clue])
+        service = F.when(unlabelled, F.coalesce("repo_owner", "host_prefix_owner")).otherwise(service)
     env = F.coalesce(*(F.when(F.col("env").isin(*spellings), name) for name, spellings in ENVIRONMENTS.items()))
-    return rows.select(
-        *events.columns,
-        or_empty(service).alias("service"),
-        or_empty(env).alias("env"),
-        first_ticket_id("message").alias("ticket_id"),
-        "account_id",
-        "region",
-    )
+    return rows.withColumns({"service": or_empty(service), "env": or_empty(env)})

@@ -5,25 +5,39 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import MINUTE, as_utc, bucket_number, instant, start_of
+from lanewise.functions.clock import MINUTE, as_utc, bucket_number, date_of, instant, start_of
+
+_DATE_OF = "date_of"
+
+
+def as_date_of(day: Column, name: str, column: str) -> Column:
+    """`day` under `name`, marked as the UTC date of `column`. The time filters then prune its folders."""
+    return day.alias(name, metadata={_DATE_OF: column})
+
+
+def date_columns(rows: DataFrame) -> dict[str, str]:
+    """The columns of `rows` that `as_date_of` has marked, each with the column that it is the date of."""
+    return {column.name: column.metadata[_DATE_OF] for column in rows.schema if _DATE_OF in column.metadata}
 
 
 def time_range(rows: DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
     """The rows from `start` to `end`, both included."""
-    return rows.where(F.col(column).between(instant(start), instant(end)))
+    return _on_dates(rows, column, start, end).where(F.col(column).between(instant(start), instant(end)))
 
 
 def time_slice(rows: DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
     """The rows from `start` up to, but not including, `end`."""
-    return rows.where((F.col(column) >= instant(start)) & (F.col(column) < instant(end)))
+    dated = _on_dates(rows, column, start, end - timedelta.resolution)
+    return dated.where((F.col(column) >= instant(start)) & (F.col(column) < instant(end)))
 
 
 def time_lookback(rows: DataFrame, column: str, span: timedelta, now: datetime) -> DataFrame:
     """The rows of the last `span`. There is no upper bound, so rows after `now` stay."""
-    return rows.where(F.col(column) >= instant(as_utc(now) - span))
+    start = as_utc(now) - span
+    return _on_dates(rows, column, start).where(F.col(column) >= instant(start))
 
 
 def time_span(rows: DataFrame, column: str) -> tuple[datetime, datetime] | None:
@@ -39,3 +53,12 @@ def apply_rules(rows: DataFrame, include: Iterable[str] = (), exclude: Iterable[
     for rule in exclude:
         rows = rows.where(~F.expr(rule).eqNullSafe(True))
     return rows
+
+
+def _on_dates(rows: DataFrame, column: str, start: datetime, end: datetime | None = None) -> DataFrame:
+    """Narrow a stored table to the folders that can hold these times. Only the date of `column` itself is used."""
+    for name, dated in date_columns(rows).items():
+        if dated == column:
+            rows = rows.where(F.col(name) >= date_of(start))
+            rows = rows.where(F.col(name) <= date_of(end)) if end else rows
+    return rows

@@ -26,7 +26,12 @@ def incident_starts(parsed: DataFrame, *members: str) -> DataFrame:
 
 def service_minute(parsed: DataFrame, event_type: str) -> DataFrame:
     """Events of one type (`c`) per minute of event time and service."""
-    events = keyed_by_payload(parsed.where(is_type(event_type)), "service")
+    return stored_service_minute(keyed_by_payload(parsed.where(is_type(event_type)), "service"), event_type)
+
+
+def stored_service_minute(stored: DataFrame, event_type: str) -> DataFrame:
+    """As `service_minute`, for events that have their service as a column."""
+    events = stored.where(is_type(event_type) & (F.col("service") != ""))
     return events.groupBy(floor_to("ts_event", MINUTE).alias("t_min"), "service").agg(F.count("*").alias("c"))
 
 

@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.session import cut_lineage
+
 TILE_COLUMNS = ("_left_tile", "_right_tile")
 TILE_ROWS = 2048
 
 _SLOTS_PER_TASK = 16
+_SMALL_WRITE_BYTES = 256 << 20
 
 
 def widen(source: DataFrame) -> DataFrame:
@@ -31,6 +34,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def deal_folders(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """`rows` dealt to the tasks of a write that is partitioned by `levels`, so that each folder gets few files.
+
+    Rebalancing splits a heavy folder over many tasks and pools the light ones. It would pool all folders of a small
+    write into one task, where opening the files takes longer than filling them, so those are shared among the cores.
+    """
+    if levels and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_WRITE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
+    return rows.hint("rebalance", *levels)
+
+
 def split_hot(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
     """`rows` in two parts: keys that surely hold no more than one task's fair share of them, and all other keys.
 
@@ -67,15 +81,7 @@ def tile(
     both sides makes a huge output. A tile has about `tile_rows` rows of each side at most, provided that the rows
     of a side are distinct.
     """
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    heavy_keys = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_left_tiles"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_tiles"),
-        )
-        .where(F.greatest("_left_tiles", "_right_tiles") > 1)
-    )
+    heavy_keys = _heavy_keys(left, right, keys, tile_rows)
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.greatest(f"{column}s", F.lit(1)) for column in (own, other))
@@ -89,11 +95,34 @@ def tile(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The inner join of `left` and `right` on `keys`, repeats multiplied, with heavy keys spread over tiles."""
-    left_tiles, right_tiles = tile(_numbered(left, "_left_copy"), _numbered(right, "_right_copy"), keys, tile_rows)
+    """The inner join of `left` and `right` on `keys`, repeats multiplied.
+
+    One job finds the heavy keys. Those alone are spread over tiles, and all others take a plain join.
+    """
+    keys = list(keys)
+    heavy = cut_lineage(_heavy_keys(left, right, keys, tile_rows).select(*keys))
+    if heavy.isEmpty():
+        return left.join(right, keys)
+    copies = {"_left_copy": left, "_right_copy": right}
+    sides = [cut_lineage(_numbered(look_up(rows, heavy, keys, "left_semi"), copy)) for copy, rows in copies.items()]
     on = [*keys, *TILE_COLUMNS]
-    pairs = spread(left_tiles, *on).join(spread(right_tiles, *on), on)
-    return pairs.drop("_left_copy", "_right_copy", *TILE_COLUMNS)
+    left_tiles, right_tiles = (spread(rows, *on) for rows in tile(*sides, keys, tile_rows))
+    tiled = left_tiles.join(right_tiles, on).drop(*copies, *TILE_COLUMNS)
+    light_left, light_right = (look_up(rows, heavy, keys, "left_anti") for rows in (left, right))
+    return light_left.join(light_right, keys).unionByName(tiled)
+
+
+def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """The keys with more than `tile_rows` rows on either side, and how many tiles each side needs."""
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    return (
+        sides.groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("_left") / tile_rows).alias("_left_tiles"),
+            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_tiles"),
+        )
+        .where(F.greatest("_left_tiles", "_right_tiles") > 1)
+    )
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

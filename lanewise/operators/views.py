@@ -1,4 +1,7 @@
-"""The stable views that dashboards and models read, whichever source an event came from."""
+"""The stable views that dashboards and models read, whichever source an event came from.
+
+Over a stored table they also show its date columns, so that a filter on those reads only the folders it needs.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import filled, first_ticket_id, pseudonym
 from lanewise.operators import surprisal
 from lanewise.operators.dimensions import is_type
+from lanewise.operators.filters import date_columns
 
 # The columns of a parsed event, and what counts as an alert or as a change.
 EVENT_COLUMNS = (
@@ -22,6 +26,8 @@ MONITOR_SOURCES = ("splunk", "dynatrace", "splunk_alerts", "dynatrace_alerts")
 SERIOUS_SEVERITIES = ("warn", "error", "critical")
 CHANGE_TYPES = ("cdc", "commit", "deploy", "change")
 
+_ORIGIN = ("ts_event", "ts_ingest", "source", "ns", "event_id")
+
 
 def is_alert(monitors: Collection[str] = MONITOR_SOURCES) -> Column:
     """Whether an event is an alert or incident, or a serious signal from one of the `monitors`."""
@@ -31,13 +37,13 @@ def is_alert(monitors: Collection[str] = MONITOR_SOURCES) -> Column:
 
 def parsed_all(stored: DataFrame) -> DataFrame:
     """The events of all lanes, without the broker positions that are stored with them."""
-    return stored.select(*EVENT_COLUMNS)
+    return _show(stored, *EVENT_COLUMNS)
 
 
 def events(parsed: DataFrame) -> DataFrame:
     """Every event, without its payload and with '' for a missing status or severity."""
     state = filled("status", "severity")
-    return parsed.select("ts_event", "ts_ingest", "source", "ns", "event_type", "op", *state, "event_id", "message")
+    return _show(parsed, "ts_event", "ts_ingest", "source", "ns", "event_type", "op", *state, "event_id", "message")
 
 
 def events_enriched(parsed: DataFrame, scores: DataFrame) -> DataFrame:
@@ -47,34 +53,40 @@ def events_enriched(parsed: DataFrame, scores: DataFrame) -> DataFrame:
 
 def alerts(parsed: DataFrame, monitors: Collection[str] = MONITOR_SOURCES) -> DataFrame:
     """Alerts and incidents of all lanes, and the serious signals of the monitoring lanes."""
-    return parsed.where(is_alert(monitors)).select(
-        "ts_event", "ts_ingest", "source", "ns", "event_id", "event_type", "severity", "status", "message"
-    )
+    return _show(parsed.where(is_alert(monitors)), *_ORIGIN, "event_type", "severity", "status", "message")
 
 
 def changes(parsed: DataFrame) -> DataFrame:
     """Database changes, commits and deploys, with the commit and the ticket that each payload names."""
     named = with_string_members(parsed.where(is_type(*CHANGE_TYPES)), "payload_json", "commit_sha", "ticket_id")
-    return named.select(
-        "ts_event", "ts_ingest", "source", "ns", "event_id", "op", "status", "commit_sha", "ticket_id", "message"
-    )
+    return _show(named, *_ORIGIN, "op", "status", "commit_sha", "ticket_id", "message")
+
+
+def changes_by_service(stored: DataFrame) -> DataFrame:
+    """Database changes, commits and deploys with their service, from the stored dimensions alone."""
+    details = ("op", "status", "service", "env", "commit_sha", "ticket_id", "message")
+    return _show(stored.where(is_type(*CHANGE_TYPES)), *_ORIGIN, *details)
+
+
+def alerts_by_service(stored: DataFrame, monitors: Collection[str] = MONITOR_SOURCES) -> DataFrame:
+    """Alerts with their service, host and pod, from the stored dimensions alone."""
+    details = ("event_type", "severity", "status", "service", "env", "host", "pod", "message")
+    return _show(stored.where(is_alert(monitors)), *_ORIGIN, *details)
 
 
 def comments(parsed: DataFrame) -> DataFrame:
     """Comment events, with the first ticket id in their text."""
-    return parsed.where(is_type("comment")).select(
-        "ts_event", "ts_ingest", "source", "ns", "event_id", first_ticket_id("message").alias("ticket_id"), "message"
-    )
+    return _show(parsed.where(is_type("comment")), *_ORIGIN, first_ticket_id("message").alias("ticket_id"), "message")
 
 
 def events_rate_minute(counts: DataFrame) -> DataFrame:
     """Events per minute across all lanes, from the count rollup."""
-    return counts.select("t_min", "ns", "event_type", "op", "c", "lane")
+    return _show(counts, "t_min", "ns", "event_type", "op", "c", "lane")
 
 
 def latency_p95_minute(latency: DataFrame) -> DataFrame:
     """The p95 ingest latency per minute across all lanes, from the latency rollup."""
-    return latency.select("t_min", "ns", "p95_ms", "lane")
+    return _show(latency, "t_min", "ns", "p95_ms", "lane")
 
 
 def restricted(
@@ -90,3 +102,7 @@ def restricted(
     shown = [column for column in rows.columns if column not in hidden and column not in masked]
     tokens = [pseudonym(F.col(column), secret).alias(token) for column, token in masked.items()]
     return rows.where(visible).select(*shown, *tokens)
+
+
+def _show(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    return rows.select(*columns, *date_columns(rows))

@@ -25,6 +25,13 @@ SCHEMAS = {
     "dim_service": "service string, team string, tier int, repo string, host_prefix string",
     "lane_registry": "lane string, topic string, facts array<string>",
     "severity_map": "vendor_severity string, standard_severity string",
+    "vendor_messages": "record_id bigint, topic string, ts_ingest timestamp, body string",
+    "lane_mappings": (
+        "topic string, lane string, event_type string, items_path array<string>, ts_event_path array<string>, "
+        "ns_path array<string>, event_id_path array<string>, severity_path array<string>, op_path array<string>, "
+        "status_path array<string>, message_path array<string>, service_path array<string>, host_path array<string>, "
+        "pod_path array<string>, create_words array<string>, update_words array<string>, delete_words array<string>"
+    ),
 }
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_CONCURRENT_RENAMES = 8
 
 # The paths that this process has made. Nothing else is ever deleted.
 _made_in_this_run: set[str] = set()
@@ -70,12 +73,29 @@ class Folder:
         self.remove_if_made_here(draft)
         return created
 
-    def remove_if_made_here(self, name: str, part: str = "") -> None:
-        """Delete `name`, or only its subfolder `part`, if this process made `name`; otherwise leave it."""
-        if self.path(name) in _made_in_this_run:
-            self._system.delete(self._locate(f"{name}/{part}"), True)
-            if not part:
-                _made_in_this_run.discard(self.path(name))
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename each folder to its target, unless it is gone or the target exists, as when this was done before."""
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(self._move, targets.keys(), targets.values()))
+
+    def _move(self, name: str, target: str) -> None:
+        source, destination = self._locate(name), self._locate(target)
+        if self._system.exists(destination) or not self._system.exists(source):
+            return
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(source, destination) and self._system.exists(source):
+            raise OSError(f"could not rename {self.path(name)} to {self.path(target)}")
+        levels = name.split("/")
+        if any(self.path("/".join(levels[: depth + 1])) in _made_in_this_run for depth in range(len(levels))):
+            _made_in_this_run.add(self.path(target))
+
+    def remove_if_made_here(self, name: str) -> bool:
+        """Delete `name` if this process made it, and say whether it did; otherwise leave it."""
+        if self.path(name) not in _made_in_this_run:
+            return False
+        self._system.delete(self._locate(name), True)
+        _made_in_this_run.discard(self.path(name))
+        return True
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

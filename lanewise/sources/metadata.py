@@ -1,4 +1,4 @@
-"""A small JSON document beside the data that says which writes have finished."""
+"""Small JSON documents that describe an installation, such as its lanes or a table's columns, and saved results."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ _VERSIONS_KEPT = 4
 _lock = threading.Lock()
 
 
-class Ledger:
+class Metadata:
     """The document of one folder. Each change is a new numbered file, so readers never see half of one."""
 
     def __init__(self, folder: Folder) -> None:
@@ -33,7 +33,7 @@ class Ledger:
                 new = change(old)
                 if new == old:
                     return old, new
-                if self._folder.create_text(_file(version + 1), json.dumps(new), f"_ledger/{uuid.uuid4().hex}.draft"):
+                if self._folder.create_text(_file(version + 1), json.dumps(new), f"_meta/{uuid.uuid4().hex}.draft"):
                     self._folder.remove_if_made_here(_file(version + 1 - _VERSIONS_KEPT))
                     return old, new
                 if not self._folder.exists(_file(version + 1)):
@@ -41,13 +41,13 @@ class Ledger:
 
     def obsolete(self) -> list[str]:
         """Old versions that earlier runs left behind."""
-        return [self._folder.path(name) for name in self._folder.glob("_ledger/*.json")[:-_VERSIONS_KEPT]]
+        return [self._folder.path(name) for name in self._folder.glob("_meta/*.json")[:-_VERSIONS_KEPT]]
 
     def _latest(self) -> tuple[int, dict]:
-        files = self._folder.glob("_ledger/*.json")
+        files = self._folder.glob("_meta/*.json")
         if not files:
             return 0, {}
-        version = int(files[-1].removeprefix("_ledger/").removesuffix(".json"))
+        version = int(files[-1].removeprefix("_meta/").removesuffix(".json"))
         return version, json.loads(self._folder.read_text(files[-1]))
 
 
@@ -59,35 +59,30 @@ class Output:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = Folder(spark, root)
-        self._ledger = Ledger(self._folder)
+        self._meta = Metadata(self._folder)
 
     def replace(self, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder, make that the current one, and return its path."""
-        name = new_load_name()
+        name = f"load={uuid.uuid4().hex}"
         write(self._folder.reserve(name))
-        old, _ = self._ledger.update(lambda _: {"current": name})
+        old, _ = self._meta.update(lambda _: {"current": name})
         if old:
             self._folder.remove_if_made_here(old["current"])
         return self._folder.path(name)
 
     def path(self) -> str:
         """The folder that holds the current result."""
-        document = self._ledger.read()
+        document = self._meta.read()
         if not document:
             raise FileNotFoundError(f"nothing has been saved in {self._folder.root}")
         return self._folder.path(document["current"])
 
     def obsolete(self) -> list[str]:
         """Replaced or unfinished results that earlier runs left behind."""
-        current = self._ledger.read().get("current")
+        current = self._meta.read().get("current")
         unused = [self._folder.path(name) for name in self._folder.glob("load=*") if name != current]
-        return unused + self._ledger.obsolete()
-
-
-def new_load_name() -> str:
-    """A folder name for one write that no other write has used."""
-    return f"load={uuid.uuid4().hex}"
+        return unused + self._meta.obsolete()
 
 
 def _file(version: int) -> str:
-    return f"_ledger/{version:012d}.json"
+    return f"_meta/{version:012d}.json"

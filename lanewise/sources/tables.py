@@ -1,19 +1,21 @@
-"""Dated Parquet tables that jobs can append to, replace in part and expire, and safely run again.
+"""Tables as plain partitioned Parquet, which any Spark or SQL engine can read:
 
-Each write, a load, is an ordinary partitioned Parquet write into a folder of its own:
+    <table>/[lane=<lane>/]dt=<date>/[arrival_dt=<date>/]batch_id=<write>/part-*.parquet
 
-    <table>/load=<id>/[source=<lane>/]dt=<date>/part-*.parquet
-
-It counts once the table's ledger lists it. A job that stops midway therefore changes nothing, and a table can be
-rewritten from its own rows. Replaced folders are deleted only by the run that wrote them; `obsolete` lists the rest.
+Every write is staged first, and its folders are then renamed into place. A micro-batch has a fixed `batch_id`, so
+redoing it adds nothing twice. A rewrite notes which folders it replaces, so whoever opens the table next can finish
+a swap that was cut short. Replaced folders that an earlier run wrote are never deleted; they are kept in `_replaced`.
 """
 
 from __future__ import annotations
 
 import calendar
+import re
+import threading
+import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -23,13 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.clock import MINUTE, bucket_of, utc_date
+from lanewise.functions.clock import MINUTE, bucket_of, date_of, utc_date
 from lanewise.functions.text import or_empty
+from lanewise.operators.filters import as_date_of
 from lanewise.operators.merging import merge_partials
+from lanewise.operators.skew import deal_folders
+from lanewise.session import RECOMMENDED_SETTINGS
 from lanewise.sources.files import Folder
-from lanewise.sources.ledger import Ledger, new_load_name
+from lanewise.sources.metadata import Metadata
 
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# The id of a write: who made it, which of their writes it is, and perhaps the last minute in which its rows arrived.
+_BATCH_ID = re.compile(r"batch_id=(?P<writer>[^@]+)-(?P<number>\w+)(?:@(?P<last_arrival>-?\d+))?")
+_APPENDED, _MERGED = "appended", "merged"
+_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+_swap_locks: dict[str, threading.Lock] = {}
 
 
 class RewriteConflict(RuntimeError):
@@ -43,13 +54,6 @@ class Batch(NamedTuple):
     number: int
 
 
-class Replaced(NamedTuple):
-    """A partition folder of a load that its table no longer reads; with '', the whole load."""
-
-    load: str
-    partition: str
-
-
 @dataclass(frozen=True)
 class Retention:
     """How long a date is kept: calendar years, days, or both."""
@@ -68,25 +72,28 @@ class Retention:
 class TableSpec:
     """A table's columns and layout.
 
-    `dated_by` is the date, or the timestamp in UTC, that splits the table. `lane_column` holds a row's lane, and with
-    `split_by_lane` each lane has its own folders. Rows that share a key become one, either by combining their
-    `partials`, each a column with 'sum', 'min' or 'max', or through a `merge` function.
+    `dated_by` is the date, or the timestamp in UTC, that splits the table, and `arrived_by` a second one that splits
+    each date. Each value of `lane_column` has its own folders. Rows that share a key become one, either by combining
+    their `partials`, each a column with 'sum', 'min' or 'max', or through a `merge` function; if the `keys` are named,
+    a read merges only those that were appended to. A `restricted` table is stored apart and not offered to SQL.
     """
 
     name: str
     schema: str
     sort_by: tuple[str, ...] = ()
     dated_by: str | None = None
+    arrived_by: str | None = None
     lane_column: str | None = None
-    split_by_lane: bool = False
     retention: Retention | None = None
     partials: tuple[tuple[str, str], ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    keys: tuple[str, ...] = ()
+    restricted: bool = False
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **layout) -> TableSpec:
         """A table with the columns of `rows`."""
-        if taken := [column for column in rows.columns if column.lower() in ("dt", "load")]:
+        if taken := [column for column in rows.columns if column.lower() in ("dt", "arrival_dt", "batch_id")]:
             raise ValueError(f"rename {', '.join(taken)} in {name}; tables use that name for their folders")
         return cls(name, ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes), **layout)
 
@@ -95,10 +102,24 @@ class TableSpec:
         """The schema as a Spark type."""
         return StructType.fromDDL(self.schema)
 
+    @property
+    def date_columns(self) -> dict[str, str]:
+        """The folder levels that hold a date, each with the column that it is the date of."""
+        return {level: column for level, column in (("dt", self.dated_by), ("arrival_dt", self.arrived_by)) if column}
+
     @property
     def partition_columns(self) -> list[str]:
-        """The folder levels inside a load."""
-        return ([self.lane_column] if self.split_by_lane else []) + (["dt"] if self.dated_by else [])
+        """The folder levels above `batch_id`."""
+        return [*filter(None, [self.lane_column]), *self.date_columns]
+
+    def with_dates(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, followed by the `date_columns`."""
+        kinds = dict(rows.dtypes)
+        dates = [
+            as_date_of(F.col(column) if kinds[column] == "date" else utc_date(column), level, column)
+            for level, column in self.date_columns.items()
+        ]
+        return rows.select(*self.struct.names, *dates)
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, with one row per key if the table has keys."""
@@ -116,9 +137,8 @@ class Scope:
     end: date | None = None
     lanes: Collection[str] | None = None
 
-    def covers(self, partition: str) -> bool:
-        """Whether a partition folder can hold rows of this part."""
-        lane, day = _lane_and_day(partition)
+    def covers(self, lane: str | None, day: date | None) -> bool:
+        """Whether the folder of a lane and day, each None if the table is not split by it, can hold such rows."""
         in_lanes = lane is None or self.lanes is None or lane in self.lanes
         return in_lanes and (day is None or (self.start or date.min) <= day <= (self.end or date.max))
 
@@ -126,18 +146,26 @@ class Scope:
 EVERYTHING = Scope()
 
 
-@dataclass(frozen=True)
-class _Load:
-    name: str
-    partitions: list[str]
-    merged: bool
-    last_arrival: int | None = None
-    whole: bool = True
-    withdrawn_lanes: list[str] = field(default_factory=list)
+class _Part(NamedTuple):
+    """The folder that one write left in one partition."""
 
-    def only(self, wanted: Callable[[str], bool]) -> _Load:
-        kept = [partition for partition in self.partitions if wanted(partition)]
-        return replace(self, partitions=kept, whole=self.whole and kept == self.partitions)
+    path: str
+    lane: str | None
+    day: date | None
+    arrival_day: date | None
+    write: re.Match
+
+    @property
+    def partition(self) -> str:
+        return self.path.rpartition("/")[0]
+
+    @property
+    def merged(self) -> bool:
+        return self.write["writer"] == _MERGED
+
+    def arrived_before(self, moment: datetime) -> bool:
+        earlier_minute = self.write["last_arrival"] and int(self.write["last_arrival"]) < bucket_of(moment, MINUTE)
+        return earlier_minute or (self.arrival_day or date.max) < date_of(moment)
 
 
 class Table:
@@ -147,16 +175,15 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, root)
-        self._ledger = Ledger(self._folder)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Table:
         """The table stored at `root`, with the columns and layout that it was written with."""
-        stored = Ledger(Folder(spark, root)).read().get("spec")
-        if stored is None:
+        if not (stored := Metadata(Folder(spark, root)).read()):
             raise FileNotFoundError(f"no table is stored in {root}")
         stored |= {
             "sort_by": tuple(stored["sort_by"]),
+            "keys": tuple(stored["keys"]),
             "retention": stored["retention"] and Retention(**stored["retention"]),
             "partials": tuple(stored["partials"].items()),
         }
@@ -164,49 +191,52 @@ class Table:
 
     def create(self) -> None:
         """Declare the table, keeping any rows that it already has."""
-        self._commit(lambda loads: loads)
+        declared = asdict(replace(self.spec, merge=None))
+        declared |= {"sort_by": [*self.spec.sort_by], "keys": [*self.spec.keys], "partials": dict(self.spec.partials)}
+        Metadata(self._folder).update(lambda _: declared)
 
     def dates(self, scope: Scope = EVERYTHING) -> list[date]:
         """The dates that have rows, oldest first."""
-        days = {_lane_and_day(partition)[1] for load in self._loads(scope) for partition in load.partitions}
-        return sorted(days - {None})
+        return sorted({part.day for part in self._parts(scope)} - {None})
+
+    def lanes(self) -> list[str]:
+        """The lanes that have rows, from the names of the folders."""
+        return sorted({part.lane for part in self._parts()} - {None})
 
     def is_empty(self) -> bool:
         """Whether no write has left anything in the table."""
-        return not self._loads()
-
-    def pending_loads(self) -> int:
-        """How many appends have not been compacted yet."""
-        return sum(not load.merged for load in self._loads())
+        return not self._parts()
 
     def has(self, batch: Batch | None) -> bool:
-        """Whether the table has already taken this micro-batch."""
-        return batch is not None and self._ledger.read().get("batches", {}).get(batch.stream, -1) >= batch.number
+        """Whether the table has already taken all of this micro-batch."""
+        return batch is not None and self._last_batches().get(batch.stream, -1) >= batch.number
 
-    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """The table's rows, one per key if it merges.
+    def read(self, scope: Scope = EVERYTHING, with_dates: bool = False) -> DataFrame:
+        """The table's rows, one per key if it merges; `with_dates` adds the date columns, on which filters prune.
 
-        Folders outside `scope` are not even listed, and only dates that were added to since their last compaction
-        go through a shuffle.
+        Only the partitions, or the keys, that were added to since their last compaction go through a shuffle.
         """
-        loads = self._loads(scope)
-        unmerged = self._unmerged_partitions(loads) if self.spec.merge or self.spec.partials else set()
-        settled = _cut(loads, lambda partition: partition not in unmerged)
-        rows = self._scan(settled, scope.lanes).drop("dt")
-        if unmerged:
-            rows = rows.unionByName(self.spec.merged(self._scan(_cut(loads, unmerged.__contains__), scope.lanes)))
-        return rows
+        parts, spec = self._parts(scope), self.spec
+        pending = _untidy(parts) if spec.merge or spec.partials else []
+        if spec.keys:
+            pending = [part for part in pending if not part.merged]
+        rows = self._scan(list(set(parts) - set(pending)))
+        if pending:
+            added = self._scan(pending)
+            if spec.keys:
+                changed = added.select(*spec.keys)
+                added = added.unionByName(rows.join(changed, list(spec.keys), "left_semi"))
+                rows = rows.join(changed, list(spec.keys), "left_anti").select(*added.columns)
+            rows = rows.unionByName(spec.with_dates(spec.merged(added)))
+        return rows if with_dates else rows.drop(*spec.date_columns)
 
     def scan(self, scope: Scope = EVERYTHING, arrived_since: datetime | None = None) -> DataFrame:
-        """The rows as they are stored, unmerged, with the date that they lie under as `dt`.
+        """The rows as they are stored, unmerged, with their date columns.
 
-        `arrived_since` skips the loads that are known to hold only earlier arrivals. It does not filter the others.
+        `arrived_since` skips the folders whose names show only earlier arrivals. It does not filter the others.
         """
-        loads = self._loads(scope)
-        if arrived_since:
-            since = bucket_of(arrived_since, MINUTE)
-            loads = [load for load in loads if load.last_arrival is None or load.last_arrival >= since]
-        return self._scan(loads, scope.lanes)
+        parts = self._parts(scope)
+        return self._scan([part for part in parts if not (arrived_since and part.arrived_before(arrived_since))])
 
     def append(self, rows: DataFrame, batch: Batch | None = None, last_arrival: int | None = None) -> Table:
         """Add `rows`, unless they are a micro-batch that the table has taken before.
@@ -214,164 +244,138 @@ class Table:
         `last_arrival` is the number of the last minute in which any of them arrived, if the caller knows it.
         """
         if not self.has(batch):
-            new = replace(self._write(rows, merged=False), last_arrival=last_arrival)
-            self._commit(lambda loads: [*loads, new], batch)
+            write = f"{batch.stream}-{batch.number}" if batch else f"{_APPENDED}-{uuid.uuid4().hex}"
+            stage = self._stage(rows)
+            self._move_in(stage, write if last_arrival is None else f"{write}@{last_arrival}")
+            if batch:
+                self._folder.create_text(f"_batches/{write}", "", f"_batches/{uuid.uuid4().hex}")
+                self._folder.remove_if_made_here(f"_batches/{batch.stream}-{batch.number - 1}")
+            self._folder.remove_if_made_here(stage)
         return self
 
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING) -> Table:
         """Put `rows`, which must lie inside `scope` and hold each key once, in place of that part of the table."""
-        new = self._write(rows, merged=True)
-        self.discard(self._commit(lambda loads: [*(self._without(load, scope) for load in loads), new]))
+        self._swap(self._whole_parts(scope), rows)
         return self
 
-    def drop(self, scope: Scope) -> None:
-        """Take a part out of the table without rewriting the rest.
-
-        A lane that shares its files with other lanes is hidden at once and leaves the files at the next `compact`.
-        """
-        self.discard(self._commit(lambda loads: [self._without(load, scope) for load in loads]))
+    def drop(self, scope: Scope) -> list[str]:
+        """Take a part out of the table without touching the rest. Returns where earlier runs' files of it now lie."""
+        return self._set_aside([part.path for part in self._whole_parts(scope)], uuid.uuid4().hex)
 
     def compact(self, start: date | None = None, end: date | None = None) -> Table:
-        """Rewrite the partitions that several writes have added to as merged, ordered, well-sized files.
-
-        Streams may keep appending meanwhile: only the loads that were read are replaced.
-        """
-        loads = self._loads(Scope(start, end))
-        untidy = self._unmerged_partitions(loads).union(*(load.partitions for load in loads if load.withdrawn_lanes))
-        self.discard(self._rewrite(loads, untidy))
+        """Rewrite the partitions that were added to as merged, ordered, well-sized files. Later appends are kept."""
+        if parts := _untidy(self._parts(Scope(start, end))):
+            self._swap(parts, self.spec.merged(self._scan(parts)))
         return self
 
-    def fold_appends(self) -> list[Replaced]:
-        """Rewrite the pending appends as one load, at a cost that follows their size and not the table's.
-
-        Readers may still be on the folders that this replaces, so they are returned to `discard` later.
-        """
-        pending = [load for load in self._loads() if not load.merged]
-        return self._rewrite(pending, {partition for load in pending for partition in load.partitions})
-
-    def discard(self, folders: Iterable[Replaced]) -> None:
-        """Delete those of the replaced `folders` that this run wrote."""
-        for load, partition in folders:
-            self._folder.remove_if_made_here(load, partition)
-
     def obsolete(self) -> list[str]:
-        """Paths that the table no longer reads. Take the list while no job is writing to the table."""
-        loads = self._loads()
-        unused = set(self._folder.glob("load=*")) - {load.name for load in loads}
-        for load in loads:
-            if not load.whole:
-                dropped = set(self._list_partitions(load.name)) - set(load.partitions)
-                unused.update(f"{load.name}/{partition}" for partition in dropped)
-        return [self._folder.path(name) for name in sorted(unused)] + self._ledger.obsolete()
-
-    def _loads(self, scope: Scope = EVERYTHING) -> list[_Load]:
-        return _cut(_listed_loads(self._ledger.read()), scope.covers)
-
-    def _unmerged_partitions(self, loads: list[_Load]) -> set[str]:
-        writes = Counter(partition for load in loads for partition in load.partitions)
-        appended = (load.partitions for load in loads if not load.merged)
-        return {partition for partition, count in writes.items() if count > 1}.union(*appended)
-
-    def _without(self, load: _Load, scope: Scope) -> _Load:
-        if scope.lanes is None or self.spec.split_by_lane:
-            return load.only(lambda partition: not scope.covers(partition))
-        if scope.start or scope.end or not self.spec.lane_column:
-            raise ValueError(f"{self.spec.name} cannot be cut to {scope}")
-        return replace(load, withdrawn_lanes=sorted({*load.withdrawn_lanes, *scope.lanes}))
-
-    def _scan(self, loads: list[_Load], lanes: Collection[str] | None = None) -> DataFrame:
-        schema = StructType(list(self.spec.struct)).add("dt", "date").add("load", "string")
-        paths = [
-            self._folder.path(f"{load.name}/{partition}")
-            for load in loads
-            for partition in ([""] if load.whole else load.partitions)
-        ]
-        if paths:
-            rows = self.spark.read.schema(schema).option("basePath", self._folder.root).parquet(*paths)
+        """Paths that are no longer part of the table. Take the list while no job is writing to it."""
+        self._finish_swaps()
+        unused = self._folder.glob("_replaced/*") + self._folder.glob("_staging/*")
+        return [*map(self._folder.path, unused), *Metadata(self._folder).obsolete()]
+
+    def _last_batches(self) -> dict[str, int]:
+        marks = (path.removeprefix("_batches/").rpartition("-") for path in self._folder.glob("_batches/*-*"))
+        return dict(sorted((stream, int(number)) for stream, _, number in marks))
+
+    def _list(self, scope: Scope) -> list[_Part]:
+        self._finish_swaps()
+        paths = self._folder.glob("/".join(f"{level}=*" for level in (*self.spec.partition_columns, "batch_id")))
+        parts = (_describe(path, self.spec.lane_column) for path in paths)
+        return [part for part in parts if scope.covers(part.lane, part.day)]
+
+    def _parts(self, scope: Scope = EVERYTHING) -> list[_Part]:
+        """The folders in `scope`, but for those of micro-batches that are not complete yet."""
+        last = self._last_batches()
+
+        def complete(writer: str, number: str) -> bool:
+            return writer in (_APPENDED, _MERGED) or int(number) <= last.get(writer, -1)
+
+        return [part for part in self._list(scope) if complete(*part.write.group("writer", "number"))]
+
+    def _whole_parts(self, scope: Scope) -> list[_Part]:
+        if scope.lanes is not None and not self.spec.lane_column:
+            raise ValueError(f"{self.spec.name} is not split by lane")
+        return self._list(scope)
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        schema = StructType(list(self.spec.struct))
+        for level in self.spec.date_columns:
+            schema.add(level, "date")
+        if parts:
+            reader = self.spark.read.schema(schema.add("batch_id", "string")).option("basePath", self._folder.root)
+            # Beyond this setting Spark lists folders in a job, with one task each. That pays only for very many.
+            if self.spark.conf.get(_LISTING_JOB_THRESHOLD, None) is None:
+                self.spark.conf.set(_LISTING_JOB_THRESHOLD, RECOMMENDED_SETTINGS[_LISTING_JOB_THRESHOLD])
+            rows = reader.parquet(*sorted(self._folder.path(part.path) for part in parts))
         else:
             rows = self.spark.createDataFrame([], schema).limit(0)
-        lane = self.spec.lane_column
-        if self.spec.split_by_lane and any(_lane_and_day(part)[0] == "" for load in loads for part in load.partitions):
-            rows = rows.withColumn(lane, or_empty(lane))
-        for withdrawn in {name for load in loads for name in load.withdrawn_lanes}:
-            older = [load.name.removeprefix("load=") for load in loads if withdrawn in load.withdrawn_lanes]
-            rows = rows.where(~(F.col("load").isin(older) & F.col(lane).eqNullSafe(withdrawn)))
-        if lanes is not None:
-            rows = rows.where(F.col(lane).isin(list(lanes)))
-        return rows.select(*self.spec.struct.names, "dt")
-
-    def _write(self, rows: DataFrame, merged: bool) -> _Load:
-        """Write one load. Rebalancing lets Spark split a heavy date over many tasks and pool the light ones."""
+        if any(part.lane == "" for part in parts):
+            rows = rows.withColumn(self.spec.lane_column, or_empty(self.spec.lane_column))
+        dates = [as_date_of(F.col(level), level, column) for level, column in self.spec.date_columns.items()]
+        return rows.select(*self.spec.struct.names, *dates)
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Write `rows` beside the table, in its layout, and return the folder."""
         kinds = {column.name: column.dataType.simpleString() for column in self.spec.struct}
-        rows = rows.selectExpr(*(f"cast(`{name}` as {kind}) `{name}`" for name, kind in kinds.items()))
-        if dated_by := self.spec.dated_by:
-            rows = rows.withColumn("dt", F.col(dated_by) if kinds[dated_by] == "date" else utc_date(dated_by))
+        casts = (f"cast(`{name}` as {kind}) `{name}`" for name, kind in kinds.items())
         levels = self.spec.partition_columns
-        rows = rows.hint("rebalance", *levels)
+        rows = deal_folders(self.spec.with_dates(rows.selectExpr(*casts)), levels)
         if order := [*levels, *self.spec.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        name = new_load_name()
-        rows.write.partitionBy(*levels).parquet(self._folder.reserve(name))
-        return _Load(name, self._list_partitions(name), merged)
-
-    def _rewrite(self, loads: list[_Load], partitions: set[str]) -> list[Replaced]:
-        """Put one merged load in place of what `loads` hold of these `partitions`."""
-        read = {load.name: load for load in _cut(loads, partitions.__contains__)}
-        if not read:
-            return []
-        new = self._write(self.spec.merged(self._scan(list(read.values()))), merged=True)
-        if None not in (arrivals := [load.last_arrival for load in read.values()]):
-            new = replace(new, last_arrival=max(arrivals))
-
-        def swap(current: list[_Load]) -> list[_Load]:
-            if {load.name: load.only(partitions.__contains__) for load in current if load.name in read} != read:
-                raise RewriteConflict(f"{self.spec.name} was rewritten during its compaction; run it again")
-            rest = [load.only(lambda part: part not in partitions) if load.name in read else load for load in current]
-            return [*rest, new]
-
-        return self._commit(swap)
-
-    def _list_partitions(self, load: str) -> list[str]:
-        pattern = "/".join([load, *(f"{column}=*" for column in self.spec.partition_columns)])
-        return [path.partition("/")[2] for path in self._folder.glob(pattern)]
-
-    def _commit(self, change: Callable[[list[_Load]], list[_Load]], batch: Batch | None = None) -> list[Replaced]:
-        """Record the changed list of loads, and return the folders that it no longer has."""
-        declared = asdict(replace(self.spec, merge=None))
-        declared |= {"sort_by": list(self.spec.sort_by), "partials": dict(self.spec.partials)}
-
-        def changed(document: dict) -> dict:
-            loads = [asdict(load) for load in change(_listed_loads(document)) if load.partitions]
-            batches = document.get("batches", {}) | ({batch.stream: batch.number} if batch else {})
-            return {"spec": declared, "loads": loads, "batches": batches}
-
-        old, new = self._ledger.update(changed)
-        live = {load.name: set(load.partitions) for load in _listed_loads(new)}
-        return [
-            Replaced(load.name, partition)
-            for load in _listed_loads(old)
-            for partition in (set(load.partitions) - live[load.name] if load.name in live else [""])
-        ]
-
-
-def _listed_loads(document: dict) -> list[_Load]:
-    return [_Load(**load) for load in document.get("loads", [])]
-
-
-def _cut(loads: list[_Load], wanted: Callable[[str], bool]) -> list[_Load]:
-    """The `loads` that have `wanted` partitions, with those alone."""
-    return [part for load in loads if (part := load.only(wanted)).partitions]
-
-
-def _lane_and_day(partition: str) -> tuple[str | None, date | None]:
-    lane = day = None
-    for level in filter(None, partition.split("/")):
-        column, _, value = level.partition("=")
-        if column != "dt":
-            lane = "" if value == _EMPTY_PARTITION_VALUE else unquote(value)
-        elif value[0].isdigit() and not value.startswith("0000"):
-            day = date.fromisoformat(value)
-        else:
-            # A sender's clock can put an event outside the years that Python's dates cover.
-            day = date.max if value.startswith("+") else date.min
-    return lane, day
+        stage = f"_staging/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*levels).parquet(f"{self._folder.reserve(stage)}/rows")
+        self.create()
+        return stage
+
+    def _move_in(self, stage: str, write: str) -> None:
+        staged = self._folder.glob("/".join([stage, "rows", *(f"{level}=*" for level in self.spec.partition_columns)]))
+        targets = ("/".join([*path.split("/")[3:], f"batch_id={write}"]) for path in staged)
+        self._folder.move_all(dict(zip(staged, targets)))
+
+    def _swap(self, old: list[_Part], rows: DataFrame) -> None:
+        paths = [part.path for part in old]
+        try:
+            stage = self._stage(rows)
+        finally:
+            # If the rows come from the old folders, losing those is also why their write has failed.
+            if not all(map(self._folder.exists, paths)):
+                raise RewriteConflict(f"{self.spec.name} was rewritten by another job meanwhile; run this one again")
+        self._folder.create_text(f"{stage}/replaces", "\n".join(paths), f"{stage}/draft")
+        self._finish_swaps()
+
+    def _finish_swaps(self) -> None:
+        with _swap_locks.setdefault(self._folder.root, threading.Lock()):
+            for note in self._folder.glob("_staging/*/replaces"):
+                _, swap, _ = note.split("/")
+                self._set_aside(list(filter(None, self._folder.read_text(note).split("\n"))), swap)
+                self._move_in(f"_staging/{swap}", f"{_MERGED}-{swap}")
+                self._set_aside([f"_staging/{swap}"], swap)
+
+    def _set_aside(self, paths: list[str], swap: str) -> list[str]:
+        """Delete the `paths` that this run wrote, and keep the others outside the table. Returns their new places."""
+        kept = {path: f"_replaced/{swap}/{path}" for path in paths if not self._folder.remove_if_made_here(path)}
+        self._folder.move_all(kept)
+        return list(map(self._folder.path, kept.values()))
+
+
+def _untidy(parts: list[_Part]) -> list[_Part]:
+    """The parts of those partitions that hold anything but a single merged write."""
+    writes = Counter(part.partition for part in parts)
+    return [part for part in parts if writes[part.partition] > 1 or not part.merged]
+
+
+def _describe(path: str, lane_column: str | None) -> _Part:
+    *levels, write = path.split("/")
+    values = dict(level.split("=", 1) for level in levels)
+    lane = lane_column and unquote(values[lane_column].replace(_EMPTY_PARTITION_VALUE, ""))
+    return _Part(path, lane, _date(values.get("dt")), _date(values.get("arrival_dt")), _BATCH_ID.fullmatch(write))
+
+
+def _date(value: str | None) -> date | None:
+    if value is None:
+        return None
+    if value[0].isdigit() and not value.startswith("0000"):
+        return date.fromisoformat(value)
+    # A sender's clock can put an event outside the years that Python's dates cover.
+    return date.max if value.startswith("+") else date.min

@@ -1,6 +1,7 @@
 """Facts declared in YAML, so that a new fact needs no new code. The `.yml` files here are ready to use."""
 
+from lanewise.specs.audit import audit_lanes
 from lanewise.specs.build import build_fact, check_fact
 from lanewise.specs.model import FactSpec, SpecError, bundled_yaml
 
-__all__ = ["FactSpec", "SpecError", "build_fact", "bundled_yaml", "check_fact"]
+__all__ = ["FactSpec", "SpecError", "audit_lanes", "build_fact", "bundled_yaml", "check_fact"]

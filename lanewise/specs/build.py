@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -14,9 +15,10 @@ from lanewise.functions.json_text import with_string_members
 from lanewise.operators.dimensions import canonicalize_severity
 from lanewise.operators.filters import apply_rules, time_slice
 from lanewise.operators.merging import union_all
-from lanewise.operators.percentiles import histogram, percentiles
+from lanewise.operators.percentiles import percentiles
 from lanewise.operators.rollups import lane
 from lanewise.operators.skew import look_up
+from lanewise.session import cut_lineage
 from lanewise.specs.model import FactSpec, JoinSpec, MeasureSpec, SpecError, refuse_unknown
 
 _AGGREGATES = {
@@ -26,6 +28,7 @@ _AGGREGATES = {
     "min": F.min,
     "max": F.max,
     "avg": F.avg,
+    "last": F.max,
 }
 
 
@@ -37,9 +40,10 @@ def build_fact(spec: FactSpec, tables: Mapping[str, DataFrame], period: Period |
     lookups = [join.table for join in spec.joins] + ([spec.severity_map] if isinstance(spec.severity_map, str) else [])
     refuse_unknown("inputs", [*spec.inputs, *lookups], tables)
     try:
-        rows = _selected_rows(spec, tables)
-        measured = [measure.column for measure in spec.measures if measure.column]
+        rows = selected_rows(spec, tables)
+        measured = [measure.column for measure in spec.measures if measure.column and not measure.divisor]
         refuse_unknown("columns", [spec.time, *spec.keys, *measured], rows.columns)
+        refuse_unknown("sensitive columns", spec.sensitive, [*rows.columns, *spec.columns])
         if period:
             rows = time_slice(rows, spec.time, *period)
         return _aggregate(rows.withColumn(spec.bucket_column, floor_to(spec.time, GRAINS[spec.bucket])), spec)
@@ -57,7 +61,7 @@ def check_fact(spec: FactSpec, fact: DataFrame) -> DataFrame:
     if spec.require_non_empty:
         outcomes.append(outcome("non_empty", spec.name, F.count("*"), 0, F.count("*") > 0))
     for dimension in spec.required_dimensions:
-        blanks = F.count_if(F.col(dimension).isNull() | (F.col(dimension).cast("string") == ""))
+        blanks = F.count_if(is_blank(dimension))
         outcomes.append(outcome("not_blank", dimension, blanks, 0, blanks == 0))
     for dimension, limit in spec.cardinality_limits.items():
         values = F.count_distinct(dimension)
@@ -66,8 +70,16 @@ def check_fact(spec: FactSpec, fact: DataFrame) -> DataFrame:
     return fact.agg(F.array(*outcomes).cast(layout).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def _selected_rows(spec: FactSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows = union_all(tables[name] for name in spec.inputs).select("*", lane(), ingest_lag().alias("lag_ms"))
+def is_blank(dimension: str) -> Column:
+    """Whether a key of the fact is null or ''."""
+    return F.col(dimension).isNull() | (F.col(dimension).cast("string") == "")
+
+
+def selected_rows(spec: FactSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The events that the spec's rules include, with every column that the spec can use."""
+    inputs = [tables[name] for name in spec.inputs]
+    shared = [column for column in inputs[0].columns if all(column in rows.columns for rows in inputs)]
+    rows = union_all(rows.select(*shared) for rows in inputs).select("*", lane(), ingest_lag().alias("lag_ms"))
     if spec.lanes:
         rows = rows.where(F.col("source").isin(*spec.lanes))
     if isinstance(spec.severity_map, str):
@@ -93,26 +105,53 @@ def _one_per_key(join: JoinSpec, table: DataFrame) -> DataFrame:
 
 
 def _aggregate(rows: DataFrame, spec: FactSpec) -> DataFrame:
-    """Plain measures share one aggregation; each column with percentiles gets a histogram of its own."""
+    """All measures in one pass over `rows`. Ratios are taken last, so they are never averages of ratios."""
     keys = [spec.bucket_column, *spec.keys]
-    plain = [_plain_measure(measure) for measure in spec.measures if measure.function != "percentile"]
-    parts = [rows.groupBy(*keys).agg(*plain)] if plain else []
-    ranked = [measure for measure in spec.measures if measure.function == "percentile"]
-    whole_numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
-    for column in dict.fromkeys(measure.column for measure in ranked):
-        refuse_unknown("whole-number columns", [column], whole_numbers)
-        wanted = {measure.name: measure.percent for measure in ranked if measure.column == column}
-        parts.append(percentiles(histogram(rows, keys, column), keys, column, wanted).select(*keys, *wanted))
-    fact = parts[0]
-    for part in parts[1:]:
-        fact = fact.unionByName(part, allowMissingColumns=True)
-    if len(parts) > 1:
-        fact = fact.groupBy(*keys).agg(*(F.max(measure.name).alias(measure.name) for measure in spec.measures))
+    measures = [measure for measure in spec.measures if not measure.divisor]
+    values = rows.select(*keys, *(_measured_value(measure).alias(measure.name) for measure in measures))
+    if any(measure.function == "percentile" for measure in measures):
+        fact = _aggregate_with_percentiles(values, keys, measures)
+    else:
+        fact = values.groupBy(*keys).agg(*(_AGGREGATES[each.function](each.name).alias(each.name) for each in measures))
+    for measure in spec.measures:
+        if measure.function == "last":
+            fact = fact.withColumn(measure.name, F.col(measure.name)["value"])
+        elif measure.divisor:
+            fact = fact.withColumn(measure.name, F.try_divide(measure.column, measure.divisor))
     return fact.select(*spec.columns)
 
 
-def _plain_measure(measure: MeasureSpec) -> Column:
+def _measured_value(measure: MeasureSpec) -> Column:
+    value = F.col(measure.column) if measure.column else F.lit(1)
     if measure.function == "last":
-        newest = F.max(F.struct("ts_event", "ts_ingest", F.col(measure.column).alias("value")))
-        return newest["value"].alias(measure.name)
-    return _AGGREGATES[measure.function](measure.column or F.lit(1)).alias(measure.name)
+        value = F.struct("ts_event", "ts_ingest", value.alias("value"))
+    return F.when(F.expr(measure.where), value) if measure.where else value
+
+
+def _aggregate_with_percentiles(values: DataFrame, keys: list[str], measures: list[MeasureSpec]) -> DataFrame:
+    """Aggregate once, by the keys and the values that must stay apart, and derive every measure from that."""
+    ranked = [measure for measure in measures if measure.function == "percentile"]
+    if wrong := [measure.column for measure in ranked if dict(values.dtypes)[measure.name] not in ("int", "bigint")]:
+        raise SpecError(f"percentiles need whole-number columns, unlike {', '.join(wrong)}")
+    apart = [measure.name for measure in measures if measure.function in ("percentile", "count_distinct")]
+    steps = {measure.name: _in_two_steps(measure) for measure in measures if measure.function != "percentile"}
+    partials = [first.alias(name) for name, (first, _) in steps.items() if name not in apart]
+    cells = cut_lineage(values.groupBy(*keys, *apart).agg(F.count("*").alias("_rows"), *partials))
+
+    parts = [cells.groupBy(*keys).agg(*(second.alias(name) for name, (_, second) in steps.items()))] if steps else []
+    for measure in ranked:
+        counts = cells.select(*keys, F.col(measure.name).alias("_value"), F.col("_rows").alias("n"))
+        picked = percentiles(counts.where("_value IS NOT NULL"), keys, "_value", {"_picked": measure.percent})
+        parts.append(picked.select(*keys, F.col("_picked").alias(measure.name)))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.groupBy(*keys).agg(*(F.max(measure.name).alias(measure.name) for measure in measures))
+
+
+def _in_two_steps(measure: MeasureSpec) -> tuple[Column, Column]:
+    """A measure over some of a key's rows, and the measure over all of them from such results."""
+    name = measure.name
+    if measure.function == "avg":
+        first = F.struct(F.sum(name).alias("total"), F.count(name).alias("n"))
+        return first, F.try_divide(F.sum(F.col(name)["total"]), F.sum(F.col(name)["n"]))
+    first = _AGGREGATES[measure.function](name)
+    return first, F.sum(name) if measure.function == "count" else first

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from importlib import resources
 
 from lanewise.sources.tables import Retention
@@ -15,11 +15,22 @@ except ImportError:
     yaml = None
 
 BUCKET_COLUMNS = {"minute": "t_min", "hour": "t_hour", "day": "t_day"}
-MEASURE_FUNCTIONS = ("count", "count_distinct", "sum", "min", "max", "avg", "last", "percentile")
+MEASURE_FUNCTIONS = ("count", "count_distinct", "sum", "min", "max", "avg", "last", "percentile", "ratio")
 # The functions whose results over separate batches can be combined, and how.
 COMBINERS = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
-
-_MEASURE = re.compile(r"(?P<function>\w+)\(\s*(?:\*|(?P<column>\w+))?\s*(?:,\s*(?P<percent>\d{1,2})\s*)?\)")
+# The checks that a spec can ask of each lane, with the settings that each one needs.
+LANE_CHECKS = {
+    "non_empty": ("above",),
+    "dim_hygiene": ("dimensions",),
+    "cardinality": ("dimension", "below"),
+    "lateness": ("max_lag_ms", "max_share"),
+    "latency": ("percentile", "below"),
+    "drift": ("days", "tolerance"),
+}
+
+_MEASURE = re.compile(
+    r"(?P<function>\w+)\(\s*(?:\*|(?P<column>\w+))?\s*(?:,\s*(?:(?P<percent>\d{1,2})|(?P<divisor>[A-Za-z_]\w*))\s*)?\)"
+)
 _CARDINALITY_CHECK = re.compile(r"max_(\w+)_cardinality")
 
 
@@ -29,12 +40,17 @@ class SpecError(ValueError):
 
 @dataclass(frozen=True)
 class MeasureSpec:
-    """One aggregated column, written as `count()`, `sum(lag_ms)`, `percentile(lag_ms, 95)` or the like."""
+    """One aggregated column, written as `count()`, `sum(lag_ms)`, `percentile(lag_ms, 95)` or the like.
+
+    With `where`, it sees only the rows for which that condition holds. `ratio(a, b)` divides two earlier measures.
+    """
 
     name: str
     function: str
     column: str | None = None
     percent: int | None = None
+    divisor: str | None = None
+    where: str | None = None
 
     @classmethod
     def from_dict(cls, entry: Mapping) -> MeasureSpec:
@@ -44,10 +60,13 @@ class MeasureSpec:
             not call
             or call["function"] not in MEASURE_FUNCTIONS
             or (call["function"] == "percentile") != bool(call["percent"])
+            or (call["function"] == "ratio") != bool(call["divisor"])
+            or (call["function"] == "ratio" and "where" in entry)
             or (call["function"] != "count" and not call["column"])
         ):
             raise SpecError(f"unknown measure {entry['expr']!r}; the functions are {', '.join(MEASURE_FUNCTIONS)}")
-        return cls(entry["name"], call["function"], call["column"], call["percent"] and int(call["percent"]))
+        percent = call["percent"] and int(call["percent"])
+        return cls(entry["name"], call["function"], call["column"], percent, call["divisor"], entry.get("where"))
 
 
 @dataclass(frozen=True)
@@ -74,6 +93,9 @@ class FactSpec:
 
     `lanes`, if given, narrows the inputs to those sources. `severity_map` is the name of a mapping table, or the
     mapping itself. `dimensions` are SQL expressions for the keys that are not plain columns.
+
+    A fact with `sensitive` columns or a `row_filter` is restricted. Others see only its `release`, which holds the
+    `features` if any are listed. `lane_checks` are the `LANE_CHECKS` that each lane must pass, with their settings.
     """
 
     name: str
@@ -96,6 +118,10 @@ class FactSpec:
     require_non_empty: bool = False
     required_dimensions: tuple[str, ...] = ()
     cardinality_limits: Mapping[str, int] = field(default_factory=dict)
+    lane_checks: Mapping[str, Mapping] = field(default_factory=dict)
+    sensitive: tuple[str, ...] = ()
+    row_filter: str | None = None
+    features: tuple[str, ...] = ()
     backfill_allowed: bool = False
     panels: Mapping[str, str] = field(default_factory=dict)
 
@@ -116,6 +142,36 @@ class FactSpec:
             return ()
         return tuple((measure.name, COMBINERS[measure.function]) for measure in self.measures)
 
+    @property
+    def restricted(self) -> bool:
+        """Whether the full fact holds rows or columns that not everyone may see."""
+        return bool(self.sensitive or self.row_filter)
+
+    @property
+    def hidden(self) -> set[str]:
+        """The sensitive columns, the payload if it holds one, and every key and measure that is made from them."""
+        hidden = {name.lower() for name in self.sensitive}
+        if hidden & {member.lower() for member in self.payload_members}:
+            hidden.add("payload_json")
+        sources = [(column, " ".join(join.using)) for join in self.joins for column in join.columns]
+        sources += [("lane", "source"), ("lag_ms", "ts_event ts_ingest"), *self.dimensions.items()]
+        sources += [(measure.name, f"{measure.column} {measure.divisor} {measure.where}") for measure in self.measures]
+        for name, expression in sources:
+            if hidden & set(re.findall(r"\w+", expression.lower())):
+                hidden.add(name.lower())
+        return {column for column in (self.time, *self.columns) if column.lower() in hidden}
+
+    @property
+    def release(self) -> FactSpec | None:
+        """The fact that models and other readers get: visible rows only, aggregated anew without the hidden keys."""
+        if not (self.restricted or self.features):
+            return None
+        keys = tuple(key for key in self.keys if key not in self.hidden)
+        shown = self.features or tuple(measure.name for measure in self.measures if measure.name not in self.hidden)
+        unchecked = {"required_dimensions": (), "cardinality_limits": {}, "lane_checks": {}, "order_by": ()}
+        visible = {"include": (*self.include, *filter(None, [self.row_filter])), "sensitive": (), "row_filter": None}
+        return replace(self, name=f"{self.name}_features", keys=keys, features=shown, **unchecked, **visible)
+
     def __post_init__(self) -> None:
         refuse_unknown("buckets", [self.bucket], BUCKET_COLUMNS)
         if not self.inputs or not self.measures:
@@ -123,6 +179,23 @@ class FactSpec:
         if len(set(self.columns)) < len(self.columns):
             raise SpecError(f"{self.name} names a column twice")
         refuse_unknown("columns", [*self.order_by, *self.required_dimensions, *self.cardinality_limits], self.columns)
+        names = [measure.name for measure in self.measures]
+        for place, measure in enumerate(self.measures):
+            if measure.divisor:
+                refuse_unknown("earlier measures", [measure.column, measure.divisor], names[:place])
+        refuse_unknown("features", self.features, names)
+        if exposed := sorted(self.hidden & {*self.features, self.time, self.bucket_column}):
+            raise SpecError(f"{self.name} would have to release the sensitive {', '.join(exposed)}")
+        self._validate_lane_checks()
+
+    def _validate_lane_checks(self) -> None:
+        refuse_unknown("quality checks", self.lane_checks, LANE_CHECKS)
+        if self.lane_checks and "lane" not in self.keys:
+            raise SpecError(f"{self.name} needs the key lane to be checked per lane")
+        for check, settings in self.lane_checks.items():
+            if set(settings) != set(LANE_CHECKS[check]):
+                raise SpecError(f"the check {check} takes exactly the settings {', '.join(LANE_CHECKS[check])}")
+            refuse_unknown("keys", [*settings.get("dimensions", ()), settings.get("dimension", "lane")], self.keys)
 
     @classmethod
     def bundled(cls, name: str) -> FactSpec:
@@ -155,7 +228,10 @@ class FactSpec:
         limits = {entry["name"]: entry["cardinality_max"] for entry in dimensions if "cardinality_max" in entry}
         for check in filter(None, map(_CARDINALITY_CHECK.fullmatch, list(checks))):
             limits[check[1]] = checks.pop(check[0])
-        refuse_unknown("quality checks", checks, ("require_non_empty", "required_dimensions"))
+        refuse_unknown("quality checks", checks, ("require_non_empty", "required_dimensions", "per_lane"))
+        security = _section(fact, "security", "pii", "sensitive_columns", "row_filter")
+        if security.get("pii") and not security.get("sensitive_columns"):
+            raise SpecError("a fact with pii must name its sensitive_columns, or nothing could be hidden")
 
         periods = {"days": storage.get("ttl_days", 0), "years": storage.get("ttl_years", 0)}
         spec = cls(
@@ -179,6 +255,10 @@ class FactSpec:
             require_non_empty=bool(checks.get("require_non_empty")),
             required_dimensions=tuple(checks.get("required_dimensions") or ()),
             cardinality_limits=limits,
+            lane_checks=dict(checks.get("per_lane") or {}),
+            sensitive=tuple(security.get("sensitive_columns") or ()),
+            row_filter=None if security.get("row_filter") is None else str(security["row_filter"]),
+            features=tuple(fact.get("ml_features") or ()),
             backfill_allowed=_section(fact, "backfill", "allowed", "method").get("allowed") is True,
             panels={panel["title"]: panel["sql"] for panel in fact.get("panels") or ()},
         )

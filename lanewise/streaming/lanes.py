@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.lanes import Lane, find_lane
+from lanewise.lanes import Lane
 from lanewise.operators import rollups
 from lanewise.sources.tables import Batch
 from lanewise.streaming import runner
@@ -25,10 +25,8 @@ def start_lanes(warehouse: Warehouse, source: RecordSource, every: timedelta | N
 
 
 def start_lane(warehouse: Warehouse, name: str, source: RecordSource, every: timedelta | None = None) -> StreamingQuery:
-    """Run the registered lane `name`, along with any lanes that share its reader."""
-    lane = find_lane(warehouse.lanes(), name)
-    reader = next(reader for reader, lanes in warehouse.readers().items() if lane in lanes)
-    return _start_reader(warehouse, reader, source, every)
+    """Run the registered lane `name` and no other. Refused if it has already run from a position shared with others."""
+    return _start_reader(warehouse, warehouse.own_reader(name), source, every)
 
 
 def start_change_lane(

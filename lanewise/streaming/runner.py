@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.session import run_concurrently
-from lanewise.sources.tables import Batch, Replaced, RewriteConflict
+from lanewise.sources.tables import Batch
 from lanewise.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-MAX_PENDING_LOADS = 64
-
 
 def start(
     warehouse: Warehouse,
@@ -28,19 +21,12 @@ def start(
 ) -> StreamingQuery:
     """Run `apply` on each micro-batch of `stream`, resuming from the position saved under `name`.
 
-    The stream triggers `every` so often, or by default takes what has arrived and stops. Before its small writes
-    pile up and slow their readers, it folds them into one.
+    The stream triggers `every` so often, or by default takes what has arrived and stops. It only ever appends;
+    merging its small writes is left to the compaction job, so no batch waits for a rewrite.
     """
-    folded: dict[str, list[Replaced]] = {}
 
     def apply_batch(rows: DataFrame, number: int) -> None:
-        nonlocal folded
         apply(rows, Batch(name, number))
-        if (number + 1) % MAX_PENDING_LOADS == 0:
-            # Queries that were running during the fold before have had many batches to finish.
-            for table, folders in folded.items():
-                warehouse.table(table).discard(folders)
-            folded = _fold_appends(warehouse, name)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", warehouse.path(f"positions/{name}"))
@@ -56,17 +42,3 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def _fold_appends(warehouse: Warehouse, stream: str) -> dict[str, list[Replaced]]:
-    """Fold every table that `stream` has written to, and return the folders that each no longer reads."""
-
-    def fold(table: str) -> list[Replaced]:
-        try:
-            return warehouse.table(table).fold_appends()
-        except RewriteConflict:
-            log.info("another job rewrote %s first", table)
-            return []
-
-    written = [table for table in warehouse.table_names() if warehouse.table(table).has(Batch(stream, 0))]
-    return dict(zip(written, run_concurrently(warehouse.spark, [partial(fold, table) for table in written])))

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.functions.clock import HOUR, bucket_of, date_of, floor_to, start_of
+from lanewise.functions.clock import HOUR, bucket_number, bucket_of, date_of, floor_to, start_of
 from lanewise.operators import surprisal
 from lanewise.operators.filters import time_span
+from lanewise.operators.skew import deal_folders, look_up
+from lanewise.sources.datasets import stream_folder
+from lanewise.sources.files import Folder
 from lanewise.sources.tables import Batch, Scope
 from lanewise.streaming import runner
 from lanewise.warehouse import Warehouse, layers
 
+MAX_BATCH_SPAN = timedelta(days=14)
+MAX_BATCH_ROWS = 500_000_000
+
 
 def score_batch(warehouse: Warehouse, events: DataFrame, batch: Batch | None = None) -> None:
     """Make the refreshes that are due by the newest of `events`, and store each event with its hour's score.
@@ -44,3 +52,39 @@ def score_batch(warehouse: Warehouse, events: DataFrame, batch: Batch | None = N
 def start_scoring(warehouse: Warehouse, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Score a stream of parsed `events` that comes in arrival order, resuming where it last stopped."""
     return runner.start(warehouse, "scoring", events, partial(score_batch, warehouse), every)
+
+
+def score_backlog(
+    warehouse: Warehouse, events: DataFrame, max_span: timedelta = MAX_BATCH_SPAN, max_rows: int = MAX_BATCH_ROWS
+) -> None:
+    """Stream stored `events`, whose files may be in any order, past the scores in the order in which they arrived.
+
+    They are laid out once as deliveries of whole arrival hours. Each covers at most `max_span`, holds at most
+    `max_rows` plus one hour, and is one micro-batch, so a failure costs only that one. Call again to go on after a stop.
+    """
+    folder = Folder(warehouse.spark, warehouse.path("scoring_backlog"))
+    if not folder.exists("waiting"):
+        draft = f"draft-{uuid.uuid4().hex}"
+        numbered = deal_folders(_with_delivery(events, max_span, max_rows), ["delivery"])
+        numbered.write.partitionBy("delivery").parquet(folder.reserve(draft))
+        folder.move_all({draft: "waiting"})
+
+    def catch_up() -> None:
+        due = stream_folder(warehouse.spark, folder.path("due/*"), "parsed_events")
+        start_scoring(warehouse, due).awaitTermination()
+
+    if folder.exists("due"):
+        catch_up()
+    for number in sorted(int(path.rpartition("=")[2]) for path in folder.glob("waiting/delivery=*")):
+        folder.move_all({f"waiting/delivery={number}": f"due/{number}"})
+        catch_up()
+
+
+def _with_delivery(events: DataFrame, max_span: timedelta, max_rows: int) -> DataFrame:
+    """Add `delivery`, a number that rises with the arrival hour. The window sees one row per hour, never the events."""
+    hourly = events.withColumn("hour", bucket_number("ts_ingest", HOUR))
+    so_far = F.sum("count").over(Window.partitionBy("span").orderBy("hour"))
+    hours = hourly.groupBy("hour").count().withColumn("span", F.floor(F.col("hour") / max(max_span // HOUR, 1)))
+    hours = hours.withColumn("fill", F.ceil(so_far / max_rows))
+    deliveries = hours.select("hour", F.min("hour").over(Window.partitionBy("span", "fill")).alias("delivery"))
+    return look_up(hourly, deliveries, ["hour"], "inner").drop("hour")

@@ -30,6 +30,8 @@ VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "vw_events": (views.events, ("parsed_all",)),
     "vw_alerts": (views.alerts, ("parsed_all",)),
     "vw_changes": (views.changes, ("parsed_all",)),
+    "vw_changes_by_service": (views.changes_by_service, (layers.PARSED.name,)),
+    "vw_alerts_by_service": (views.alerts_by_service, (layers.PARSED.name,)),
     "vw_comments": (views.comments, ("parsed_all",)),
     "vw_events_enriched": (views.events_enriched, ("parsed_all", layers.SCORES.name)),
     "vw_events_rate_minute": (views.events_rate_minute, (layers.COUNTS.name,)),

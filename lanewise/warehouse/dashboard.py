@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lanewise.functions.clock import DAY, as_utc, date_of
+from lanewise.lanes import lanes_frame
 from lanewise.operators import panels
 from lanewise.operators.merging import union_all
 from lanewise.session import run_concurrently
@@ -36,7 +37,7 @@ def overview(
         "events_by_namespace": panels.events_by(counts, "ns", start, now),
         "events_last_hour": panels.events_last_hour(counts, now),
         "top_namespaces": panels.top_namespaces(counts, now),
-        "distinct_lanes": panels.distinct_lanes(count_table.scan()),
+        "distinct_lanes": panels.distinct_lanes(lanes_frame(warehouse.spark, count_table.lanes())),
         "latency_trend": panels.latency_trend(latency, start, now),
         "latency_series": panels.latency_series(latency, start, now),
         "op_mix": panels.op_mix(parsed, start, now),
@@ -60,8 +61,13 @@ def refresh(
 
 
 def declared_panels(warehouse: Warehouse, spec: FactSpec, start: datetime, end: datetime) -> dict[str, DataFrame]:
-    """The panels of a fact's spec by title. Their SQL gets the time range as the parameters `:start` and `:end`."""
+    """The panels of a fact's spec by title.
+
+    Their SQL gets the time range as `:start` and `:end`, and its UTC dates as `:start_date` and `:end_date`. A
+    condition on `dt` with those keeps a panel from opening the whole history.
+    """
     catalog, time_range = warehouse.catalog(), {"start": as_utc(start), "end": as_utc(end)}
+    time_range |= {"start_date": date_of(start), "end_date": date_of(end)}
     return {title: catalog.select(statement, time_range) for title, statement in spec.panels.items()}
 
 

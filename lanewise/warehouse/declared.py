@@ -5,15 +5,17 @@ from __future__ import annotations
 import logging
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import Period
-from lanewise.lanes import Lane
+from lanewise.lanes import Lane, lanes_frame
 from lanewise.operators import views
-from lanewise.sources.tables import Table, TableSpec
-from lanewise.specs import FactSpec, SpecError, build_fact, check_fact
+from lanewise.sources.tables import EVERYTHING, Scope, Table, TableSpec
+from lanewise.specs import FactSpec, SpecError, audit_lanes, build_fact, check_fact
 from lanewise.specs.model import COMBINERS
 from lanewise.warehouse import layers
 from lanewise.warehouse.store import Warehouse
@@ -21,6 +23,18 @@ from lanewise.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 
+class Verdict(NamedTuple):
+    """The checks that a fact failed as a whole, and the lanes that failed any of theirs."""
+
+    failed_checks: list[str]
+    failed_lanes: list[str]
+
+    @property
+    def passed(self) -> bool:
+        """Whether nothing failed."""
+        return not (self.failed_checks or self.failed_lanes)
+
+
 def fact_table(warehouse: Warehouse, spec: FactSpec, fact: DataFrame) -> Table:
     """The table of a declared fact: the built-in one of its name, or one laid out as the spec says."""
     declared = TableSpec.like(
@@ -30,29 +44,57 @@ def fact_table(warehouse: Warehouse, spec: FactSpec, fact: DataFrame) -> Table:
         dated_by=spec.bucket_column if spec.split_by_date else None,
         lane_column="lane" if "lane" in spec.keys else None,
         retention=spec.retention,
-        partials=spec.partials,
+        partials=tuple((name, how) for name, how in spec.partials if name in fact.columns),
+        restricted=spec.restricted,
     )
     return warehouse.table(layers.BUILT_IN.get(spec.name, declared))
 
 
 def write(warehouse: Warehouse, spec: FactSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Build a declared fact for the first time, check it, and return it as stored. Later builds are backfills."""
-    fact = build_fact(spec, tables)
-    table = fact_table(warehouse, spec, fact)
-    if not table.is_empty():
+    """Build a declared fact for the first time, and return it as stored. Later builds are backfills."""
+    if spec.name in warehouse.table_names() and not warehouse.table(spec.name).is_empty():
         raise FileExistsError(f"{spec.name} already has rows; backfill it instead")
-    stored = table.replace(fact).read()
-    check(warehouse, spec)
-    return stored
+    return store(warehouse, spec, tables).read()
+
+
+def store(
+    warehouse: Warehouse,
+    spec: FactSpec,
+    tables: Mapping[str, DataFrame],
+    period: Period | None = None,
+    days: Scope = EVERYTHING,
+) -> Table:
+    """Replace the `days` of a fact, which make up `period`, and those of its release. A bad spec writes neither."""
+    if spec.restricted and spec.name in warehouse.catalog():
+        raise SpecError(f"{spec.name} is already open to SQL and cannot be restricted; give the fact a new name")
+    fact = build_fact(spec, tables, period)
+    table = fact_table(warehouse, spec, fact)
+    contents = {table.spec: fact}
+    if release := spec.release:
+        features = build_fact(release, tables, period).select(release.bucket_column, *release.keys, *release.features)
+        contents[fact_table(warehouse, release, features).spec] = features
+    warehouse.replace_all(contents, days)
+    return table
 
 
-def check(warehouse: Warehouse, spec: FactSpec) -> bool:
-    """Run a stored fact's quality checks, save the outcome as `<fact>_checks`, and say whether all passed."""
-    report = warehouse.save(f"{spec.name}_checks", check_fact(spec, warehouse.table(spec.name).read()))
-    failures = report.where(~F.col("passed")).collect()
-    for failure in failures:
-        log.warning("%s failed a quality check: %s", spec.name, failure.asDict())
-    return not failures
+def check(
+    warehouse: Warehouse, spec: FactSpec, tables: Mapping[str, DataFrame], lanes: Sequence[str], now: datetime
+) -> Verdict:
+    """Run all checks that a stored fact's spec declares, and save the whole reports whatever they say.
+
+    Those of the fact as a whole go to `<fact>_checks`, and those of each of `lanes` to `<fact>_lane_checks`.
+    """
+    fact = warehouse.table(spec.name).read()
+    failures = warehouse.save(f"{spec.name}_checks", check_fact(spec, fact)).where("NOT passed").collect()
+    failed_lanes = []
+    if spec.lane_checks:
+        report = audit_lanes(spec, fact, tables, lanes_frame(warehouse.spark, lanes), now)
+        failed = warehouse.save(f"{spec.name}_lane_checks", report).where("NOT passed").collect()
+        failed_lanes = sorted({row.lane for row in failed})
+    verdict = Verdict([f"{row.check} of {row.subject}" for row in failures], failed_lanes)
+    if not verdict.passed:
+        log.warning("%s failed its quality checks: %s", spec.name, verdict)
+    return verdict
 
 
 def add_module(warehouse: Warehouse, spec_yaml: str) -> Table:
@@ -63,6 +105,8 @@ def add_module(warehouse: Warehouse, spec_yaml: str) -> Table:
     spec = FactSpec.from_yaml(spec_yaml)
     if spec.name in layers.BUILT_IN:
         raise SpecError(f"{spec.name} is a built-in table")
+    if spec.release:
+        raise SpecError(f"lanes cannot keep a release current, so {spec.name} cannot have security or ml_features")
     if not spec.partials:
         raise SpecError(f"a module is built batch by batch, so {spec.name} can only use {', '.join(COMBINERS)}")
     if spec.inputs != ("parsed_all",) or "lane" not in spec.keys:

@@ -15,7 +15,7 @@ from lanewise.warehouse.store import Warehouse
 def refresh_scores(warehouse: Warehouse, parsed: DataFrame, now: datetime) -> DataFrame:
     """Score the 24 hours up to `now`, upsert the scores into the sidecar, and return the sidecar."""
     sidecar = warehouse.table(layers.SCORES)
-    stored = sidecar.scan().drop("dt")
+    stored = sidecar.scan()
     return sidecar.replace(surprisal.upsert_scores(stored, surprisal.score_kinds(parsed, now))).read()
 
 

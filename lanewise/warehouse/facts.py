@@ -12,6 +12,7 @@ from lanewise.functions.clock import DAY, HOUR, Period, date_of
 from lanewise.lanes import Lane
 from lanewise.operators import rollups
 from lanewise.operators.filters import time_range, time_slice, time_span
+from lanewise.operators.incidents import stored_service_minute
 from lanewise.operators.merging import merge_additive
 from lanewise.operators.skew import look_up
 from lanewise.sources.tables import Batch, Scope, TableSpec
@@ -48,6 +49,18 @@ def recomputed_modules(warehouse: Warehouse, period: Period) -> dict[TableSpec,
     return contents
 
 
+def rebuild_service_facts(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> None:
+    """Count the deploys and incidents of these event dates per service and minute, from the stored dimensions.
+
+    Dates older than the parsed table keep what they have.
+    """
+    parsed = warehouse.table(layers.PARSED)
+    if stored := parsed.dates():
+        days = Scope(max(start or date.min, stored[0]), end)
+        events, counted = parsed.read(days), {layers.DEPLOYS: "deploy", layers.INCIDENTS: "incident"}
+        warehouse.replace_all({spec: stored_service_minute(events, kind) for spec, kind in counted.items()}, days)
+
+
 def roll_up_counts(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> None:
     """Sum the stored minute counts to hours and days. Dates older than the minute fact keep what they have."""
     minutes = warehouse.table(layers.COUNTS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import DAY, as_utc, date_of, utc_date
+from lanewise.lanes import lanes_frame
 from lanewise.operators import quality, rollups
 from lanewise.operators.skew import look_up
 from lanewise.session import cached
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 def run_gates(warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
     """Each gate's report by name, over the last two weeks of the count rollup and the last day's arrivals."""
     counting = [lane.name for lane in warehouse.lanes() if "events_minute" in lane.facts]
-    lanes = warehouse.spark.range(1).select(F.explode(F.lit(counting).cast("array<string>")).alias("lane"))
+    lanes = lanes_frame(warehouse.spark, counting)
     counts = warehouse.table(layers.COUNTS).read(Scope(start=date_of(as_utc(now) - 2 * quality.WEEK)))
     arrivals = warehouse.events(arrived_since=as_utc(now) - DAY)
     limits = dict.fromkeys(quality.REQUIRED_DIMENSIONS, quality.MAX_CARDINALITY)

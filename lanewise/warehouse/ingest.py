@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, MINUTE, bucket_number, date_of
-from lanewise.lanes import Lane, find_lane
-from lanewise.operators import cdc, parsing, quality
+from lanewise.functions.text import first_ticket_id
+from lanewise.lanes import Lane, find_lane, lanes_from_registry
+from lanewise.operators import cdc, dimensions, mapping, parsing, quality
 from lanewise.operators.filters import time_span
 from lanewise.operators.skew import look_up, widen
 from lanewise.session import cached
@@ -58,7 +60,8 @@ def ingest(
         counts = {lane: LineCounts(lines - rejected, rejected) for lane, lines, rejected, _ in per_lane}
         events = parsing.parsed_events(decoded)
         active = [lane for lane in lanes if lane.name in counts]
-        additions = {layers.PARSED: events, **fact_additions(warehouse, events, active, batch)}
+        additions = fact_additions(warehouse, events, active, batch)
+        additions[layers.PARSED] = _with_dimensions(warehouse, events, active)
         if any(lines.rejected for lines in counts.values()):
             additions[layers.QUARANTINE] = parsing.rejected_lines(decoded)
         warehouse.append_all(additions, batch, max((row.last_arrival for row in per_lane), default=None))
@@ -69,6 +72,15 @@ def ingest(
 def rebuild_parsed(warehouse: Warehouse, records: DataFrame, lanes: Sequence[Lane]) -> None:
     """Make the events in `records` the whole content of the parsed tables of `lanes`. A rerun changes nothing."""
     events = parsing.parsed_events(parsing.decode_lanes(parsing.tag_lanes(widen(records), lanes), lanes))
+    own = Scope(lanes=[lane.name for lane in lanes])
+    warehouse.table(layers.PARSED).replace(_with_dimensions(warehouse, events, lanes), own)
+
+
+def rebuild_mapped(warehouse: Warehouse, records: DataFrame, mappings: DataFrame) -> None:
+    """As `rebuild_parsed`, for sources that send their own JSON shape, each read through its row of `mappings`."""
+    lanes = lanes_from_registry(mappings.withColumn("facts", F.array().cast("array<string>")))
+    events = mapping.mapped_events(widen(records), mappings).withColumnRenamed("item_no", "line_no")
+    events = dimensions.with_blank_dimensions(events.withColumn("ticket_id", first_ticket_id("message")))
     warehouse.table(layers.PARSED).replace(events, Scope(lanes=[lane.name for lane in lanes]))
 
 
@@ -84,7 +96,7 @@ def reparse_raw(warehouse: Warehouse, lanes: Sequence[Lane]) -> None:
     """
     names = [lane.name for lane in lanes]
     raw, parsed = warehouse.table(layers.RAW).read(Scope(lanes=names)), warehouse.table(layers.PARSED)
-    events = parsing.parsed_events(parsing.decode_lanes(widen(raw), lanes))
+    events = _with_dimensions(warehouse, parsing.parsed_events(parsing.decode_lanes(widen(raw), lanes)), lanes)
     if parsed.is_empty():
         parsed.append(events)
         return
@@ -107,7 +119,8 @@ def ingest_changes(
 ) -> None:
     """Add a connector's change `records` for the captured `collections` to a lane's parsed table and facts."""
     with cached(cdc.unwrap(widen(records), collections, lane.name)) as events:
-        additions = {layers.PARSED: events, **fact_additions(warehouse, events, [lane], batch)}
+        additions = fact_additions(warehouse, events, [lane], batch)
+        additions[layers.PARSED] = _with_dimensions(warehouse, events, [replace(lane, keep_payload=True)])
         warehouse.append_all(additions, batch, events.agg(_last_arrival()).first().last_arrival)
 
 
@@ -123,5 +136,13 @@ def feed_files(warehouse: Warehouse, folder: str, lane_name: str, now: datetime)
     return report
 
 
+def _with_dimensions(warehouse: Warehouse, events: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
+    """Derive the stored dimensions, with the service directory if one was imported. Without payloads there are none."""
+    if not any(lane.keep_payload or lane.mapping for lane in lanes):
+        return dimensions.with_blank_dimensions(events)
+    imported = "dim_service" in warehouse.table_names()
+    return dimensions.with_dimensions(events, warehouse.table("dim_service").read() if imported else None)
+
+
 def _last_arrival() -> Column:
     return bucket_number(F.max("ts_ingest"), MINUTE).alias("last_arrival")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lanewise.operators import cdc, rollups, surprisal
+from lanewise.operators.dimensions import DIMENSIONS
 from lanewise.operators.merging import merge_additive, merge_latest
 from lanewise.sources.datasets import SCHEMAS
 from lanewise.sources.tables import Retention, TableSpec
@@ -45,11 +46,11 @@ RAW = TableSpec(
 )
 PARSED = TableSpec(
     "parsed",
-    f"record_id bigint, line_no int, {SCHEMAS['parsed_events']}",
+    ", ".join(["record_id bigint, line_no int", SCHEMAS["parsed_events"], *(f"{name} string" for name in DIMENSIONS)]),
     sort_by=("ns", "event_type", "ts_event", "event_id"),
     dated_by="ts_event",
+    arrived_by="ts_ingest",
     lane_column="source",
-    split_by_lane=True,
     retention=PARSED_RETENTION,
 )
 QUARANTINE = TableSpec(
@@ -66,7 +67,6 @@ EVENT_LOG = TableSpec(
     SCHEMAS["parsed_events"],
     sort_by=PARSED.sort_by,
     dated_by="ts_event",
-    lane_column="source",
     retention=PARSED_RETENTION,
 )
 
@@ -90,6 +90,14 @@ ORDER_FAILURES = additive_fact(
 TICKET_STARTS = additive_fact("fact_ticket_starts_hour_all", "t_hour timestamp, ns string, lane string", HOUR_RETENTION)
 DEPLOYS = additive_fact("fact_deploys_minute", "t_min timestamp, service string", MINUTE_RETENTION)
 INCIDENTS = additive_fact("fact_incidents_minute", "t_min timestamp, service string", MINUTE_RETENTION)
+SERVICE_LOGS = TableSpec(
+    "fact_service_logs_hour",
+    "t_hour timestamp, service string, logs bigint, bad bigint",
+    sort_by=("t_hour", "service"),
+    dated_by="t_hour",
+    retention=HOUR_RETENTION,
+    partials=(("logs", "sum"), ("bad", "sum")),
+)
 LAG_HISTOGRAM = additive_fact(
     "state_lag_histogram_minute", "t_min timestamp, ns string, lane string, lag_ms bigint", LATENCY_RETENTION, "n"
 )
@@ -142,6 +150,7 @@ DOCUMENTS = TableSpec(
     "db string, ns string, event_id string, ts_event timestamp, ord bigint, record_id bigint, document string",
     sort_by=("db", "ns", "event_id"),
     merge=cdc.newest_versions,
+    keys=("db", "ns", "event_id"),
 )
 # A pair of minutes is written again whenever either count grows, so the row with the greatest counts is the newest.
 DEPLOY_INCIDENTS = TableSpec(

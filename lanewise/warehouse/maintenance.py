@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.clock import DAY, Period, date_of, utc_date
 from lanewise.operators.merging import union_all
 from lanewise.sources.tables import Scope, Table
-from lanewise.specs import FactSpec, build_fact
+from lanewise.specs import FactSpec
 from lanewise.warehouse import declared, facts, layers
 from lanewise.warehouse.store import Warehouse
 
@@ -22,18 +22,20 @@ class BackfillRefused(RuntimeError):
 
 
 class SweepResult(NamedTuple):
-    """What one sweep did to one table."""
+    """What one sweep did to one table. Dropped rows that an earlier run wrote are `still_on_storage` at these paths."""
 
     table: str
     rows_dropped: int = 0
     rows_kept: int = 0
     oldest_day: date | None = None
+    still_on_storage: tuple[str, ...] = ()
 
 
 def sweep(warehouse: Warehouse, now: datetime) -> list[SweepResult]:
     """Expire the dates that each table's retention no longer covers at `now`. Other dates are not touched.
 
-    Rows are counted from Parquet footers, in one job for all tables, and whole date folders are dropped.
+    Rows are counted from Parquet footers, in one job for all tables, and whole date folders leave the table. They are
+    deleted only if this run wrote them; the result says where the others are.
     """
     today = date_of(now)
     tables = [table for table in map(warehouse.table, warehouse.table_names()) if table.spec.retention]
@@ -55,7 +57,8 @@ def sweep(warehouse: Warehouse, now: datetime) -> list[SweepResult]:
         )
         results |= {row.table: SweepResult(*row) for row in totals.collect()}
     for table, day in last_expired.items():
-        table.drop(Scope(end=day))
+        name = table.spec.name
+        results[name] = results[name]._replace(still_on_storage=tuple(table.drop(Scope(end=day))))
     return list(results.values())
 
 
@@ -69,21 +72,15 @@ def backfill(
     """Recompute a declared fact from `tables`, in full or for a `window` of dates, both included.
 
     Keys and dates that no longer have rows disappear; dates outside the window are not rewritten. Facts outlive
-    parsed events, so stored dates that parsed retention has passed at `now` are never replaced. Stop the streams
-    that feed the fact first, unless the window lies in the past.
+    parsed events, so a window, or a stored fact, that reaches back past parsed retention at `now` is refused. Stop
+    the streams that feed the fact first, unless the window lies in the past.
     """
     if not spec.backfill_allowed:
         raise BackfillRefused(f"the spec of {spec.name} does not allow backfill")
     if window and (window[0] > window[1] or not spec.split_by_date):
         raise BackfillRefused(f"{spec.name} has no dates from {window[0]} through {window[1]} to replace")
-    fact = build_fact(spec, tables, window and _whole_days(*window))
-    table, days = declared.fact_table(warehouse, spec, fact), Scope(*window or ())
-    if spec.split_by_date:
-        oldest = min(table.dates(days), default=None)
-    else:
-        oldest = table.read().agg(utc_date(F.min(spec.bucket_column))).first()[0]
-    _require_input(spec.name, oldest, now)
-    return table.replace(fact, days)
+    _require_input(spec.name, window[0] if window else _oldest_stored(warehouse, spec), now)
+    return declared.store(warehouse, spec, tables, window and _whole_days(*window), Scope(*window or ()))
 
 
 def backfill_modules(warehouse: Warehouse, now: datetime, start: date, end: date) -> None:
@@ -96,7 +93,7 @@ def backfill_modules(warehouse: Warehouse, now: datetime, start: date, end: date
     for spec in contents:
         if start > end or not spec.dated_by:
             raise BackfillRefused(f"{spec.name} has no dates from {start} through {end} to replace")
-        _require_input(spec.name, min(warehouse.table(spec).dates(days), default=None), now)
+        _require_input(spec.name, start, now)
     warehouse.replace_all(contents, days)
 
 
@@ -108,6 +105,15 @@ def compact(
         table.compact(start, end)
 
 
+def _oldest_stored(warehouse: Warehouse, spec: FactSpec) -> date | None:
+    if spec.name not in warehouse.table_names():
+        return None
+    table = warehouse.table(spec.name)
+    if table.spec.dated_by:
+        return min(table.dates(), default=None)
+    return table.read().agg(utc_date(F.min(table.spec.struct.names[0]))).first()[0]
+
+
 def _whole_days(start: date, end: date) -> Period:
     return datetime.combine(start, time()), datetime.combine(end, time()) + DAY
 

@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.clock import instant
-from lanewise.lanes import Lane
+from lanewise.lanes import Lane, find_lane
 from lanewise.operators import views
 from lanewise.session import run_concurrently, scratch_folder
 from lanewise.sources.files import Folder, plain_name
-from lanewise.sources.ledger import Ledger, Output
+from lanewise.sources.metadata import Metadata, Output
 from lanewise.sources.tables import EVERYTHING, Batch, Scope, Table, TableSpec
 from lanewise.specs import FactSpec
 from lanewise.warehouse import layers
@@ -29,8 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._registry = Ledger(Folder(spark, self._folder.path("lanes")))
-        self._modules = Ledger(Folder(spark, self._folder.path("modules")))
+        self._registry = Metadata(Folder(spark, self._folder.path("lanes")))
+        self._modules = Metadata(Folder(spark, self._folder.path("modules")))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -44,13 +44,13 @@ class Warehouse:
     def table(self, spec: TableSpec | str) -> Table:
         """The table with this spec, or the built-in or stored one of this name."""
         if isinstance(spec, str) and spec not in layers.BUILT_IN:
-            return Table.open(self.spark, self._table_path(spec))
+            return Table.open(self.spark, self._table_path(spec, spec in self._names("restricted")))
         spec = layers.BUILT_IN[spec] if isinstance(spec, str) else spec
-        return Table(self.spark, self._table_path(spec.name), spec)
+        return Table(self.spark, self._table_path(spec.name, spec.restricted), spec)
 
     def table_names(self) -> list[str]:
-        """The tables that have been declared or written."""
-        return [path.split("/")[1] for path in self._folder.glob("tables/*/_ledger")]
+        """The tables that have been declared or written, restricted ones too."""
+        return self._names("tables") + self._names("restricted")
 
     def append_all(
         self, additions: Mapping[TableSpec, DataFrame], batch: Batch | None = None, last_arrival: int | None = None
@@ -98,7 +98,7 @@ class Warehouse:
             for spec in (*layers.LANE_TABLES, *self.declared_modules()):
                 self.table(spec.name).drop(Scope(lanes=replayed))
         readers = {name: entry["reader"] for name, entry in known.items() if name not in replayed}
-        new_reader = f"lanes-{uuid.uuid4().hex[:12]}"
+        new_reader = _new_reader()
         entries = {
             lane.name: {**asdict(lane), "facts": list(lane.facts), "reader": readers.get(lane.name, new_reader)}
             for lane in lanes
@@ -114,6 +114,29 @@ class Warehouse:
             readers[entry.pop("reader")].append(Lane(**{**entry, "facts": tuple(entry["facts"])}))
         return dict(readers)
 
+    def own_reader(self, name: str) -> str:
+        """A reader that reads the lane `name` and no other.
+
+        A lane can leave a shared reader until that has run. After that it has no position of its own to go on from.
+        """
+        lane = find_lane(self.lanes(), name)
+        reader, sharing = next((reader, lanes) for reader, lanes in self.readers().items() if lane in lanes)
+        if len(sharing) == 1:
+            return reader
+        others = [other for other in sharing if other != lane]
+        if self._folder.exists(f"positions/{reader}"):
+            names = ", ".join(other.name for other in others)
+            raise ValueError(f"{name} shares its read position with {names}; run them together, or replay {name}")
+        own = _new_reader()
+
+        def moved(registry: dict) -> dict:
+            topics = {own: [lane.topic], reader: sorted({other.topic for other in others})}
+            entry = registry["lanes"][name] | {"reader": own}
+            return {"lanes": registry["lanes"] | {name: entry}, "topics": registry["topics"] | topics}
+
+        self._registry.update(moved)
+        return own
+
     def subscription(self, reader: str) -> list[str]:
         """The topics that `reader` began with. A stream cannot resume with fewer, so they stay when a lane leaves."""
         return self._registry.read()["topics"][reader]
@@ -130,26 +153,29 @@ class Warehouse:
         """The fact modules that lanes can enable besides the built-in ones."""
         return [FactSpec.from_yaml(spec_yaml) for spec_yaml in self._modules.read().values()]
 
-    def events(self, lane: str | None = None, arrived_since: datetime | None = None) -> DataFrame:
-        """The parsed events of one lane, or of all.
+    def events(
+        self, lane: str | None = None, arrived_since: datetime | None = None, days: Scope = EVERYTHING
+    ) -> DataFrame:
+        """The parsed events of one lane or of all, that happened on these `days`. Other folders are not read.
 
-        Recent arrivals can lie under any event date, so `arrived_since` finds them by the writes that stored them.
+        Recent arrivals can lie under any event date, so `arrived_since` finds them by their arrival folders.
         """
-        stored = self.table(layers.PARSED).scan(Scope(lanes=None if lane is None else [lane]), arrived_since)
+        stored = self.table(layers.PARSED).scan(replace(days, lanes=None if lane is None else [lane]), arrived_since)
         if arrived_since:
             stored = stored.where(stored["ts_ingest"] >= instant(arrived_since))
-        return views.parsed_all(stored)
+        return stored.select(*views.EVENT_COLUMNS)
 
     def catalog(self, days: Scope = EVERYTHING) -> Catalog:
         """Every table and view by name, with `parsed_<lane>` and `fact_<module>_<lane>` for each lane.
 
-        Tables that are split by date show only these `days`, and their other folders are not read.
+        Tables that are split by date show only these `days`, and carry their date as `dt`, on which filters prune.
+        Restricted tables are left out.
         """
 
         def events(scope: Scope) -> DataFrame:
             return views.parsed_all(self._read(layers.PARSED.name, scope))
 
-        tables = {name: partial(self._read, name, days) for name in (*layers.BUILT_IN, *self.table_names())}
+        tables = {name: partial(self._read, name, days) for name in (*layers.BUILT_IN, *self._names("tables"))}
         for lane in self.lanes():
             own = replace(days, lanes=[lane.name])
             tables[f"parsed_{lane.name}"] = partial(events, own)
@@ -168,7 +194,14 @@ class Warehouse:
         return [path for owner in owners for path in owner.obsolete()]
 
     def _read(self, name: str, scope: Scope) -> DataFrame:
-        return self.table(name).read(scope)
+        return self.table(name).read(scope, with_dates=True)
+
+    def _names(self, area: str) -> list[str]:
+        return [path.split("/")[1] for path in self._folder.glob(f"{area}/*/_meta")]
+
+    def _table_path(self, name: str, restricted: bool) -> str:
+        return self.path(f"{'restricted' if restricted else 'tables'}/{plain_name(name, 'table')}")
+
 
-    def _table_path(self, name: str) -> str:
-        return self.path(f"tables/{plain_name(name, 'table')}")
+def _new_reader() -> str:
+    return f"lanes-{uuid.uuid4().hex[:12]}"

@@ -24,6 +24,8 @@ NOON = datetime(2025, 3, 21, 12, tzinfo=timezone.utc)
 
 def data_dir(scale: str) -> str:
     """The folder of input tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -70,6 +72,12 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs for `rows`; once they have been collected, the plan as it ended."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def data_files(folder: Path, containing: str = "") -> set[Path]:
     """The Parquet files under `folder` whose path contains the given text."""
     return {path for path in folder.rglob("*.parquet") if containing in str(path)}

@@ -153,3 +153,21 @@ def test_a_dashboard_that_keeps_refreshing_moves_its_clock(run):
             run("dashboard", "--every", 0.2)
     first, second = (call.args[2] for call in show.call_args_list)
     assert first == NOON < second < at(1)
+
+
+def test_a_declared_fact_that_fails_a_check_exits_with_one(run, root, capsys):
+    spec = root / "narrow.yml"
+    spec.write_text(
+        """
+        fact:
+          name: fact_by_entity
+          grain: {bucket: day, keys: [event_id]}
+          inputs: {parsed_tables: [parsed_all]}
+          measures: [{name: c, expr: count()}]
+          quality_checks: {max_event_id_cardinality: 2}
+          security: {pii: true, sensitive_columns: [event_id]}
+        """
+    )
+    assert run("fact", spec) == 1
+    printed = capsys.readouterr().out
+    assert "failed: cardinality of event_id" in printed and "retried" not in printed

@@ -1,7 +1,7 @@
 """Declared facts: reading specs, refusing bad ones, building, checking and backfilling."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 import yaml
@@ -82,6 +82,15 @@ def test_rules_treat_null_as_false_and_null_keys_form_one_group(spark):
         ({"retention": {"order_by": ["colour"]}}, "colour"),
         ({"retention": {"partition_by": "ns"}}, "partition"),
         ({"quality_checks": {"be_nice": True}}, "be_nice"),
+        ({"quality_checks": {"per_lane": {"be_quick": {}}}}, "be_quick"),
+        (MODULE | {"quality_checks": {"per_lane": {"drift": {"days": 7}}}}, "tolerance"),
+        ({"measures": measures("ratio(m1, m1)", "count()")}, "earlier measures"),
+        ({"security": {"pii": True}}, "sensitive_columns"),
+        ({"security": {"encrypt": True}}, "encrypt"),
+        ({"security": {"sensitive_columns": ["colour"]}}, "colour"),
+        ({"security": {"sensitive_columns": ["ts_ingest"]}}, "sensitive ts_ingest"),
+        ({"ml_features": ["luck"]}, "luck"),
+        ({"measures": measures("last(ns)"), "security": {"sensitive_columns": ["ns"]}, "ml_features": ["m0"]}, "m0"),
     ],
 )
 def test_a_bad_spec_is_refused_by_name(spark, sections, named):
@@ -160,7 +169,7 @@ def test_a_module_follows_the_batches_and_the_replay_of_the_lanes_that_enable_it
         ingest.ingest(warehouse, frame(spark, "lane_messages", [record]), lanes, Batch("logs", number))
 
     def stored():
-        return sorted(rows_of(warehouse.catalog()[PLAIN["name"]].drop("t_day")))
+        return sorted(rows_of(warehouse.catalog()[PLAIN["name"]].drop("t_day", "dt")))
 
     assert stored() == [(lane, 2, 8000, 3000, 5000) for lane in "ab"]
     warehouse.add_lanes([replace(lanes[0], version=2)])
@@ -182,3 +191,59 @@ def test_a_module_follows_the_batches_and_the_replay_of_the_lanes_that_enable_it
 def test_a_fact_that_batches_cannot_keep_current_is_no_module(warehouse, sections, named):
     with pytest.raises(SpecError, match=named):
         declared.add_module(warehouse, yaml_with(**MODULE | sections))
+
+
+def test_a_window_with_expired_input_is_refused_even_if_nothing_is_stored_there(spark, warehouse):
+    window = (at(days=-90).date(), NOON.date())
+    with pytest.raises(BackfillRefused, match="expired"):
+        backfill(warehouse, spec_with(), tables(spark, event()), NOON, window)
+    assert backfill(warehouse, spec_with(), tables(spark, event()), at(days=-1), window).dates() == [NOON.date()]
+
+
+def test_a_release_is_aggregated_anew_from_visible_rows_and_the_full_fact_is_kept_from_sql(spark, warehouse):
+    calls = [("a", "north-1", "denied", 10), *[("b", "north-1", "ok", 20)] * 3, ("a", "secret-9", "denied", 99)]
+    events = [
+        event({"account_id": account, "region": region}, source="cloud_audit", status=status, ts_ingest=at(seconds=lag))
+        for account, region, status, lag in calls
+    ]
+    bundled = FactSpec.bundled("fact_cloud_calls_hour")
+    spec = replace(bundled, keys=(*bundled.keys, "owner"), dimensions={"owner": "upper(account_id)"})
+    assert declared.write(warehouse, spec, tables(spark, *events)).count() == 3
+    assert spec.name not in warehouse.catalog()
+    released = warehouse.catalog()[spec.release.name].drop("dt")
+    assert released.columns == ["t_hour", "ns", "region", "c", "denied_rate", "p95_ms"]
+    assert rows_of(released) == [(NOON, "shop", "north-1", 4, 0.25, 20_000)]
+
+
+def test_each_lane_is_audited_at_the_limits_of_its_spec(spark, warehouse):
+    def arrivals(lane, count, days_ago=0, lag_ms=0, **more):
+        arrived = at(-1, days=-days_ago)
+        return [event(source=lane, ts_event=arrived - timedelta(milliseconds=lag_ms), ts_ingest=arrived, **more)] * count
+
+    events = arrivals("fit", 200, 7) + arrivals("fit", 241, lag_ms=29_999) + arrivals("fit", 9, lag_ms=300_001)
+    events += arrivals("fit", 50, ns="", severity="DEBUG") + arrivals("unfit", 1, ns="", lag_ms=300_001)
+    spec, inputs = FactSpec.bundled("fact_audited_events_minute"), tables(spark, *events)
+    declared.write(warehouse, spec, inputs)
+    verdict = declared.check(warehouse, spec, inputs, ["fit", "unfit", "silent"], NOON)
+    assert (verdict.passed, verdict.failed_lanes) == (False, ["silent", "unfit"])
+    report = rows_of(warehouse.table(f"{spec.name}_lane_checks").read())
+    found = {(lane, check): (observed, passed) for lane, check, observed, passed in report}
+    assert [[found[lane, check] for check in spec.lane_checks] for lane in ("fit", "unfit", "silent")] == [
+        [(1, True), (0, True), (1, True), (0.02, True), (29_999, True), (0.25, True)],
+        [(1, True), (1, False), (1, True), (1, False), (300_001, False), (None, False)],
+        [(0, False), (0, True), (0, True), (None, False), (None, False), (None, False)],
+    ]
+
+
+def test_a_fact_with_percentiles_reads_each_event_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    events = frame(spark, "parsed_events", [event()] * 5)
+    inputs = {"parsed_app_logs": events.mapInArrow(counted, events.schema)}
+    fact = build_fact(spec_with(measures=measures("count()", "percentile(lag_ms, 95)", "last(event_id)")), inputs)
+    assert (rows_of(fact, "m0", "m1", "m2"), reads.value) == ([(5, 0, "e-1")], 5)

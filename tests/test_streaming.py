@@ -15,14 +15,26 @@ from lanewise.plans.expected import expected_sql
 from lanewise.plans.inputs import CAPTURED_COLLECTIONS, registered_lanes
 from lanewise.sources import jsonl
 from lanewise.sources.datasets import read_table, stream_folder
-from lanewise.sources.tables import Table
+from lanewise.sources.tables import Batch, Table
 from lanewise.streaming import runner
 from lanewise.streaming.deploy_watch import start_deploy_watch
 from lanewise.streaming.documents import current_documents, start_upserts, upsert
 from lanewise.streaming.lanes import start_event_log, start_lane, start_lanes
-from lanewise.streaming.scoring import start_scoring
-from lanewise.warehouse import layers
-from tests.support import NOON, assert_same_rows, at, bag, data_dir, data_files, event, frame, rows_of, run_sql
+from lanewise.streaming.scoring import score_backlog, start_scoring
+from lanewise.warehouse import layers, maintenance
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    at,
+    bag,
+    data_dir,
+    data_files,
+    event,
+    frame,
+    physical_plan,
+    rows_of,
+    run_sql,
+)
 
 ORDERS = Lane("shop_orders", "orders", facts=("events_minute",))
 LOGS = Lane("shop_logs", "logs", facts=("events_minute",))
@@ -78,12 +90,11 @@ def test_lanes_survive_cuts_a_stop_between_writes_and_compaction(spark, warehous
         runner.wait_for(start_lanes(warehouse, inbox.stream))
 
     deliveries = scattered(read_table(spark, folder, "lane_messages"), 2)
-    with mock.patch.object(runner, "MAX_PENDING_LOADS", 1):
-        for delivery, last_write in zip(deliveries, [layers.COUNTS, layers.LATENCY]):
-            inbox.deliver(delivery)
-            stop_before_writing(last_write, run)
-            run()
-    assert warehouse.table(layers.COUNTS).pending_loads() == 0
+    for delivery, last_write in zip(deliveries, [layers.COUNTS, layers.LATENCY]):
+        inbox.deliver(delivery)
+        stop_before_writing(last_write, run)
+        maintenance.compact(warehouse)
+        run()
     assert_equals_sql(warehouse.events(), "lane_ingest", folder)
     assert_equals_sql(warehouse.table(layers.QUARANTINE).read(), "quarantine_broken_messages", folder)
     assert_equals_sql(warehouse.table(layers.COUNTS).read(), "stream_lanes_to_rollups", folder)
@@ -119,14 +130,13 @@ def test_an_added_lane_catches_up_and_a_repeated_set_up_changes_nothing(spark, w
     assert catalog["parsed_silent"].isEmpty()
 
 
-def test_two_streams_can_fold_the_tables_that_they_share(spark, warehouse):
+def test_two_streams_can_share_their_tables(spark, warehouse):
     inbox = Inbox(warehouse, "lane_messages")
     for lane in (ORDERS, LOGS):
         warehouse.set_up([lane])
-    with mock.patch.object(runner, "MAX_PENDING_LOADS", 1):
-        for _ in range(2):
-            inbox.deliver(messages(spark, "orders", "logs"))
-            runner.wait_for(start_lanes(warehouse, inbox.stream))
+    for _ in range(2):
+        inbox.deliver(messages(spark, "orders", "logs"))
+        runner.wait_for(start_lanes(warehouse, inbox.stream))
     assert bag(warehouse.events(), "source") == {("shop_orders",): 2, ("shop_logs",): 2}
     assert bag(warehouse.table(layers.COUNTS).read(), "lane", "c") == {("shop_orders", 2): 1, ("shop_logs", 2): 1}
 
@@ -209,3 +219,42 @@ def test_scores_do_not_depend_on_where_the_stream_is_cut(spark, warehouse, rough
     scored = warehouse.table(layers.SCORED_EVENTS).read()
     given = scored.groupBy(rollups.arrival_hour(), *surprisal.KIND, "surprisal_24h").agg(F.count("*").alias("events"))
     assert_equals_sql(given.select("t_hour", *surprisal.KIND, "events", "surprisal_24h"), "stream_surprisal", rough_dir)
+
+
+def test_a_backlog_in_any_order_is_scored_in_bounded_batches_and_survives_a_stop(spark, warehouse):
+    rows = [event(ns=ns, ts_event=at(hours=hour)) for hour, names in [(2, "b"), (1, "b"), (0, "aaab")] for ns in names]
+    events = frame(spark, "parsed_events", rows)
+
+    def run():
+        score_backlog(warehouse, events, max_span=timedelta(hours=1))
+
+    stop_before_writing(layers.SCORE_HISTORY, run)
+    run()
+    scored = warehouse.table(layers.SCORED_EVENTS)
+    scores = dict(rows_of(scored.read().where("ns = 'b'"), "ts_event", "surprisal_24h"))
+    assert scores == pytest.approx({NOON: 0.0, at(hours=1): 2.0, at(hours=2): 1.321928})
+    assert scored.read().count() == len(rows)
+    assert scored.has(Batch("scoring", 2)) and not scored.has(Batch("scoring", 3))
+
+
+def test_starting_one_lane_never_ingests_another(spark, warehouse):
+    inbox = Inbox(warehouse, "lane_messages")
+    warehouse.set_up([ORDERS, LOGS, Lane("third", "third", facts=())])
+    inbox.deliver(messages(spark, "orders", "logs"))
+    start_lane(warehouse, ORDERS.name, inbox.stream).awaitTermination()
+    assert bag(warehouse.events(), "source") == {(ORDERS.name,): 1}
+    runner.wait_for(start_lanes(warehouse, inbox.stream))
+    assert bag(warehouse.events(), "source") == {(ORDERS.name,): 1, (LOGS.name,): 1}
+    with pytest.raises(ValueError, match="shares its read position with third"):
+        start_lane(warehouse, LOGS.name, inbox.stream)
+
+
+def test_a_small_batch_of_changes_does_not_shuffle_the_settled_documents(spark, warehouse):
+    def versions(minute, *ids):
+        return frame(spark, layers.DOCUMENTS.schema, [("db", "ns", name, at(minute), 0, 0, f"v{minute}") for name in ids])
+
+    table = warehouse.table(layers.DOCUMENTS).replace(versions(1, "a", "b", "c"))
+    current = table.append(versions(2, "b", "d").union(versions(0, "c"))).read()
+    assert dict(rows_of(current, "event_id", "document")) == {"a": "v1", "b": "v2", "c": "v1", "d": "v2"}
+    above_settled_scan = physical_plan(current).split("FileScan")[0]
+    assert "LeftAnti" in above_settled_scan and "Exchange" not in above_settled_scan

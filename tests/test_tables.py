@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise import Warehouse
 from lanewise.session import run_concurrently
+from lanewise.sources.files import Folder
 from lanewise.sources.tables import Batch, Retention, Scope
 from lanewise.warehouse import layers
 from tests.support import NOON, at, bag, data_files, event, frame, rows_of
@@ -62,15 +65,40 @@ def test_a_batch_counts_once_even_after_compaction(spark, table):
     assert rows_of(table.append(rows, Batch("other", 0)).read(), "c") == [(2,)]
 
 
-def test_folding_spares_settled_files_and_those_that_a_reader_is_on(spark, table, tmp_path):
-    table.replace(counts(spark, (0, "a", 1)))
-    settled = data_files(tmp_path)
-    reader = table.append(counts(spark, (0, "a", 2))).append(counts(spark, (0, "a", 4))).read()
-    replaced = table.fold_appends()
-    assert rows_of(reader, "c") == rows_of(table.read(), "c") == [(7,)]
-    table.discard(replaced)
-    assert bag(table.scan(), "c") == {(1,): 1, (6,): 1}
-    assert len(data_files(tmp_path) - settled) == 1
+def stop_at_rename(number):
+    """A context in which a job dies just before one of its renames."""
+    move, turns = Folder._move, count(1)
+
+    def dying_move(folder, name, target):
+        if next(turns) >= number:
+            raise OSError("stopped midway")
+        move(folder, name, target)
+
+    return mock.patch.object(Folder, "_move", dying_move)
+
+
+def test_a_table_is_plain_partitioned_parquet(spark, warehouse, table):
+    table.append(counts(spark, (0, "a", 1)), Batch("s", 0)).append(counts(spark, (1, "b", 2)), Batch("s", 1))
+    plain = spark.read.parquet(warehouse.path(f"tables/{layers.COUNTS.name}"))
+    assert bag(plain, "lane", "dt", "batch_id", "c") == {("a", TODAY, "s-0", 1): 1, ("b", YESTERDAY, "s-1", 2): 1}
+    assert table.lanes() == ["a", "b"]
+
+
+def test_a_batch_that_stops_between_its_folders_shows_only_once_it_is_redone(spark, table, earlier_run):
+    rows = counts(spark, (0, "a", 1), (1, "a", 2))
+    with earlier_run(), stop_at_rename(2), pytest.raises(OSError, match="midway"):
+        table.append(rows, Batch("s", 0))
+    assert table.compact().is_empty()
+    assert bag(table.append(rows, Batch("s", 0)).read(), "c") == {(1,): 1, (2,): 1}
+
+
+@pytest.mark.parametrize("rename", [2, 4])
+def test_a_compaction_that_stops_in_its_swap_is_finished_by_the_next_reader(spark, table, earlier_run, rename):
+    with earlier_run():
+        table.append(counts(spark, (0, "a", 1), (0, "a", 1), (1, "a", 3)))
+    with earlier_run(), stop_at_rename(rename), pytest.raises(OSError, match="midway"):
+        table.compact()
+    assert bag(table.scan(), "c") == {(2,): 1, (3,): 1}
 
 
 def test_appends_side_by_side_all_count(spark, table):
@@ -112,9 +140,9 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, table):
     assert rows_of(table.replace(table.read().withColumn("c", F.col("c") + 1)).read(), "c") == [(2,)]
 
 
-def test_a_dropped_lane_is_hidden_at_once_and_can_come_back(spark, table, tmp_path):
+def test_a_dropped_lane_leaves_the_others_untouched_and_can_come_back(spark, table, tmp_path):
     table.append(counts(spark, (0, "a", 1), (0, "b", 2)))
-    files = data_files(tmp_path)
+    files = data_files(tmp_path, "lane=b")
     table.drop(Scope(lanes=["a"]))
     assert data_files(tmp_path) == files
     table.append(counts(spark, (0, "a", 5)))
@@ -125,10 +153,11 @@ def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, warehouse,
     with earlier_run():
         table.replace(counts(spark, (0, "a", 1), (1, "a", 2)))
     files = data_files(tmp_path)
-    table.drop(Scope(end=YESTERDAY))
+    [kept] = table.drop(Scope(end=YESTERDAY))
     assert rows_of(table.read(), "c") == [(1,)]
-    assert data_files(tmp_path) == files
-    assert [Path(path).name for path in warehouse.obsolete()] == [f"dt={YESTERDAY}"]
+    assert sorted(file.name for file in data_files(tmp_path)) == sorted(file.name for file in files)
+    [listed] = warehouse.obsolete()
+    assert data_files(Path(listed)) == data_files(Path(kept)) == data_files(tmp_path, f"dt={YESTERDAY}") != set()
 
 
 def test_odd_lane_names_and_far_dates_survive_as_folders(spark, warehouse):

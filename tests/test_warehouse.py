@@ -1,8 +1,11 @@
 """The batch jobs of an installation: feeding, reparsing, rolling up, gating, expiring, exporting and querying."""
 
 import csv
+import json
+import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +13,9 @@ from pyspark.sql import functions as F
 
 from lanewise.lanes import Lane
 from lanewise.operators import rollups
+from lanewise.operators.dimensions import DIMENSIONS, with_blank_dimensions
+from lanewise.operators.filters import time_lookback, time_range
+from lanewise.operators.incidents import stored_service_minute
 from lanewise.plans.expected import expected_sql
 from lanewise.plans.inputs import registered_lanes
 from lanewise.sources.datasets import read_table
@@ -26,6 +32,7 @@ from tests.support import (
     data_files,
     event,
     frame,
+    physical_plan,
     rows_of,
     run_sql,
     settings,
@@ -47,7 +54,7 @@ def test_parsed_files_are_split_by_lane_and_date_ordered_and_the_same_on_a_rerun
     assert bag(warehouse.events()) == first
     for path in data_files(tmp_path):
         rows = pq.ParquetFile(path).read().to_pylist()
-        assert {f"dt={row['ts_event'].date()}" for row in rows} == {path.parent.name}
+        assert {f"dt={row['ts_event'].date()}" for row in rows} == {path.parents[2].name}
         assert rows == sorted(rows, key=lambda row: [row[key] for key in layers.PARSED.sort_by])
 
 
@@ -99,9 +106,11 @@ def test_recent_arrivals_and_chosen_dates_are_read_without_the_other_files(spark
     recent = warehouse.events(arrived_since=at(seconds=30))
     assert len(recent.inputFiles()) == 1
     assert rows_of(recent, "ts_ingest") == [(at(seconds=30),)]
+    assert not warehouse.events(arrived_since=at(1)).inputFiles()
     maintenance.compact(warehouse)
     assert warehouse.events(arrived_since=NOON).count() == 2
-    assert not warehouse.events(arrived_since=at(1)).inputFiles()
+    assert len(warehouse.events(arrived_since=NOON).inputFiles()) == 1 < len(warehouse.events().inputFiles())
+    assert not warehouse.events(arrived_since=at(days=1)).inputFiles()
     assert warehouse.catalog(Scope(end=date(2025, 3, 17)))["vw_events"].count() == 4
     assert not warehouse.catalog(Scope(start=date(2025, 3, 18)))["vw_events"].inputFiles()
 
@@ -121,8 +130,8 @@ def test_a_sweep_removes_only_expired_dates_and_facts_outlive_their_input(spark,
     kept = data_files(tmp_path) - (data_files(tmp_path, "event_log") & data_files(tmp_path, "dt=2024-12-21"))
     for dropped in (2, 0):
         assert maintenance.sweep(warehouse, NOON) == [
-            ("event_log", dropped, 2, date(2024, 12, 22)),
-            ("fact_events_minute_all", 0, 3, date(2024, 12, 21)),
+            ("event_log", dropped, 2, date(2024, 12, 22), ()),
+            ("fact_events_minute_all", 0, 3, date(2024, 12, 21), ()),
         ]
         assert data_files(tmp_path) == kept
 
@@ -201,7 +210,8 @@ def test_a_snapshot_needs_a_name(spark, warehouse):
 def test_analyses_become_views_once_their_tables_are_imported(spark, warehouse):
     folder = data_dir("sf0.001")
     positions = {"record_id": F.lit(0), "line_no": F.lit(1)}
-    warehouse.table(layers.PARSED).append(read_table(spark, folder, "parsed_events").withColumns(positions))
+    events = with_blank_dimensions(read_table(spark, folder, "parsed_events").withColumns(positions))
+    warehouse.table(layers.PARSED).append(events)
     assert "vw_ticket_delivery" not in warehouse.catalog()
     for name in ("dim_service", "severity_map", "parsed_tickets", "parsed_commits", "team_comments"):
         warehouse.save(name, read_table(spark, folder, name))
@@ -224,3 +234,40 @@ def test_sql_parameters_are_values_and_not_text(spark):
 def test_only_a_query_is_run(spark, statement):
     with pytest.raises(ValueError):
         Catalog.over_events(frame(spark, "parsed_events", [])).select(statement)
+
+
+def test_time_filters_prune_by_the_date_of_their_own_column(spark, warehouse):
+    records = frame(spark, "lane_messages", [message(1, NOON), message(2, NOON, "{}"), message(3, at(days=-2), "{}")])
+    ingest.ingest(warehouse, records, [replace(LANE, facts=())])
+    view = warehouse.catalog()["vw_events"]
+    happened = time_range(view, "ts_event", at(hours=-12), at(hours=11))
+    arrived = time_lookback(view, "ts_ingest", timedelta(hours=1), NOON)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(dt#\d+ >= 2025-03-21", physical_plan(happened))
+    assert re.search(r"PartitionFilters: \[[^\]]*\(arrival_dt#\d+ >= 2025-03-21", physical_plan(arrived))
+    assert rows_of(happened, "dt") == [(NOON.date(),)]
+    assert sorted(rows_of(arrived, "dt")) == [(date(2025, 3, 17),), (NOON.date(),)]
+
+
+def test_a_later_sweep_says_what_is_still_on_storage(spark, warehouse, earlier_run):
+    with earlier_run():
+        warehouse.table(layers.EVENT_LOG).append(frame(spark, "parsed_events", [event(ts_event=at(days=-90))]))
+    [result] = maintenance.sweep(warehouse, NOON)
+    assert (result.rows_dropped, result.rows_kept) == (1, 0)
+    assert [len(data_files(Path(path))) for path in result.still_on_storage] == [1]
+    assert warehouse.table(layers.EVENT_LOG).is_empty()
+
+
+def test_dimensions_are_stored_at_ingest_and_never_parsed_again(spark, warehouse):
+    warehouse.save("dim_service", frame(spark, "dim_service", [{"service": "basket-api", "host_prefix": "basketapi"}]))
+    payload = {"host": " BasketApi-01", "env": "Staging", "commit_sha": "AB12", "message": "ships PAY-7"}
+    bodies = [json.dumps({"event_type": kind, "payload": payload}) for kind in ("deploy", "alert")]
+    records = frame(spark, "lane_messages", [message(1, NOON, "\n".join(bodies))])
+    ingest.ingest(warehouse, records, [replace(LANE, facts=(), keep_payload=True)])
+    facts.rebuild_service_facts(warehouse)
+    catalog = warehouse.catalog()
+    assert bag(catalog["parsed"], *DIMENSIONS) == {("basket-api", "stage", "basketapi-01", "", "", "", "ab12", "PAY-7"): 2}
+    assert rows_of(warehouse.table(layers.DEPLOYS).read()) == [(NOON, "basket-api", 1)]
+    served = [catalog["vw_changes_by_service"], catalog["vw_alerts_by_service"]]
+    for rows in [*served, stored_service_minute(catalog["parsed"], "deploy")]:
+        assert rows_of(rows, "service") == [("basket-api",)]
+        assert "_json" not in physical_plan(rows)
