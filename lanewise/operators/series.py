@@ -120,7 +120,8 @@ def rate_anomalies(parsed: DataFrame, history: int = 24, threshold: float = 3.0)
     """
     hour = F.col("hour")
     counts = parsed.groupBy("ns", bucket_number("ts_ingest", HOUR).alias("hour")).agg(F.count("*").alias("c"))
-    span = parsed.agg(F.array(*(bucket_number(edge("ts_ingest"), HOUR) for edge in (F.min, F.max)))).scalar()
+    # Looking at `c` keeps this the same aggregation as `counts`, so Spark reuses it and scans the events once.
+    span = counts.where("c > 0").agg(F.array(F.min(hour), F.max(hour))).scalar()
     in_order = Window.partitionBy("ns").orderBy("hour")
 
     # Each counted hour brings along the silent hours after it, and a namespace's first also those before it.

@@ -146,8 +146,25 @@ def next_occurrence(
 
 
 def first_occurrence(
-    events: DataFrame, keys: Sequence[str], start: Column, end: Column, strictly_later: bool = False
+    events: DataFrame,
+    keys: Sequence[str],
+    start: Column,
+    end: Column,
+    strictly_later: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key with `start` events: `started_ts`, the first of them, and `ended_ts`, the next `end` or null."""
-    occurrences = next_occurrence(events, keys, start, end, strictly_later)
-    return occurrences.groupBy(*keys).agg(F.min("started_ts").alias("started_ts"), F.min("ended_ts").alias("ended_ts"))
+    """One row per key with `start` events: `started_ts`, the first of them, and `ended_ts`, the next `end` or null.
+
+    The `carry` columns come from that first event; among ties, the smallest. Nothing is sorted by time: one minimum
+    finds the start, and a second one the end.
+    """
+    role = F.when(start, 1).otherwise(0) + F.when(end, 2).otherwise(0)
+    # With both roles in one column, the two readers of these rows need the same columns and share one scan.
+    instants = events.where(start | end).groupBy(*keys, "ts_event", *carry).agg(F.bit_or(role).alias("_roles"))
+    first = F.min(F.when(F.col("_roles") % 2 == 1, F.struct(F.col("ts_event").alias("started_ts"), *carry)))
+    firsts = instants.groupBy(*(F.col(key).alias(f"_{key}") for key in keys)).agg(first.alias("_first"))
+    started = F.col("_first.started_ts")
+    ends = (F.col("_roles") >= 2) & (F.col("ts_event") > started if strictly_later else F.col("ts_event") >= started)
+    joined = instants.join(firsts.where("_first IS NOT NULL"), [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    outputs = [F.col("_first")[name].alias(name) for name in ("started_ts", *carry)]
+    return joined.groupBy(*keys, *outputs).agg(F.min(F.when(ends, F.col("ts_event"))).alias("ended_ts"))

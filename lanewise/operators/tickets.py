@@ -13,6 +13,7 @@ from lanewise.operators.rollups import arrival_hour
 from lanewise.operators.similarity import nearest_neighbours
 from lanewise.operators.skew import look_up
 from lanewise.operators.temporal import Measure, first_occurrence, running
+from lanewise.session import cut_lineage
 
 EMBEDDING_DIMENSIONS = 32
 
@@ -54,12 +55,10 @@ def moves_into(tickets: DataFrame, status: str = "in progress") -> DataFrame:
 
 def resolution_time(tickets: DataFrame) -> DataFrame:
     """Per board on which they were opened, the resolved tickets and their median minutes from Open to Done."""
-    moves = with_ticket_id(tickets)
-    spans = first_occurrence(moves, ["ticket_id"], has_status("open"), has_status("done"), strictly_later=True)
-    board = F.min(F.struct("ts_event", "ns"))["ns"].alias("ns")
-    boards = moves.where(has_status("open")).groupBy("ticket_id").agg(board)
-    durations = spans.join(boards, "ticket_id").withColumn("millis", millis_between("started_ts", "ended_ts"))
-    return median(histogram(durations, ["ns"], "millis"), ["ns"], "millis").select(
+    opened, done = has_status("open"), has_status("done")
+    spans = first_occurrence(with_ticket_id(tickets), ["ticket_id"], opened, done, strictly_later=True, carry=["ns"])
+    durations = spans.withColumn("millis", millis_between("started_ts", "ended_ts"))
+    return median(cut_lineage(histogram(durations, ["ns"], "millis")), ["ns"], "millis").select(
         "ns", F.col("n").alias("tickets"), (F.col("median") / 60_000).alias("median_minutes")
     )
 

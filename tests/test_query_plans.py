@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lanewise.plans import all_plans
-from tests.support import data_dir, settings
+from tests.support import data_dir, physical_plan, settings
 
 PLANS = all_plans()
 JOINING = """
@@ -14,32 +14,39 @@ JOINING = """
 """.split()
 
 
-def physical_plan(spark, name, run=False):
+def plan_of(spark, name, run=False):
     result = PLANS[name](spark, data_dir("sf0.001"))
     if run:
         result.collect()
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result)
 
 
 @pytest.mark.parametrize("name", JOINING)
 def test_nothing_is_crossed_forced_into_a_broadcast_or_sent_through_python(spark, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("Cartesian|Broadcast|Python", physical_plan(spark, name))
+        assert not re.search("Cartesian|Broadcast|Python", plan_of(spark, name))
 
 
 @pytest.mark.parametrize("name", ["normalize_event_time", "vw_changes", "canonical_dims", "service_health_daily"])
 def test_json_is_parsed_once_per_row(spark, name):
-    assert physical_plan(spark, name).count("from_json") == 1
+    assert plan_of(spark, name).count("from_json") == 1
 
 
 @pytest.mark.parametrize("name", ["fact_mttd", "order_retry_recovery", "check_latency", "lag_correlation"])
 def test_branches_share_one_scan(spark, name):
-    assert physical_plan(spark, name, run=True).count("FileScan") == 1
+    assert plan_of(spark, name, run=True).count("FileScan") == 1
 
 
 @pytest.mark.parametrize("name", ["events_by_lane", "latency_trend", "op_mix", "top_namespaces", "check_drift"])
 def test_time_ranges_and_column_choices_reach_the_scan(spark, name):
-    plan = physical_plan(spark, name)
+    plan = plan_of(spark, name)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts_ingest", plan)
     assert not re.search(r"ReadSchema: .*(message|payload_json)", plan)
+
+
+@pytest.mark.parametrize(
+    "name, most", [("commits_join_tickets", 2), ("fact_lead_time", 5), ("fact_mttr", 6), ("fact_ticket_resolution_time", 4)]
+)
+def test_shuffles_stay_few_when_nothing_can_be_broadcast(spark, name, most):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(re.findall(r"- Exchange", plan_of(spark, name, run=True))) <= most
