@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,19 @@ def alerts_per_service(parsed: DataFrame) -> DataFrame:
     )
 
 
-def alerts_cross_source(parsed: DataFrame, monitor_a: str, monitor_b: str) -> DataFrame:
-    """Two monitors' alerts side by side per day, service and host, to show where only one of them fires."""
+def alerts_cross_source(
+    parsed: DataFrame, monitor_a: str, monitor_b: str, keys: Sequence[str] = ("service", "host")
+) -> DataFrame:
+    """Two monitors' alerts side by side per day and `keys`, to show where only one of them fires.
+
+    The keys are members of the payload. Alerts that lack the first are left out; for the others, '' is a value.
+    """
     source = F.col("source")
     alerts = parsed.where(is_type("alert") & source.isin(monitor_a, monitor_b))
     counted = (
-        with_string_members(alerts, "payload_json", "service", "host")
-        .where(F.col("service") != "")
-        .groupBy(utc_date("ts_event").alias("day"), "service", "host")
+        with_string_members(alerts, "payload_json", *keys)
+        .where(F.col(keys[0]) != "")
+        .groupBy(utc_date("ts_event").alias("day"), *keys)
         .agg(F.count_if(source == monitor_a).alias("alerts_a"), F.count_if(source == monitor_b).alias("alerts_b"))
     )
     seen_by = F.when(F.col("alerts_b") == 0, "a").when(F.col("alerts_a") == 0, "b").otherwise("both")

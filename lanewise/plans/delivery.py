@@ -41,6 +41,11 @@ def fact_commits_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.commits_per_ticket(read_table(spark, data_dir, "parsed_commits"))
 
 
+def commit_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's commits as one row per link, which holds up for a catch-all ticket too."""
+    return delivery.commit_links(read_table(spark, data_dir, "parsed_commits"))
+
+
 def commits_join_tickets(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The last seven days of commits beside the moves of the tickets that they name."""
     return delivery.commits_join_tickets(*read_tables(spark, data_dir, "parsed_commits", "parsed_tickets"), now)

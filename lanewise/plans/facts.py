@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators import rollups, sketches, views
 from lanewise.operators.merging import union_all
-from lanewise.plans.inputs import ORDER_LANE, events, registered_lanes
+from lanewise.plans.inputs import NOW, ORDER_LANE, events, registered_lanes
 from lanewise.sources.datasets import read_table
 from lanewise.sources.tables import TableSpec
-from lanewise.specs import FactSpec
+from lanewise.specs import FactSpec, SpecError
 from lanewise.warehouse import Warehouse, declared, facts, gates, layers
 from lanewise.warehouse.catalog import Catalog
 
@@ -19,7 +21,7 @@ def fact_events_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shared count rollup, and serve it as the event rate view."""
     warehouse = Warehouse.scratch(spark)
     warehouse.table(layers.COUNTS).replace(rollups.events_minute(events(spark, data_dir)))
-    return warehouse.catalog().select("SELECT * FROM vw_events_rate_minute")
+    return warehouse.catalog().select("SELECT * EXCEPT (dt) FROM vw_events_rate_minute")
 
 
 def fact_latency_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,30 @@ def fact_from_spec(spark: SparkSession, data_dir: str, spec: FactSpec | None = N
     spec = spec or FactSpec.bundled("fact_team_problems_hour")
     lookups = {name: read_table(spark, data_dir, name) for name in ("dim_service", "severity_map")}
     tables = Catalog.over_events(events(spark, data_dir), **lookups)
-    return declared.write(Warehouse.scratch(spark), spec, tables)
+    warehouse = Warehouse.scratch(spark)
+    stored = declared.write(warehouse, spec, tables)
+    declared.check(warehouse, spec, tables, [lane.name for lane in registered_lanes(spark, data_dir)], NOW)
+    return stored
+
+
+def spec_feature_release(spark: SparkSession, data_dir: str, spec: FactSpec | None = None) -> DataFrame:
+    """Store a restricted fact, and return what its spec releases to models; by default, cloud calls per region."""
+    spec, warehouse = spec or FactSpec.bundled("fact_cloud_calls_hour"), Warehouse.scratch(spark)
+    if not spec.release:
+        raise SpecError(f"{spec.name} has neither security settings nor ml_features")
+    declared.write(warehouse, spec, Catalog.over_events(events(spark, data_dir)))
+    return warehouse.table(spec.release.name).read()
+
+
+def spec_quality_audit(
+    spark: SparkSession, data_dir: str, spec: FactSpec | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Store a declared fact, run the checks that its spec asks of every registered lane, and return the report."""
+    spec, warehouse = spec or FactSpec.bundled("fact_audited_events_minute"), Warehouse.scratch(spark)
+    tables = Catalog.over_events(events(spark, data_dir))
+    declared.store(warehouse, spec, tables)
+    declared.check(warehouse, spec, tables, [lane.name for lane in registered_lanes(spark, data_dir)], now)
+    return warehouse.table(f"{spec.name}_lane_checks").read()
 
 
 def gated_fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:

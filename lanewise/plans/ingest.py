@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from lanewise.lanes import BASIC_FACTS, Lane
 from lanewise.operators import parsing
+from lanewise.operators.dimensions import DIMENSIONS
 from lanewise.operators.merging import union_all
 from lanewise.operators.skew import widen
+from lanewise.operators.views import EVENT_COLUMNS
 from lanewise.plans.inputs import CAPTURED_COLLECTIONS, ORDER_LANE, events, registered_lanes
 from lanewise.sources import jsonl
-from lanewise.sources.datasets import read_table
-from lanewise.warehouse import Warehouse, ingest, layers
+from lanewise.sources.datasets import read_table, read_tables
+from lanewise.warehouse import Warehouse, facts, ingest, layers
 
 CORE_VIEWS = ("parsed_all", "vw_events", "vw_alerts", "vw_changes", "vw_events_rate_minute", "vw_latency_p95_minute")
 
@@ -50,7 +52,27 @@ def raw_land_and_reparse(spark: SparkSession, data_dir: str) -> DataFrame:
     lanes = registered_lanes(spark, data_dir, keep_payload=True)
     ingest.land_raw(warehouse, read_table(spark, data_dir, "lane_messages"), lanes)
     ingest.reparse_raw(warehouse, lanes)
-    return warehouse.table(layers.PARSED).read()
+    return warehouse.table(layers.PARSED).read().drop(*DIMENSIONS)
+
+
+def ingest_stored_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each event with its join dimensions as columns, and build the service facts and views from those alone."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.save("dim_service", read_table(spark, data_dir, "dim_service"))
+    lanes = registered_lanes(spark, data_dir, keep_payload=True)
+    ingest.rebuild_parsed(warehouse, read_table(spark, data_dir, "lane_messages"), lanes)
+    facts.rebuild_service_facts(warehouse)
+    warehouse.catalog().register(["vw_changes_by_service", "vw_alerts_by_service"])
+    identity = ("record_id", "line_no", "ts_event", "source", "event_type", "ns", "event_id")
+    return warehouse.table(layers.PARSED).read().select(*identity, *DIMENSIONS).drop("pod")
+
+
+def lane_mapping_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the webhooks of sources that send their own JSON shape, each read through its lane's mapping."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.rebuild_mapped(warehouse, *read_tables(spark, data_dir, "vendor_messages", "lane_mappings"))
+    stored = warehouse.table(layers.PARSED).read().withColumnRenamed("line_no", "item_no")
+    return stored.select("record_id", "item_no", *EVENT_COLUMNS, "service", "host", "pod").drop("payload_json")
 
 
 def cdc_unwrap(spark: SparkSession, data_dir: str, collections: Collection[str] = CAPTURED_COLLECTIONS) -> DataFrame:
@@ -58,7 +80,7 @@ def cdc_unwrap(spark: SparkSession, data_dir: str, collections: Collection[str]
     warehouse = Warehouse.scratch(spark)
     lane = Lane(ORDER_LANE, topic="", facts=())
     ingest.ingest_changes(warehouse, read_table(spark, data_dir, "cdc_records"), collections, lane)
-    return warehouse.table(layers.PARSED).read().drop("line_no", "severity")
+    return warehouse.table(layers.PARSED).read().drop("line_no", "severity", *DIMENSIONS)
 
 
 def bootstrap_add_lane(spark: SparkSession, data_dir: str, first_lane: str = ORDER_LANE) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanewise.operators import causes, entities, incidents, services
-from lanewise.plans.inputs import ORDER_LANE, events, wide_events
+from lanewise.operators import causes, entities, episodes, incidents, mapping, objectives, services
+from lanewise.operators.skew import widen
+from lanewise.plans.inputs import NOW, ORDER_LANE, PERIOD, events, wide_events
 from lanewise.sources.datasets import read_table, read_tables
 from lanewise.warehouse import Warehouse, layers
 
@@ -80,6 +85,32 @@ def db_events_before_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.db_events_before_tickets(tickets, events(spark, data_dir, ORDER_LANE))
 
 
-def outage_cause_ranking(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The `top` deploys, API calls and database changes that most likely caused each incident."""
-    return causes.rank_causes(wide_events(spark, data_dir), top)
+def outage_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kind of deploy, API call and database change before each incident, the likeliest cause first."""
+    return causes.rank_causes(wide_events(spark, data_dir))
+
+
+def monitor_alert_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    monitors: tuple[str, str] = ("splunk_hooks", "dynatrace_hooks"),
+    matches: Mapping[str, Sequence[str]] = episodes.MATCHES,
+    max_gap: timedelta = episodes.MAX_GAP,
+) -> DataFrame:
+    """The two monitors' webhooks as episodes per service, host and pod, with how much earlier the first one fired."""
+    records, mappings = read_tables(spark, data_dir, "vendor_messages", "lane_mappings")
+    alerts = mapping.mapped_events(widen(records), mappings.where(F.col("lane").isin(*monitors)))
+    return episodes.alert_episodes(alerts, *monitors, matches, max_gap)
+
+
+def slo_error_budget(
+    spark: SparkSession,
+    data_dir: str,
+    allowed_bad_share: float = objectives.ALLOWED_BAD_SHARE,
+    start: datetime = PERIOD[0] + timedelta(days=7),
+    end: datetime = NOW,
+) -> DataFrame:
+    """Store each service's logs per hour, and serve from that how fast it burns its error budget."""
+    hourly = objectives.service_logs_hour(wide_events(spark, data_dir), read_table(spark, data_dir, "severity_map"))
+    stored = Warehouse.scratch(spark).table(layers.SERVICE_LOGS).replace(hourly).read()
+    return objectives.error_budget(stored, start, end, allowed_bad_share)

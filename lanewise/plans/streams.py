@@ -17,7 +17,7 @@ from lanewise.streaming.deploy_watch import start_deploy_watch
 from lanewise.streaming.documents import current_documents, start_upserts
 from lanewise.streaming.lanes import RecordSource, start_change_lane, start_event_log, start_lane, start_lanes
 from lanewise.streaming.runner import wait_for
-from lanewise.streaming.scoring import start_scoring
+from lanewise.streaming.scoring import score_backlog
 from lanewise.warehouse import Warehouse, declared, layers
 
 # A backlog is worked off in batches of this much input, so that a failure costs at most one of them.
@@ -109,8 +109,7 @@ def stream_deploy_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_surprisal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events past hourly refreshed rarity scores, and return the score that each kind got in each hour."""
     warehouse = Warehouse.scratch(spark)
-    # The table's files need not be in arrival order, so its backlog is taken as one batch.
-    start_scoring(warehouse, stream_table(spark, data_dir, "parsed_events")).awaitTermination()
+    score_backlog(warehouse, read_table(spark, data_dir, "parsed_events"))
     return (
         warehouse.table(layers.SCORED_EVENTS)
         .read()

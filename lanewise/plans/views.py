@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,8 @@ from lanewise.plans.inputs import events, wide_events
 from lanewise.sources.datasets import read_table
 from lanewise.warehouse.catalog import Catalog
 
-log = logging.getLogger(__name__)
-
 SECRET_SETTING = "spark.lanewise.pseudonym.secret"
 SENSITIVE_LANES = ("chat_comments", "cloud_audit")
-_TRIAL_SECRET = "for trying out only"
 
 NAMESPACE_ACTIVITY = """
     SELECT lane, ns, sum(events) AS events, sum(alerts) AS alerts, sum(changes) AS changes
@@ -59,17 +55,17 @@ def vw_events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def restricted_view(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Events without the sensitive lanes and free text, and with pseudonyms for entity ids.
 
-    The secret is `secret`, or else the session's `spark.lanewise.pseudonym.secret`.
+    The secret is `secret`, or else the session's `spark.lanewise.pseudonym.secret`. Without one, it refuses.
     """
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        log.warning("%s is not set; these pseudonyms use a public key and protect nothing", SECRET_SETTING)
+        raise ValueError(f"pseudonyms need a secret; pass one, or set {SECRET_SETTING}")
     shown = views.restricted(
         events(spark, data_dir),
         visible=~F.col("source").isin(*SENSITIVE_LANES),
         hidden=["message", "payload_json"],
         masked={"event_id": "entity_token"},
-        secret=secret or _TRIAL_SECRET,
+        secret=secret,
     )
     return shown.select(
         "ts_event", "ts_ingest", "source", "ns", "event_type", "op", "status", "severity", "entity_token"

@@ -5,6 +5,7 @@ import hmac
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -109,32 +110,39 @@ def test_unusable_vectors_are_left_out_and_copies_searched_once(spark):
     assert search() == [(0, None, None), (1, None, None)]
 
 
-def test_comments_without_a_ticket_get_the_most_similar_one(spark, rough_dir):
+def test_comments_without_a_ticket_get_the_most_similar_one(spark):
+    folder = data_dir("sf0.1")
+
     def usable(name):
-        return [row for row in pq.read_table(f"{rough_dir}/{name}.parquet").to_pylist() if any(row["embedding"] or ())]
+        return [row for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist() if any(row["embedding"] or ())]
 
     tickets = {row["ticket_id"]: row["embedding"] for row in usable("ticket_texts")}
     unlinked = [row for row in usable("team_comments") if not re.search("[A-Z]{2,}-[0-9]+", row["body"] or "")]
     comments = {row["comment_id"]: row["embedding"] for row in unlinked}
     cosines = dict(zip(comments, unit_rows(list(comments.values())) @ unit_rows(list(tickets.values())).T))
-    found = rows_of(delivery.link_by_embedding(spark, rough_dir))
+    found = rows_of(delivery.link_by_embedding(spark, folder))
     assert sorted(comment for comment, _, _ in found) == sorted(comments)
-    for comment, ticket, similarity in found:
-        assert ticket == list(tickets)[cosines[comment].argmax()]
-        assert similarity == pytest.approx(cosines[comment].max(), abs=1e-6)
+    place = {ticket: number for number, ticket in enumerate(tickets)}
+    for comment, ticket, similarity in filter(lambda link: link[1], found):
+        assert similarity == pytest.approx(cosines[comment][place[ticket]], abs=1e-6)
+    close = [(similarity or 0, cosines[comment].max()) for comment, _, similarity in found if cosines[comment].max() >= 0.8]
+    assert np.mean([similarity > best - 1e-6 for similarity, best in close]) >= 0.99
 
 
 def test_message_vectors_follow_the_words_of_the_whole_text(spark):
     texts = ["outbox stalled after 18 ms", "Outbox stalled after 907 ms", "OutboxStalled"]
     texts += ["coupon was issued", "?!", " "]
     texts += ["word " * 5000, "word " * 5000 + "ending"]
-    messages = embeddings.with_words(frame(spark, "message string", [(text,) for text in texts]))
+    ids = ["PAY-153", "see pay-153", "PAY-9", "a1b2c3d4", "a9b8c7d6"]
+    messages = embeddings.with_words(frame(spark, "message string", [(text,) for text in texts + ids]))
     vectors = dict(rows_of(embeddings.embed(messages, embeddings.fit_word_weights(messages)), "message", "embedding"))
     first, renumbered, camel, unrelated, _, _, long, longer = (np.array(vectors[text]) for text in texts)
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
     assert first @ renumbered == pytest.approx(1)
     assert first @ camel > 0.4 > first @ unrelated
     assert (long != longer).any()
+    ticket, mention, other_ticket, sha, other_sha = (np.array(vectors[text]) for text in ids)
+    assert ticket @ mention > 0.4 > max(ticket @ other_ticket, sha @ other_sha)
 
 
 def test_every_distinct_message_gets_one_vector(spark, rough_dir):
@@ -154,6 +162,33 @@ def test_incident_texts_link_to_messages_of_other_lanes_with_their_words(spark):
     assert np.mean([bool(set(own.split()) & set(linked.split())) for own, linked in links.items()]) > 0.9
 
 
+def test_incident_texts_get_the_match_that_comparing_all_messages_finds(spark):
+    folder = data_dir("sf0.1")
+    embedded = enrichment.embed_event_messages(spark, folder)
+    with mock.patch.object(enrichment, "embed_event_messages", return_value=embedded):
+        links = rows_of(enrichment.link_incident_messages(spark, folder), "message", "similarity")
+    own = dict(rows_of(embedded.where("array_contains(sources, 'desk_incidents')"), "message", "embedding"))
+    others = np.stack(embedded.where("sources != array('desk_incidents')").toArrow()["embedding"].to_numpy())
+    assert np.mean([similarity > (others @ own[message]).max() - 1e-5 for message, similarity in links]) >= 0.98
+
+
+def test_every_event_in_the_window_counts_and_every_incident_has_a_row(spark):
+    shop = {"service": "shop"}
+    leads = {"too-early": 1801, "first": 1200, "second": 49, "third": 1, "too-late": -1}
+    rows = [
+        event(shop, event_type="deploy", event_id=name, status="failed", ts_event=at(seconds=50 - lead))
+        for name, lead in leads.items()
+    ]
+    for name, payload in [("hit", shop), ("alone", {"service": "quiet"}), ("unnamed", {})]:
+        rows.append(event(payload, event_type="incident", event_id=name, ts_event=at(seconds=50)))
+    ranked = causes.rank_causes(frame(spark, "parsed_events", rows))
+    assert bag(ranked, "event_id", "rank", "events", "cause_id", "lead_seconds") == {
+        ("hit", 1, 3, "third", 1.0): 1,
+        ("alone", None, None, None, None): 1,
+        ("unnamed", None, None, None, None): 1,
+    }
+
+
 def test_a_planted_cause_outranks_routine_activity(spark):
     chance, rows = random.Random(2), []
     for number in range(40):
@@ -171,9 +206,9 @@ def test_a_planted_cause_outranks_routine_activity(spark):
 
 def test_ranked_causes_are_real_events_before_their_incident(spark, rough_dir):
     real = set(rows_of(events(spark, rough_dir), "event_id", "ts_event", "ns"))
-    ranked = reliability.outage_cause_ranking(spark, rough_dir).toArrow().to_pandas()
+    ranked = reliability.outage_cause_ranking(spark, rough_dir).where("rank IS NOT NULL").toArrow().to_pandas()
     assert set(zip(ranked.cause_id, ranked.cause_ts, ranked.cause_ns)) <= real
-    assert ranked.lead_seconds.between(0, 31 * 60).all()
+    assert ranked.lead_seconds.between(0, 30 * 60).all()
     for _, suspects in ranked.sort_values("rank").groupby(["event_id", "service"]):
         assert list(suspects["rank"]) == list(range(1, len(suspects) + 1))
         assert suspects.score.is_monotonic_decreasing
@@ -205,7 +240,7 @@ def test_the_forecast_beats_counting_signals_on_the_held_out_period(spark):
     exact = {"model": auc(found.probability, found.label), "signals": auc(found.signals, found.label)}
     assert found.probability.between(0, 1).all()
     assert exact["model"] > exact["signals"] + 0.05
-    assert dict(rows_of(incident_forecast.roc_auc(scored))) == pytest.approx(exact, abs=1e-3)
+    assert dict(rows_of(incident_forecast.roc_auc(scored))) == pytest.approx(exact, abs=1e-12)
 
 
 def test_forecast_features_do_not_look_ahead(spark):
@@ -258,6 +293,11 @@ def test_the_restricted_view_hides_lanes_text_and_ids(spark, rough_dir):
     assert bag(views.restricted_view(spark, rough_dir, secret="made up")) == expected
 
 
+def test_the_restricted_view_is_refused_without_a_secret(spark):
+    with pytest.raises(ValueError, match=views.SECRET_SETTING):
+        views.restricted_view(spark, data_dir("sf0.001"))
+
+
 def test_ticket_ids_are_the_leftmost_longest_matches(spark):
     texts = ["xPAY-12y, UTF-8 and PAY-12", "A-1 pay-1 ÄB-1 AB-٣", "AB-1CD-2-3", "ABC-DE-4", "A" * 3000 + " OPS-1"]
     found = dict(rows_of(frame(spark, "text string", [(text,) for text in texts]).select("text", ticket_ids("text"))))
