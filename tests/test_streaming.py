@@ -107,7 +107,7 @@ def test_a_new_version_replays_one_lane_and_leaves_the_others(spark, warehouse,
     warehouse.set_up([ORDERS, LOGS])
     inbox.deliver(messages(spark, "orders", "orders", "logs"))
     runner.wait_for(start_lanes(warehouse, inbox.stream))
-    untouched = data_files(tmp_path, "source=shop_logs") | data_files(tmp_path, layers.COUNTS.name)
+    untouched = data_files(tmp_path, "source=shop_logs") | data_files(tmp_path, "lane=shop_logs")
 
     warehouse.add_lanes([replace(ORDERS, version=2, keep_payload=True)])
     inbox.deliver(messages(spark, "orders", "logs"))
