@@ -50,7 +50,8 @@ def alert_episodes(
     )
     in_order = Window.partitionBy(*group).orderBy("started_ts")
     gap = F.unix_micros("started_ts") - F.unix_micros(F.lag("ended_ts").over(in_order))
-    numbered = blocks.withColumn("opens", gap > micros(max_gap)).withColumn("episode", F.count_if("opens").over(in_order))
+    numbered = blocks.withColumn("opens", gap > micros(max_gap))
+    numbered = numbered.withColumn("episode", F.count_if("opens").over(in_order))
     return (
         numbered.groupBy(*group, "episode")
         .agg(

@@ -165,6 +165,7 @@ def first_occurrence(
     firsts = instants.groupBy(*(F.col(key).alias(f"_{key}") for key in keys)).agg(first.alias("_first"))
     started = F.col("_first.started_ts")
     ends = (F.col("_roles") >= 2) & (F.col("ts_event") > started if strictly_later else F.col("ts_event") >= started)
-    joined = instants.join(firsts.where("_first IS NOT NULL"), [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    joined = instants.join(firsts.where("_first IS NOT NULL"), same_key)
     outputs = [F.col("_first")[name].alias(name) for name in ("started_ts", *carry)]
     return joined.groupBy(*keys, *outputs).agg(F.min(F.when(ends, F.col("ts_event"))).alias("ended_ts"))

@@ -60,7 +60,7 @@ def score_backlog(
     """Stream stored `events`, whose files may be in any order, past the scores in the order in which they arrived.
 
     They are laid out once as deliveries of whole arrival hours. Each covers at most `max_span`, holds at most
-    `max_rows` plus one hour, and is one micro-batch, so a failure costs only that one. Call again to go on after a stop.
+    `max_rows` plus one hour, and is one micro-batch, so a failure costs only that one. Call it again after a stop.
     """
     folder = Folder(warehouse.spark, warehouse.path("scoring_backlog"))
     if not folder.exists("waiting"):

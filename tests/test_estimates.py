@@ -125,8 +125,8 @@ def test_comments_without_a_ticket_get_the_most_similar_one(spark):
     place = {ticket: number for number, ticket in enumerate(tickets)}
     for comment, ticket, similarity in filter(lambda link: link[1], found):
         assert similarity == pytest.approx(cosines[comment][place[ticket]], abs=1e-6)
-    close = [(similarity or 0, cosines[comment].max()) for comment, _, similarity in found if cosines[comment].max() >= 0.8]
-    assert np.mean([similarity > best - 1e-6 for similarity, best in close]) >= 0.99
+    reached = [(similarity or 0, cosines[comment].max()) for comment, _, similarity in found]
+    assert np.mean([similarity > best - 1e-6 for similarity, best in reached if best >= 0.8]) >= 0.99
 
 
 def test_message_vectors_follow_the_words_of_the_whole_text(spark):

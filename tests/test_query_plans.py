@@ -45,7 +45,8 @@ def test_time_ranges_and_column_choices_reach_the_scan(spark, name):
 
 
 @pytest.mark.parametrize(
-    "name, most", [("commits_join_tickets", 2), ("fact_lead_time", 5), ("fact_mttr", 6), ("fact_ticket_resolution_time", 4)]
+    "name, most",
+    [("commits_join_tickets", 2), ("fact_lead_time", 5), ("fact_mttr", 6), ("fact_ticket_resolution_time", 4)],
 )
 def test_shuffles_stay_few_when_nothing_can_be_broadcast(spark, name, most):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -218,7 +218,8 @@ def test_a_release_is_aggregated_anew_from_visible_rows_and_the_full_fact_is_kep
 def test_each_lane_is_audited_at_the_limits_of_its_spec(spark, warehouse):
     def arrivals(lane, count, days_ago=0, lag_ms=0, **more):
         arrived = at(-1, days=-days_ago)
-        return [event(source=lane, ts_event=arrived - timedelta(milliseconds=lag_ms), ts_ingest=arrived, **more)] * count
+        happened = arrived - timedelta(milliseconds=lag_ms)
+        return [event(source=lane, ts_event=happened, ts_ingest=arrived, **more)] * count
 
     events = arrivals("fit", 200, 7) + arrivals("fit", 241, lag_ms=29_999) + arrivals("fit", 9, lag_ms=300_001)
     events += arrivals("fit", 50, ns="", severity="DEBUG") + arrivals("unfit", 1, ns="", lag_ms=300_001)

@@ -251,7 +251,8 @@ def test_starting_one_lane_never_ingests_another(spark, warehouse):
 
 def test_a_small_batch_of_changes_does_not_shuffle_the_settled_documents(spark, warehouse):
     def versions(minute, *ids):
-        return frame(spark, layers.DOCUMENTS.schema, [("db", "ns", name, at(minute), 0, 0, f"v{minute}") for name in ids])
+        rows = [("db", "ns", name, at(minute), 0, 0, f"v{minute}") for name in ids]
+        return frame(spark, layers.DOCUMENTS.schema, rows)
 
     table = warehouse.table(layers.DOCUMENTS).replace(versions(1, "a", "b", "c"))
     current = table.append(versions(2, "b", "d").union(versions(0, "c"))).read()

@@ -265,7 +265,8 @@ def test_dimensions_are_stored_at_ingest_and_never_parsed_again(spark, warehouse
     ingest.ingest(warehouse, records, [replace(LANE, facts=(), keep_payload=True)])
     facts.rebuild_service_facts(warehouse)
     catalog = warehouse.catalog()
-    assert bag(catalog["parsed"], *DIMENSIONS) == {("basket-api", "stage", "basketapi-01", "", "", "", "ab12", "PAY-7"): 2}
+    expected = ("basket-api", "stage", "basketapi-01", "", "", "", "ab12", "PAY-7")
+    assert bag(catalog["parsed"], *DIMENSIONS) == {expected: 2}
     assert rows_of(warehouse.table(layers.DEPLOYS).read()) == [(NOON, "basket-api", 1)]
     served = [catalog["vw_changes_by_service"], catalog["vw_alerts_by_service"]]
     for rows in [*served, stored_service_minute(catalog["parsed"], "deploy")]:

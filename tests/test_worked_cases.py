@@ -61,7 +61,9 @@ def test_time_to_resolve_runs_from_the_first_declaration_to_the_next_close(spark
 def test_a_deploy_fails_if_it_is_undone_or_an_incident_starts_within_half_an_hour(spark):
     deploys = [("edge", "live", at(-30)), ("early", "live", at(-30, seconds=-1)), ("after", "live", at(seconds=1))]
     deploys += [("undone", "live", at(60)), ("undone", "Reverted", at(70))]
-    rows = [event(SHOP, event_type="deploy", event_id=name, status=state, ts_event=time) for name, state, time in deploys]
+    rows = [
+        event(SHOP, event_type="deploy", event_id=name, status=state, ts_event=time) for name, state, time in deploys
+    ]
     found = incidents.change_failure_rate(events(spark, *rows, event(SHOP, event_type="incident")))
     assert rows_of(found) == [("shop", 4, 1, 1, 0.5)]
 
@@ -69,8 +71,8 @@ def test_a_deploy_fails_if_it_is_undone_or_an_incident_starts_within_half_an_hou
 def test_resends_are_rows_that_differ_only_in_their_arrival(spark):
     rows = [event(source=lane, event_id=str(n)) for lane, size in [("a", 19), ("b", 18)] for n in range(size)]
     rows += [event(source=lane, event_id="0", ts_ingest=at(9)) for lane in "ab"]
-    found = quality.check_resends(events(spark, *rows))
-    assert sorted(rows_of(found, "lane", "events", "resent_events", "passed")) == [("a", 20, 1, True), ("b", 19, 1, False)]
+    found = rows_of(quality.check_resends(events(spark, *rows)), "lane", "events", "resent_events", "passed")
+    assert sorted(found) == [("a", 20, 1, True), ("b", 19, 1, False)]
 
 
 def test_a_silence_takes_thirty_empty_minutes_and_may_still_last(spark):
@@ -80,7 +82,8 @@ def test_a_silence_takes_thirty_empty_minutes_and_may_still_last(spark):
 
 def test_drift_passes_up_to_a_quarter_either_way(spark):
     last_week = {"up": 125, "over": 126, "down": 75, "under": 74}
-    rows = [(at(days=-7), ns, "a", c) for ns, c in last_week.items()] + [(at(days=-14), ns, "a", 100) for ns in last_week]
+    rows = [(at(days=-7), ns, "a", c) for ns, c in last_week.items()]
+    rows += [(at(days=-14), ns, "a", 100) for ns in last_week]
     rows += [(at(-1), "new", "a", 1), (NOON, "up", "a", 999), (at(-1, days=-14), "up", "a", 999)]
     assert set(rows_of(quality.check_drift(counts(spark, *rows), NOON), "ns", "drift", "passed")) == {
         ("up", 0.25, True),
@@ -96,7 +99,8 @@ def test_the_other_gates_pass_and_fail_at_their_thresholds(spark):
     non_empty = quality.check_non_empty(rollup, lanes_frame(spark, "abc"), NOON).where("passed")
     assert sorted(rows_of(non_empty, "lane", "period")) == [("a", "last_hour"), ("a", "today"), ("b", "today")]
     assert rows_of(quality.check_dim_hygiene(rollup).where("NOT passed")) == [("b", "ns", 1, 2, False)]
-    assert rows_of(quality.check_cardinality(rollup, {"ns": 3, "lane": 2})) == [("ns", 2, 3, True), ("lane", 2, 2, False)]
+    cardinality = quality.check_cardinality(rollup, {"ns": 3, "lane": 2})
+    assert rows_of(cardinality) == [("ns", 2, 3, True), ("lane", 2, 2, False)]
 
     verdicts = {"a": True, "b": False}
     latency = frame(spark, "lane string, ns string, p95_ms long", [("a", "x", 29_999), ("b", "x", 30_000)])
@@ -109,7 +113,7 @@ def test_the_other_gates_pass_and_fail_at_their_thresholds(spark):
 
 def test_an_hour_is_anomalous_from_three_deviations_on_or_if_it_leaves_a_flat_history(spark):
     hourly = {"edge": [1, 2, 3, 5], "inside": [1, 2, 3, 4], "stopped": [2, 2, 2, 0], "flat": [1, 1, 1, 1]}
-    rows = [event(ns=ns, ts_event=at(hours=n)) for ns in hourly for n, count in enumerate(hourly[ns]) for _ in range(count)]
+    rows = [event(ns=ns, ts_event=at(hours=n)) for ns in hourly for n in range(4) for _ in range(hourly[ns][n])]
     assert set(rows_of(series.rate_anomalies(events(spark, *rows), history=3), "ns", "c", "z", "anomalous")) == {
         ("edge", 5, 3.0, True),
         ("inside", 4, 2.0, False),
@@ -160,7 +164,7 @@ def test_a_change_lane_counts_snapshot_reads_as_creates_and_skips_other_collecti
     frame(spark, "cdc_records", records).write.parquet(warehouse.path("inbox"))
     stream = stream_folder(spark, warehouse.path("inbox"), "cdc_records")
     start_change_lane(warehouse, stream, ["demo.orders"], Lane("db", "", facts=("events_minute",))).awaitTermination()
-    assert sorted(rows_of(warehouse.table(layers.COUNTS).read(), "t_min", "op", "c")) == [(NOON, "c", 2), (NOON, "d", 1)]
+    assert bag(warehouse.table(layers.COUNTS).read(), "t_min", "op", "c") == {(NOON, "c", 2): 1, (NOON, "d", 1): 1}
 
 
 def test_a_mapping_follows_exact_names_and_takes_only_strings_and_integers(spark, warehouse):
