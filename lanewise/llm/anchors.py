@@ -31,7 +31,7 @@ class Anchors(NamedTuple):
 
 
 def lead_length(window: int) -> int:
-    """The bytes in a lead: a power of two near a third of the window. Longer leads repeat less but need more anchors."""
+    """The bytes in a lead: a power of two near a third of the window. Longer leads would need more anchors."""
     return 1 << (max(window // 3, 1).bit_length() - 1)
 
 

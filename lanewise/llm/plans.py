@@ -1,7 +1,7 @@
 """The corpus operators with production settings, over a folder of input tables. Each job takes `(spark, data_dir)`.
 
 Tables: documents (doc_id, text, lang, source), labels (doc_id, toxic), pages (page_id, url, html) and embeddings
-(vec_id, embedding, label), each as `<name>.parquet`. Where an operator's real output is bulky, the job reports a digest.
+(vec_id, embedding, label), each as `<name>.parquet`. A job reports a digest in place of bulky output.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its bytes, how many of them repeats of 200 bytes cover, in how many runs, and the rest's SHA-256."""
+    """Per document: its bytes, those in repeats of 200 bytes, their number of runs, and the rest's SHA-256."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     n_bytes = F.length(utf8("text")).cast("long")
     return cleaned.select(

@@ -65,7 +65,7 @@ def write_archives(
     archive_bytes: int = ARCHIVE_BYTES,
     level: int = 3,
 ) -> None:
-    """Write one record per row of `pages` (page_id, url, html) into archives of about `archive_bytes` in a new `folder`.
+    """Write a record per row of `pages` (page_id, url, html) into archives of about `archive_bytes` in a new `folder`.
 
     Of equal payloads of at least `min_revisit_bytes`, the page with the largest id is stored as a response, and the
     others as revisits that refer to it. The dictionary is trained on the records of at most `SAMPLE_RECORDS` distinct

@@ -50,7 +50,8 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None), (14, [1.0, 0.0], 2), (15, [1.0, 0.0, 0.0], 1)]
-    rows += [(20, [1.0, 0.0], 1), (20, [1.0, 0.0], 1), (21, [3e38, 1e30], 1), (22, [1.0, -0.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [(20, [1.0, 0.0], 1), (20, [1.0, 0.0], 1), (21, [3e38, 1e30], 1), (22, [1.0, -0.0], 1)]
+    rows += [(None, [1.0, 0.0], 1)]
     embeddings = with_clashes(frame(spark, EMBEDDINGS, rows), "id vector kept row leaf")
     expected = [(n, 0, n, True) for n in range(16)] + [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
     assert sorted(rows_of(embedding_classes(embeddings))) == expected

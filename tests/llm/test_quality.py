@@ -16,11 +16,12 @@ from tests.llm.corpus import prose, with_clashes
 from tests.support import bag, data_dir, frame, rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+FRAGMENTS = ["a ", "a ", "A ", "b\n", "\n", "\r", "\x0b", "\xa0", "\x1c", "😀#", "<|"]
 DOCUMENTS = "doc_id long, text string, lang string"
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["a ", "a ", "A ", "b\n", "\n", "\r", "\x0b", "\xa0", "\x1c", "😀#", "<|"]), max_size=60))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60))
 def test_base_counts_follow_their_definitions(parts):
     text = "".join(parts)
     words, lines = WORD.findall(text), text.split("\n")

@@ -58,7 +58,8 @@ def test_classes_join_up_across_tasks(spark):
     nodes = random.Random(0).sample(range(-99, 99), 60)
     links = [*zip(nodes[:40], nodes[1:40]), *((nodes[40], node) for node in nodes[40:])]
     found = link_classes(frame(spark, "a long, b long", links).repartition(4), links_per_task=10)
-    assert dict(rows_of(found)) == {node: root for node, root in smallest_reachable(nodes, links).items() if node != root}
+    roots = smallest_reachable(nodes, links)
+    assert dict(rows_of(found)) == {node: root for node, root in roots.items() if node != root}
 
 
 def test_odd_rows_and_a_crowd_of_copies(spark):
@@ -78,6 +79,7 @@ def test_the_classes_of_the_documents_table(spark):
     folder = data_dir("sf0.001")
     texts = rows_of(plans.read_corpus_table(spark, folder, "documents"), "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
-    roots = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) < 3])
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    roots = smallest_reachable(prints, links)
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert sorted(rows_of(plans.near_duplicate_texts(spark, folder))) == sorted(expected)

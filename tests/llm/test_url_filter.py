@@ -94,7 +94,8 @@ def test_unlisted_hosts_are_judged_by_their_spelling_without_python_on_executors
 
 
 def test_calibration_moves_the_boundary_between_the_classes(spark):
-    held_out = frame(spark, "log_ratio double, accepted boolean", [(3.0, True), (5.0, True), (0.0, False), (2.0, False)])
+    scores = [(3.0, True), (5.0, True), (0.0, False), (2.0, False)]
+    held_out = frame(spark, "log_ratio double, accepted boolean", scores)
     found = spark.range(1).select(*(calibrated(F.lit(ratio), held_out) for ratio in (2.5, 3.5))).first()
     assert list(found) == pytest.approx([0.5, 1 / (1 + math.exp(-3))])
 

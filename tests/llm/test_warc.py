@@ -28,7 +28,7 @@ def digest(text: str) -> str:
 @pytest.fixture(scope="module")
 def crawl(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("crawl") / "archives"
-    rows = [(n, f"https://example.org/{n}", f"<html><body><p>{prose(n % 250, 40)}</p></body></html>") for n in range(300)]
+    rows = [(n, f"https://example.org/{n}", f"<html><p>{prose(n % 250, 40)}</p></html>") for n in range(300)]
     write_archives(frame(spark, PAGES, rows).coalesce(1), str(folder), NOON, archive_bytes=60_000)
     return folder
 
