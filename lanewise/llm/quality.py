@@ -46,8 +46,8 @@ class DivergenceLimits:
     """
 
     max_character_distance: float = 0.14
-    max_word_distance: float = 0.32
-    noise_factor: float = 2.0
+    max_word_distance: float = 0.25
+    noise_factor: float = 1.5
     min_characters: int = 200
     min_words: int = 30
     min_reference_texts: int = 5
