@@ -23,6 +23,7 @@ from lanewise.llm.suffix_dedup import remove_repeats
 from lanewise.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from lanewise.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from lanewise.llm.warc import read_archives, write_archives
+from lanewise.operators.skew import widen
 from lanewise.session import scratch_folder
 
 URL_RULES = (
@@ -53,6 +54,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def wide_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents on all cores, even if they come in one file, for jobs that look at every word."""
+    return widen(read_corpus_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, those in repeats of 200 bytes, their number of runs, and the rest's SHA-256."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -78,7 +84,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it was held out, its toxicity score, and the verdict at 0.3."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = wide_documents(spark, data_dir)
     scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
@@ -90,7 +96,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its base counts, its distances from its language, and whether it is kept."""
-    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    return judge_quality(wide_documents(spark, data_dir))
 
 
 def source_domain() -> Column:
@@ -130,12 +136,12 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `packing_layout` of all documents."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+    return packing_layout(wide_documents(spark, data_dir))
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint in hex, and its class of near-duplicates."""
-    classes = simhash_classes(read_corpus_table(spark, data_dir, "documents"))
+    classes = simhash_classes(wide_documents(spark, data_dir))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
