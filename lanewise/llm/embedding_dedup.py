@@ -2,14 +2,20 @@
 
 Pairs never leave a task. Each vector knows all its leaves, so a pair is counted only in the first leaf that holds
 both, and a task hands on one row per vector: its new links and the smallest vector they reach.
+
+A crowd of near copies cannot be split, and comparing it with itself would take quadratic time. But vectors within half
+the link angle of a crowd's centre surely all link with each other. Such a clique is only counted, and compared just
+with the few vectors around it.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.components import link_classes, smallest_linked
@@ -19,6 +25,10 @@ from lanewise.operators.skew import look_up, spread
 
 MIN_COSINE = 0.98
 
+_NO_CLIQUE = 0
+# Keeps rounding from letting a vector into a clique that it does not link with throughout.
+_COSINE_MARGIN = 1e-9
+
 
 def embedding_classes(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, within: str | None = "label", forest: Forest = Forest()
@@ -43,7 +53,10 @@ def embedding_classes(
     copies = rows.where(F.col("vector").isNotNull()).groupBy("label", "vector")
     distinct = staged(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     leaves = grow_forest(distinct.withColumn("group", F.xxhash64("label", F.size("vector"))), min_cosine, forest)
-    found = staged(_compare_leaves(distinct, leaves, min_cosine, forest.leaf_size))
+    leaves = staged(leaves)
+    cliques = staged(_cliques(distinct, leaves.where(F.col("leaf_size") > forest.leaf_size), min_cosine))
+    compared = _compare_leaves(distinct, leaves, cliques, min_cosine, forest.leaf_size)
+    found = staged(compared.unionByName(_count_within(cliques)))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = link_classes(found.select("id", "root")).toDF("id", "root")
 
@@ -57,27 +70,61 @@ def embedding_classes(
     )
 
 
-def _compare_leaves(distinct: DataFrame, leaves: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """Compare all vectors of each leaf. A large leaf is cut into blocks, and every two blocks meet in a tile."""
-    n_blocks = F.ceil(F.col("leaf_size") / block_size).alias("n_blocks")
-    places = leaves.groupBy("id").agg(F.collect_list(F.struct("leaf", n_blocks)).alias("places"))
-    members = distinct.join(places, "id")
-    members = members.select(*distinct.columns, F.col("places.leaf").alias("leaves"), F.inline("places"))
-    members = members.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-    members = members.withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
-    tile = {"size": F.size("vector"), "low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    keys = ["label", "leaf", *tile]
-    tiles = spread(members.withColumns(tile).drop("n_blocks", "other"), *keys).groupBy(*keys)
-    return tiles.applyInArrow(lambda rows: _compare_tile(rows, min_cosine), "id long, links long, root long")
+def _cliques(distinct: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors near the centre of their largest `crowded` leaf: id, copies, and that leaf as their `clique`."""
+
+    def dot(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+
+    largest = crowded.groupBy("id").agg(F.max(F.struct("leaf_size", "leaf"))["leaf"].alias("clique"))
+    members = distinct.join(largest, "id").withColumn("norm", F.sqrt(dot("vector", "vector")))
+    values = members.select("clique", "norm", F.posexplode("vector").alias("axis", "value"))
+    sums = values.groupBy("clique", "axis").agg(F.sum(F.try_divide("value", "norm")).alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "value")))
+    centres = sums.groupBy("clique").agg(in_order["value"].alias("centre"))
+    cosine = F.try_divide(dot("vector", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
+    near = cosine.between(math.sqrt((1 + min_cosine) / 2) + _COSINE_MARGIN, 1 + _COSINE_MARGIN)
+    return look_up(members, centres, ["clique"], "inner").where(near).select("id", "copies", "clique")
+
+
+def _count_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    return look_up(cliques, totals, ["clique"], "inner").select("id", F.expr("total - copies AS links"), "root")
+
+
+def _compare_leaves(
+    distinct: DataFrame, leaves: DataFrame, cliques: DataFrame, min_cosine: float, block_size: int
+) -> DataFrame:
+    """Compare the vectors of each leaf in blocks. Every two blocks meet in a tile, unless they are of one clique."""
+    places = leaves.join(cliques.drop("copies"), "id", "left").fillna(_NO_CLIQUE, ["clique"])
+    parts = places.groupBy("leaf", "clique").agg(F.ceil(F.count("*") / block_size).alias("n"))
+    layouts = parts.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("clique", "n"))).alias("blocks"))
+    places = look_up(places, layouts, ["leaf"], "inner").groupBy("id", "clique")
+    members = distinct.join(places.agg(F.collect_list(F.struct("leaf", "blocks")).alias("places")), "id")
+    members = members.select("*", F.col("places.leaf").alias("leaves"), F.inline("places"))
+    partners = members.select("*", F.explode("blocks").alias("other_clique", "n"))
+    partners = partners.where((F.col("clique") != F.col("other_clique")) | (F.col("clique") == _NO_CLIQUE))
+
+    own = F.array("clique", F.pmod(F.xxhash64("id"), F.col("blocks")[F.col("clique")]))
+    other = F.array("other_clique", "other_block")
+    tiles = partners.withColumn("other_block", F.explode(F.expr("sequence(0L, n - 1)"))).select(
+        *("label", "leaf", "id", "copies", "vector", "leaves"),
+        F.size("vector").alias("size"),
+        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        (own <= other).alias("left"),
+        (own >= other).alias("right"),
+    )
+    keys = ["label", "size", "leaf", "tile"]
+    grouped = spread(tiles, *keys).groupBy(*keys)
+    return grouped.applyInArrow(lambda rows: _compare_tile(rows, min_cosine), "id long, links long, root long")
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("id")
-    ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
+    ids, copies, left, right = (tile[name].to_numpy() for name in ("id", "copies", "left", "right"))
     units = unit_vectors(tile["vector"].combine_chunks())
-    close = np.triu(units @ units.T >= min_cosine, 1)
-    if tile["low"][0] != tile["high"][0]:
-        close &= block[:, None] != block
+    across = left[:, None] & right
+    close = np.triu((units @ units.T >= min_cosine) & (across | across.T), 1)
     if close.any():
         close &= ~_met_before(tile["leaves"].combine_chunks(), tile["leaf"][0].as_py())
     links = (close | close.T) @ copies

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.staging import staged
 from lanewise.operators.skew import look_up
 
-# A cut must leave at most this share of a node's pairs to compare.
+# A cut must leave at most this share of a node's pairs to compare, or else split off half a leaf.
 _MAX_WORK_LEFT = 0.9
 # If more of a node than this spills, the cut runs through a crowd and would part many of its links.
 _MAX_SPILLED = 0.125
@@ -110,5 +110,6 @@ def _choose_cuts(binned: DataFrame, leaf_size: int) -> DataFrame:
     work = F.when(above - below <= _MAX_SPILLED * size, pairs_left).otherwise(1.0)
     options = histogram.select("node", size.alias("size"), F.struct(work.alias("work"), "bin").alias("option"))
     best = options.groupBy("node", "size").agg(F.min("option").alias("best"))
-    worthwhile = (F.col("size") > leaf_size) & (F.col("best.work") <= _MAX_WORK_LEFT)
+    most_work = F.greatest(F.lit(_MAX_WORK_LEFT), 1 - leaf_size / F.col("size"))
+    worthwhile = (F.col("size") > leaf_size) & (F.col("best.work") <= most_work)
     return best.select("node", "size", F.when(worthwhile, F.col("best.bin")).alias("cut"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from lanewise.llm import embedding_dedup
 from lanewise.llm.embedding_dedup import embedding_classes
 from lanewise.llm.projection_forest import Forest, grow_forest
 from tests.llm.corpus import smallest_reachable, with_clashes
-from tests.support import frame, rows_of
+from tests.support import bag, frame, rows_of
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -37,6 +40,23 @@ def test_deep_trees_find_barely_linked_pairs_and_count_crowds_once(spark):
     assert sorted(rows_of(embedding_classes(rows, forest=Forest(leaf_size=64)))) == expected
 
 
+def test_a_tight_crowd_of_a_third_of_the_rows_is_not_compared_with_itself(spark):
+    random = np.random.default_rng(2)
+    vectors = np.vstack([at_cosine(np.ones((1000, 24)), 0.998, random), random.normal(size=(2000, 24))])
+    rows = frame(spark, EMBEDDINGS, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    tiled, compare = spark.sparkContext.accumulator(0), embedding_dedup._compare_tile
+
+    def counted(tile, min_cosine):
+        tiled.add(int((tile["id"].to_numpy() < 1000).sum()))
+        return compare(tile, min_cosine)
+
+    with mock.patch.object(embedding_dedup, "_compare_tile", counted):
+        classes = embedding_classes(rows, forest=Forest(trees=2, leaf_size=100))
+    assert bag(classes.where("n_links > 0"), "n_links", "component_id") == {(999, 0): 1000}
+    # Tiling the crowd against itself would send each of its vectors to ten tiles per tree.
+    assert 0 < tiled.value <= 2 * 3 * 1000
+
+
 def test_leaves_are_small_overlap_and_hold_every_vector(spark):
     vectors = np.random.default_rng(1).normal(size=(1000, 16)) + 1
     rows = frame(spark, "id long, vector array<double>", enumerate(vectors.tolist()))
