@@ -294,9 +294,13 @@ class Table:
         return [part for part in self._list(scope) if complete(*part.write.group("writer", "number"))]
 
     def _whole_parts(self, scope: Scope) -> list[_Part]:
+        """All folders in `scope`, under the layout that they were stored in."""
         if scope.lanes is not None and not self.spec.lane_column:
             raise ValueError(f"{self.spec.name} is not split by lane")
-        return self._list(scope)
+        stored = self.open(self.spark, self._folder.root) if Metadata(self._folder).read() else self
+        if scope != EVERYTHING and stored.spec.partition_columns != self.spec.partition_columns:
+            raise ValueError(f"{self.spec.name} is stored in another layout, so it can only be replaced in full")
+        return stored._list(scope)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = StructType(list(self.spec.struct))

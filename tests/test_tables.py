@@ -177,6 +177,15 @@ def test_a_saved_table_is_found_again_by_name(spark, warehouse):
     assert rows_of(reopened.read(), "lane", "c") == [("a", 1)]
 
 
+def test_a_new_layout_replaces_all_of_the_old_one(spark, warehouse, tmp_path):
+    warehouse.save("kept", counts(spark, (0, "a", 1), (1, "a", 1)), dated_by="t_min")
+    by_lane = warehouse.table(replace(layers.COUNTS, name="kept"))
+    with pytest.raises(ValueError, match="another layout"):
+        by_lane.replace(counts(spark), Scope(TODAY, TODAY))
+    by_lane.replace(counts(spark, (0, "a", 2)))
+    assert len(data_files(tmp_path)) == 1
+
+
 def test_a_column_named_like_a_folder_level_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="rename dt"):
         warehouse.save("imported", counts(spark).withColumnRenamed("t_min", "dt"))
