@@ -32,7 +32,9 @@ _SYMBOLS = "#*$%&|<>"
 _SENTENCE_MARKS = ".,。、，"
 _MEASURES = f"struct<{', '.join(f'{name} long' for name in BASE_COUNTS)}, characters array<long>, words array<long>>"
 _WORD_COUNTS = pa.schema({"lang": pa.string(), "word": pa.binary(), "n": pa.int64()})
-_MAX_COUNTED_WORDS = 1_000_000
+_MAX_HELD_BYTES = 32 << 20
+# What can be a common word. A longer run is a sentence in a script without spaces.
+_PLAIN_WORD = r"\A[\p{L}\p{M}]{1,30}\z"
 
 
 @dataclass(frozen=True)
@@ -107,11 +109,16 @@ def measure_text(text: bytes, common_words: list[bytes] | None) -> tuple:
 
 
 def _count_repeated(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))
-    if len(set(windows)) == len(windows):
+    """The words in repeated windows. Hashes rule most windows out, and the others are compared word by word."""
+    hashes = np.fromiter(map(hash, zip(*(words[shift:] for shift in range(REPEAT_WINDOW)))), np.int64)
+    in_order = np.sort(hashes)
+    if not len(shared := in_order[1:][in_order[1:] == in_order[:-1]]):
         return 0
-    counts = Counter(windows)
-    return int(np.count_nonzero(np.convolve([counts[window] > 1 for window in windows], np.ones(REPEAT_WINDOW))))
+    first_seen, repeated = {}, np.zeros(len(hashes))
+    for at in np.flatnonzero(np.isin(hashes, shared)).tolist():
+        if (first := first_seen.setdefault(tuple(words[at : at + REPEAT_WINDOW]), at)) != at:
+            repeated[first] = repeated[at] = 1
+    return int(np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WINDOW))))
 
 
 def _class_of(character: str) -> str:
@@ -137,7 +144,7 @@ def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
     """Per language, its most frequent words of letters as `common`, counted over all texts with A-Z lower-cased."""
     as_bytes = texts.select("lang", utf8("text").alias("text"))
     partial = as_bytes.mapInArrow(_count_words, "lang string, word binary, n long")
-    of_letters = partial.where(F.col("word").cast("string").rlike(r"\A[\p{L}\p{M}]+\z"))
+    of_letters = partial.where(F.col("word").cast("string").rlike(_PLAIN_WORD))
     counts = of_letters.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     # Spark keeps only the best of each task before it gathers a language's words.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
@@ -153,7 +160,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs = rows["lang"].dictionary_encode().take(pc.list_parent_indices(words))
         uses = pa.table({"lang": langs, "word": words.values, "n": np.ones(len(langs), np.int64)})
         held.append(_add_up(uses).cast(_WORD_COUNTS))
-        if sum(map(len, held)) > _MAX_COUNTED_WORDS:
+        if sum(counts.nbytes for counts in held) > _MAX_HELD_BYTES:
             yield from _add_up(pa.concat_tables(held)).to_batches()
             held = []
     if held:

@@ -81,6 +81,7 @@ def _repeated_ranges(docs: DataFrame, window: int, bucket_suffixes: int, segment
     for near, far in (("after", "before"), ("before", "after")):
         suffixes = passes[-1].where(F.col("lead").isNotNull())
         n_buckets = max(suffixes.count() // bucket_suffixes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+        # Spark draws the splitters from a sample of the suffixes, once, so a retried task meets the same ones.
         buckets = suffixes.repartitionByRange(n_buckets, "lead", near, "doc_id", "start")
         passes.append(staged(buckets.mapInArrow(partial(_compare_bucket, window=window, near=near, far=far), _ROWS)))
     found = [rows.where(F.col("lead").isNull()).select(*_PLACE) for rows in passes]
