@@ -7,6 +7,7 @@ text counts as empty, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from lanewise.llm.simhash import drop_near_copies
 from lanewise.llm.staging import staged
 from lanewise.llm.suffix_dedup import remove_repeats
 from lanewise.llm.toxicity import THRESHOLD
+from lanewise.session import build_session
 
 # Rebalance by leaving text out only: a second epoch would bring back the repeats that were just removed.
 MIXTURE = replace(plans.MIXTURE, share=0.8, max_epochs=1)
@@ -78,5 +80,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and write its result as Parquet."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
 def _other_columns(docs: DataFrame) -> Column:
     return F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias("others")
+
+
+if __name__ == "__main__":
+    main()
