@@ -46,7 +46,7 @@ def main_text(html: str) -> str:
     for node, density in zip(nodes[1:], densities[1:]):
         sums[node.parent] += density
     headline = _headline(nodes, furniture, title)
-    for place in _landmarks(nodes, headline):
+    for place in _landmarks(nodes, furniture, headline):
         sums[place] *= _LANDMARK_WEIGHT
     path = [sums.index(max(sums))]
     while path[-1]:
@@ -108,10 +108,11 @@ def _headline(nodes: list[Node], furniture: list[bool], title: str) -> int | Non
     return -max(repeats)[1] if repeats else None
 
 
-def _landmarks(nodes: list[Node], headline: int | None) -> set[int]:
-    """Where the page points to: what holds or directly follows its headline, or else its first `article`."""
+def _landmarks(nodes: list[Node], furniture: list[bool], headline: int | None) -> set[int]:
+    """What holds or directly follows the headline; without one, the first `article` and what holds an `h1`."""
     if headline is None:
-        return set([place for place, node in enumerate(nodes) if node.tag == "article"][:1])
+        articles = [place for place, node in enumerate(nodes) if node.tag == "article" and not furniture[place]]
+        return {*articles[:1], *(node.parent for node in nodes if node.tag == "h1")} - {0}
     holder, after = nodes[headline].parent, nodes[headline].end
     return {holder, *range(after, nodes[after].end if after < len(nodes) else after)} - {0}
 

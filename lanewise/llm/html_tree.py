@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -17,9 +17,7 @@ _BLOCKS = HEADINGS | frozenset(
     "form header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr "
     "ul".split()
 )
-_INVISIBLE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_INVISIBLE = frozenset("audio button canvas iframe noscript object select svg template title video".split())
 _NEVER_SKIPPED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -30,6 +28,16 @@ _FURNITURE_NAMES = _INLINE_FURNITURE - {"hidden"} | frozenset(
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Text; a comment or declaration; an element whose content is not markup; or a tag. Whatever is never closed runs to
+# the end of the page, so that no part of it is scanned twice.
+_TOKEN = re.compile(
+    r"""(?P<text>(?:[^<]++|<(?![a-z!?/]))++)
+    | <!--.*?(?:-->|\Z) | <(?:[!?]|/(?![a-z]))[^>]*+>?
+    | <(?P<raw>script|style|textarea)(?![^\s>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+    | <(?P<closing>/?)(?P<tag>[^\s/>]++)(?P<attrs>(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)|[^>=]++|=)*+)>?""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 # Python refuses numbers of thousands of digits. Eight are enough to tell that a reference names no character.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # The open elements that a start tag ends without an end tag.
@@ -66,14 +74,22 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """The blocks of a page. Inline markup melts into text, and broken nesting is tolerated."""
     builder = _BlockBuilder()
-    builder.feed(_LONG_NUMBER.sub(r"&#\1", html))
+    for text, _, closing, tag, attrs in (token.groups() for token in _TOKEN.finditer(html)):
+        if text:
+            builder.add_text(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
+        elif closing:
+            builder.end_tag(tag.lower())
+        elif tag:
+            given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attrs)}
+            builder.start_tag(tag.lower(), given)
+            if attrs.endswith("/") and tag.lower() != "a":
+                builder.end_tag(tag.lower())
     builder.close()
     return Page(" ".join("".join(builder.title).split()), builder.nodes)
 
 
-class _BlockBuilder(HTMLParser):
+class _BlockBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.title: list[str] = []
         self.nodes = [Node("body", -1)]
         self._open = [0]
@@ -85,20 +101,20 @@ class _BlockBuilder(HTMLParser):
         self._skipping = ""
         self._skipped_tags: Counter[str] = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attrs: dict[str, str]) -> None:
         if self._skipping:
             self._skipped_tags[tag] += 1
         elif tag in _BLOCKS:
-            self._start_block(tag, dict(attrs))
+            self._start_block(tag, attrs)
         elif tag in ("br", "hr"):
             self._end_run()
-        elif tag in _INVISIBLE or attrs and tag not in _NEVER_SKIPPED and _marks(dict(attrs)) & _INLINE_FURNITURE:
+        elif tag in _INVISIBLE or attrs and tag not in _NEVER_SKIPPED and _marks(attrs) & _INLINE_FURNITURE:
             self._skipping, self._skipped_tags = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attrs
             self._run_links += self._in_link
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._skipping and self._skipped_tags[tag]:
             self._skipped_tags[tag] -= 1
             self._skipping = self._skipping if self._skipped_tags[self._skipping] else ""
@@ -111,28 +127,23 @@ class _BlockBuilder(HTMLParser):
         elif tag == "p":
             self._end_run()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if self._skipping == "title":
             self.title.append(data)
         elif not self._skipping:
             self._run.append(data)
             self._run_link_chars += len(data) if self._in_link else 0
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read `<![...>` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i)
-
     def close(self) -> None:
-        super().close()
         while self._open:
             self._end_block()
 
-    def _start_block(self, tag: str, attrs: dict[str, str | None]) -> None:
+    def _start_block(self, tag: str, attrs: dict[str, str]) -> None:
         self._end_run()
         while (innermost := self.nodes[self._open[-1]].tag) == "p" or innermost in _ENDS.get(tag, ()):
             self._end_block()
         marks = _FURNITURE_TAGS & {tag} | _marks(attrs)
-        self.nodes.append(Node(tag, self._open[-1], attrs.get("class") or "", marks))
+        self.nodes.append(Node(tag, self._open[-1], attrs.get("class", ""), marks))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
 
@@ -162,10 +173,10 @@ class _BlockBuilder(HTMLParser):
             parent.links += node.links
 
 
-def _marks(attrs: dict[str, str | None]) -> frozenset[str]:
+def _marks(attrs: dict[str, str]) -> frozenset[str]:
     if attrs.keys() <= {"href"}:
         return frozenset()
     parts = _NAME_PART.findall(f"{attrs.get('class')} {attrs.get('id')}")
     marks = _FURNITURE_NAMES & {part.lower().rstrip("0123456789") for part in parts}
     marks |= _FURNITURE_ROLES & {attrs.get("role")}
-    return marks | {"hidden"} if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "") else marks
+    return marks | {"hidden"} if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style", "")) else marks

@@ -74,6 +74,11 @@ def test_any_markup_gives_trimmed_blocks(parts):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", "</", '<a b="', "<?", "<script>", "<div cla"])
+def test_markup_that_never_ends_is_dropped_in_linear_time(unclosed):
+    assert main_text("<p>1 < 2</p>" + unclosed * 200_000) == "1 < 2"
+
+
 def test_odd_rows_and_very_deep_nesting(spark):
     long_text = prose(5, 50_000)
     rows = [(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain"), (4, "plain"), (None, "<div>" * 20_000 + long_text)]
