@@ -1,8 +1,10 @@
-"""A forest of random-projection trees with spill, grown level by level in Spark.
+"""A forest of random-projection trees with spill.
 
 Every level of a tree has a random direction. A node is cut where its vectors' projections on it divide best, and
 vectors close to the cut go to both children (Liu et al., "An Investigation of Practical Approximate Nearest Neighbor
 Algorithms", 2004). Vectors are projected once; the trees then grow on ids and a few bytes per row.
+Large nodes are cut level by level from their histograms, and a node that fits into a task is finished there by the
+same rule.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.staging import staged
@@ -34,12 +36,14 @@ class Forest:
     `spill` is how far the overlap reaches on either side of a cut, as a share of the distance by which two barely
     linked vectors typically differ along a direction. At 0.25, a cut through evenly spread vectors parts such a pair
     with a chance of about 3%. Eight trees then find it with a chance of 99.7% even at 20 levels.
+    `task_rows` bounds the nodes that one task finishes, and does not change the trees.
     """
 
     trees: int = 8
     leaf_size: int = 512
     spill: float = 0.25
     max_depth: int = 40
+    task_rows: int = 100_000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -67,19 +71,25 @@ def grow_forest(vectors: DataFrame, min_cosine: float, forest: Forest) -> DataFr
     in_trees = projected.select("id", "group", F.posexplode("bins").alias("tree", "bins"))
     members = staged(in_trees.select("id", F.xxhash64("group", "tree").alias("node"), "bins"))
 
-    leaves = []
-    for depth in range(forest.max_depth + 1):
-        binned = members.withColumn("bin", F.get("bins", depth))
-        nodes = staged(_choose_cuts(binned, forest.leaf_size))
-        placed = look_up(binned, nodes, ["node"], "inner")
-        leaves.append(placed.where(F.col("cut").isNull()).select("id", "node", "size"))
-        if nodes.where(F.col("cut").isNotNull()).isEmpty():
+    small_nodes, crowds = [], []
+    while True:
+        binned = members.withColumn("bin", F.get("bins", 0))
+        histograms = binned.groupBy("node", "bin").count().groupBy("node")
+        nodes = staged(histograms.applyInArrow(lambda rows: _judge(rows, forest), "node long, size long, cut long"))
+        placed, large = look_up(binned, nodes, ["node"], "inner"), F.col("size") > forest.task_rows
+        small_nodes.append(placed.where(~large).select("id", "node", "bins"))
+        crowds.append(placed.where(large & F.col("cut").isNull()).select("id", "node", "size"))
+        if nodes.where(large & F.col("cut").isNotNull()).isEmpty():
             break
-        # The cut lies between the bins `cut` and `cut + 1`, and those two go to both sides.
-        sides = F.array(F.when(F.col("bin") <= F.col("cut") + 1, 0), F.when(F.col("bin") >= F.col("cut"), 1))
-        children = placed.withColumn("side", F.explode(F.array_compact(sides)))
-        members = staged(children.select("id", F.xxhash64("node", "side").alias("node"), "bins"))
-    return reduce(DataFrame.union, leaves).toDF("id", "leaf", "leaf_size")
+        sides = F.array(*(F.when(goes, side) for side, goes in enumerate(_sides(F.col("bin"), F.col("cut")))))
+        children = placed.where(large).withColumn("side", F.explode(F.array_compact(sides)))
+        below = {"node": F.xxhash64("node", "side"), "bins": F.slice("bins", 2, forest.max_depth)}
+        members = staged(children.withColumns(below).select("id", "node", "bins"))
+
+    subtrees = reduce(DataFrame.union, small_nodes).groupBy("node")
+    finished = subtrees.applyInArrow(lambda rows: _finish(rows, forest), "id long, node long, number long, size long")
+    leaves = finished.select("id", F.xxhash64("node", "number"), "size")
+    return reduce(DataFrame.union, crowds, leaves).toDF("id", "leaf", "leaf_size")
 
 
 def _project(batches: Iterable[pa.RecordBatch], bin_width: float, forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -96,20 +106,46 @@ def _project(batches: Iterable[pa.RecordBatch], bin_width: float, forest: Forest
             yield rows.select(["id", "group"]).append_column("bins", nested)
 
 
-def _choose_cuts(binned: DataFrame, leaf_size: int) -> DataFrame:
-    """Per node, its `size` and the `cut` that leaves the fewest pairs to compare, or null for a leaf.
+def _sides(bins, cut):
+    """Which of `bins`, an array or a column, go left and which right. The two bins beside the cut go both ways."""
+    return bins <= cut + 1, bins >= cut
+
+
+def _best_cut(bins: np.ndarray, counts: np.ndarray, leaf_size: int) -> int | None:
+    """For a node's histogram by ascending bin, the cut that leaves the fewest pairs to compare; None for a leaf.
 
     For evenly spread vectors that is the median; it avoids a dense crowd, which would spill to both sides.
     """
-    histogram = binned.groupBy("node", F.col("bin").cast("int").alias("bin")).agg(F.count("*").alias("n"))
-    by_bin = Window.partitionBy("node").orderBy("bin")
-    size = F.sum("n").over(by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    below = F.sum("n").over(by_bin) - F.col("n")
-    above = F.sum("n").over(by_bin.rangeBetween(Window.unboundedPreceding, 1))
-    pairs_left = (F.pow(above, 2) + F.pow(size - below, 2)) / F.pow(size, 2)
-    work = F.when(above - below <= _MAX_SPILLED * size, pairs_left).otherwise(1.0)
-    options = histogram.select("node", size.alias("size"), F.struct(work.alias("work"), "bin").alias("option"))
-    best = options.groupBy("node", "size").agg(F.min("option").alias("best"))
-    most_work = F.greatest(F.lit(_MAX_WORK_LEFT), 1 - leaf_size / F.col("size"))
-    worthwhile = (F.col("size") > leaf_size) & (F.col("best.work") <= most_work)
-    return best.select("node", "size", F.when(worthwhile, F.col("best.bin")).alias("cut"))
+    size = counts.sum()
+    if size <= leaf_size:
+        return None
+    up_to = np.cumsum(counts) / size
+    left, right = up_to[np.searchsorted(bins, bins + 1, side="right") - 1], 1 - up_to + counts / size
+    work = np.where(left + right - 1 <= _MAX_SPILLED, left**2 + right**2, 1)
+    return int(bins[work.argmin()]) if work.min() <= max(_MAX_WORK_LEFT, 1 - leaf_size / size) else None
+
+
+def _judge(histogram: pa.Table, forest: Forest) -> pa.Table:
+    """A node's size and cut. Below the last level all bins are null, which is as good as all alike."""
+    histogram = histogram.sort_by("bin")
+    counts = histogram["count"].to_numpy()
+    cut = _best_cut(histogram["bin"].fill_null(0).to_numpy(), counts, forest.leaf_size)
+    return pa.table({"node": histogram["node"][:1], "size": [counts.sum()], "cut": pa.array([cut], pa.int64())})
+
+
+def _finish(node: pa.Table, forest: Forest) -> pa.Table:
+    """Split a node all the way down: a row per vector and leaf, with the leaf's number and size."""
+    bins = node["bins"].combine_chunks().flatten().to_numpy().reshape(node.num_rows, -1)
+
+    def split(rows: np.ndarray, depth: int) -> list[np.ndarray]:
+        if depth < bins.shape[1]:
+            along = bins[rows, depth]
+            if (cut := _best_cut(*np.unique(along, return_counts=True), forest.leaf_size)) is not None:
+                return [leaf for side in _sides(along, cut) for leaf in split(rows[side], depth + 1)]
+        return [rows]
+
+    leaves = split(np.arange(node.num_rows), 0)
+    sizes = np.array([len(leaf) for leaf in leaves])
+    members = node.select(["id", "node"]).take(np.concatenate(leaves))
+    numbers = np.repeat(np.arange(len(leaves)), sizes)
+    return members.append_column("number", pa.array(numbers)).append_column("size", pa.array(sizes[numbers]))

@@ -51,19 +51,26 @@ def test_a_tight_crowd_of_a_third_of_the_rows_is_not_compared_with_itself(spark)
         return compare(tile, min_cosine)
 
     with mock.patch.object(embedding_dedup, "_compare_tile", counted):
-        classes = embedding_classes(rows, forest=Forest(trees=2, leaf_size=100))
+        classes = embedding_classes(rows, forest=Forest(trees=2, leaf_size=100, task_rows=900))
     assert bag(classes.where("n_links > 0"), "n_links", "component_id") == {(999, 0): 1000}
     # Tiling the crowd against itself would send each of its vectors to ten tiles per tree.
     assert 0 < tiled.value <= 2 * 3 * 1000
 
 
-def test_leaves_are_small_overlap_and_hold_every_vector(spark):
+def test_leaves_are_small_overlap_and_do_not_depend_on_where_nodes_are_cut(spark):
     vectors = np.random.default_rng(1).normal(size=(1000, 16)) + 1
     rows = frame(spark, "id long, vector array<double>", enumerate(vectors.tolist()))
-    leaves = grow_forest(rows.withColumn("group", F.lit(0).cast("long")), 0.98, Forest(trees=2, leaf_size=200))
-    largest, n_ids, n_places = leaves.agg(F.max("leaf_size"), F.count_distinct("id"), F.count("*")).first()
-    assert largest <= 200 and n_ids == 1000
-    assert 2000 < n_places < 3000
+    rows = rows.withColumn("group", F.lit(0).cast("long"))
+
+    def leaves(**bounds) -> list[list[int]]:
+        grown = grow_forest(rows, 0.98, Forest(trees=2, leaf_size=200, **bounds))
+        return sorted(ids for _, ids in rows_of(grown.groupBy("leaf").agg(F.sort_array(F.collect_list("id")))))
+
+    in_tasks = leaves()
+    assert max(map(len, in_tasks)) <= 200 and set().union(*in_tasks) == set(range(1000))
+    assert 2000 < sum(map(len, in_tasks)) < 3000
+    assert leaves(task_rows=400) == in_tasks
+    assert len(leaves(task_rows=520, max_depth=1)) == 4
 
 
 def test_unusable_vectors_link_with_nothing(spark):
