@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +28,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -41,8 +43,12 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match `pattern`, sorted."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._locate(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        if not (matches := self._system.globStatus(self._locate(pattern))):
+            return []
+        # Fetched from the JVM as one text, since a call per path would take longer than the listing itself.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        lines = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\r\n").split("\r\n")
+        return sorted("/".join(line.split("/")[-depth:]) for line in lines)
 
     def reserve(self, name: str) -> str:
         """The full path of `name`, which must not exist yet and which the caller is about to write."""
