@@ -7,22 +7,27 @@ import pyarrow as pa
 
 from lanewise.llm.batches import lengths, ranges
 
+# Strings that are converted or compared in one step, so that the sort keys are the only full copy.
+_STEP = 1 << 13
+
 
 def sort_strings(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts `strings`, and in that order the bytes that each has in common with the one before."""
     sizes = lengths(strings)
-    width = (int(sizes.max(initial=0)) // 8 + 2) * 8
-    padded = strings.to_numpy(zero_copy_only=False).astype(f"S{width}").view(np.uint8).reshape(-1, width)
-    keys = padded.view(">u8").astype(np.uint64)
+    keys = np.empty((len(sizes), int(sizes.max(initial=0)) // 8 + 2), ">u8")
+    padded = keys.view(np.uint8)
+    for at in range(0, len(sizes), _STEP):
+        padded.view(f"S{padded.shape[1]}")[at : at + _STEP, 0] = strings[at : at + _STEP].to_numpy(False)
     # The last character is always padding. Holding the length, it tells padding from real zero bytes.
     keys[:, -1] = sizes
     order = multikey_quicksort(keys)
 
-    padded, sizes = padded[order], sizes[order]
-    differs = padded[1:] != padded[:-1]
-    differs[:, -1] = True
     shared = np.zeros(len(order), np.int64)
-    shared[1:] = np.minimum(differs.argmax(axis=1), np.minimum(sizes[1:], sizes[:-1]))
+    for at in range(1, len(order), _STEP):
+        rows = order[at - 1 : at + _STEP]
+        differs = padded[rows[1:]] != padded[rows[:-1]]
+        differs[:, -1] = True
+        shared[at : at + _STEP] = np.minimum.reduce([differs.argmax(axis=1), sizes[rows[1:]], sizes[rows[:-1]]])
     return order, shared
 
 

@@ -162,39 +162,39 @@ def _compare_bucket(batches: Iterable[pa.RecordBatch], window: int, near: str, f
         return
     lead = lead_length(window)
     spare = window - lead
-    rows = pa.concat_batches(parts)
+    rows = pa.Table.from_batches(parts)
     order, near_shared = sort_strings(pc.binary_join_element_wise(rows["lead"], rows[near], b""))
-    rows = rows.take(order)
     far_order, far_shared = sort_strings(rows[far])
-    far_rank = np.argsort(far_order)
-    near_size, far_size = lengths(rows[near]), lengths(rows[far])
+    far_rank = np.argsort(far_order)[order]
+    near_size, far_size = lengths(rows[near])[order], lengths(rows[far])[order]
 
-    repeated, on_boundary = np.zeros((2, spare + 1, rows.num_rows), bool)
+    # Per suffix, the least and the greatest reach of its marked windows; without any, the least is the greater.
+    repeated, on_boundary = np.tile([spare + 1, -1], (2, rows.num_rows, 1))
     for reach in range(spare + 1):
         near_run = np.cumsum(near_shared < lead + reach)
         far_run = np.cumsum(far_shared < spare - reach)
         owners = np.flatnonzero((near_size >= reach) & (far_size >= spare - reach))
         windows = near_run[owners] * (rows.num_rows + 1) + far_run[far_rank[owners]]
         _, first, kind, counts = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
-        repeated[reach, owners] = counts[kind] > 1
-        witnesses = owners[first]
-        on_boundary[reach, witnesses] = (near_run[witnesses] == near_run[0]) | (near_run[witnesses] == near_run[-1])
+        witnesses = owners[first][np.isin(near_run[owners[first]], near_run[[0, -1]])]
+        for reaches, marked in ((repeated, order[owners[counts[kind] > 1]]), (on_boundary, order[witnesses])):
+            reaches[marked, 0] = np.minimum(reaches[marked, 0], reach)
+            reaches[marked, 1] = reach
 
-    yield _as_ranges(_narrow(rows, repeated, near, far))
-    yield _narrow(rows, on_boundary, near, far)
+    yield _as_ranges(_narrow(rows, {near: repeated[:, 1], far: spare - repeated[:, 0]}))
+    sizes = {near: on_boundary[:, 1], far: spare - on_boundary[:, 0]}
+    chosen = sizes[near] >= 0
+    witnesses = rows.filter(chosen)
+    sides = {side: [text[:n] for text, n in zip(witnesses[side].to_pylist(), sizes[side][chosen])] for side in sizes}
+    yield _with_strings(_narrow(rows, sizes), lead=witnesses["lead"].combine_chunks(), **sides)
 
 
-def _narrow(rows: pa.RecordBatch, marked: np.ndarray, near: str, far: str) -> pa.RecordBatch:
-    """The suffixes that have `marked` windows, given by reach and row, cut down to what those windows cover."""
-    chosen = marked.any(axis=0)
-    rows, marked = rows.filter(chosen), marked[:, chosen]
-    spare = len(marked) - 1
-    sizes = {near: spare - marked[::-1].argmax(axis=0), far: spare - marked.argmax(axis=0)}
+def _narrow(rows: pa.Table, sizes: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """The places of the suffixes with their two sides cut to `sizes`, leaving out those whose sizes are negative."""
     start = rows["start"].to_numpy() + lengths(rows["before"]) - sizes["before"]
     end = rows["end"].to_numpy() - lengths(rows["after"]) + sizes["after"]
-    sides = {side: [text[:n] for text, n in zip(rows[side].to_numpy(False), sizes[side].tolist())] for side in sizes}
-    places = pa.record_batch([rows["doc_id"], rows["checksum"], start, end], list(_PLACE))
-    return _with_strings(places, lead=rows["lead"], **sides)
+    places = pa.record_batch([rows["doc_id"].to_numpy(), rows["checksum"].to_numpy(), start, end], list(_PLACE))
+    return places.filter(sizes["after"] >= 0)
 
 
 def _with_strings(places: pa.RecordBatch, **strings: Iterable[bytes]) -> pa.RecordBatch:
