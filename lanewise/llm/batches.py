@@ -35,8 +35,8 @@ def map_texts(function: Callable[..., object], result_type: str, text: Column |
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """`batches` cut so that each holds at most `SLICE_BYTES` of a text `column`, plus one row. None is empty."""
     for batch in batches:
-        ends = np.cumsum(lengths(batch[column]))
-        firsts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        sizes = lengths(batch[column])
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
 

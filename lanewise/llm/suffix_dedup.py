@@ -16,13 +16,13 @@ Hashes only choose anchors and rule out suffixes. Every match is decided on the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.anchors import Anchors, find_anchors, lead_length
@@ -39,6 +39,9 @@ SEGMENT_BYTES = 1 << 20
 _PLACE = ("doc_id", "checksum", "start", "end")
 _STRINGS = ("lead", "before", "after")
 _ROWS = "doc_id long, checksum long, start long, end long, lead binary, before binary, after binary"
+# With each byte of UTF-8 read as one character: the tail of a character at the start, or the head of one at the end.
+_SPLIT_CHARACTER = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+_BYTEWISE = "ISO-8859-1"
 
 
 def remove_repeats(
@@ -50,15 +53,16 @@ def remove_repeats(
     """Cut from each `text` every byte that lies in a string of `min_bytes` bytes that also starts somewhere else.
 
     All occurrences go, overlapping ones and those within one document too. Adds, or replaces, `spans`: the maximal
-    removed ranges of UTF-8 bytes as (start, end), in order; and `kept`: the remaining bytes, which may end or start
-    inside a character. Other columns are kept. `bucket_suffixes` and `segment_bytes` only bound a task's memory.
+    removed ranges of UTF-8 bytes as (start, end), in order; `kept`: the remaining bytes; and `kept_text`: those
+    without the characters that a cut splits. Other columns are kept. `bucket_suffixes` and `segment_bytes` only bound
+    a task's memory.
 
     A null text counts as empty. Repeated rows are copies of each other, and each is returned. A row without
     `doc_id` is returned uncut and is not compared. An empty table gives an empty result.
     """
     ranges = _repeated_ranges(docs, min_bytes, bucket_suffixes, segment_bytes)
     by_text = ranges.groupBy("doc_id", "checksum").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.drop("spans", "kept")
+    rows = docs.drop("spans", "kept", "kept_text")
     rows = rows.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(utf8("text")).alias("checksum"))
     rows = look_up(rows, staged(by_text), ["doc_id", "checksum"])
     rows = rows.withColumns({"spans": F.sort_array(F.coalesce("spans", F.array())), "bytes": utf8("row.text")})
@@ -66,9 +70,20 @@ def remove_repeats(
     text = F.col("bytes")
     gap_starts = F.array_prepend(F.col("spans.end"), F.lit(0).cast("long"))
     gap_ends = F.array_append(F.col("spans.start"), F.length(text).cast("long"))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
-    rows = rows.withColumn("kept", F.array_join(gaps, "").cast("binary"))
-    return rows.select("row.*", "spans", "kept")
+
+    def joined_gaps(tidy: Callable[[Column], Column]) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            return tidy(F.substring(text, start + 1, end - start)).cast("string")
+
+        return F.array_join(F.zip_with(gap_starts, gap_ends, gap), "")
+
+    kept_text = F.when(F.size("spans") == 0, text.cast("string")).otherwise(joined_gaps(_whole_characters))
+    rows = rows.withColumns({"kept": joined_gaps(lambda gap: gap).cast("binary"), "kept_text": kept_text})
+    return rows.select("row.*", "spans", "kept", "kept_text")
+
+
+def _whole_characters(part: Column) -> Column:
+    return F.encode(F.regexp_replace(F.decode(part, _BYTEWISE), _SPLIT_CHARACTER, ""), _BYTEWISE)
 
 
 def _repeated_ranges(docs: DataFrame, window: int, bucket_suffixes: int, segment_bytes: int) -> DataFrame:

@@ -24,7 +24,7 @@ def planted(spark, tmp_path_factory):
     marks = frame(spark, "doc_id long, toxic int", [(n, int(n % 4 == 0)) for n in range(160)])
     marks.write.parquet(f"{folder}/labels.parquet")
     docs = frame(spark, DOCUMENTS, [*rows, rows[3], (None, prose(300, 30), None, None, None)])
-    return with_clashes(docs, "score kept spans rest others domain epoch document"), texts, str(folder)
+    return with_clashes(docs, "score kept spans kept_text others domain epoch document"), texts, str(folder)
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, planted):

@@ -84,6 +84,11 @@ def test_repeats_end_exactly_at_the_length_limit(spark):
     assert [len(spans) for spans, _ in result] == [1, 1, 0, 0, 0, 1, 1, 1, 0, 0]
 
 
+def test_the_kept_text_loses_the_characters_that_a_cut_splits(spark):
+    result = remove_repeats(documents(spark, ["ü\ufffdé-same-😀ñ", "x©-same-😁y", None]), 6)
+    assert [text for _, text in sorted(rows_of(result, "doc_id", "kept_text"))] == ["ü\ufffdñ", "xy", ""]
+
+
 @pytest.mark.parametrize("window, alphabet", [(12, "ab"), (7, "a\0é"), (25, "aaaaaaaaab")])
 def test_matches_are_found_across_the_boundaries_of_many_small_buckets(spark, window, alphabet):
     draw = random.Random(window)
