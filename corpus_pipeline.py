@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import plans
-from lanewise.llm.batches import map_texts
 from lanewise.llm.mixing import mix_sources
 from lanewise.llm.simhash import drop_near_copies
 from lanewise.llm.staging import staged
@@ -43,12 +42,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cleaned = remove_repeats(docs.select("doc_id", "text", _other_columns(docs)))
     is_cut = F.size("spans") > 0
-    rest = map_texts(lambda kept: kept.decode(errors="ignore"), "string", F.when(is_cut, F.col("kept")))
-    cleaned = cleaned.withColumn("rest", rest).where(~is_cut | F.col("rest").rlike(r"\S"))
+    cleaned = cleaned.where(~is_cut | F.col("kept_text").rlike(r"\S"))
     columns = {name: F.col("others")[name] for name in docs.columns}
-    columns["text"] = F.when(is_cut, F.col("rest")).otherwise(F.col("text"))
+    columns["text"] = F.when(is_cut, F.col("kept_text")).otherwise(F.col("text"))
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(is_cut, F.length("rest")).otherwise(columns["n_chars"])
+        columns["n_chars"] = F.when(is_cut, F.length("kept_text")).otherwise(columns["n_chars"])
     return cleaned.select(*(column.alias(name) for name, column in columns.items()))
 
 
