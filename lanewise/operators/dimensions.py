@@ -41,9 +41,15 @@ def is_error_log() -> Column:
     return is_type("log") & (F.lower("severity") == "error")
 
 
+def with_members(events: DataFrame, *members: str) -> DataFrame:
+    """Add these string `members` of the payload as columns. Stored dimensions are not parsed again."""
+    missing = [member for member in members if member not in events.columns]
+    return with_string_members(events, "payload_json", *missing) if missing else events
+
+
 def keyed_by_payload(events: DataFrame, *members: str) -> DataFrame:
     """The events whose payload has all these `members` as non-empty strings, with each as a column."""
-    keyed = with_string_members(events, "payload_json", *members)
+    keyed = with_members(events, *members)
     for member in members:
         keyed = keyed.where(F.col(member) != "")
     return keyed

@@ -1,4 +1,4 @@
-"""Alerts and health by service. An event's service is the `service` member of its payload."""
+"""Alerts and health by service. An event's service is its stored dimension, or else that member of its payload."""
 
 from __future__ import annotations
 
@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import millis_between, utc_date
-from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import or_empty
-from lanewise.operators.dimensions import canonicalize_severity, is_error_log, is_new, is_type, keyed_by_payload
+from lanewise.operators.dimensions import (
+    canonicalize_severity,
+    is_error_log,
+    is_new,
+    is_type,
+    keyed_by_payload,
+    with_members,
+)
 from lanewise.operators.temporal import next_occurrence
 from lanewise.operators.views import is_alert
 
@@ -45,7 +51,7 @@ def alerts_cross_source(
     source = F.col("source")
     alerts = parsed.where(is_type("alert") & source.isin(monitor_a, monitor_b))
     counted = (
-        with_string_members(alerts, "payload_json", *keys)
+        with_members(alerts, *keys)
         .where(F.col(keys[0]) != "")
         .groupBy(utc_date("ts_event").alias("day"), *keys)
         .agg(F.count_if(source == monitor_a).alias("alerts_a"), F.count_if(source == monitor_b).alias("alerts_b"))
@@ -89,4 +95,4 @@ def health_daily(parsed: DataFrame, dim_service: DataFrame, severity_map: DataFr
 
 
 def _alerts(parsed: DataFrame) -> DataFrame:
-    return with_string_members(parsed.where(is_alert()), "payload_json", "service")
+    return with_members(parsed.where(is_alert()), "service")

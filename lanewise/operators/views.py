@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import filled, first_ticket_id, pseudonym
 from lanewise.operators import surprisal
-from lanewise.operators.dimensions import is_type
+from lanewise.operators.dimensions import DIMENSIONS, is_type, with_members
 from lanewise.operators.filters import date_columns
 
 # The columns of a parsed event, and what counts as an alert or as a change.
@@ -65,13 +65,13 @@ def changes(parsed: DataFrame) -> DataFrame:
 def changes_by_service(stored: DataFrame) -> DataFrame:
     """Database changes, commits and deploys with their service, from the stored dimensions alone."""
     details = ("op", "status", "service", "env", "commit_sha", "ticket_id", "message")
-    return _show(stored.where(is_type(*CHANGE_TYPES)), *_ORIGIN, *details)
+    return _show(with_members(stored.where(is_type(*CHANGE_TYPES)), *DIMENSIONS), *_ORIGIN, *details)
 
 
 def alerts_by_service(stored: DataFrame, monitors: Collection[str] = MONITOR_SOURCES) -> DataFrame:
     """Alerts with their service, host and pod, from the stored dimensions alone."""
     details = ("event_type", "severity", "status", "service", "env", "host", "pod", "message")
-    return _show(stored.where(is_alert(monitors)), *_ORIGIN, *details)
+    return _show(with_members(stored.where(is_alert(monitors)), *DIMENSIONS), *_ORIGIN, *details)
 
 
 def comments(parsed: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ from lanewise.operators import (
 from lanewise.warehouse import layers
 
 # Each view, with the tables that it is made from. Those that are not built in are imported under these names.
+# The views by service read `parsed`, which has the dimensions as columns, so they parse no JSON.
 VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "vw_events": (views.events, ("parsed_all",)),
     "vw_alerts": (views.alerts, ("parsed_all",)),
     "vw_changes": (views.changes, ("parsed_all",)),
-    "vw_changes_by_service": (views.changes_by_service, (layers.PARSED.name,)),
-    "vw_alerts_by_service": (views.alerts_by_service, (layers.PARSED.name,)),
+    "vw_changes_by_service": (views.changes_by_service, ("parsed",)),
+    "vw_alerts_by_service": (views.alerts_by_service, ("parsed",)),
     "vw_comments": (views.comments, ("parsed_all",)),
     "vw_events_enriched": (views.events_enriched, ("parsed_all", layers.SCORES.name)),
     "vw_events_rate_minute": (views.events_rate_minute, (layers.COUNTS.name,)),
@@ -43,15 +44,15 @@ VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "vw_order_retry_recovery": (entities.order_retry_recovery, ("parsed_all",)),
     "vw_event_entropy": (surprisal.event_entropy, ("parsed_all",)),
     "vw_rate_anomalies": (series.rate_anomalies, ("parsed_all",)),
-    "vw_alerts_per_service": (services.alerts_per_service, ("parsed_all",)),
-    "vw_mttd": (services.mean_time_to_detect, ("parsed_all",)),
-    "vw_mttr": (incidents.mean_time_to_resolve, ("parsed_all",)),
-    "vw_change_failure_rate": (incidents.change_failure_rate, ("parsed_all",)),
-    "vw_deploys_before_incidents": (incidents.deploys_before_incidents, ("parsed_all",)),
-    "vw_api_calls_before_outage": (incidents.api_calls_before_outage, ("parsed_all",)),
+    "vw_alerts_per_service": (services.alerts_per_service, ("parsed",)),
+    "vw_mttd": (services.mean_time_to_detect, ("parsed",)),
+    "vw_mttr": (incidents.mean_time_to_resolve, ("parsed",)),
+    "vw_change_failure_rate": (incidents.change_failure_rate, ("parsed",)),
+    "vw_deploys_before_incidents": (incidents.deploys_before_incidents, ("parsed",)),
+    "vw_api_calls_before_outage": (incidents.api_calls_before_outage, ("parsed",)),
     "vw_event_dims": (dimensions.canonical_dims, ("parsed_all", "dim_service")),
-    "vw_alerts_with_service": (services.alerts_with_service, ("parsed_all", "dim_service")),
-    "vw_service_health_daily": (services.health_daily, ("parsed_all", "dim_service", "severity_map")),
+    "vw_alerts_with_service": (services.alerts_with_service, ("parsed", "dim_service")),
+    "vw_service_health_daily": (services.health_daily, ("parsed", "dim_service", "severity_map")),
     "vw_ticket_changes": (tickets.moves_into, ("parsed_tickets",)),
     "vw_ticket_resolution_time": (tickets.resolution_time, ("parsed_tickets",)),
     "vw_incidents_after_tickets": (incidents.incidents_after_tickets, ("parsed_tickets", "parsed_all")),
@@ -75,7 +76,8 @@ class Catalog(Mapping[str, DataFrame]):
     @classmethod
     def over_events(cls, parsed: DataFrame, lanes: Iterable[str] = (), **others: DataFrame) -> Catalog:
         """A catalog without stored layers: lane tables and rollups are computed from `parsed` as they are needed."""
-        tables = {name: partial(rows.select, "*") for name, rows in {"parsed_all": parsed, **others}.items()}
+        given = {"parsed": parsed, "parsed_all": parsed, **others}
+        tables = {name: partial(rows.select, "*") for name, rows in given.items()}
         tables |= {f"parsed_{lane}": partial(parsed.where, F.col("source") == lane) for lane in lanes}
         tables |= {module.table.name: partial(module.build, parsed) for module in layers.FACT_MODULES.values()}
         return cls(parsed.sparkSession, tables)

@@ -272,3 +272,6 @@ def test_dimensions_are_stored_at_ingest_and_never_parsed_again(spark, warehouse
     for rows in [*served, stored_service_minute(catalog["parsed"], "deploy")]:
         assert rows_of(rows, "service") == [("basket-api",)]
         assert "_json" not in physical_plan(rows)
+    for view in ("vw_alerts_per_service", "vw_alerts_with_service", "vw_mttd", "vw_change_failure_rate"):
+        assert "_json" not in physical_plan(catalog[view])
+    assert "EqualTo(service,basket-api)" in physical_plan(catalog["vw_mttd"].where("service = 'basket-api'"))
