@@ -49,7 +49,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_lengt
     other row, and other columns are ignored. The tokenizer file is read here and sent to the executors.
     """
     # A worker loads a broadcast once, so the encoder's memory of words lasts over all tasks that it runs.
-    definition_and_words = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), {}))
+    definition_and_words = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), []))
     ending = np.array([end_id], ID_TYPE).tobytes()
     width = ID_TYPE.itemsize
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lanewise.llm.batches import split_words
+from lanewise.llm.batches import lengths, split_words
 
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_WORDS = 1_000_000
+MAX_WORD_BYTES = 32
 
 # A word that texts hardly ever hold, which marks where each word ends when many are encoded as one text.
 _MARK = b"\x01"
 _WORDS_PER_CALL = 256
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 # A sample on which a tokenizer must show that white space only separates words.
 _PROBE = " Two  words,\tthey're\r\n12 34 o'clock. \x01 \x0b\x0cÉté \u0301x 漢字 <b> ".encode()
 
@@ -23,11 +27,11 @@ class TextEncoder:
     """Encodes UTF-8 texts as little-endian 32-bit ids, without special tokens around them.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. For such a one, the ids of up to
-    `MAX_CACHED_WORDS` words are remembered in `words`, which saves most of the work.
+    `MAX_CACHED_WORDS` words of up to `MAX_WORD_BYTES` are remembered in `known`, which saves most of the work.
     """
 
-    def __init__(self, definition: str, words: dict[bytes, bytes]) -> None:
-        self._words = words
+    def __init__(self, definition: str, known: list[pa.RecordBatch]) -> None:
+        self._known = known
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -35,28 +39,34 @@ class TextEncoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         spaces_only_separate = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
         self._by_word = spaces_only_separate and bool(self._mark) and all([token] == token.split() for token in added)
+        splitter = self._tokenizer.pre_tokenizer
+        stops_stand_alone = splitter is not None and len(splitter.pre_tokenize_str("one.two,three")) == 5
+        self._detaches_stops = stops_stand_alone and not set(".,") & set("".join(added))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each whole text."""
         if not self._by_word:
             return [self._ids(text) for text in texts.to_pylist()]
-        words = split_words(texts)
+        words = split_words(_detach_stops(texts) if self._detaches_stops else texts)
         coded = words.values.dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(coded.indices)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._words.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            encoded = self._each(words[places])
-            for place, ids in zip(places, encoded):
-                found[place] = ids
-            # Frequent words turn up early, so a full memory just stops growing.
-            if len(self._words) < MAX_CACHED_WORDS:
-                self._words.update(zip(words[places], encoded))
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct `words`, from memory or else from the tokenizer."""
+        known = pa.Table.from_batches(self._known, _WORD_IDS)
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        unknown = words.take(missing)
+        calls = (unknown[at : at + _WORDS_PER_CALL].to_numpy(False) for at in range(0, len(unknown), _WORDS_PER_CALL))
+        learned = pa.array(chain.from_iterable(map(self._each, calls)), pa.binary())
+        # Frequent words turn up early, so a full memory just stops growing.
+        if len(unknown) and known.num_rows < MAX_CACHED_WORDS:
+            entries = pa.record_batch([unknown, learned], schema=_WORD_IDS)
+            self._known.append(entries.filter(lengths(unknown) <= MAX_WORD_BYTES))
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learned])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
 
     def _each(self, words: np.ndarray) -> list[bytes]:
         parts = self._ids((b" " + _MARK + b" ").join(words)).split(self._mark)
@@ -65,3 +75,13 @@ class TextEncoder:
     def _ids(self, text: bytes) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """`texts` with a space before each full stop or comma after a letter a-z, so that a word is remembered once."""
+    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    bounds = np.append(0, np.cumsum(lengths(texts)))
+    buffers = (bounds + np.searchsorted(stops, bounds)).astype(np.int32), np.insert(data, stops, ord(" "))
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])

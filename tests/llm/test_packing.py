@@ -21,7 +21,7 @@ from lanewise.llm.tokens import TextEncoder
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import bag, data_dir, frame, rows_of
 
-FRAGMENTS = [*" \t\n\x0b\xa0\x1c\x01 '.!1aΣİ漢😀\u0301", "word", "'s", "'re", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\x0b\xa0\x1c\x01 '.,!1aΣİ漢😀\u0301", "word", "'s", "'re", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = plans.TOKENIZER_FILE) -> str:
@@ -51,7 +51,7 @@ def gapless_fills(places: list[tuple[int, int, int]]) -> list[int]:
 @pytest.fixture(scope="module", params=[plans.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def encoders(request):
     file = tokenizer_file(request.param)
-    return TextEncoder(Path(file).read_text("utf-8"), {}), Tokenizer.from_file(file)
+    return TextEncoder(Path(file).read_text("utf-8"), []), Tokenizer.from_file(file)
 
 
 @settings(deadline=None, max_examples=400)
