@@ -2,6 +2,8 @@
 
 Besides a weight per term, the machine learns how terms act in pairs. An insult next to the name of a group can so
 score high while either alone scores low, which no sum of weights per term can express in general.
+
+Terms are words and their stems, so what is learned about a word carries over to forms of it that no labelled text has.
 """
 
 from __future__ import annotations
@@ -21,9 +23,12 @@ from lanewise.llm.staging import staged
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 2048
+MIN_STEM_LENGTH, MAX_STEM_LENGTH = 4, 8
 
-_TERM = re.compile(r"\w+")
-_SLOT_MASK = (1 << 30) - 1
+_WORD = re.compile(r"\w+")
+_SLOT_BITS = 30
+# A stem's hash is a polynomial in its code points; these are the powers of the 64-bit golden ratio.
+_STEM_FACTORS = np.cumprod(np.full(MAX_STEM_LENGTH, 0x9E3779B97F4A7C15, np.uint64))
 
 
 @dataclass(frozen=True)
@@ -79,13 +84,20 @@ def fit_toxicity(
 
 
 def hashed_terms(text: bytes) -> np.ndarray:
-    """The distinct hash slots of a text's lower-cased words, ascending."""
-    terms = set(_TERM.findall(text.decode(errors="replace").lower()))
-    hashes = np.fromiter(map(zlib.crc32, map(str.encode, terms)), np.uint32, len(terms))
-    slots = np.sort((hashes & _SLOT_MASK).astype(np.int32))
+    """The distinct hash slots of a text's lower-cased words and of their stems, ascending."""
+    words = list(set(_WORD.findall(text.decode(errors="replace").lower())))
+    whole = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words)) % (1 << _SLOT_BITS)
+    slots = np.sort(np.concatenate([whole, _stem_slots(words)]).astype(np.int32))
     return slots[np.diff(slots, prepend=-1) > 0]
 
 
+def _stem_slots(words: list[str]) -> np.ndarray:
+    """A slot for each beginning of each word that is as long as a stem can be, which needs no rules of a language."""
+    points = np.array(words, f"U{MAX_STEM_LENGTH}").view(np.uint32).reshape(-1, MAX_STEM_LENGTH)
+    hashes = np.cumsum(points * _STEM_FACTORS, axis=1)[:, MIN_STEM_LENGTH - 1 :]
+    return hashes[points[:, MIN_STEM_LENGTH - 1 :] > 0] >> (64 - _SLOT_BITS)
+
+
 def _known(slots: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The positions in `slots` of those `terms` that it holds."""
     return np.intersect1d(slots, terms, assume_unique=True, return_indices=True)[1]

@@ -50,6 +50,15 @@ def test_pairs_are_learned_where_single_weights_fail(spark, paired):
     assert held_out_accuracy(rank=0) < 0.7
 
 
+def test_an_unseen_form_of_a_known_word_is_recognised(spark):
+    # The forms of "grümbl" stand in for an insult.
+    endings = ["er", "ers", "ing", "ed"]
+    texts = [prose(n, 8) + f" grümbl{endings[n % 4]}" * (n % 5 == 0) for n in range(200)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+    unseen = documents(spark, [f"{prose(500, 8)} {word}" for word in ("Grümblesome", "grün", "gr")])
+    assert dict(rows_of(score_toxicity(unseen, model), "doc_id", "predicted")) == {0: 1, 1: 0, 2: 0}
+
+
 def test_held_out_documents_of_the_corpus(spark):
     folder = data_dir("sf0.1")
     truth = dict(rows_of(plans.read_corpus_table(spark, folder, "labels"), "doc_id", "toxic"))
