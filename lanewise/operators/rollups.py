@@ -99,6 +99,21 @@ def lag_histogram(parsed: DataFrame, cap_ms: int | None = LAG_CAP_MS) -> DataFra
     return histogram(lags(parsed, cap_ms).select("*", arrival_minute()), LATENCY_KEYS, "lag_ms")
 
 
+def pack_histograms(counts: DataFrame) -> DataFrame:
+    """A capped lag histogram as one row per minute, namespace and lane. The cap bounds the length of its `lags`."""
+    return counts.groupBy(*LATENCY_KEYS).agg(F.sort_array(F.collect_list(F.struct("lag_ms", "n"))).alias("lags"))
+
+
+def unpack_histograms(packed: DataFrame) -> DataFrame:
+    """The rows of `pack_histograms` as one row per lag again."""
+    return packed.select(*LATENCY_KEYS, F.inline("lags"))
+
+
+def merge_histograms(packed: DataFrame) -> DataFrame:
+    """The packed histograms of each minute, namespace and lane, added up."""
+    return pack_histograms(merge_additive(unpack_histograms(packed), [*LATENCY_KEYS, "lag_ms"]))
+
+
 def lag_percentiles(
     counts: DataFrame, keys: Sequence[str] = LATENCY_KEYS, percents: Sequence[int] = (50, 95), narrow: bool = True
 ) -> DataFrame:
@@ -117,9 +132,9 @@ def latency_minute(parsed: DataFrame, cap_ms: int | None = LAG_CAP_MS) -> DataFr
     return lag_percentiles(lag_histogram(ordinary, None)).union(lag_percentiles(lag_histogram(hot, None), narrow=False))
 
 
-def latency_hour(minute_histogram: DataFrame) -> DataFrame:
-    """True hourly p50, p95 and p99 from the capped minute histograms, never an average of percentiles."""
-    hourly = coarsen(minute_histogram, "t_min", HOUR, "t_hour", measures=["n"])
+def latency_hour(packed: DataFrame) -> DataFrame:
+    """True hourly p50, p95 and p99 from `packed` minute histograms, never an average of percentiles."""
+    hourly = coarsen(unpack_histograms(packed), "t_min", HOUR, "t_hour", measures=["n"])
     return lag_percentiles(hourly, ["t_hour", "ns", "lane"], (50, 95, 99))
 
 

@@ -72,7 +72,8 @@ def fact_events_hour_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_latency_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store per-minute lag histograms, and compute true hourly percentiles from them alone."""
-    return rollups.latency_hour(_stored(layers.LAG_HISTOGRAM, rollups.lag_histogram(events(spark, data_dir))))
+    histograms = rollups.pack_histograms(rollups.lag_histogram(events(spark, data_dir)))
+    return rollups.latency_hour(_stored(layers.LAG_HISTOGRAM, histograms))
 
 
 def approx_latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
     <table>/[lane=<lane>/]dt=<date>/[arrival_dt=<date>/]batch_id=<write>/part-*.parquet
 
+A table that is kept by key and not by time has `key_bucket=<hash>` in place of lanes and dates.
+
 Every write is staged first, and its folders are then renamed into place. A micro-batch has a fixed `batch_id`, so
 redoing it adds nothing twice. A rewrite notes which folders it replaces, so whoever opens the table next can finish
 a swap that was cut short. Replaced folders that an earlier run wrote are never deleted; they are kept in `_replaced`.
@@ -38,6 +40,7 @@ _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The id of a write: who made it, which of their writes it is, and perhaps the last minute in which its rows arrived.
 _BATCH_ID = re.compile(r"batch_id=(?P<writer>[^@]+)-(?P<number>\w+)(?:@(?P<last_arrival>-?\d+))?")
 _APPENDED, _MERGED = "appended", "merged"
+_KEY_BUCKET = "key_bucket"
 _LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 _swap_locks: dict[str, threading.Lock] = {}
@@ -75,7 +78,8 @@ class TableSpec:
     `dated_by` is the date, or the timestamp in UTC, that splits the table, and `arrived_by` a second one that splits
     each date. Each value of `lane_column` has its own folders. Rows that share a key become one, either by combining
     their `partials`, each a column with 'sum', 'min' or 'max', or through a `merge` function; if the `keys` are named,
-    a read merges only those that were appended to. A `restricted` table is stored apart and not offered to SQL.
+    a read merges only those that were appended to. `key_buckets` splits the table by a hash of its `keys`, and must
+    stay the same once it holds rows. A `restricted` table is stored apart and not offered to SQL.
     """
 
     name: str
@@ -88,6 +92,7 @@ class TableSpec:
     partials: tuple[tuple[str, str], ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     keys: tuple[str, ...] = ()
+    key_buckets: int | None = None
     restricted: bool = False
 
     @classmethod
@@ -110,7 +115,7 @@ class TableSpec:
     @property
     def partition_columns(self) -> list[str]:
         """The folder levels above `batch_id`."""
-        return [*filter(None, [self.lane_column]), *self.date_columns]
+        return [*filter(None, [self.lane_column, self.key_buckets and _KEY_BUCKET]), *self.date_columns]
 
     def with_dates(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, followed by the `date_columns`."""
@@ -218,16 +223,9 @@ class Table:
         """
         parts, spec = self._parts(scope), self.spec
         pending = _untidy(parts) if spec.merge or spec.partials else []
-        if spec.keys:
-            pending = [part for part in pending if not part.merged]
         rows = self._scan(list(set(parts) - set(pending)))
         if pending:
-            added = self._scan(pending)
-            if spec.keys:
-                changed = added.select(*spec.keys)
-                added = added.unionByName(rows.join(changed, list(spec.keys), "left_semi"))
-                rows = rows.join(changed, list(spec.keys), "left_anti").select(*added.columns)
-            rows = rows.unionByName(spec.with_dates(spec.merged(added)))
+            rows = self._merge(pending).unionByName(rows)
         return rows if with_dates else rows.drop(*spec.date_columns)
 
     def scan(self, scope: Scope = EVERYTHING, arrived_since: datetime | None = None) -> DataFrame:
@@ -302,6 +300,16 @@ class Table:
             raise ValueError(f"{self.spec.name} is stored in another layout, so it can only be replaced in full")
         return stored._list(scope)
 
+    def _merge(self, parts: list[_Part]) -> DataFrame:
+        """One row per key of `parts`. If the keys are named, settled rows take part only where theirs has changed."""
+        spec, keys = self.spec, list(self.spec.keys)
+        if not keys:
+            return spec.with_dates(spec.merged(self._scan(parts)))
+        settled = self._scan([part for part in parts if part.merged])
+        added = self._scan([part for part in parts if not part.merged])
+        unchanged, changed = (settled.join(added.select(keys), keys, how) for how in ("left_anti", "left_semi"))
+        return unchanged.select(added.columns).unionByName(spec.with_dates(spec.merged(added.unionByName(changed))))
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = StructType(list(self.spec.struct))
         for level in self.spec.date_columns:
@@ -324,7 +332,10 @@ class Table:
         kinds = {column.name: column.dataType.simpleString() for column in self.spec.struct}
         casts = (f"cast(`{name}` as {kind}) `{name}`" for name, kind in kinds.items())
         levels = self.spec.partition_columns
-        rows = deal_folders(self.spec.with_dates(rows.selectExpr(*casts)), levels)
+        rows = self.spec.with_dates(rows.selectExpr(*casts))
+        if self.spec.key_buckets:
+            rows = rows.withColumn(_KEY_BUCKET, F.pmod(F.xxhash64(*self.spec.keys), F.lit(self.spec.key_buckets)))
+        rows = deal_folders(rows, levels)
         if order := [*levels, *self.spec.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         stage = f"_staging/{uuid.uuid4().hex}"

@@ -45,7 +45,7 @@ def recomputed_modules(warehouse: Warehouse, period: Period) -> dict[TableSpec,
     for module, events in _enabled_modules(arrivals, lanes):
         contents[module.table] = module.build(events)
         if module.table is layers.LATENCY:
-            contents[layers.LAG_HISTOGRAM] = rollups.lag_histogram(events)
+            contents[layers.LAG_HISTOGRAM] = rollups.pack_histograms(rollups.lag_histogram(events))
     return contents
 
 
@@ -83,8 +83,9 @@ def _latency_additions(warehouse: Warehouse, parsed: DataFrame, batch: Batch | N
     if not histograms.is_empty() and (minutes := time_span(touched, "t_min")):
         stored = histograms.scan(Scope(*map(date_of, minutes)), arrived_since=minutes[0]).drop("dt")
         stored = look_up(time_range(stored, "t_min", *minutes), touched.distinct(), keys, "left_semi")
+        stored = rollups.unpack_histograms(stored)
         complete = merge_additive(stored if histograms.has(batch) else stored.unionByName(added), [*keys, "lag_ms"])
-    return {layers.LAG_HISTOGRAM: added, layers.LATENCY: rollups.lag_percentiles(complete)}
+    return {layers.LAG_HISTOGRAM: rollups.pack_histograms(added), layers.LATENCY: rollups.lag_percentiles(complete)}
 
 
 def _enabled_modules(parsed: DataFrame, lanes: Sequence[Lane]) -> Iterator[tuple[layers.FactModule, DataFrame]]:

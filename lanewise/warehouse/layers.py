@@ -98,8 +98,14 @@ SERVICE_LOGS = TableSpec(
     retention=HOUR_RETENTION,
     partials=(("logs", "sum"), ("bad", "sum")),
 )
-LAG_HISTOGRAM = additive_fact(
-    "state_lag_histogram_minute", "t_min timestamp, ns string, lane string, lag_ms bigint", LATENCY_RETENTION, "n"
+LAG_HISTOGRAM = TableSpec(
+    "state_lag_histogram_minute",
+    "t_min timestamp, ns string, lane string, lags array<struct<lag_ms: bigint, n: bigint>>",
+    sort_by=rollups.LATENCY_KEYS,
+    dated_by="t_min",
+    lane_column="lane",
+    retention=LATENCY_RETENTION,
+    merge=rollups.merge_histograms,
 )
 # A minute's percentiles are written again whenever it gains lags, so the row that covers the most is the newest.
 LATENCY = TableSpec(
@@ -151,6 +157,7 @@ DOCUMENTS = TableSpec(
     sort_by=("db", "ns", "event_id"),
     merge=cdc.newest_versions,
     keys=("db", "ns", "event_id"),
+    key_buckets=32,
 )
 # A pair of minutes is written again whenever either count grows, so the row with the greatest counts is the newest.
 DEPLOY_INCIDENTS = TableSpec(

@@ -259,3 +259,28 @@ def test_a_small_batch_of_changes_does_not_shuffle_the_settled_documents(spark,
     assert dict(rows_of(current, "event_id", "document")) == {"a": "v1", "b": "v2", "c": "v1", "d": "v2"}
     above_settled_scan = physical_plan(current).split("FileScan")[0]
     assert "LeftAnti" in above_settled_scan and "Exchange" not in above_settled_scan
+
+
+def test_compacting_documents_rewrites_only_the_buckets_that_changed(spark, warehouse):
+    def versions(minute, ids):
+        rows = [("db", "ns", str(number), at(minute), 0, 0, f"v{minute}") for number in ids]
+        return frame(spark, layers.DOCUMENTS.schema, rows)
+
+    table = warehouse.table(layers.DOCUMENTS).replace(versions(1, range(200)))
+    before = set(table.read().inputFiles())
+    current = table.append(versions(2, [7])).compact().read()
+    assert len(before) > 1 and len(before - set(current.inputFiles())) == 1
+    assert bag(current, "document") == {("v1",): 199, ("v2",): 1}
+
+
+def test_lag_histograms_are_stored_as_one_row_per_minute_and_add_up(spark, warehouse):
+    def histograms(*lags_ms):
+        rows = [event(ts_event=NOON - timedelta(milliseconds=lag), ts_ingest=NOON) for lag in lags_ms]
+        return rollups.pack_histograms(rollups.lag_histogram(frame(spark, "parsed_events", rows)))
+
+    table = warehouse.table(layers.LAG_HISTOGRAM).append(histograms(9, 5, 5, -1)).append(histograms(5, 30_000, 99_000))
+    added_up = [([{"lag_ms": 5, "n": 3}, {"lag_ms": 9, "n": 1}, {"lag_ms": 30_000, "n": 2}],)]
+    assert table.scan().count() == 2
+    assert rows_of(table.read(), "lags") == added_up
+    assert rows_of(table.compact().scan(), "lags") == added_up
+    assert rows_of(rollups.latency_hour(table.read()), "n", "p50_ms", "p99_ms") == [(6, 9, 30_000)]
