@@ -11,7 +11,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import map_texts, utf8
@@ -36,35 +36,28 @@ def simhash_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     id but not a fingerprint are judged apart. A row without id takes its class's id, which is null if no row there
     has one. Other columns are ignored, and an empty table gives an empty result.
     """
-    if shingle_words < 1 or not 0 <= max_distance <= _LARGEST_RADIUS:
-        raise ValueError(f"shingles need a word, and the distance must be from 0 to {_LARGEST_RADIUS}")
-    hashed = map_texts(lambda text: fingerprint(text, shingle_words), "long", "text")
-    rows = staged(docs.select("doc_id", hashed.alias("fingerprint")))
-    distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = link_classes(close_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
-
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = look_up(rooted, smallest, ["root"]).select("fingerprint", "component_id")
-    return look_up(rows, classes, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return _classes(docs, shingle_words, max_distance).drop("root")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of `docs` whose id is the smallest of a class of `simhash_classes`, with all their columns.
+    """One row of `docs` for each class of `simhash_classes`: that with the smallest id, with all its columns.
 
-    Of rows that share such an id, the one with the greatest text stays. Rows without id go.
+    Rows that share an id are judged apart; if they also share a class, the greatest text stays. Rows without id go.
     """
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    ids = simhash_classes(docs, shingle_words, max_distance).groupBy("doc_id").agg(leads, F.count("*").alias("n"))
+    classes, leads = _classes(docs, shingle_words, max_distance), F.col("doc_id") == F.col("component_id")
+    ids = classes.groupBy("doc_id").agg(F.bool_or(leads).alias("leads"), F.count("*").alias("n"))
     exceptions = staged(ids.where("NOT leads OR n > 1").select("doc_id", "leads"))
     plain = docs.where(F.col("doc_id").isNotNull()).join(exceptions.select("doc_id"), "doc_id", "left_anti")
     repeated_ids = exceptions.where("leads").select("doc_id")
     if repeated_ids.isEmpty():
         return plain.to(docs.schema)
     repeated = docs.select("doc_id", F.struct("*").alias("row")).join(repeated_ids, "doc_id", "left_semi")
-    once = repeated.groupBy("doc_id").agg(F.max_by("row", utf8("row.text")).alias("row"))
+    # A shared id does not tell which class a row is in, so those rows alone are fingerprinted again.
+    repeated, keys = repeated.select("*", _fingerprints("row.text", shingle_words)), ["doc_id", "fingerprint"]
+    leaders = classes.where(leads).select(*keys, "root").distinct().join(repeated_ids, "doc_id", "left_semi")
+    once = look_up(repeated, leaders, keys, "inner").groupBy("root").agg(F.max_by("row", utf8("row.text")).alias("row"))
     return once.select("row.*").unionByName(plain)
 
 
@@ -100,3 +93,21 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     ends = F.expr("variant ^ mask"), F.expr("variant ^ nearest")
     pairs = collisions.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
     return pairs.where(F.expr("bit_count(low ^ high)") <= max_distance)
+
+
+def _fingerprints(text: str, shingle_words: int) -> Column:
+    return map_texts(lambda raw: fingerprint(raw, shingle_words), "long", text).alias("fingerprint")
+
+
+def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The rows of `simhash_classes` with `root`, a fingerprint that names the class even where ids repeat."""
+    if shingle_words < 1 or not 0 <= max_distance <= _LARGEST_RADIUS:
+        raise ValueError(f"shingles need a word, and the distance must be from 0 to {_LARGEST_RADIUS}")
+    rows = staged(docs.select("doc_id", _fingerprints("text", shingle_words)))
+    distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = link_classes(close_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
+
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    classes = look_up(rooted, smallest, ["root"]).drop("first_id")
+    return look_up(rows, classes, ["fingerprint"]).select("doc_id", "fingerprint", "component_id", "root")

@@ -75,6 +75,12 @@ def test_odd_rows_and_a_crowd_of_copies(spark):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_every_class_keeps_a_row_where_different_texts_share_an_id(spark):
+    a, b, c = sorted(prose(seed, 50) for seed in range(3))
+    docs = frame(spark, "doc_id long, text string", [(1, c), (2, c), (2, a), (2, b), (2, f"{b} "), (3, a)])
+    assert sorted(rows_of(drop_near_copies(docs))) == [(1, c), (2, a), (2, f"{b} ")]
+
+
 def test_the_classes_of_the_documents_table(spark):
     folder = data_dir("sf0.001")
     texts = rows_of(plans.read_corpus_table(spark, folder, "documents"), "doc_id", "text")
