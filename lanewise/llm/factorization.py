@@ -51,7 +51,7 @@ def fit_machine(
     for _ in range(steps):
         rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
         batch = [examples[row] for row in rows]
-        terms, owners = np.concatenate(batch), np.repeat(np.arange(len(rows)), list(map(len, batch)))
+        terms, owners = np.concatenate(batch, dtype=np.intp), np.repeat(np.arange(len(rows)), list(map(len, batch)))
         sums = _sum_by(owners, factors.value[terms], len(rows))
         alone = weights.value[terms] - np.square(factors.value[terms]).sum(axis=1) / 2
         log_odds = bias.value + np.bincount(owners, alone, len(rows)) + np.square(sums).sum(axis=1) / 2

@@ -13,6 +13,7 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,17 +70,18 @@ def fit_toxicity(
     Null ids and null marks are ignored, an id with both marks counts as toxic, and copies of a text count once.
     Without examples of both kinds, the model gives every text the same score.
     """
+    if not 0 < max_terms <= np.iinfo(np.int16).max:
+        raise ValueError(f"a model has from 1 to {np.iinfo(np.int16).max} terms")
     marks = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     sample = marks.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_training_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(staged(sample)), "doc_id")
-    examples = staged(texts.select(map_texts(hashed_terms, "array<int>", "text").alias("terms"), "toxic").distinct())
+    texts = docs.select("doc_id", "text").join(F.broadcast(staged(sample)), "doc_id").drop("doc_id").distinct()
+    examples = staged(texts.select(map_texts(hashed_terms, "array<int>", "text").alias("terms"), "toxic"))
 
     slots = _telling_slots(examples, max_terms)
-    known = F.expr(f"filter(terms, slot -> slot IN ({', '.join(map(str, slots)) or 'NULL'}))")
-    table = examples.select(F.xxhash64("terms", "toxic").alias("key"), known.alias("terms"), "toxic").toArrow()
-    table = table.sort_by("key")
-    rows = [np.searchsorted(slots, terms) for terms in table["terms"].to_numpy()]
+    known = _term_numbers(slots, "terms").alias("terms")
+    table = examples.select(F.xxhash64("terms", "toxic").alias("key"), known, "toxic").toArrow().sort_by("key")
+    rows = table["terms"].to_numpy()
     return ToxicityModel(slots, fit_machine(rows, table["toxic"].to_numpy(), len(slots), rank, penalty, steps, seed))
 
 
@@ -100,7 +102,17 @@ def _stem_slots(words: list[str]) -> np.ndarray:
 
 def _known(slots: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The positions in `slots` of those `terms` that it holds."""
-    return np.intersect1d(slots, terms, assume_unique=True, return_indices=True)[1]
+    places = np.searchsorted(slots, terms)
+    return places[np.append(slots, -1)[places] == terms]
+
+
+def _term_numbers(slots: np.ndarray, column: str) -> Column:
+    """The `_known` terms of each row's array in `column`, in two bytes each."""
+
+    def number(rows: pa.Array) -> pa.Array:
+        return pa.array([_known(slots, row.values.to_numpy()).astype(np.int16) for row in rows], pa.list_(pa.int16()))
+
+    return F.arrow_udf(number, "array<short>")(column)
 
 
 def _telling_slots(examples: DataFrame, max_terms: int) -> np.ndarray:
