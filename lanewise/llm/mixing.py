@@ -1,58 +1,18 @@
 """Mixing sources to target weights by hierarchical token budgets.
 
-The corpus is a tree, such as domain, language, source. A node shares its budget among its children by their weights.
-What a child cannot supply goes to its siblings first, and moves up to an ancestor's siblings only when the whole
-subtree is used up. Each leaf then fills its budget with a prefix of its documents in seeded epochs.
+The corpus is a tree, such as domain, language, source, through which `budgets` hands the wanted tokens down. Each leaf
+then fills its budget with a prefix of its documents in seeded epochs.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from fractions import Fraction
-from itertools import accumulate, pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.llm.budgets import Mixture, leaf_budgets
 from lanewise.llm.ordering import total_before
 from lanewise.llm.staging import staged
-
-MAX_LEAVES = 200_000
-
-Path = tuple[str | None, ...]
-
-
-@dataclass(frozen=True)
-class Mixture:
-    """The wanted mix.
-
-    `levels` are the columns that form the tree, from the top. `weights` gives, per level, the weight of a value
-    against its siblings; `overrides` gives that of single nodes by their path; all others weigh 1. The budget is
-    `total_tokens`, or else `share` of the corpus's tokens. No leaf is read more than `max_epochs` times.
-    """
-
-    levels: Sequence[str] = ("domain", "lang", "source")
-    weights: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
-    overrides: Mapping[Path, float] = field(default_factory=dict)
-    total_tokens: int | None = None
-    share: float = 1.0
-    max_epochs: float = 1.0
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        weights = [weight for table in (*self.weights.values(), self.overrides) for weight in table.values()]
-        if min(*weights, self.total_tokens or 0, self.share, self.max_epochs) < 0:
-            raise ValueError("weights, budget and epochs cannot be negative")
-        if not self.levels or set(self.weights) - set(self.levels):
-            raise ValueError(f"weights are given for {sorted(self.weights)}, but the levels are {list(self.levels)}")
-
-    def weight(self, node: Path) -> Fraction:
-        """The weight of a node against its siblings."""
-        by_value = self.weights.get(self.levels[len(node) - 1], {})
-        return Fraction(str(self.overrides.get(node, by_value.get(node[-1], 1))))
+from lanewise.operators.skew import look_up
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -60,15 +20,13 @@ def word_count(text: Column | str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mix_sources(
-    docs: DataFrame, mixture: Mixture, tokens: Column | None = None, max_leaves: int = MAX_LEAVES
-) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """The rows of `docs`, each once for every `epoch` (from 0; added or replaced) in which it is chosen.
 
     Every epoch orders a leaf's documents by a hash of the seed, the epoch and `doc_id`. The leaf takes the shortest
     prefix of its epochs that reaches its budget, so it overshoots by less than one document. `tokens` is a row's
-    size, by default its `word_count`. Texts are never shuffled: only the plan, one row per leaf, is broadcast, and a
-    tree of over `max_leaves` leaves is refused.
+    size, by default its `word_count`. The plan has one row per leaf, and there can be any number of leaves. Texts
+    are shuffled only if Spark finds that plan too large to broadcast.
 
     A null in a level is a value of its own. Rows with null or no tokens cost nothing and go with the prefix, but a
     leaf without budget gives no row. Rows of a leaf with equal, or null, ids are taken or left together. An empty
@@ -76,66 +34,28 @@ def mix_sources(
     """
     leaf = F.array(*(F.col(level).cast("string") for level in mixture.levels)).alias("leaf")
     size = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
-    sizes = staged(docs.select(leaf, "doc_id", size.alias("tokens")))
-    supply = sizes.groupBy("leaf").agg(F.sum("tokens")).take(max_leaves + 1)
-    if len(supply) > max_leaves:
-        raise ValueError(f"the levels {list(mixture.levels)} form over {max_leaves} leaves; choose coarser ones")
-    plan = _plan(sizes, {tuple(path): total for path, total in supply}, mixture)
+    plan = _plan(staged(docs.select(leaf, "doc_id", size.alias("tokens"))), mixture)
 
-    rows = docs.drop("epoch").select(F.struct("*").alias("row"), leaf, "doc_id").join(F.broadcast(plan), "leaf")
+    rows = look_up(docs.drop("epoch").select(F.struct("*").alias("row"), leaf, "doc_id"), plan, ["leaf"], "inner")
     in_prefix = F.struct(_turn(mixture.seed).alias("turn"), "doc_id") <= F.col("last")
     n_epochs = F.col("full_epochs") + F.when(in_prefix, 1).otherwise(0)
     epochs = F.sequence(F.lit(0), (n_epochs - 1).cast("int"))
     return rows.where(n_epochs > 0).withColumn("epoch", F.explode(epochs)).select("row.*", "epoch")
 
 
-def leaf_budgets(supply: Mapping[Path, int], mixture: Mixture) -> dict[Path, int]:
-    """The tokens to take from each leaf, given those it holds. They add up to the budget, if the tree can supply it."""
-    children: dict[Path, set[Path]] = defaultdict(set)
-    capacity: dict[Path, int] = defaultdict(int)
-    for leaf, tokens in supply.items():
-        lineage = [leaf[:depth] for depth in range(len(leaf) + 1)]
-        usable = int(tokens * Fraction(str(mixture.max_epochs))) if all(map(mixture.weight, lineage[1:])) else 0
-        for parent, child in pairwise(lineage):
-            children[parent].add(child)
-            capacity[child] += usable
-
-    whole = int(sum(supply.values()) * Fraction(str(mixture.share)))
-    budgets = {(): whole if mixture.total_tokens is None else mixture.total_tokens}
-    for _ in mixture.levels:
-        shared = (_share_out(budget, children[node], capacity, mixture) for node, budget in budgets.items())
-        budgets = {child: tokens for family in shared for child, tokens in family.items()}
-    return {leaf: budgets.get(leaf, 0) for leaf in supply}
-
-
-def _share_out(budget: int, siblings: set[Path], capacity: Mapping[Path, int], mixture: Mixture) -> dict[Path, int]:
-    """Water-filling: siblings are served from the one that runs short first, and the rest share what it leaves."""
-    weights = {node: mixture.weight(node) for node in siblings if capacity[node]}
-    in_turn = sorted(weights, key=lambda node: (capacity[node] / weights[node], repr(node)))
-    budget_left, weight_left, shares = Fraction(budget), sum(weights.values()), []
-    for node in in_turn:
-        shares.append(min(capacity[node], budget_left * weights[node] / weight_left))
-        budget_left -= shares[-1]
-        weight_left -= weights[node]
-    # Rounding the running sum, not each share, loses no token.
-    marks = map(int, accumulate(shares, initial=0))
-    return {node: end - start for node, (start, end) in zip(in_turn, pairwise(marks))}
-
-
 def _turn(seed: int) -> Column:
     """A document's sort key in the epoch that its leaf reads only in part."""
     return F.xxhash64(F.lit(seed), "full_epochs", "doc_id")
 
 
-def _plan(sizes: DataFrame, supply: Mapping[Path, int], mixture: Mixture) -> DataFrame:
+def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Per leaf with a budget: its `full_epochs`, and the `last` document to take from the next epoch, if any."""
-    schema = pa.schema({"leaf": pa.list_(pa.string()), **dict.fromkeys(("number", "full_epochs", "rest"), pa.int64())})
-    epochs = {leaf: divmod(budget, supply[leaf]) for leaf, budget in leaf_budgets(supply, mixture).items() if budget}
-    rows = [dict(zip(schema.names, (leaf, number, *epochs[leaf]))) for number, leaf in enumerate(epochs)]
-    leaves = sizes.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-    queue = sizes.join(F.broadcast(leaves.where("rest > 0")), "leaf")
-    queue = queue.groupBy("number", "rest", _turn(mixture.seed).alias("turn"), "doc_id").agg(F.sum("tokens").alias("n"))
-    prefixes = total_before(queue, "number", ["turn", "doc_id"], F.col("n"), "before").where("before < rest")
-    ends = prefixes.groupBy("number").agg(F.max(F.struct("turn", "doc_id")).alias("last"))
-    return staged(leaves.join(ends, "number", "left").select("leaf", "full_epochs", "last"))
+    budgets = leaf_budgets(staged(sizes.groupBy("leaf").agg(F.sum("tokens").alias("tokens"))), mixture)
+    epochs = "leaf", "budget div tokens AS full_epochs", "budget % tokens AS rest"
+    leaves = staged(budgets.where("budget > 0").selectExpr(*epochs))
+
+    queue = look_up(sizes, leaves.where("rest > 0"), ["leaf"], "inner")
+    queue = queue.groupBy("leaf", "rest", _turn(mixture.seed).alias("turn"), "doc_id").agg(F.sum("tokens").alias("n"))
+    prefixes = total_before(queue, "leaf", ["turn", "doc_id"], F.col("n"), "before").where("before < rest")
+    ends = prefixes.groupBy("leaf").agg(F.max(F.struct("turn", "doc_id")).alias("last"))
+    return staged(leaves.join(ends, "leaf", "left").drop("rest"))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import utf8
+from lanewise.llm.budgets import Mixture
 from lanewise.llm.embedding_dedup import embedding_classes
 from lanewise.llm.html_text import extract_main_text
-from lanewise.llm.mixing import Mixture, mix_sources, word_count
+from lanewise.llm.mixing import mix_sources, word_count
 from lanewise.llm.packing import cut_pieces, place_pieces
 from lanewise.llm.quality import judge_quality
 from lanewise.llm.simhash import simhash_classes

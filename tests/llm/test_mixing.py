@@ -5,14 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
+from itertools import product
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lanewise.llm import plans
-from lanewise.llm.mixing import Mixture, leaf_budgets, mix_sources
+from lanewise.llm.budgets import Mixture, leaf_budgets, share_out
+from lanewise.llm.mixing import mix_sources
 from tests.llm.corpus import physical_plan, with_clashes
 from tests.support import bag, data_dir, frame, rows_of
 
@@ -20,6 +21,21 @@ A, B, C, D = ("web", "en", "a"), ("web", "en", "b"), ("web", "de", "c"), ("books
 EVEN = Mixture(total_tokens=800)
 
 
+def budgets_of(spark, supply, mixture):
+    leaves = frame(spark, "leaf array<string>, tokens long", [(list(leaf), n) for leaf, n in supply.items()])
+    return {tuple(leaf): budget for leaf, budget in rows_of(leaf_budgets(leaves, mixture), "leaf", "budget")}
+
+
+def exact_shares(tokens: int, siblings: dict[int, tuple[int, int]]) -> dict[int, Fraction]:
+    """For (weight, capacity) by node: serve one that runs short, and start over with the others."""
+    rate = Fraction(tokens, sum(weight for weight, _ in siblings.values()) or 1)
+    for node, (weight, capacity) in siblings.items():
+        if capacity <= rate * weight:
+            others = {other: sizes for other, sizes in siblings.items() if other != node}
+            return {node: capacity} | exact_shares(tokens - capacity, others)
+    return {node: rate * weight for node, (weight, _) in siblings.items()}
+
+
 @pytest.mark.parametrize(
     "supply, expected",
     [
@@ -30,25 +46,49 @@ EVEN = Mixture(total_tokens=800)
         ((10, 40, 50, 0), (10, 40, 50, 0)),
     ],
 )
-def test_a_shortage_goes_to_siblings_before_ancestors(supply, expected):
-    assert leaf_budgets(dict(zip((A, B, C, D), supply)), EVEN) == dict(zip((A, B, C, D), expected))
+def test_a_shortage_goes_to_siblings_before_ancestors(spark, supply, expected):
+    assert budgets_of(spark, dict(zip((A, B, C, D), supply)), EVEN) == dict(zip((A, B, C, D), expected))
 
 
-def test_weights_overrides_and_epochs():
+def test_weights_overrides_and_epochs(spark):
     mixture = replace(EVEN, weights={"domain": {"web": 3}, "lang": {"de": 0}}, overrides={A: 2}, max_epochs=2.5)
-    assert leaf_budgets({A: 100, B: 999, C: 999, D: 999}, mixture) == {A: 250, B: 350, C: 0, D: 200}
+    assert budgets_of(spark, {A: 100, B: 999, C: 999, D: 999}, mixture) == {A: 250, B: 350, C: 0, D: 200}
     with pytest.raises(ValueError):
         Mixture(weights={"lang": {"en": -1}})
 
 
-@settings(deadline=None)
-@given(st.dictionaries(st.tuples(*[st.sampled_from(["x", "y", None])] * 3), st.integers(0, 50)), st.integers(0, 900))
-def test_budgets_add_up_and_stay_within_supply(supply, total):
-    budgets = leaf_budgets(supply, Mixture(weights={"lang": {"x": 0.3}}, total_tokens=total, max_epochs=2))
+def test_thousands_of_families_share_exactly_and_to_within_a_token(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for parent in range(3000):
+        tokens, weights = draw.choice([(5, 2), (50, 9), (10**14, 10**9)])
+        nodes = range(10 * parent, 10 * parent + draw.randint(1, 9))
+        siblings = {node: (draw.randint(1, weights), draw.randint(0, tokens)) for node in nodes}
+        to_share = draw.randint(0, 4 * tokens)
+        rows += [(node, parent, to_share, *sizes) for node, sizes in siblings.items()]
+        expected.append(exact_shares(to_share, siblings))
+    families = frame(spark, "node long, parent long, to_share long, weight long, capacity long", rows)
+    budgets = dict(rows_of(share_out(families)))
+    for shares in expected:
+        assert sum(budgets[node] for node in shares) == sum(shares.values())
+        assert all(abs(budgets[node] - share) < 1 for node, share in shares.items())
+
+
+@pytest.mark.parametrize("total", [0, 7, 9001, 10**12])
+def test_budgets_add_up_and_stay_within_supply(spark, total):
+    draw = random.Random(total)
+    supply = {leaf: draw.randint(0, 50) for leaf in draw.sample(list(product([*"stuvwxy", None], repeat=3)), 250)}
+    mixture = Mixture(weights={"lang": {"x": 1 / 3, None: 5}}, total_tokens=total, max_epochs=2)
+    budgets = budgets_of(spark, supply, mixture)
     assert sum(budgets.values()) == min(total, 2 * sum(supply.values()))
     assert all(0 <= budgets[leaf] <= 2 * tokens for leaf, tokens in supply.items())
 
 
+def test_a_parent_with_a_quarter_of_a_million_sources(spark):
+    docs = spark.range(250_000).selectExpr("id AS doc_id", "id AS source")
+    mixed = mix_sources(docs, Mixture(levels=["source"], share=0.4), F.lit(1))
+    assert rows_of(mixed.agg(F.count("*"), F.count_distinct("source"))) == [(100_000, 100_000)]
+
+
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark):
     draw = random.Random(0)
     leaves = [A] * 8 + [B, C, D, (None, None, None)]
@@ -59,7 +99,7 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark):
     for _, *leaf, size in rows:
         supply[tuple(leaf)] += size
 
-    left, expected = leaf_budgets(supply, mixture), []
+    left, expected = budgets_of(spark, supply, mixture), []
     for epoch in range(4):
         in_order = docs.orderBy(F.xxhash64(F.lit(7), F.lit(epoch).cast("long"), "doc_id"))
         for doc_id, *leaf, size in rows_of(in_order):
@@ -79,8 +119,6 @@ def test_odd_rows_keep_their_columns(spark):
     expected = Counter((doc_id, epoch, "extra") for doc_id in (1, 1, None, 2) for epoch in (0, 1))
     assert bag(mix_sources(docs, twice), "doc_id", "epoch", "leaf") == expected
     assert mix_sources(docs.limit(0), twice).count() == 0
-    with pytest.raises(ValueError, match="over 2 leaves"):
-        mix_sources(docs, twice, max_leaves=2)
 
 
 def test_the_corpus_is_mixed_to_its_target_weights(spark):
