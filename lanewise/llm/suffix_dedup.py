@@ -36,9 +36,9 @@ BUCKET_SUFFIXES = 100_000
 SEGMENT_BYTES = 1 << 20
 
 # A row is a suffix that still has to be compared or, if its strings are null, a range that is known to repeat.
-_PLACE = ("doc_id", "checksum", "start", "end")
+_PLACE = ("owner", "checksum", "start", "end")
 _STRINGS = ("lead", "before", "after")
-_ROWS = "doc_id long, checksum long, start long, end long, lead binary, before binary, after binary"
+_ROWS = "owner long, checksum long, start long, end long, lead binary, before binary, after binary"
 # With each byte of UTF-8 read as one character: the tail of a character at the start, or the head of one at the end.
 _SPLIT_CHARACTER = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
 _BYTEWISE = "ISO-8859-1"
@@ -57,14 +57,13 @@ def remove_repeats(
     without the characters that a cut splits. Other columns are kept. `bucket_suffixes` and `segment_bytes` only bound
     a task's memory.
 
-    A null text counts as empty. Repeated rows are copies of each other, and each is returned. A row without
-    `doc_id` is returned uncut and is not compared. An empty table gives an empty result.
+    A null text counts as empty. Repeated rows are copies of each other, and each is returned. Rows that share a
+    `doc_id`, or have none, are compared and cut like any other. An empty table gives an empty result.
     """
     ranges = _repeated_ranges(docs, min_bytes, bucket_suffixes, segment_bytes)
-    by_text = ranges.groupBy("doc_id", "checksum").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.drop("spans", "kept", "kept_text")
-    rows = rows.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(utf8("text")).alias("checksum"))
-    rows = look_up(rows, staged(by_text), ["doc_id", "checksum"])
+    by_text = ranges.groupBy("owner", "checksum").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = docs.drop("spans", "kept", "kept_text").select(F.struct("*").alias("row"), *_text_keys())
+    rows = look_up(rows, staged(by_text), ["owner", "checksum"])
     rows = rows.withColumns({"spans": F.sort_array(F.coalesce("spans", F.array())), "bytes": utf8("row.text")})
 
     text = F.col("bytes")
@@ -82,6 +81,12 @@ def remove_repeats(
     return rows.select("row.*", "spans", "kept", "kept_text")
 
 
+def _text_keys() -> tuple[Column, Column]:
+    """Two hashes that name a row's text. The `owner` differs between copies and between texts that share an id."""
+    text = utf8("text")
+    return F.xxhash64(F.length(text), "doc_id", text).alias("owner"), F.xxhash64(text).alias("checksum")
+
+
 def _whole_characters(part: Column) -> Column:
     return F.encode(F.regexp_replace(F.decode(part, _BYTEWISE), _SPLIT_CHARACTER, ""), _BYTEWISE)
 
@@ -91,13 +96,13 @@ def _repeated_ranges(docs: DataFrame, window: int, bucket_suffixes: int, segment
     if window < 1:
         raise ValueError("a repeat must be at least one byte long")
     segments = _segments(docs, window, segment_bytes)
-    candidates = segments.join(_unique_leads(segments, window), ["doc_id", "offset"], "left")
+    candidates = segments.join(_unique_leads(segments, window), ["owner", "offset"], "left")
     passes = [staged(candidates.mapInArrow(partial(_cut_suffixes, window=window), _ROWS))]
     for near, far in (("after", "before"), ("before", "after")):
         suffixes = passes[-1].where(F.col("lead").isNotNull())
         n_buckets = max(suffixes.count() // bucket_suffixes + 1, docs.sparkSession.sparkContext.defaultParallelism)
         # Spark draws the splitters from a sample of the suffixes, once, so a retried task meets the same ones.
-        buckets = suffixes.repartitionByRange(n_buckets, "lead", near, "doc_id", "start")
+        buckets = suffixes.repartitionByRange(n_buckets, "lead", near, "owner", "start")
         passes.append(staged(buckets.mapInArrow(partial(_compare_bucket, window=window, near=near, far=far), _ROWS)))
     found = [rows.where(F.col("lead").isNull()).select(*_PLACE) for rows in passes]
     return _merge_ranges(reduce(DataFrame.union, found, _compare_directly(passes[-1], window)))
@@ -105,10 +110,9 @@ def _repeated_ranges(docs: DataFrame, window: int, bucket_suffixes: int, segment
 
 def _segments(docs: DataFrame, window: int, segment_bytes: int) -> DataFrame:
     """The texts in pieces of bounded size, which overlap so that each window lies in exactly one."""
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
+    texts = docs.select(*_text_keys(), utf8("text").alias("text")).where(F.length("text") >= window)
     offsets = F.sequence(F.lit(0), F.length("text") - window, F.lit(segment_bytes))
-    pieces = texts.withColumn("checksum", F.xxhash64("text")).withColumn("offset", F.explode(offsets))
+    pieces = texts.withColumn("offset", F.explode(offsets))
     return pieces.withColumn("text", F.substring("text", F.col("offset") + 1, F.lit(segment_bytes + window - 1)))
 
 
@@ -120,13 +124,13 @@ def _anchored(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple[
 
 def _unique_leads(segments: DataFrame, window: int) -> DataFrame:
     """Per segment, the hashes of its leads that occur nowhere else."""
-    keys = ["doc_id", "offset"]
+    keys = ["owner", "offset"]
 
     def list_leads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, anchors in _anchored(batches, window):
             yield rows.select(keys).take(anchors.text).append_column("lead", pa.array(anchors.lead_hash))
 
-    leads = segments.drop("checksum").mapInArrow(list_leads, "doc_id long, offset int, lead long")
+    leads = segments.drop("checksum").mapInArrow(list_leads, "owner long, offset int, lead long")
     counted = leads.groupBy("lead").agg(*(F.min(key).alias(key) for key in keys), F.count("*").alias("n"))
     return staged(counted.where("n = 1").groupBy(keys).agg(F.collect_list("lead").alias("unique_leads")))
 
@@ -163,7 +167,7 @@ def _places(segments: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
     """The anchors' ranges, counted from the start of their documents."""
     sizes = lengths(segments["text"])
     shift = (segments["offset"].to_numpy() - (np.cumsum(sizes) - sizes))[anchors.text]
-    owners = segments.select(["doc_id", "checksum"]).take(anchors.text)
+    owners = segments.select(["owner", "checksum"]).take(anchors.text)
     return pa.record_batch([*owners.columns, anchors.start + shift, anchors.end + shift], list(_PLACE))
 
 
@@ -208,7 +212,7 @@ def _narrow(rows: pa.Table, sizes: dict[str, np.ndarray]) -> pa.RecordBatch:
     """The places of the suffixes with their two sides cut to `sizes`, leaving out those whose sizes are negative."""
     start = rows["start"].to_numpy() + lengths(rows["before"]) - sizes["before"]
     end = rows["end"].to_numpy() - lengths(rows["after"]) + sizes["after"]
-    places = pa.record_batch([rows["doc_id"].to_numpy(), rows["checksum"].to_numpy(), start, end], list(_PLACE))
+    places = pa.record_batch([rows["owner"].to_numpy(), rows["checksum"].to_numpy(), start, end], list(_PLACE))
     return places.filter(sizes["after"] >= 0)
 
 
@@ -230,13 +234,13 @@ def _compare_directly(rows: DataFrame, window: int) -> DataFrame:
     equal = Window.partitionBy("lead", F.substring("after", 1, F.col("reach")), F.substring("before", 1, rest))
     start = F.col("start") + F.length("before") - rest
     repeated = windows.withColumn("n", F.count("*").over(equal)).where("n > 1")
-    return repeated.select("doc_id", "checksum", start.alias("start"), (start + window).alias("end"))
+    return repeated.select("owner", "checksum", start.alias("start"), (start + window).alias("end"))
 
 
 def _merge_ranges(ranges: DataFrame) -> DataFrame:
     """Ranges of one text that overlap or touch, as one."""
-    in_order = Window.partitionBy("doc_id", "checksum").orderBy("start", "end")
+    in_order = Window.partitionBy("owner", "checksum").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps = ranges.distinct().withColumn("after_gap", F.col("start") > reached)
     runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order))
-    return runs.groupBy("doc_id", "checksum", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy("owner", "checksum", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))

@@ -106,16 +106,26 @@ def test_a_passage_in_most_documents_and_a_very_long_text(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "abcdefgh"), (1, "abcdefgh"), (1, "12345678"), (None, "12345678"), (2, "zabcdefz")]
+    rows += [(None, "y345678y"), (None, "no repeat"), (1, "nor is this")]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "spans kept row checksum offset start")
     assert bag(remove_repeats(docs, 6), "doc_id", "kept", "checksum") == {
-        (1, b"", "extra"): 2,
-        (1, b"12345678", "extra"): 1,
-        (None, b"12345678", "extra"): 1,
+        (1, b"", "extra"): 3,
+        (1, b"nor is this", "extra"): 1,
+        (None, b"", "extra"): 1,
+        (None, b"yy", "extra"): 1,
+        (None, b"no repeat", "extra"): 1,
         (2, b"zz", "extra"): 1,
     }
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_ids_of_any_type_that_a_third_of_the_rows_share(spark):
+    texts = [f"{prose(n, 40)} {prose(1000 + n % 70, 40)}" for n in range(120)]
+    ids = [[None, "unknown", f"page-{n}"][n % 3] for n in range(120)]
+    result = remove_repeats(frame(spark, "doc_id string, text string", zip(ids, texts)))
+    assert bag(result, "doc_id", "kept") == Counter(zip(ids, (kept for _, kept in brute_force(texts, 200))))
+
+
 def test_the_report_on_the_documents_table(spark):
     folder = data_dir("sf0.001")
     ids, texts = zip(*rows_of(plans.read_corpus_table(spark, folder, "documents"), "doc_id", "text"))
