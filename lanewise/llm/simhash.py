@@ -44,20 +44,23 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of `docs` for each class of `simhash_classes`: that with the smallest id, with all its columns.
 
-    Rows that share an id are judged apart; if they also share a class, the greatest text stays. Rows without id go.
+    Rows that share an id are judged apart; if they also share a class, the greatest text stays. A row without id can
+    stay only in a class where no row has one, so every class keeps a row.
     """
-    classes, leads = _classes(docs, shingle_words, max_distance), F.col("doc_id") == F.col("component_id")
+    classes, leads = _classes(docs, shingle_words, max_distance), F.expr("doc_id <=> component_id")
     ids = classes.groupBy("doc_id").agg(F.bool_or(leads).alias("leads"), F.count("*").alias("n"))
-    exceptions = staged(ids.where("NOT leads OR n > 1").select("doc_id", "leads"))
+    exceptions = staged(ids.where("NOT leads OR n > 1 OR doc_id IS NULL").select("doc_id", "leads"))
     plain = docs.where(F.col("doc_id").isNotNull()).join(exceptions.select("doc_id"), "doc_id", "left_anti")
-    repeated_ids = exceptions.where("leads").select("doc_id")
-    if repeated_ids.isEmpty():
+    # Inside a struct, a null id joins like any other.
+    any_id = F.struct("doc_id").alias("id")
+    unclear_ids = exceptions.where("leads").select(any_id)
+    if unclear_ids.isEmpty():
         return plain.to(docs.schema)
-    repeated = docs.select("doc_id", F.struct("*").alias("row")).join(repeated_ids, "doc_id", "left_semi")
-    # A shared id does not tell which class a row is in, so those rows alone are fingerprinted again.
-    repeated, keys = repeated.select("*", _fingerprints("row.text", shingle_words)), ["doc_id", "fingerprint"]
-    leaders = classes.where(leads).select(*keys, "root").distinct().join(repeated_ids, "doc_id", "left_semi")
-    once = look_up(repeated, leaders, keys, "inner").groupBy("root").agg(F.max_by("row", utf8("row.text")).alias("row"))
+    unclear = docs.select(any_id, F.struct("*").alias("row")).join(unclear_ids, "id", "left_semi")
+    # A shared or missing id does not tell which class a row is in, so those rows alone are fingerprinted again.
+    unclear, keys = unclear.select("*", _fingerprints("row.text", shingle_words)), ["id", "fingerprint"]
+    leaders = classes.where(leads).select(any_id, "fingerprint", "root").distinct().join(unclear_ids, "id", "left_semi")
+    once = look_up(unclear, leaders, keys, "inner").groupBy("root").agg(F.max_by("row", utf8("row.text")).alias("row"))
     return once.select("row.*").unionByName(plain)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from lanewise.llm.staging import staged
 from tests.llm.corpus import prose, with_clashes
-from tests.support import data_dir, frame, rows_of
+from tests.support import bag, data_dir, frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE = prose(999, 60)
@@ -36,12 +38,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, planted):
     harmless, distinct, cut, mixed = (dict(rows_of(result, "doc_id", "text")) for result in results[1:-1])
 
     assert set(harmless) == {n for n in texts if n % 4 or n >= 200} | {None}
-    assert set(distinct) == set(harmless) - {200, 201, None} and results[2].count() == len(distinct)
+    assert set(distinct) == set(harmless) - {200, 201} and results[2].count() == len(distinct)
     shortened = {203: f"{prose(203, 30)} ", 204: f"{prose(204, 30)} "}
     assert cut == {n: text for n, text in distinct.items() if n != 205} | shortened
     assert results[3].where("NOT n_chars <=> length(text) OR kept != 'extra'").isEmpty()
     assert mixed.items() < cut.items() and 0.75 < len(mixed) / len(cut) < 0.9
-    assert sorted(rows_of(results[-1], "doc_id")) == sorted(zip(mixed))
+    assert bag(results[-1], "doc_id") == Counter(zip(mixed))
 
 
 def test_an_empty_table_passes_through_every_stage(spark, planted):

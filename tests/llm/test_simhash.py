@@ -71,7 +71,7 @@ def test_odd_rows_and_a_crowd_of_copies(spark):
     assert bag(simhash_classes(docs), "doc_id", "component_id") == expected | {(100 + n, 100): 1 for n in range(500)}
     survivors = drop_near_copies(docs)
     assert survivors.columns == docs.columns
-    assert sorted(rows_of(survivors, "doc_id", "root")) == [(3, "extra"), (7, "extra"), (100, "extra")]
+    assert bag(survivors, "doc_id", "root") == {(doc_id, "extra"): 1 for doc_id in (3, 7, 100, None)}
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
@@ -81,6 +81,12 @@ def test_every_class_keeps_a_row_where_different_texts_share_an_id(spark):
     assert sorted(rows_of(drop_near_copies(docs))) == [(1, c), (2, a), (2, f"{b} ")]
 
 
+def test_a_class_without_any_id_keeps_one_row(spark):
+    a, b, c = (prose(seed, 50) for seed in range(3))
+    docs = frame(spark, "doc_id long, text string", [(None, a), (None, f"{a} "), (None, b), (None, f"{c} "), (1, c)])
+    assert bag(drop_near_copies(docs)) == {(None, f"{a} "): 1, (None, b): 1, (1, c): 1}
+
+
 def test_the_classes_of_the_documents_table(spark):
     folder = data_dir("sf0.001")
     texts = rows_of(plans.read_corpus_table(spark, folder, "documents"), "doc_id", "text")
