@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash class, the one with the smallest id. Rows without id go."""
+    """Keep one row of each SimHash class, the one with the smallest id; a missing id comes last."""
     return drop_near_copies(docs)
 
 
