@@ -41,7 +41,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, planted):
     assert set(distinct) == set(harmless) - {200, 201} and results[2].count() == len(distinct)
     shortened = {203: f"{prose(203, 30)} ", 204: f"{prose(204, 30)} "}
     assert cut == {n: text for n, text in distinct.items() if n != 205} | shortened
-    assert results[3].where("NOT n_chars <=> length(text) OR kept != 'extra'").isEmpty()
+    # The row without id came without a count, and an uncut row stays as it is.
+    assert rows_of(results[3].where("NOT n_chars <=> length(text)"), "doc_id", "n_chars") == [(None, None)]
+    assert results[3].where("kept != 'extra'").isEmpty()
     assert mixed.items() < cut.items() and 0.75 < len(mixed) / len(cut) < 0.9
     assert bag(results[-1], "doc_id") == Counter(zip(mixed))
 
