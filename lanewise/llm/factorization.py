@@ -15,6 +15,10 @@ _BATCH_ROWS = 256
 _WEIGHT_RATE = 1.0
 _FACTOR_RATE = 0.1
 _FIRST_FACTOR_SCALE = 0.02
+_FIRST_SQUARES = 1e-4
+_SMALL_ERROR = 0.05
+# A set moves all its terms the same way. Beyond so many terms their sum would overshoot, so the move is damped.
+_UNDAMPED_WEIGHTS, _UNDAMPED_FACTORS = 256, 32
 
 
 @dataclass(frozen=True)
@@ -37,51 +41,106 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimise the summed log loss plus `penalty` times the parameters' absolute values, by proximal AdaGrad.
 
-    The penalty leaves most terms at exactly zero, so a long text does not gather a score from noise. Without
-    examples of both labels, the result is a constant: the smoothed share of label 1, or 0.1 without any example.
+    The penalty leaves most terms at exactly zero, so a long text does not gather a score from noise. Such a term
+    still gets its gradient and can come back at any step. A large set moves each of its terms less than a small one.
+
+    `examples` is read a batch at a time. Without examples of both labels, the result is a constant: the smoothed share
+    of label 1, or 0.1 without any example.
     """
     share = (labels.sum() + 0.1) / (len(labels) + 1)
     random = np.random.default_rng(seed)
-    bias = _Parameter(np.log([share / (1 - share)]), _WEIGHT_RATE)
-    weights = _Parameter(np.zeros(n_terms), _WEIGHT_RATE)
+    bias, bias_squares = np.log(share / (1 - share)), _FIRST_SQUARES
     if not 0 < labels.sum() < len(labels):
-        return FactorizationMachine(float(bias.value[0]), np.zeros(n_terms), np.zeros((n_terms, rank)))
-    factors = _Parameter(random.normal(0, _FIRST_FACTOR_SCALE, (n_terms, rank)), _FACTOR_RATE)
+        return FactorizationMachine(float(bias), np.zeros(n_terms), np.zeros((n_terms, rank)))
+    table = _Table(n_terms, rank, penalty / len(labels), random)
 
-    for _ in range(steps):
+    for step in range(steps):
         rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
         batch = [examples[row] for row in rows]
-        terms, owners = np.concatenate(batch, dtype=np.intp), np.repeat(np.arange(len(rows)), list(map(len, batch)))
-        sums = _sum_by(owners, factors.value[terms], len(rows))
-        alone = weights.value[terms] - np.square(factors.value[terms]).sum(axis=1) / 2
-        log_odds = bias.value + np.bincount(owners, alone, len(rows)) + np.square(sums).sum(axis=1) / 2
-        errors = (_sigmoid(log_odds) - labels[rows]) / len(rows)
-        partners = sums[owners] - factors.value[terms]
-        bias.step(errors.sum(), 0)
-        weights.step(np.bincount(terms, errors[owners], n_terms), penalty / len(labels))
-        factors.step(_sum_by(terms, errors[owners, None] * partners, n_terms), penalty / len(labels))
-    return FactorizationMachine(float(bias.value[0]), weights.value, factors.value)
-
-
-class _Parameter:
-    """An array that is being learned, with a step size of its own for every element."""
-
-    def __init__(self, value: np.ndarray, rate: float) -> None:
-        self.value = value
-        self._rate = rate
-        self._squares = np.full_like(self.value, 1e-4)
-
-    def step(self, gradient: np.ndarray, penalty: float) -> None:
-        self._squares += np.square(gradient)
-        sizes = self._rate / np.sqrt(self._squares)
-        moved = self.value - sizes * gradient
-        self.value = np.sign(moved) * np.maximum(np.abs(moved) - sizes * penalty, 0)
-
-
-def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    width = rows.shape[1]
-    cells = groups[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), n_groups * width).reshape(n_groups, width)
+        log_odds, sums = table.evaluate(batch, step)
+        errors = _sigmoid(bias + log_odds) - labels[rows]
+        bias_squares += errors.mean() ** 2
+        bias -= _WEIGHT_RATE * errors.mean() / np.sqrt(bias_squares)
+        # A small error is applied less often and that much more strongly, which leaves the expected gradient as it is.
+        chances = np.minimum(np.abs(errors) / _SMALL_ERROR, 1)
+        if len(drawn := np.flatnonzero(random.random(len(rows)) < chances)):
+            table.learn([batch[at] for at in drawn], errors[drawn] / chances[drawn] / len(rows), sums[drawn], step)
+    values = table.settle(steps)
+    return FactorizationMachine(float(bias), values[:, 0], values[:, 1:])
+
+
+class _Table:
+    """Per term a weight and then its factors, with a step size of its own for every element.
+
+    A term pays the penalty of past steps when it is next read, so a step costs time by its batch, not by the table.
+    """
+
+    def __init__(self, n_terms: int, rank: int, penalty: float, random: np.random.Generator) -> None:
+        self._penalty, self._random = penalty, random
+        self._rates = np.array([_WEIGHT_RATE] + [_FACTOR_RATE] * rank, np.float32)
+        self._values = np.zeros((n_terms, 1 + rank), np.float32)
+        self._step_sizes = np.tile(self._rates / _FIRST_SQUARES**0.5, (n_terms, 1))
+        self._steps_paid = np.zeros(n_terms, np.int32)
+        self._nonzero = np.zeros(n_terms, bool)
+        self._places = np.zeros(n_terms, np.int32)
+
+    def evaluate(self, batch: list[np.ndarray], step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per set: its log-odds without the bias, and the sum of its factors."""
+        held = np.concatenate(batch, dtype=np.intp)
+        counting = np.flatnonzero(self._nonzero[held])
+        bounds = np.searchsorted(counting, np.cumsum([0, *map(len, batch)]))
+        terms, places = self._distinct(held[counting])
+        values, _ = self._read(terms, step)
+        squares = np.einsum("ij,ij->i", values[:, 1:], values[:, 1:])
+        self._nonzero[terms] = (squares > 0) | (values[:, 0] != 0)
+        values[:, 0] -= squares / 2
+        sums, filled = np.zeros((len(batch), values.shape[1])), np.diff(bounds) > 0
+        sums[filled] = np.add.reduceat(values.take(places, axis=0), bounds[:-1][filled])
+        return sums[:, 0] + np.square(sums[:, 1:]).sum(axis=1) / 2, sums[:, 1:]
+
+    def learn(self, batch: list[np.ndarray], errors: np.ndarray, sums: np.ndarray, step: int) -> None:
+        """Move all terms of the sets against the sets' `errors`, given the `sums` of their factors."""
+        counts = np.array(list(map(len, batch)))
+        terms, places = self._distinct(np.concatenate(batch, dtype=np.intp))
+        values, sizes = self._read(terms, step)
+
+        def per_term(per_set: np.ndarray) -> np.ndarray:
+            return np.bincount(places, np.repeat(per_set, counts), len(terms)).astype(np.float32)
+
+        errors = errors / np.maximum(counts / _UNDAMPED_WEIGHTS, 1)
+        damping = 1 / np.maximum(counts / _UNDAMPED_FACTORS, 1)
+        damped = errors * damping
+        gradient = np.column_stack([per_term(errors), *map(per_term, damped * sums.T)])
+        gradient[:, 1:] -= per_term(damped)[:, None] * values[:, 1:]
+        new = np.flatnonzero(self._steps_paid[terms] == 0)
+        first_factors = self._random.normal(0, _FIRST_FACTOR_SCALE, (len(new), sums.shape[1]))
+        values[new, 1:] = first_factors * np.minimum(per_term(damping)[new, None], 1)
+        sizes /= np.sqrt(1 + np.square(gradient * sizes / self._rates))
+        self._values[terms] = _shrink(values - sizes * gradient, sizes * self._penalty)
+        self._step_sizes[terms], self._steps_paid[terms], self._nonzero[terms] = sizes, step + 1, True
+
+    def settle(self, steps: int) -> np.ndarray:
+        """All values after `steps` steps."""
+        for terms in np.array_split(np.arange(len(self._values)), 64):
+            self._values[terms], self._steps_paid[terms] = self._read(terms, steps)[0], steps
+        return self._values
+
+    def _read(self, terms: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self._step_sizes.take(terms, axis=0)
+        owed = ((step - self._steps_paid[terms]) * self._penalty).astype(np.float32)
+        return _shrink(self._values.take(terms, axis=0), sizes * owed[:, None]), sizes
+
+    def _distinct(self, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms of `held`, and the place of each occurrence among them, without a sort."""
+        order = np.arange(len(held), dtype=np.int32)
+        self._places[held] = order
+        terms = held[self._places[held] == order]
+        self._places[terms] = order[: len(terms)]
+        return terms, self._places[held].astype(np.intp)
+
+
+def _shrink(values: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    return values - np.minimum(np.maximum(values, -amounts), amounts)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

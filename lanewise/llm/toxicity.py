@@ -9,11 +9,13 @@ Terms are words and their stems, so what is learned about a word carries over to
 from __future__ import annotations
 
 import re
+import tempfile
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,17 @@ from lanewise.llm.staging import staged
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 2048
 MIN_STEM_LENGTH, MAX_STEM_LENGTH = 4, 8
 
 _WORD = re.compile(r"\w+")
-_SLOT_BITS = 30
+_SLOT_BITS = 20
 # A stem's hash is a polynomial in its code points; these are the powers of the 64-bit golden ratio.
 _STEM_FACTORS = np.cumprod(np.full(MAX_STEM_LENGTH, 0x9E3779B97F4A7C15, np.uint64))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash `slots` that the `machine` knows, ascending; a slot's position is its term number there."""
+    """The hash `slots` whose parameters are not all zero, ascending; a slot's position is its term in the `machine`."""
 
     slots: np.ndarray
     machine: FactorizationMachine
@@ -56,7 +57,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
     rank: int = 8,
     penalty: float = 0.3,
     steps: int = 1500,
@@ -64,25 +64,26 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the `text` of `docs` whose `doc_id` has a `toxic` mark, 0 or 1, in `labels`.
 
-    At most `max_training_rows` labelled documents are used, a seeded sample. Spark hashes their terms and keeps the
-    `max_terms` slots that depend most on the label; the machine, with `rank` factors per slot, is fitted to those.
+    At most `max_training_rows` labelled documents are used, a seeded sample. Spark hashes their terms into a table
+    of 2^20 slots, each with a weight and `rank` factors. Every term takes part, since one that says nothing alone can
+    still matter in a pair.
 
     Null ids and null marks are ignored, an id with both marks counts as toxic, and copies of a text count once.
     Without examples of both kinds, the model gives every text the same score.
     """
-    if not 0 < max_terms <= np.iinfo(np.int16).max:
-        raise ValueError(f"a model has from 1 to {np.iinfo(np.int16).max} terms")
     marks = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     sample = marks.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_training_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(staged(sample)), "doc_id").drop("doc_id").distinct()
-    examples = staged(texts.select(map_texts(hashed_terms, "array<int>", "text").alias("terms"), "toxic"))
+    terms = map_texts(lambda raw: hashed_terms(raw).tobytes(), "binary", "text")
 
-    slots = _telling_slots(examples, max_terms)
-    known = _term_numbers(slots, "terms").alias("terms")
-    table = examples.select(F.xxhash64("terms", "toxic").alias("key"), known, "toxic").toArrow().sort_by("key")
-    rows = table["terms"].to_numpy()
-    return ToxicityModel(slots, fit_machine(rows, table["toxic"].to_numpy(), len(slots), rank, penalty, steps, seed))
+    with tempfile.TemporaryFile() as file:
+        examples = _Examples(staged(texts.select(terms.alias("terms"), "toxic")), file)
+        fitted = fit_machine(examples, examples.labels, 1 << _SLOT_BITS, rank, penalty, steps, seed)
+    # A slot of zeros adds nothing to any score, so it need not be sent to the tasks.
+    slots = np.flatnonzero((fitted.weights != 0) | fitted.factors.any(axis=1)).astype(np.int32)
+    weights, factors = fitted.weights[slots].astype(float), fitted.factors[slots].astype(float)
+    return ToxicityModel(slots, FactorizationMachine(fitted.bias, weights, factors))
 
 
 def hashed_terms(text: bytes) -> np.ndarray:
@@ -103,24 +104,23 @@ def _stem_slots(words: list[str]) -> np.ndarray:
 def _known(slots: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The positions in `slots` of those `terms` that it holds."""
     places = np.searchsorted(slots, terms)
-    return places[np.append(slots, -1)[places] == terms]
+    inside = places < len(slots)
+    return places[inside][slots[places[inside]] == terms[inside]]
 
 
-def _term_numbers(slots: np.ndarray, column: str) -> Column:
-    """The `_known` terms of each row's array in `column`, in two bytes each."""
+class _Examples(Sequence):
+    """The term sets and `labels` of some rows, in a fixed order. The terms, which can be many, stay in `file`."""
 
-    def number(rows: pa.Array) -> pa.Array:
-        return pa.array([_known(slots, row.values.to_numpy()).astype(np.int16) for row in rows], pa.list_(pa.int16()))
+    def __init__(self, rows: DataFrame, file: BinaryIO) -> None:
+        keyed = rows.select(F.xxhash64("terms", "toxic"), "toxic", "terms").toLocalIterator()
+        self._file = file
+        self._index = sorted((key, toxic, file.tell(), file.write(terms)) for key, toxic, terms in keyed)
+        self.labels = np.array([toxic for _, toxic, _, _ in self._index])
 
-    return F.arrow_udf(number, "array<short>")(column)
+    def __len__(self) -> int:
+        return len(self._index)
 
-
-def _telling_slots(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The slots of two or more examples with the highest chi-squared against the label, ascending."""
-    total, share = examples.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
-    occurrences = examples.select(F.explode("terms").alias("slot"), "toxic")
-    counts = occurrences.groupBy("slot").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n > 1")
-    n = F.col("n")
-    dependence = F.pow(F.col("toxic") - n * share, 2) / (n * (1 - n / (total + 1)))
-    best = counts.orderBy(dependence.desc(), "slot").select("slot").take(max_terms)
-    return np.array(sorted(row.slot for row in best), np.int32)
+    def __getitem__(self, row: int) -> np.ndarray:
+        _, _, start, size = self._index[row]
+        self._file.seek(start)
+        return np.frombuffer(self._file.read(size), np.int32)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from lanewise.llm import plans
 from lanewise.llm.factorization import FactorizationMachine
-from lanewise.llm.toxicity import fit_toxicity, score_toxicity
+from lanewise.llm.toxicity import fit_toxicity, hashed_terms, score_toxicity
 from tests.llm.corpus import documents, physical_plan, prose, with_clashes
 from tests.support import data_dir, frame, rows_of
 
@@ -50,6 +51,19 @@ def test_pairs_are_learned_where_single_weights_fail(spark, paired):
     assert held_out_accuracy(rank=0) < 0.7
 
 
+def test_pairs_are_learned_among_many_terms_and_found_in_long_texts(spark):
+    cases, n_labelled = list(PAIRS.items()) * 800, 3000
+    lengths = [40] * (len(cases) - 100) + [2000] * 100
+    texts = [f"{group} {prose(n, lengths[n])} {word}" for n, ((group, word), _) in enumerate(cases)]
+    uses = Counter(slot for text in texts[:n_labelled] for slot in hashed_terms(text.encode()).tolist())
+    assert sum(n > 1 for n in uses.values()) > 20_000
+
+    docs, marks = documents(spark, texts), [(n, toxic) for n, (_, toxic) in enumerate(cases)]
+    model = fit_toxicity(docs, labels(spark, marks[:n_labelled]))
+    predicted = dict(rows_of(score_toxicity(docs, model), "doc_id", "predicted"))
+    assert np.mean([predicted[doc_id] == toxic for doc_id, toxic in marks[n_labelled:]]) > 0.98
+
+
 def test_an_unseen_form_of_a_known_word_is_recognised(spark):
     # The forms of "grümbl" stand in for an insult.
     endings = ["er", "ers", "ing", "ed"]
