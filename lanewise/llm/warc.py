@@ -34,13 +34,15 @@ from lanewise.operators.skew import look_up
 
 ARCHIVE_BYTES = 64 << 20
 DICTIONARY_BYTES = 110 << 10
-SAMPLE_RECORDS = 2000
-MAX_SAMPLE_PAYLOAD_BYTES = 64 << 10
+SAMPLE_BYTES = 32 << 20
 EXTENSION = ".warc.zst"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_MARKS = "%/:?#[]@!$&'()*+,;="
 _MIN_TRAINING_SAMPLES = 32
+_PIECE_BYTES = 64 << 10
+# The most that the headers of a response take, apart from its URL.
+_HEADER_BYTES = 512
 _RECORDS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -68,8 +70,8 @@ def write_archives(
     """Write a record per row of `pages` (page_id, url, html) into archives of about `archive_bytes` in a new `folder`.
 
     Of equal payloads of at least `min_revisit_bytes`, the page with the largest id is stored as a response, and the
-    others as revisits that refer to it. The dictionary is trained on the records of at most `SAMPLE_RECORDS` distinct
-    payloads of up to `MAX_SAMPLE_PAYLOAD_BYTES`. Records are dated `captured`, by default now.
+    others as revisits that refer to it. The dictionary is trained on at most `SAMPLE_BYTES` of records, drawn evenly
+    from the distinct payloads of all sizes. Records are dated `captured`, by default now.
 
     Null HTML is an empty payload. Characters that a URI may not hold are percent-encoded, and a null or empty URL
     becomes 'about:blank'. Repeated rows are each written, alike. A row without id is always a response that nothing
@@ -100,15 +102,33 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_dictionary(rows: DataFrame, payloads: DataFrame, date: str, level: int) -> bytes:
-    small = payloads.where(F.col("size") <= MAX_SAMPLE_PAYLOAD_BYTES).select("content", "original.page_id")
-    chosen = F.broadcast(small.orderBy("content").limit(SAMPLE_RECORDS))
-    sample = rows.join(chosen, ["content", "page_id"], "left_semi").dropDuplicates(["content"]).toArrow()
-    records = [_info_record(date, 0), *(_page_record(page, date) for page in sample.sort_by("content").to_pylist())]
+    records = [_info_record(date, 0), *(_page_record(piece, date) for piece in _sample_pieces(rows, payloads))]
     # The trainer refuses a handful of samples, so a tiny crawl shows it the same ones several times.
     records *= _MIN_TRAINING_SAMPLES // len(records) + 1
     return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=256, d=8, level=level).as_bytes()
 
 
+def _sample_pieces(rows: DataFrame, payloads: DataFrame) -> list[dict]:
+    """Pieces of the distinct payloads, in the order of a hash, for as long as their records fit in `SAMPLE_BYTES`.
+
+    A large page is drawn piece by piece, so any part of it can contribute even if the whole exceeds the budget.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(_PIECE_BYTES))
+    pieces = payloads.select("content", "size", "original.*", F.explode(starts).alias("start"))
+    # Percent-encoding can triple a URL.
+    headers = _HEADER_BYTES + 3 * F.length(utf8("url"))
+    cost = headers + F.least(F.col("size") - F.col("start"), F.lit(_PIECE_BYTES))
+    draw = F.xxhash64("content", "start")
+    pieces = pieces.select("content", F.col("page_id").alias("owner"), "start", cost.alias("cost"), draw.alias("draw"))
+    first = pieces.orderBy("draw").limit(SAMPLE_BYTES // _HEADER_BYTES).toArrow().sort_by("draw")
+    chosen = rows.sparkSession.createDataFrame(first[: (first["cost"].to_numpy().cumsum() <= SAMPLE_BYTES).sum()])
+
+    pages = rows.join(F.broadcast(chosen), "content").where(F.col("page_id").eqNullSafe(F.col("owner")))
+    sample = pages.withColumn("payload", F.substring("payload", F.col("start") + 1, _PIECE_BYTES))
+    sample = sample.select("draw", "page_id", "url", "payload").dropDuplicates(["draw"])
+    return sample.toArrow().sort_by("draw").to_pylist()
+
+
 def _page_record(page: dict, date: str) -> bytes:
     payload, original = page["payload"], page.get("original")
     digest = sha1_digest(payload)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import struct
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 import zstandard
 
-from lanewise.llm import plans
+from lanewise.llm import plans, warc
 from lanewise.llm.warc import read_archives, write_archives
 from lanewise.llm.warc_format import parse_record, read_frames
 from tests.llm.corpus import prose, with_clashes
@@ -79,6 +81,24 @@ def test_a_record_needs_only_its_frame_and_the_leading_dictionary(spark, crawl):
     assert with_dictionary < 0.6 * without
 
 
+def test_the_dictionary_learns_the_footer_of_large_pages(spark, tmp_path):
+    # Made up for the test: a footer of random characters, which only a dictionary can shorten.
+    footer = base64.b64encode(random.Random(0).randbytes(15_000)).decode()
+    rows = [(n, f"https://example.org/{n}", f"<p>{n}</p>" * 20_000 + footer) for n in range(40)]
+    write_archives(frame(spark, PAGES, rows), str(tmp_path / "out"), NOON)
+    records = rows_of(read_archives(spark, str(tmp_path / "out")), "payload", "frame_bytes")
+    assert sorted(payload for payload, _ in records) == sorted(html.encode() for *_, html in rows)
+    assert sum(size for _, size in records) < 0.5 * sum(len(zstandard.compress(payload)) for payload, _ in records)
+
+
+def test_a_page_larger_than_the_sample_contributes_within_its_budget(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SAMPLE_BYTES", 300_000)
+    with mock.patch.object(zstandard, "train_dictionary", wraps=zstandard.train_dictionary) as train:
+        write_archives(frame(spark, PAGES, [(None, "u", prose(0, 200_000))]), str(tmp_path / "out"))
+    pieces = {record for record in train.call_args.args[1] if b"WARC-Type: response" in record}
+    assert 200_000 < sum(map(len, pieces)) <= 300_000
+
+
 def test_revisits_name_the_record_id_of_their_response(crawl):
     frames = [record for file in crawl.glob("*.warc.zst") for *_, record in read_frames(file.read_bytes())]
     by_id = {headers["warc-record-id"]: headers for headers, _ in map(parse_record, frames)}
