@@ -5,12 +5,17 @@ Distance", 2015), and only vectors in one cell are compared. The more candidates
 and the more hash tables. Crowded cells are cut into tiles rather than truncated, and a tile returns only each
 query's best match.
 
+A loose search needs hundreds of tables, and shuffling each vector once per table would fill the disks. So vectors
+travel in large blocks, and the task that holds two blocks works through the tables in memory. Vectors are shuffled
+by cell only where that moves fewer of them. The same pairs are compared either way.
+
 The functions that run inside tasks are nested so that they travel with the job and need only NumPy and Arrow.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +24,12 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.vectors import divided, usable_norm
 from lanewise.operators.skew import TILE_COLUMNS, look_up, tile
-from lanewise.session import cut_lineage
 
 _SEED = 7
 _MAX_DIRECTIONS = 128
 _CALIBRATION_PAIRS = 4000
+_HASHED_AT_ONCE = 1024
+_COSINES_AT_ONCE = 1 << 20
 
 
 def nearest_neighbours(
@@ -34,41 +40,35 @@ def nearest_neighbours(
     min_similarity: float = 0.8,
     recall: float = 0.99,
     cell_rows: int = 1024,
+    block_rows: int = 100_000,
 ) -> DataFrame:
     """Each query with a usable `embedding`, plus the `label` and cosine `similarity` of the best candidate found.
 
     A candidate with a cosine of `min_similarity` is found with probability `recall`, and closer ones more
     surely, whatever the number of candidates. Both columns are null if none is found. A cell holds about `cell_rows`
-    candidates at most. Equal vectors are searched once, and the smallest label stands for them.
+    candidates at most, and a task about `block_rows` vectors of each side. Equal vectors are searched once, and the
+    smallest label stands for them.
     """
-    asked = _with_unit_vector(queries, dimensions)
+    asked, usable = _with_unit_vector(queries, dimensions), _with_unit_vector(candidates, dimensions)
+    n_asked, n_offered = (rows.select(F.xxhash64("unit")).distinct().count() for rows in (asked, usable))
+    directions = _draw_directions(max(n_offered / cell_rows, 2), dimensions, min_similarity, recall)
     # Grouping sorts by the first key, and a hash is much cheaper to compare than a vector.
-    copies = _with_unit_vector(candidates, dimensions).groupBy(F.xxhash64("unit"), "unit")
-    offered = cut_lineage(copies.agg(F.min(label).alias(label)).select("unit", label))
-    directions = _draw_directions(max(offered.count() / cell_rows, 2), dimensions, min_similarity, recall)
+    offered = usable.groupBy(F.xxhash64("unit"), "unit").agg(F.min(label).alias(label)).select("unit", label)
     asked = asked.withColumn("vector_id", F.unhex(F.md5(F.col("unit").cast("string"))))
     distinct_queries = asked.select("vector_id", "unit").distinct()
 
-    left, right = tile(_in_cells(distinct_queries, directions), _in_cells(offered, directions), ["cell"], 2 * cell_rows)
-
-    def best_in_tile(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-        def matrix(rows: pa.Table) -> np.ndarray:
-            return rows["unit"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions).astype(np.float64)
-
-        if tile_candidates.num_rows == 0:
-            tile_queries = tile_queries.slice(0, 0)
-        tile_candidates = tile_candidates.sort_by(label)
-        cosines = matrix(tile_queries) @ matrix(tile_candidates).T
-        best = cosines.argmax(axis=1) if cosines.size else np.zeros(0, dtype=np.int64)
-        # The last bits of a product depend on its place in the matrix; dropping them makes reruns agree.
-        similarity = cosines[np.arange(len(best)), best].round(9).clip(-1, 1)
-        return pa.table(
-            {"vector_id": tile_queries["vector_id"], label: tile_candidates[label].take(best), "similarity": similarity}
-        )
+    query_blocks, candidate_blocks = (max(math.ceil(size / block_rows), 1) for size in (n_asked, n_offered))
+    if n_asked * candidate_blocks + n_offered * query_blocks <= (n_asked + n_offered) * len(directions):
+        keys, tables_in_task = TILE_COLUMNS, directions
+        left, right = _in_blocks(distinct_queries, offered, query_blocks, candidate_blocks)
+    else:
+        # One table without hashes puts a whole tile into one cell.
+        keys, tables_in_task = ("cell", *TILE_COLUMNS), directions[:1, :0]
+        sides = _in_cells(distinct_queries, directions), _in_cells(offered, directions)
+        left, right = tile(*sides, ["cell"], 2 * cell_rows)
 
     schema = f"vector_id binary, `{label}` {offered.schema[label].dataType.simpleString()}, similarity double"
-    tiles = left.groupBy("cell", *TILE_COLUMNS).cogroup(right.groupBy("cell", *TILE_COLUMNS))
-    found = tiles.applyInArrow(best_in_tile, schema)
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_tile_search(tables_in_task, label), schema)
     nearest = found.groupBy("vector_id").agg(F.max(F.struct("similarity", label)).alias("nearest"))
     return look_up(asked, nearest, ["vector_id"]).select(*queries.columns, f"nearest.{label}", "nearest.similarity")
 
@@ -105,18 +105,87 @@ def _draw_directions(cells: float, dimensions: int, similarity: float, recall: f
     return unit(random.normal(size=(tables, hashes, dimensions, width)), axis=2)
 
 
+def _cell_numbering(directions: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function that gives the cells of vectors in one table. Cell numbers of different tables never coincide."""
+    width = directions.shape[3]
+
+    def cells_in(vectors: np.ndarray, table: int) -> np.ndarray:
+        cells = np.full(len(vectors), table)
+        for start in range(0, len(vectors), _HASHED_AT_ONCE):
+            some = slice(start, start + _HASHED_AT_ONCE)
+            for projection in directions[table]:
+                along = vectors[some] @ projection
+                closest = np.abs(along).argmax(axis=1)
+                cells[some] = (cells[some] * 2 + (along[np.arange(len(along)), closest] < 0)) * width + closest
+        return cells
+
+    return cells_in
+
+
 def _in_cells(rows: DataFrame, directions: np.ndarray) -> DataFrame:
-    """Each row once per hash table, with its `cell`. Cell numbers of different tables never coincide."""
-    tables, _, dimensions, width = directions.shape
+    """Each row once per hash table, with its `cell`."""
+    tables, _, dimensions, _ = directions.shape
+    cells_in = _cell_numbering(directions)
 
     @F.arrow_udf("array<bigint>")
     def cells_of(units: pa.Array) -> pa.Array:
         vectors = units.flatten().to_numpy().reshape(-1, dimensions).astype(np.float64)
-        cells = np.tile(np.arange(tables), (len(vectors), 1))
-        for table, hashes in enumerate(directions):
-            for projection in hashes:
-                along = vectors @ projection
-                cells[:, table] = cells[:, table] * 2 * width + np.hstack([along, -along]).argmax(axis=1)
+        cells = np.column_stack([cells_in(vectors, table) for table in range(tables)])
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * tables, cells.ravel())
 
     return rows.withColumn("cell", F.explode(cells_of("unit")))
+
+
+def _in_blocks(left: DataFrame, right: DataFrame, left_blocks: int, right_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides cut into blocks, with `TILE_COLUMNS` such that every two blocks meet in one tile."""
+    blocks = dict(zip(TILE_COLUMNS, (left_blocks, right_blocks)))
+
+    def place(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            *rows.columns,
+            F.pmod(F.xxhash64("unit"), F.lit(blocks[own])).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other),
+        )
+
+    return place(left, *TILE_COLUMNS), place(right, *reversed(TILE_COLUMNS))
+
+
+def _tile_search(directions: np.ndarray, label: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives each query of a tile the best candidate that shares a cell with it in any table."""
+    tables, _, dimensions, _ = directions.shape
+    cells_in = _cell_numbering(directions)
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return rows["unit"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions).astype(np.float64)
+
+    def members(cells: np.ndarray) -> dict[int, np.ndarray]:
+        in_order, rows = np.divmod(np.sort(cells * len(cells) + np.arange(len(cells))), len(cells))
+        starts = np.flatnonzero(np.diff(in_order, prepend=-1)).tolist()
+        return {cell: rows[a:b] for cell, a, b in zip(in_order[starts].tolist(), starts, [*starts[1:], None])}
+
+    def best_in_table(asked: np.ndarray, offered: np.ndarray, table: int) -> np.ndarray:
+        best, by_cell = np.full(len(asked), -1), members(cells_in(offered, table))
+        for cell, rows in members(cells_in(asked, table)).items():
+            if (near := by_cell.get(cell)) is not None:
+                vectors, step = offered.take(near, axis=0).T, max(_COSINES_AT_ONCE // len(near), 1)
+                for start in range(0, len(rows), step):
+                    some = rows[start : start + step]
+                    best[some] = near[(asked.take(some, axis=0) @ vectors).argmax(axis=1)]
+        return best
+
+    def best_in_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by(label)
+        asked, offered = matrix(queries), matrix(candidates)
+        best, similarity = np.full(len(asked), -1), np.full(len(asked), -np.inf)
+        for table in range(tables):
+            match = best_in_table(asked, offered, table)
+            rows = np.flatnonzero((match >= 0) & (match != best))
+            # The last bits of a product depend on its place in the matrix; dropping them makes reruns agree.
+            cosines = np.einsum("ij,ij->i", asked[rows], offered[match[rows]]).round(9).clip(-1, 1)
+            better = (cosines > similarity[rows]) | ((cosines == similarity[rows]) & (match[rows] > best[rows]))
+            best[rows[better]], similarity[rows[better]] = match[rows[better]], cosines[better]
+        found = np.flatnonzero(best >= 0)
+        ids, labels = queries["vector_id"].take(found), candidates[label].take(best[found])
+        return pa.table({"vector_id": ids, label: labels, "similarity": similarity[found]})
+
+    return best_in_tile

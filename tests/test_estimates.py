@@ -19,7 +19,7 @@ from lanewise.operators.similarity import nearest_neighbours
 from lanewise.plans import delivery, enrichment, facts, reliability, signals, views
 from lanewise.plans.expected import subquery
 from lanewise.plans.inputs import events
-from tests.support import NOON, assert_same_rows, at, bag, data_dir, event, frame, rows_of, run_sql
+from tests.support import NOON, assert_same_rows, at, bag, data_dir, event, frame, physical_plan, rows_of, run_sql
 
 
 def sql_rows(statement, folder):
@@ -98,6 +98,25 @@ def test_hashed_search_finds_close_neighbours_and_reports_true_cosines(spark):
     assert np.mean([similarity > cosines[query].max() - 1e-6 for query, _, similarity in matches]) >= 0.9
 
 
+def random_vectors(spark, name, size):
+    vectors = np.random.default_rng(size).normal(size=(size, 32))
+    return frame(spark, f"{name} int, embedding array<float>", enumerate(vectors.tolist()))
+
+
+def test_a_loose_search_is_not_shuffled_once_per_table_and_finds_the_same(spark):
+    queries, candidates = random_vectors(spark, "query", 300), random_vectors(spark, "label", 900)
+
+    def search(**sizes):
+        found = nearest_neighbours(queries, candidates, "label", 32, min_similarity=0.45, cell_rows=40, **sizes)
+        return "hashpartitioning(cell" in physical_plan(found), bag(found, "query", "label", "similarity")
+
+    by_cell, links = search()
+    assert not by_cell
+    assert len(links) == 300
+    assert search(block_rows=200) == (False, links)
+    assert search(block_rows=1) == (True, links)
+
+
 def test_unusable_vectors_are_left_out_and_copies_searched_once(spark):
     unusable = [None, [], [1.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     queries = frame(spark, "query int, embedding array<float>", enumerate([[3e38, 0.0], [1e-40, 0.0], *unusable]))
