@@ -22,7 +22,7 @@ from lanewise.functions.json_text import with_string_members
 from lanewise.functions.text import or_empty
 from lanewise.operators.dimensions import is_type
 from lanewise.operators.incidents import NEARBY
-from lanewise.operators.skew import look_up
+from lanewise.operators.skew import look_up, portion
 from lanewise.operators.temporal import Measure, events_near
 from lanewise.session import cut_lineage
 
@@ -54,6 +54,7 @@ def rank_causes(parsed: DataFrame, within: timedelta = NEARBY) -> DataFrame:
     scored = look_up(suspects, _lifts(activity, scopes, suspects, within), _KIND).withColumns(
         {"lead_seconds": lead, "score": F.col("lift") * F.pow(0.5, lead / HALF_LIFE.total_seconds())}
     )
+    scored = portion(scored, _INCIDENT, suspects.count())
     ranking = Window.partitionBy(*_INCIDENT).orderBy(F.desc("score"), *_KIND)
     ranked = incidents.join(scored.withColumn("rank", F.row_number().over(ranking)), _INCIDENT, "left")
     return ranked.select(*_INCIDENT, "rank", *_KIND, "events", "cause_id", "cause_ts", "lead_seconds", "lift", "score")
@@ -105,13 +106,16 @@ def _suspects(scopes: DataFrame, activity: DataFrame, within: timedelta) -> Data
 
     A window touches two blocks of its own length, so only the kinds that are active in those are looked up.
     """
-    block = bucket_number("started_ts", within)
-    active = activity.select(*_KIND, "scope", bucket_number("ts_event", within).alias("block")).distinct()
-    nearby = scopes.withColumn("block", F.explode(F.array(block - 1, block))).join(active, [*_SCOPE, "block"])
+    block, place = bucket_number("ts_event", within), [*_SCOPE, "block"]
+    reached = activity.select(*_KIND, "scope", F.explode(F.array(block, block + 1)).alias("block"))
+    active, starts = cut_lineage(reached.distinct()), scopes.withColumn("block", bucket_number("started_ts", within))
+    # Each incident meets many kinds, so the tasks are sized by what the join returns and not by what it reads.
+    n_anchors = starts.join(active, place).count()
+    anchors = portion(starts, place, n_anchors).join(active, place).drop("block")
     latest = F.struct(F.col("ts_event").alias("cause_ts"), "cause_id")
     measures = {"events": Measure(F.sum, F.col("n")), "latest": Measure(F.max, latest)}
-    anchors = nearby.drop("block").distinct()
-    found = events_near(anchors, activity, [*_KIND, "scope"], "started_ts", measures, before=within)
+    keys, row_count = [*_KIND, "scope"], n_anchors + activity.count()
+    found = events_near(anchors, activity, keys, "started_ts", measures, before=within, row_count=row_count)
     return found.where("events > 0").select(*_INCIDENT, *_KIND, "events", "latest.*")
 
 

@@ -5,6 +5,7 @@ Salts are hashes of the rows, never random numbers, so a retried task sends ever
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,11 @@ from lanewise.session import cut_lineage
 
 TILE_COLUMNS = ("_left_tile", "_right_tile")
 TILE_ROWS = 2048
+TASK_ROWS = 250_000
 
 _SLOTS_PER_TASK = 16
+# Spark estimates sizes from compressed files. In a sort, the same rows take ten to twenty times as much.
+_TASK_BYTES = 8 << 20
 _SMALL_WRITE_BYTES = 256 << 20
 
 
@@ -34,13 +38,34 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def task_count(rows: DataFrame, row_count: int | None = None) -> int:
+    """How many tasks should share `rows`, so that each holds about `TASK_ROWS` at most and no core is idle.
+
+    Without a `row_count`, Spark's estimate of their size decides. That can be far too high after a join, so it is
+    followed only up to the number of shuffle partitions.
+    """
+    if row_count is None:
+        tasks = min(_estimated_bytes(rows) // _TASK_BYTES, _shuffle_partitions(rows))
+    else:
+        tasks = math.ceil(row_count / TASK_ROWS)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def portion(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """`rows` hashed by `keys` over `task_count` tasks, for a step that holds a task's rows in memory.
+
+    Adaptive execution sizes tasks by compressed bytes, and never makes more of them than there are shuffle partitions.
+    """
+    return rows.repartition(task_count(rows, row_count), *keys)
+
+
 def deal_folders(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     """`rows` dealt to the tasks of a write that is partitioned by `levels`, so that each folder gets few files.
 
     Rebalancing splits a heavy folder over many tasks and pools the light ones. It would pool all folders of a small
     write into one task, where opening the files takes longer than filling them, so those are shared among the cores.
     """
-    if levels and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_WRITE_BYTES:
+    if levels and _estimated_bytes(rows) < _SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
     return rows.hint("rebalance", *levels)
 
@@ -125,6 +150,10 @@ def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_row
     )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

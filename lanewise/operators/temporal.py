@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import HOUR, bucket_number, micros
-from lanewise.operators.skew import look_up
+from lanewise.operators.skew import look_up, portion
 
 BLOCK = HOUR
 
@@ -40,12 +40,14 @@ def events_near(
     before: timedelta = timedelta(0),
     after: timedelta = timedelta(0),
     include_end: bool = True,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add to each anchor the `measures` of the events with its `keys` whose ts_event lies around its time `at`.
 
     The interval runs from `before` that time, included, to `after` it. Sums are 0 and other measures null if it
     holds no event. Blocks are exactly as long as the interval, so an interval is the tail of one block and the
-    head of the next, and both are read off running aggregates. The work is linear in anchors plus events.
+    head of the next, and both are read off running aggregates. The work is linear in anchors plus events, and
+    it is shared among more tasks the more there are. `row_count` is their number, if the caller knows it.
     """
     length = micros(before + after) + include_end
     if length <= 0:
@@ -64,18 +66,20 @@ def events_near(
         .select("*", F.posexplode(F.array(start, start + length)).alias("_edge", "_time"))
     )
     timeline = instants.unionByName(edges, allowMissingColumns=True)
+    timeline = timeline.withColumn("_block", F.col("_time") - F.pmod("_time", F.lit(length)))
 
     # An edge sorts just before the events of its own instant: the start takes them in, the end leaves them out.
     block = Window.partitionBy(*keys, "_block").rowsBetween(Window.unboundedPreceding, 0)
     head = block.orderBy("_time", F.desc_nulls_last("_edge"))
     tail = block.orderBy(F.desc("_time"), F.asc_nulls_first("_edge"))
-    parts = timeline.withColumn("_block", F.col("_time") - F.pmod("_time", F.lit(length))).withColumns(
+    parts = portion(timeline, [*keys, "_block"], row_count).withColumns(
         {
             name: F.when(F.col("_edge") == 0, combine(name).over(tail)).otherwise(combine(name).over(head))
             for name, (combine, _) in measures.items()
         }
     )
-    found = parts.where(F.col("_edge").isNotNull()).groupBy(*keys, at).agg(*merged())
+    halves = portion(parts.where(F.col("_edge").isNotNull()), [*keys, at], row_count)
+    found = halves.groupBy(*keys, at).agg(*merged())
     sums = [name for name, measure in measures.items() if measure.combine is F.sum]
     return look_up(anchors, found, [*keys, at]).fillna(0, sums)
 

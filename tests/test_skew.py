@@ -1,15 +1,20 @@
 """Work stays spread over tasks when a third of the rows share a key or the input has a single split."""
 
 import random
+import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.operators import skew
+from lanewise.operators.causes import rank_causes
 from lanewise.operators.entities import flag_out_of_order
 from lanewise.operators.rollups import latency_minute
 from lanewise.operators.skew import look_up, split_hot, widen
-from tests.support import at, bag, event, frame, settings
+from lanewise.operators.temporal import count_where, events_near
+from tests.support import at, bag, event, frame, physical_plan, settings
 
 # Makes a few thousand rows count as a large table.
 SCALED_DOWN = {
@@ -78,3 +83,25 @@ def test_uncapped_latency_of_a_hot_minute_and_ordinary_ones(spark):
     assert bag(found, "t_min", "p50_ms", "p95_ms") == Counter(
         (at(minute), values[len(values) // 2], values[95 * len(values) // 100]) for minute, values in lags.items()
     )
+
+
+def largest_task(rows):
+    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+
+def test_more_suspects_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100, raising=False)
+    rows = [event(event_type="cdc", ns=f"db-{kind}", ts_event=at(seconds=-kind)) for kind in range(20)]
+    rows += [event(event_type="incident", event_id=f"i-{n}", ts_event=at(seconds=n)) for n in range(200)]
+    ranked = rank_causes(frame(spark, "parsed_events", rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task(ranked) <= 300
+    assert bag(ranked, "event_id", "cause_ns", "rank", "events") == Counter(
+        (f"i-{n}", f"db-{kind}", kind + 1, 1) for n in range(200) for kind in range(20)
+    )
+
+
+def test_the_windows_of_an_interval_join_get_tasks_by_their_rows(spark):
+    rows, measures = frame(spark, "parsed_events", [event()]), {"n": count_where()}
+    found = events_near(rows, rows, ["ns"], "ts_ingest", measures, timedelta(hours=1), row_count=500 * skew.TASK_ROWS)
+    assert re.search(r"hashpartitioning\(ns#\d+, _block#\d+L, 500\), REPARTITION_BY_NUM", physical_plan(found))
