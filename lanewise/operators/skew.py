@@ -20,7 +20,7 @@ TASK_ROWS = 250_000
 _SLOTS_PER_TASK = 16
 # Spark estimates sizes from compressed files. In a sort, the same rows take ten to twenty times as much.
 _TASK_BYTES = 8 << 20
-_SMALL_WRITE_BYTES = 256 << 20
+_SMALL_WRITE_BYTES = 8 * _TASK_BYTES
 
 
 def widen(source: DataFrame) -> DataFrame:
@@ -59,11 +59,21 @@ def portion(rows: DataFrame, keys: Sequence[str], row_count: int | None = None)
     return rows.repartition(task_count(rows, row_count), *keys)
 
 
+def subdivide(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stored `source`, dealt out by `keys` if they come in fewer splits than `task_count` asks for.
+
+    Rebalancing cannot cut up what one task sends to one folder, and a split of dense files holds millions of rows.
+    """
+    tasks = task_count(source, source.count())
+    return source.repartition(tasks, *keys) if source.rdd.getNumPartitions() < tasks else source
+
+
 def deal_folders(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     """`rows` dealt to the tasks of a write that is partitioned by `levels`, so that each folder gets few files.
 
     Rebalancing splits a heavy folder over many tasks and pools the light ones. It would pool all folders of a small
     write into one task, where opening the files takes longer than filling them, so those are shared among the cores.
+    That never splits a folder, so a write counts as small only if one task could sort all of it.
     """
     if levels and _estimated_bytes(rows) < _SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
@@ -151,7 +161,10 @@ def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_row
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Spark's estimate, but no less than what `rows` are read from: each explode shrinks it, whatever that returns."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    return max(plan.stats().sizeInBytes(), sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size())))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

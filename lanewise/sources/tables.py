@@ -32,7 +32,7 @@ from lanewise.functions.text import or_empty
 from lanewise.operators.filters import as_date_of
 from lanewise.operators.merging import merge_partials
 from lanewise.operators.skew import deal_folders
-from lanewise.session import RECOMMENDED_SETTINGS
+from lanewise.session import RECOMMENDED_SETTINGS, setting
 from lanewise.sources.files import Folder
 from lanewise.sources.metadata import Metadata
 
@@ -42,6 +42,8 @@ _BATCH_ID = re.compile(r"batch_id=(?P<writer>[^@]+)-(?P<number>\w+)(?:@(?P<last_
 _APPENDED, _MERGED = "appended", "merged"
 _KEY_BUCKET = "key_bucket"
 _LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# What a task of a large write gets, in compressed bytes. Sorting them takes about eight times as much.
+_WRITE_TASK_BYTES = "32m"
 
 _swap_locks: dict[str, threading.Lock] = {}
 
@@ -339,7 +341,8 @@ class Table:
         if order := [*levels, *self.spec.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         stage = f"_staging/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*levels).parquet(f"{self._folder.reserve(stage)}/rows")
+        with setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _WRITE_TASK_BYTES):
+            rows.write.partitionBy(*levels).parquet(f"{self._folder.reserve(stage)}/rows")
         self.create()
         return stage
 

@@ -17,7 +17,7 @@ from lanewise.functions.text import first_ticket_id
 from lanewise.lanes import Lane, find_lane, lanes_from_registry
 from lanewise.operators import cdc, dimensions, mapping, parsing, quality
 from lanewise.operators.filters import time_span
-from lanewise.operators.skew import look_up, widen
+from lanewise.operators.skew import look_up, subdivide, widen
 from lanewise.session import cached
 from lanewise.sources import jsonl
 from lanewise.sources.tables import Batch, Scope
@@ -96,7 +96,9 @@ def reparse_raw(warehouse: Warehouse, lanes: Sequence[Lane]) -> None:
     """
     names = [lane.name for lane in lanes]
     raw, parsed = warehouse.table(layers.RAW).read(Scope(lanes=names)), warehouse.table(layers.PARSED)
-    events = _with_dimensions(warehouse, parsing.parsed_events(parsing.decode_lanes(widen(raw), lanes)), lanes)
+    # Records that were fed from files have no id, and arrive all at once.
+    records = subdivide(raw, ["record_id", "ts_ingest", "body"])
+    events = _with_dimensions(warehouse, parsing.parsed_events(parsing.decode_lanes(records, lanes)), lanes)
     if parsed.is_empty():
         parsed.append(events)
         return

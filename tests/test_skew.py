@@ -5,16 +5,19 @@ import re
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.lanes import Lane
 from lanewise.operators import skew
 from lanewise.operators.causes import rank_causes
 from lanewise.operators.entities import flag_out_of_order
 from lanewise.operators.rollups import latency_minute
 from lanewise.operators.skew import look_up, split_hot, widen
 from lanewise.operators.temporal import count_where, events_near
-from tests.support import at, bag, event, frame, physical_plan, settings
+from lanewise.warehouse import ingest
+from tests.support import at, bag, data_files, event, frame, physical_plan, settings
 
 # Makes a few thousand rows count as a large table.
 SCALED_DOWN = {
@@ -105,3 +108,16 @@ def test_the_windows_of_an_interval_join_get_tasks_by_their_rows(spark):
     rows, measures = frame(spark, "parsed_events", [event()]), {"n": count_where()}
     found = events_near(rows, rows, ["ns"], "ts_ingest", measures, timedelta(hours=1), row_count=500 * skew.TASK_ROWS)
     assert re.search(r"hashpartitioning\(ns#\d+, _block#\d+L, 500\), REPARTITION_BY_NUM", physical_plan(found))
+
+
+def test_a_heavy_day_is_reparsed_and_written_by_many_tasks(spark, warehouse, tmp_path, monkeypatch):
+    lanes = [Lane("app_logs", "logs", keep_payload=True)]
+    records = [(n, "logs", at(), f'{{"event_id": "e-{n}"}}') for n in range(20_000)]
+    ingest.land_raw(warehouse, frame(spark, "lane_messages", records), lanes)
+    [raw] = data_files(tmp_path)
+    monkeypatch.setattr(skew, "_SMALL_WRITE_BYTES", raw.stat().st_size // 2)
+    with settings(spark, SCALED_DOWN):
+        ingest.reparse_raw(warehouse, lanes)
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path) - {raw}]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 12_000
