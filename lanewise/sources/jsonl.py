@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import instant
+from lanewise.session import setting
 from lanewise.sources.files import Folder
 
 PUBLISHED_SCHEMA = (
@@ -15,6 +16,8 @@ PUBLISHED_SCHEMA = (
     "payload struct<status: string, message: string>, topic string"
 )
 
+_OPEN_FILES_PER_TASK = 256
+
 
 def read_records(spark: SparkSession, folder: str, topic: str, arrived: datetime) -> DataFrame:
     """Every line of the files in `folder` as a broker record of `topic`. Files have no positions or arrival times."""
@@ -29,8 +32,13 @@ def stream_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 
 
 def write_topics(messages: DataFrame, folder: str) -> None:
-    """Append each row's `value` as a line under `<folder>/topic=<topic>`, creating missing folders."""
-    messages.select("topic", "value").write.mode("append").partitionBy("topic").text(folder)
+    """Append each row's `value` as a line under `<folder>/topic=<topic>`, creating missing folders.
+
+    A task keeps a file open per topic, so its lines stream through instead of being held and sorted by topic. Only
+    a task that meets hundreds of topics sorts the rest of its lines.
+    """
+    with setting(messages.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)):
+        messages.select("topic", "value").write.mode("append").partitionBy("topic").text(folder)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

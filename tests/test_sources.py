@@ -1,12 +1,14 @@
-"""The Kafka adapter, on rows shaped like the connector's, and the choice of the shared folder."""
+"""The Kafka adapter, on rows shaped like the connector's, topics as folders, and the choice of the shared folder."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lanewise.session import shared_folder
-from lanewise.sources import kafka
-from tests.support import NOON, frame, rows_of
+from lanewise.sources import jsonl, kafka
+from tests.support import NOON, bag, frame, rows_of
 
 
 def test_a_new_reader_starts_at_the_oldest_record_of_its_topics():
@@ -24,6 +26,23 @@ def test_connector_rows_become_broker_records(spark):
     assert rows_of(kafka.as_records(rows)) == [(7, "t", NOON, None, "é"), (2**48 + 7, "t", NOON, "k", None)]
 
 
+@pytest.mark.parametrize("topics", [3, 300])
+def test_topics_are_written_side_by_side_without_losing_lines(spark, tmp_path, monkeypatch, topics):
+    name, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.text, []
+
+    def watched(writer, folder):
+        open_files.append(int(spark.conf.get(name)))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "text", watched)
+    sent = [(f"t-{n % topics}", f"e-{n}") for n in range(900)]
+    lines = [(topic, f'{{"event_id": "{event_id}"}}') for topic, event_id in sent]
+    jsonl.write_topics(frame(spark, "topic string, value string", lines).coalesce(1), str(tmp_path))
+    assert min(open_files) >= 3
+    assert spark.conf.get(name, None) is None
+    assert bag(jsonl.read_published(spark, str(tmp_path)), "topic", "event_id") == Counter(sent)
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
