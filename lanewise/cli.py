@@ -392,18 +392,18 @@ def _snapshot(warehouse: Warehouse, args: Namespace) -> None:
 @_command("compare", _argument("name"), *_SELECTION)
 def _compare(warehouse: Warehouse, args: Namespace) -> bool:
     """Compare the current rows with a snapshot, and show those that are missing or extra."""
-    comparison = snapshots.compare(warehouse, args.name, _selection(warehouse, args))
+    comparison = snapshots.compare(warehouse, args.name, _selection(warehouse, args, ordered=False))
     if not comparison.matches:
         _show(comparison.differences, args)
     return comparison.matches
 
 
-def _selection(warehouse: Warehouse, args: Namespace) -> DataFrame:
+def _selection(warehouse: Warehouse, args: Namespace, ordered: bool = True) -> DataFrame:
     if args.sql is not None:
         return warehouse.catalog().select(args.sql)
     if args.table:
         return snapshots.fact_rows(warehouse, args.table, args.columns)
-    return snapshots.parsed_rows(warehouse.events(args.lane))
+    return snapshots.parsed_rows(warehouse.events(args.lane), ordered)
 
 
 @_command("sweep")

@@ -1,4 +1,4 @@
-"""Combining and comparing sets of rows. Everything aggregates before it shuffles, so a hot key costs little."""
+"""Combining and comparing sets of rows. Merges aggregate before they shuffle, so a hot key costs little."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.skew import portion
+
 _COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -43,11 +45,15 @@ def merge_latest(
 
 
 def row_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """The distinct rows that occur unequally often: `side` is 'extra' or 'missing', `copies` the difference."""
+    """The distinct rows that occur unequally often: `side` is 'extra' or 'missing', `copies` the difference.
+
+    Whole rows seldom repeat, so aggregating before the shuffle would only hold each split in memory. They are counted
+    instead, and dealt to as many tasks as their number needs.
+    """
     signed = actual.withColumn("_surplus", F.lit(1)).unionByName(expected.withColumn("_surplus", F.lit(-1)))
     surplus = F.col("_surplus")
     return (
-        merge_additive(signed, actual.columns)
+        merge_additive(portion(signed, actual.columns, signed.count()), actual.columns)
         .where(surplus != 0)
         .select(
             *actual.columns,

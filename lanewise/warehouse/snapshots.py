@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from lanewise.functions.text import filled
 from lanewise.operators.merging import row_differences
+from lanewise.operators.skew import task_count
 from lanewise.session import cut_lineage
 from lanewise.sources.csv_files import read_csv, write_csv
 from lanewise.warehouse import layers
@@ -28,10 +29,16 @@ class Comparison(NamedTuple):
     differences: DataFrame
 
 
-def parsed_rows(parsed: DataFrame) -> DataFrame:
-    """What a snapshot keeps of parsed events: the columns that do not depend on when they were fed, by time and id."""
+def parsed_rows(parsed: DataFrame, ordered: bool = True) -> DataFrame:
+    """What a snapshot keeps of parsed events: the columns that do not depend on when they were fed.
+
+    They are `ordered` by time and id, in more ranges the more rows there are. A comparison needs no order.
+    """
     kept = parsed.select("ts_event", *filled("source", "event_type", "ns", "event_id", "severity", "op", "status"))
-    return kept.orderBy("ts_event", "event_id")
+    if not ordered:
+        return kept
+    order = ("ts_event", "event_id")
+    return kept.repartitionByRange(task_count(kept, kept.count()), *order).sortWithinPartitions(*order)
 
 
 def fact_rows(

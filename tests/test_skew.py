@@ -16,7 +16,7 @@ from lanewise.operators.entities import flag_out_of_order
 from lanewise.operators.rollups import latency_minute
 from lanewise.operators.skew import look_up, split_hot, widen
 from lanewise.operators.temporal import count_where, events_near
-from lanewise.warehouse import ingest
+from lanewise.warehouse import ingest, snapshots
 from tests.support import at, bag, data_files, event, frame, physical_plan, settings
 
 # Makes a few thousand rows count as a large table.
@@ -121,3 +121,17 @@ def test_a_heavy_day_is_reparsed_and_written_by_many_tasks(spark, warehouse, tmp
     sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path) - {raw}]
     assert sum(sizes) == 20_000
     assert max(sizes) < 12_000
+
+
+def test_a_larger_snapshot_is_sorted_and_compared_by_more_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100, raising=False)
+
+    def numbered(numbers):
+        return snapshots.parsed_rows(frame(spark, "parsed_events", [event(event_id=f"e-{n}") for n in numbers]))
+
+    saved = numbered(range(2000))
+    assert largest_task(saved) <= 200
+    snapshots.export(warehouse, "before", saved)
+    differences = snapshots.compare(warehouse, "before", numbered(range(1900, 4000))).differences
+    assert largest_task(differences) <= 200
+    assert bag(differences, "side", "copies") == {("missing", 1): 1900, ("extra", 1): 2000}
