@@ -48,18 +48,16 @@ def hourly_evidence(parsed: DataFrame) -> DataFrame:
     """Events (`n`) per kind and per range of hourly refreshes, `first_hour` through `last_hour`, that count them.
 
     A refresh counts the events that arrived before it and happened in the 24 hours up to it. These counts add up
-    over batches, so they are all the state that rolling scores need.
+    over batches, so they are all the state that rolling scores need. Each row also has its arrival hour, `t_hour`.
+    The events of an hour that no refresh counts share one row, without a range or a kind.
     """
     happened_by = bucket_number(F.timestamp_micros(F.unix_micros("ts_event") + (micros(HOUR) - 1)), HOUR)
     first = F.greatest(happened_by, bucket_number("ts_ingest", HOUR) + 1)
     last = happened_by + (HORIZON // HOUR - 1)
-    return (
-        parsed.where(first <= last)
-        .groupBy(
-            bucket_start(last, HOUR).alias("last_hour"), bucket_start(first, HOUR).alias("first_hour"), *filled(*KIND)
-        )
-        .agg(F.count("*").alias("n"))
-    )
+    keys = {"last_hour": bucket_start(last, HOUR), "first_hour": bucket_start(first, HOUR)}
+    keys |= {name: or_empty(name) for name in KIND}
+    if_counted = (F.when(first <= last, key).alias(name) for name, key in keys.items())
+    return parsed.groupBy(arrival_hour(), *if_counted).agg(F.count("*").alias("n"))
 
 
 def hourly_scores(evidence: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
@@ -67,7 +65,8 @@ def hourly_scores(evidence: DataFrame, first_hour: int, last_hour: int) -> DataF
     first = F.greatest(bucket_number("first_hour", HOUR), F.lit(first_hour))
     last = F.least(bucket_number("last_hour", HOUR), F.lit(last_hour))
     spread = evidence.where(first <= last).select(*KIND, "n", F.explode(F.sequence(first, last)).alias("hour"))
-    counts = spread.groupBy("hour", *KIND).agg(F.sum("n").alias("n"))
+    # `look_up` drops null keys from the totals. Only under the same filter do both sides share a scan and a shuffle.
+    counts = spread.dropna(subset=["hour"]).groupBy("hour", *KIND).agg(F.sum("n").alias("n"))
     totals = counts.groupBy("hour").agg(F.sum("n").alias("total"))
     asof = bucket_start(F.col("hour"), HOUR).alias("asof_ts")
     return look_up(counts, totals, ["hour"]).select(*KIND, asof, _bits(F.col("total")))

@@ -14,6 +14,7 @@ from lanewise.functions.clock import HOUR, bucket_number, bucket_of, date_of, fl
 from lanewise.operators import surprisal
 from lanewise.operators.filters import time_span
 from lanewise.operators.skew import deal_folders, look_up
+from lanewise.session import cached, setting
 from lanewise.sources.datasets import stream_folder
 from lanewise.sources.files import Folder
 from lanewise.sources.tables import Batch, Scope
@@ -23,6 +24,9 @@ from lanewise.warehouse import Warehouse, layers
 MAX_BATCH_SPAN = timedelta(days=14)
 MAX_BATCH_ROWS = 500_000_000
 
+# Without this setting, a cached result keeps a task per shuffle partition however small it is.
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def score_batch(warehouse: Warehouse, events: DataFrame, batch: Batch | None = None) -> None:
     """Make the refreshes that are due by the newest of `events`, and store each event with its hour's score.
@@ -31,9 +35,11 @@ def score_batch(warehouse: Warehouse, events: DataFrame, batch: Batch | None = N
     in arrival order, it makes no difference where they are cut; a straggler gets the score of its own hour.
     """
     evidence, history = warehouse.table(layers.SCORE_EVIDENCE), warehouse.table(layers.SCORE_HISTORY)
-    if not (arrivals := time_span(events, "ts_ingest")):
-        return
-    evidence.append(surprisal.hourly_evidence(events), batch)
+    # Each pass over a micro-batch reads all of its columns again, so the arrival hours are taken from the counts.
+    with setting(events.sparkSession, _ADAPTIVE_CACHE, "true"), cached(surprisal.hourly_evidence(events)) as counts:
+        if not (arrivals := time_span(counts, "t_hour")):
+            return
+        evidence.append(counts.where(F.col("last_hour").isNotNull()), batch)
 
     first_due, last_due = (bucket_of(arrival, HOUR) for arrival in arrivals)
     if refreshed := history.dates():

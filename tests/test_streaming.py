@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import HOUR, bucket_of
 from lanewise.lanes import BASIC_FACTS, Lane
 from lanewise.operators import rollups, surprisal
 from lanewise.plans.expected import expected_sql
@@ -20,7 +21,7 @@ from lanewise.streaming import runner
 from lanewise.streaming.deploy_watch import start_deploy_watch
 from lanewise.streaming.documents import current_documents, start_upserts, upsert
 from lanewise.streaming.lanes import start_event_log, start_lane, start_lanes
-from lanewise.streaming.scoring import score_backlog, start_scoring
+from lanewise.streaming.scoring import score_backlog, score_batch, start_scoring
 from lanewise.warehouse import layers, maintenance
 from tests.support import (
     NOON,
@@ -237,6 +238,42 @@ def test_a_backlog_in_any_order_is_scored_in_bounded_batches_and_survives_a_stop
     assert scored.has(Batch("scoring", 2)) and not scored.has(Batch("scoring", 3))
 
 
+def test_scoring_reads_a_batch_once_to_count_it_and_once_to_store_it(spark, warehouse):
+    inbox = Inbox(warehouse, "parsed_events")
+    inbox.deliver(frame(spark, "parsed_events", [event(ts_event=at(hours=hour)) for hour in range(10)]))
+    stream = start_scoring(warehouse, inbox.stream())
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 2 * 10
+
+
+def test_hourly_counts_and_their_totals_share_one_scan(spark, warehouse):
+    events = frame(spark, "parsed_events", [event(ns=ns) for ns in "aabc"])
+    evidence = warehouse.table(layers.SCORE_EVIDENCE).append(surprisal.hourly_evidence(events))
+    hour = bucket_of(NOON, HOUR) + 1
+    scores = surprisal.hourly_scores(evidence.scan(), hour, hour)
+    assert {row.ns: row.surprisal for row in scores.collect()} == {"a": 1.0, "b": 2.0, "c": 2.0}
+    assert physical_plan(scores).count("FileScan") == 1
+
+
+def test_late_early_repeated_and_incomplete_events_are_scored(spark, warehouse):
+    def score(*rows):
+        score_batch(warehouse, frame(spark, "parsed_events", rows))
+
+    score()
+    score(event(ts_ingest=None))
+    assert warehouse.table_names() == []
+
+    early = [event(ns="early", ts_event=at(hours=2), ts_ingest=at(hours=hour)) for hour in (-1, 0)]
+    score(*early, event(ns=None), event(ts_ingest=None), event(ts_event=None, ts_ingest=NOON))
+    # No refresh counts these two, but their arrival makes three refreshes due.
+    score(*[event(ts_event=at(days=-5), ts_ingest=at(hours=3))] * 2)
+    evidence = warehouse.table(layers.SCORE_EVIDENCE).read()
+    counted = [("", at(hours=1), 1), ("early", at(hours=2), 2), ("shop", NOON, 1)]
+    assert sorted(rows_of(evidence, "ns", "first_hour", "n")) == counted
+    scores = bag(warehouse.table(layers.SCORED_EVENTS).read(), "ns", "surprisal_24h")
+    assert scores == {("early", 0.0): 2, (None, 0.0): 1, ("shop", 0.0): 2, ("shop", 2.0): 2}
+
+
 def test_starting_one_lane_never_ingests_another(spark, warehouse):
     inbox = Inbox(warehouse, "lane_messages")
     warehouse.set_up([ORDERS, LOGS, Lane("third", "third", facts=())])
