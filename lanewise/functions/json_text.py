@@ -59,15 +59,30 @@ def integer_value(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
 
 
-def with_string_members(rows: DataFrame, column: str, *names: str) -> DataFrame:
-    """Add one column per name: that top-level string member of the JSON object in `column`, else ''."""
-    schema = ", ".join(f"`{name}` variant" for name in names)
-    members = {name: F.coalesce(string_value(F.col("_members")[name]), F.lit("")) for name in names}
+def with_string_members(rows: DataFrame, column: str, *names: str, printed: bool = False) -> DataFrame:
+    """Add one column per name: that top-level string member of the JSON object in `column`, else ''.
+
+    An object that Spark's parser has `printed` is valid, and has neither spacing nor escaped letters. It needs no
+    second check, and no variants to tell its strings from other values.
+    """
+    any_name = rf'"(?:{"|".join(map(re.escape, names))})"'
     # A variant refuses an object that repeats a name. Such a member is no string anyway, so it is renamed and skipped.
-    text, holds_more = F.col(column), rf'"(?:{"|".join(map(re.escape, names))})"(?=\s*:\s*[\[{{])'
-    text = F.when(F.locate("{", text, 2) > 0, F.regexp_replace(text, holds_more, f'"{_ITEMS}"')).otherwise(text)
-    flat = rows.withColumn("_flat", F.explode(F.array(text)))
-    return with_object(flat, F.col("_flat"), schema, "_members").withColumns(members).drop("_members", "_flat")
+    text, holds_more = F.col(column), rf"{any_name}(?=\s*:\s*[\[{{])"
+    renamed = F.regexp_replace(text, holds_more, f'"{_ITEMS}"')
+    found = [F.col("_members")[name] for name in names]
+    if printed:
+        # Searching bytes saves counting the characters.
+        text = F.when(F.substr(text.cast("binary"), F.lit(2)).cast("string").contains("{"), renamed).otherwise(text)
+        # A value that is neither a string nor null is moved aside: "id":7 becomes "id":null,"":7.
+        text = F.regexp_replace(text, f'":(?!["n])(?<={any_name}:)', '":null,"":')
+        parsed = rows.withColumn("_members", F.from_json(text, ", ".join(f"`{name}` string" for name in names)))
+    else:
+        text = F.when(F.locate("{", text, 2) > 0, renamed).otherwise(text)
+        flat = rows.withColumn("_flat", F.explode(F.array(text)))
+        parsed = with_object(flat, F.col("_flat"), ", ".join(f"`{name}` variant" for name in names), "_members")
+        found = [string_value(member) for member in found]
+    members = {name: F.coalesce(member, F.lit("")) for name, member in zip(names, found)}
+    return parsed.withColumns(members).drop("_members", "_flat")
 
 
 def as_written(member: Column, text: Column, name: str) -> Column:

@@ -17,6 +17,8 @@ from lanewise.operators.skew import look_up
 
 # The dimensions that are stored with every parsed event.
 DIMENSIONS = ("service", "env", "host", "pod", "account_id", "region", "commit_sha", "ticket_id")
+# The members of the payload that they are derived from.
+DIMENSION_MEMBERS = (*DIMENSIONS, "repo")
 
 # The spellings of each environment.
 ENVIRONMENTS = {
@@ -75,7 +77,8 @@ def canonical_dims(events: DataFrame, dim_service: DataFrame) -> DataFrame:
 
     The service is the payload's own, else the one that owns its repo, else the one that owns its host.
     """
-    rows = _with_cleaned_members(events, dim_service, ("account_id", "region"))
+    members = ("service", "repo", "host", "env", "account_id", "region")
+    rows = _with_cleaned_members(with_string_members(events, "payload_json", *members), dim_service, members)
     ticket = first_ticket_id("message").alias("ticket_id")
     return rows.select(*events.columns, "service", "env", ticket, "account_id", "region")
 
@@ -83,11 +86,13 @@ def canonical_dims(events: DataFrame, dim_service: DataFrame) -> DataFrame:
 def with_dimensions(events: DataFrame, dim_service: DataFrame | None) -> DataFrame:
     """Add all `DIMENSIONS` from one parse of the payload, to be stored with the events; '' where there is none.
 
-    They follow `canonical_dims`, but a ticket that the payload names goes before one in the message.
+    They follow `canonical_dims`, but a ticket that the payload names goes before one in the message. Events that
+    already have the `DIMENSION_MEMBERS` as columns are not parsed again.
     """
-    rows = _with_cleaned_members(events, dim_service, ("account_id", "region", "pod", "commit_sha"), "ticket_id")
+    cleaned = [member for member in DIMENSION_MEMBERS if member != "ticket_id"]
+    rows = _with_cleaned_members(with_members(events, *DIMENSION_MEMBERS), dim_service, cleaned)
     ticket = F.when(F.col("ticket_id") != "", F.col("ticket_id")).otherwise(first_ticket_id("message"))
-    return rows.withColumn("ticket_id", ticket).select(*events.columns, *DIMENSIONS)
+    return rows.withColumn("ticket_id", ticket).select(*events.drop(*DIMENSION_MEMBERS).columns, *DIMENSIONS)
 
 
 def with_blank_dimensions(events: DataFrame) -> DataFrame:
@@ -95,12 +100,8 @@ def with_blank_dimensions(events: DataFrame) -> DataFrame:
     return events.withColumns({name: F.lit("") for name in DIMENSIONS if name not in events.columns})
 
 
-def _with_cleaned_members(
-    events: DataFrame, dim_service: DataFrame | None, cleaned: Sequence[str], *unchanged: str
-) -> DataFrame:
-    """Add the canonical service and env, the host and the `cleaned` members trimmed and lower-cased, and others."""
-    members = ("service", "repo", "host", "env", *cleaned)
-    rows = with_string_members(events, "payload_json", *members, *unchanged)
+def _with_cleaned_members(rows: DataFrame, dim_service: DataFrame | None, members: Sequence[str]) -> DataFrame:
+    """Trim and lower-case the columns `members`, and make service and env canonical with the help of repo and host."""
     rows = rows.withColumns({member: F.lower(F.trim(member)) for member in members})
     service, unlabelled = F.col("service"), F.col("service") == ""
     if dim_service is not None:

@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.event_time import parse_event_time
-from lanewise.functions.json_text import as_written, is_json, string_value, with_object
-from lanewise.functions.text import filled
+from lanewise.functions.json_text import as_written, is_json, string_value, with_object, with_string_members
+from lanewise.functions.text import filled, or_empty
 from lanewise.lanes import Lane
 
 # The envelope members that are read. The sender's own `source` is not: the lane's name takes its place.
 ENVELOPE_MEMBERS = ("ts_event", "event_type", "ns", "event_id", "severity", "op")
 ENVELOPE_SCHEMA = ", ".join(f"{member} string" for member in ENVELOPE_MEMBERS)
 
+_PAYLOAD_TEXTS = ("status", "message")
 _PAYLOAD_SCHEMA = "payload struct<status: variant, message: variant>"
+_NESTED_PAYLOAD_TEXT = r'"(?:status|message)"\s*:\s*[\[{]'
+_ESCAPED_OBJECT_OR_NAME = r"\{\\|\\u00[67]"
 _BLANK_LINE = r"^[ \t\r]*\z"
 _ENVELOPE_TIME = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
@@ -38,24 +41,29 @@ def decode_lines(records: DataFrame, with_payload: bool = False) -> DataFrame:
     return with_object(lines.withColumn("line_no", F.col("line_no") + 1), F.col("line"), schema, "envelope")
 
 
-def decode_lanes(tagged_records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
+def decode_lanes(tagged_records: DataFrame, lanes: Sequence[Lane], members: Sequence[str] = ()) -> DataFrame:
     """One row per non-blank line of lane-tagged records: a parsed event, or the `rejected` text of a broken line.
 
-    Missing members become '', and an unreadable event time becomes the arrival time.
+    Missing members become '', and an unreadable event time becomes the arrival time. Further string `members` of the
+    payload are added as columns, and share their parse with its status and message.
     """
     keeping = [lane.name for lane in lanes if lane.keep_payload]
+    remapped = {lane.name for lane in lanes if lane.mapping.keys() & {*_PAYLOAD_TEXTS, "payload_json"}}
+    sharing = [name for name in keeping if members and name not in remapped]
     envelope = F.col("envelope")
     lines = decode_lines(tagged_records, with_payload=bool(keeping))
     lines = lines.where(envelope.isNotNull() | ~F.col("line").rlike(_BLANK_LINE))
+    lines = lines.withColumn("shared", F.col("lane").isin(sharing) & _has_plain_payload() if sharing else F.lit(False))
+    shared = F.col("shared")
     found = {name: as_written(envelope[name], F.col("line"), name) for name in ENVELOPE_MEMBERS}
     # A fractional number is no readable time, however it is written.
     found["ts_event"] = envelope["ts_event"]
     if keeping:
         # As text, an object and a string that holds one look alike; reading it as a struct tells them apart.
-        wanted = F.col("lane").isin(keeping) & envelope["payload"].startswith("{")
+        wanted = F.col("lane").isin(keeping) & envelope["payload"].startswith("{") & ~shared
         lines = lines.withColumn("payload", F.when(wanted, F.from_json("line", _PAYLOAD_SCHEMA)["payload"]))
-        found |= {name: string_value(F.col("payload")[name]) for name in ("status", "message")}
-        found["payload_json"] = F.when(F.col("payload").isNotNull(), envelope["payload"])
+        found |= {name: string_value(F.col("payload")[name]) for name in _PAYLOAD_TEXTS}
+        found["payload_json"] = F.when(shared | F.col("payload").isNotNull(), envelope["payload"])
 
     def text(column: str, default: str = "") -> Column:
         value = found.get(column, F.lit(default))
@@ -66,7 +74,7 @@ def decode_lanes(tagged_records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
 
     precise = [lane.name for lane in lanes if lane.keep_millis]
     stated = parse_event_time(text("ts_event"), F.col("lane").isin(precise) if precise else None)
-    return lines.select(
+    decoded = lines.select(
         "record_id",
         "line_no",
         F.coalesce(stated, "ts_ingest").alias("ts_event"),
@@ -74,10 +82,12 @@ def decode_lanes(tagged_records: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
         F.col("lane").alias("source"),
         *(text(column).alias(column) for column in ("event_type", "ns", "event_id")),
         F.lower(text("severity")).alias("severity"),
-        *(text(column).alias(column) for column in ("op", "status", "message")),
+        text("op").alias("op"),
+        *(F.when(~shared, text(column)).alias(column) for column in _PAYLOAD_TEXTS),
         text("payload_json", "{}").alias("payload_json"),
         F.when(envelope.isNull(), F.col("line")).alias("rejected"),
     )
+    return _with_payload_members(decoded, lanes, members) if members else decoded
 
 
 def parsed_events(decoded: DataFrame) -> DataFrame:
@@ -140,6 +150,27 @@ def as_messages(events: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
     return addressed.select("topic", F.to_json(envelope, _ENVELOPE_TIME).alias("value"))
 
 
+def _has_plain_payload() -> Column:
+    """Whether the payload is surely an object whose text gives the same status and message as the line does.
+
+    A string that holds an object has an escape at or after its brace, and a huge number is printed as "Infinity".
+    A status or message that holds an object can end the reading of the line early. The patterns cost nearly as much
+    as a parse, so they run only on lines with an escape or a third object.
+    """
+    line, payload = F.col("line"), or_empty("envelope.payload")
+    escaped = line.contains("\\") & line.rlike(_ESCAPED_OBJECT_OR_NAME)
+    nested = (F.size(F.split(line, r"\{", 4)) == 4) & line.rlike(_NESTED_PAYLOAD_TEXT)
+    return payload.startswith('{"') & ~(escaped | nested | payload.contains("Infinity"))
+
+
+def _with_payload_members(decoded: DataFrame, lanes: Sequence[Lane], members: Sequence[str]) -> DataFrame:
+    """Add the payload's string `members`, and fill in a status or message that is still null."""
+    known = {name: f"_known_{name}" for name in _PAYLOAD_TEXTS}
+    printed = not any("payload_json" in lane.mapping for lane in lanes)
+    rows = with_string_members(decoded.withColumnsRenamed(known), "payload_json", *known, *members, printed=printed)
+    return rows.withColumns({name: F.coalesce(known[name], name) for name in known}).select(*decoded.columns, *members)
+
+
 def _translate(rows: DataFrame, column: str, into: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """An inner join with a few configured pairs, as a filter that reaches the scan and a literal map."""
     values = defaultdict(list)

@@ -71,7 +71,8 @@ def ingest(
 
 def rebuild_parsed(warehouse: Warehouse, records: DataFrame, lanes: Sequence[Lane]) -> None:
     """Make the events in `records` the whole content of the parsed tables of `lanes`. A rerun changes nothing."""
-    events = parsing.parsed_events(parsing.decode_lanes(parsing.tag_lanes(widen(records), lanes), lanes))
+    members = dimensions.DIMENSION_MEMBERS if any(lane.keep_payload for lane in lanes) else ()
+    events = parsing.parsed_events(parsing.decode_lanes(parsing.tag_lanes(widen(records), lanes), lanes, members))
     own = Scope(lanes=[lane.name for lane in lanes])
     warehouse.table(layers.PARSED).replace(_with_dimensions(warehouse, events, lanes), own)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lanewise.functions.event_time import parse_event_time
 from lanewise.functions.json_text import with_string_members
 from lanewise.lanes import Lane, lanes_from_registry
-from lanewise.operators import parsing
+from lanewise.operators import dimensions, parsing
+from lanewise.warehouse import ingest, layers
 from tests.support import NOON, at, bag, event, frame, rows_of
 
 LANE = Lane("shop_orders", "acme.ops.shop.orders.v1")
@@ -60,10 +61,29 @@ ODD_LINES = [
     "\x0c",
 ]
 
+# Made up for the tests, and odd or broken on purpose.
+ODD_PAYLOADS = [
+    '{"status":"paid","message":"see PAY-7","service":" Shop ","env":"Production","account_id":"007"}',
+    '{ "status" : "a\\n\\"b\\"" , "message" : "\\u00e9 \\ud800 😀", "repo" : "Shop-Repo" }',
+    '{"status":200,"message":true,"service":null,"host":"web-1","pod":["a"],"account_id":7,"region":1.50}',
+    '{"status":1e999,"message":"Infinity","region":-1e999}',
+    '{"status":"a","status":7,"message":7,"message":"b","pod":"a","pod":[],"host":"a","host":null}',
+    '{"status":"a","status":{},"service":"a","service":{"b":1,"b":2}}',
+    '{"status":{"x":{"a":1,"a":2}},"message":"m","service":"a"}',
+    '{"\\u0073tatus":{"x":{"a":1,"a":2}},"message":"m","\\u0070od":7}',
+    '{"status":{"x":{"a":1,"a":2}}},"payload":{"status":"second"}',
+    '{"more":{"status":"x","service":7},"message":"\\"service\\":7","\\"host":1,"":2,"Service":"x"}',
+    '{"status":"first"},"payload":"{\\"status\\":\\"second\\",\\"pod\\":7}"',
+    '7,"payload":{"status":"second"}',
+    '"{\\"status\\":\\"paid\\",\\"service\\":\\"a\\"}"',
+    '"\\u007b\\u0022service\\":\\"a\\"}"',
+    *("{}", '"{}"', '"{"', "null", '[{"service":"a"}]', '{"service":"a"'),
+]
+
 
-def decode(spark, bodies, lanes=(LANE,)):
+def decode(spark, bodies, lanes=(LANE,), members=()):
     records = frame(spark, "lane_messages", [(number, LANE.topic, NOON, body) for number, body in enumerate(bodies)])
-    return parsing.decode_lanes(parsing.tag_lanes(records, lanes), lanes)
+    return parsing.decode_lanes(parsing.tag_lanes(records, lanes), lanes, members)
 
 
 def strict_verdict(line):
@@ -230,3 +250,31 @@ def test_a_member_that_repeats_a_name_blanks_no_other(spark):
     texts = ['{"commit_sha":"abc","ticket_id":{"a":1,"a":2}}', '{"ticket_id" : [{"a":1,"a":2}],"commit_sha":"abc"}']
     rows = with_string_members(frame(spark, "text string", zip(texts)), "text", "commit_sha", "ticket_id")
     assert rows_of(rows, "commit_sha", "ticket_id") == [("abc", "")] * 2
+
+
+@pytest.mark.parametrize("mapped", ["status", "payload_json"])
+def test_sharing_the_parse_of_the_payload_changes_no_event(spark, mapped):
+    mapping = {mapped: "get_json_object(line, '$.payload')"}
+    lanes = [PAYLOAD_LANE, Lane("plain", LANE.topic), Lane("mapped", LANE.topic, keep_payload=True, mapping=mapping)]
+    bodies = [None, "", "{}", *(f'{{"payload":{payload}}}' for payload in ODD_PAYLOADS)] * 2
+    owners = frame(spark, "dim_service", [dict(service="shop", repo="shop-repo"), dict(service="w", host_prefix="web")])
+
+    def stored(members):
+        events = parsing.parsed_events(decode(spark, bodies, lanes, members))
+        return bag(dimensions.with_dimensions(events, owners))
+
+    assert stored(dimensions.DIMENSION_MEMBERS) == stored(())
+
+
+def test_an_ordinary_line_is_not_parsed_again_for_its_status(spark, warehouse, monkeypatch):
+    parse = F.from_json
+
+    def refusing(text, schema, *options):
+        again = schema.startswith("payload struct")
+        return parse(F.raise_error("parsed again").cast("string") if again else text, schema, *options)
+
+    monkeypatch.setattr(F, "from_json", refusing)
+    body = json.dumps({"payload": dict(status="paid", message='see "PAY-7"', service="Shop", more={"pod": "a"})})
+    ingest.rebuild_parsed(warehouse, frame(spark, "lane_messages", [(1, LANE.topic, NOON, body)]), [PAYLOAD_LANE])
+    stored = rows_of(warehouse.table(layers.PARSED).read(), "status", "message", "service", "pod", "ticket_id")
+    assert stored == [("paid", 'see "PAY-7"', "shop", "", "PAY-7")]
