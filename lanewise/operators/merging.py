snapshot_diff: keep a snapshot's row count instead of rereading it

Symptom: Every comparison read the whole CSV snapshot twice, the first time only to count its rows and size the tasks.
Evidence: On 2,417,971 events the job read 14,632,946 rows, with two scans of the 1,898,502-row snapshot.
Fix: Count the rows while the snapshot is written and keep the number with it. Snapshots saved without one are counted as before, and the number of tasks is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 629 -> 504 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.65 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 2382 -> 2418 s, shuffle 17.10 -> 17.10 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 15.77 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 579 -> 570 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -44,16 +44,18 @@ def merge_latest(
     return newest.select(*keys, *summed, "newest.*").select(*versions.columns)
 
 
-def row_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
+def row_differences(actual: DataFrame, expected: DataFrame, expected_count: int | None = None) -> DataFrame:
     """The distinct rows that occur unequally often: `side` is 'extra' or 'missing', `copies` the difference.
 
     Whole rows seldom repeat, so aggregating before the shuffle would only hold each split in memory. They are counted
-    instead, and dealt to as many tasks as their number needs.
+    instead, and dealt to as many tasks as their number needs. A known `expected_count` saves counting that side;
+    it only sizes the tasks.
     """
     signed = actual.withColumn("_surplus", F.lit(1)).unionByName(expected.withColumn("_surplus", F.lit(-1)))
+    row_count = signed.count() if expected_count is None else actual.count() + expected_count
     surplus = F.col("_surplus")
     return (
-        merge_additive(portion(signed, actual.columns, signed.count()), actual.columns)
+        merge_additive(portion(signed, actual.columns, row_count), actual.columns)
         .where(surplus != 0)
         .select(
             *actual.columns,

@@ -61,11 +61,15 @@ class Output:
         self._folder = Folder(spark, root)
         self._meta = Metadata(self._folder)
 
-    def replace(self, write: Callable[[str], None]) -> str:
-        """Let `write` fill a new folder, make that the current one, and return its path."""
+    def replace(self, write: Callable[[str], None], details: Callable[[], dict] = dict) -> str:
+        """Let `write` fill a new folder, make that the current one, and return its path.
+
+        What `details` returns after the write is kept for as long as that result is the current one.
+        """
         name = f"load={uuid.uuid4().hex}"
         write(self._folder.reserve(name))
-        old, _ = self._meta.update(lambda _: {"current": name})
+        document = details() | {"current": name}
+        old, _ = self._meta.update(lambda _: document)
         if old:
             self._folder.remove_if_made_here(old["current"])
         return self._folder.path(name)
@@ -77,6 +81,10 @@ class Output:
             raise FileNotFoundError(f"nothing has been saved in {self._folder.root}")
         return self._folder.path(document["current"])
 
+    def detail(self, name: str) -> object:
+        """One of the details that were saved with the current result, or None."""
+        return self._meta.read().get(name)
+
     def obsolete(self) -> list[str]:
         """Replaced or unfinished results that earlier runs left behind."""
         current = self._meta.read().get("current")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lanewise.functions.text import filled
 from lanewise.operators.merging import row_differences
@@ -55,17 +56,21 @@ def export(warehouse: Warehouse, name: str, rows: DataFrame | str) -> DataFrame:
     """Save `rows`, or the result of a SELECT, as the snapshot `name` and return it as read back.
 
     An earlier snapshot of that name is replaced. Spark sorts by ranges, so ordered rows are written by many tasks.
+    The rows are counted as they are written, which saves each comparison a pass over the files.
     """
     output = warehouse.output("snapshots", name)
     if isinstance(rows, str):
         rows = warehouse.catalog().select(rows)
-    return read_csv(warehouse.spark, output.replace(partial(write_csv, rows)), rows.schema)
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    return read_csv(warehouse.spark, output.replace(partial(write_csv, counted), lambda: written.get), rows.schema)
 
 
 def compare(warehouse: Warehouse, name: str, rows: DataFrame) -> Comparison:
     """Compare `rows` with the saved snapshot `name` as multisets, so that order does not matter but repeats do."""
-    saved = read_csv(warehouse.spark, warehouse.output("snapshots", name).path(), rows.schema)
-    differences = cut_lineage(row_differences(rows, saved))
+    output = warehouse.output("snapshots", name)
+    saved = read_csv(warehouse.spark, output.path(), rows.schema)
+    differences = cut_lineage(row_differences(rows, saved, output.detail("rows")))
     matches = differences.isEmpty()
     log.info("the rows %s the snapshot %s", "match" if matches else "differ from", name)
     return Comparison(matches, differences)

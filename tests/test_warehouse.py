@@ -18,6 +18,7 @@ from lanewise.operators.filters import time_lookback, time_range
 from lanewise.operators.incidents import stored_service_minute
 from lanewise.plans.expected import expected_sql
 from lanewise.plans.inputs import registered_lanes
+from lanewise.sources.csv_files import read_csv, write_csv
 from lanewise.sources.datasets import read_table
 from lanewise.sources.tables import Scope
 from lanewise.warehouse import dashboard, enrichment, facts, gates, ingest, layers, maintenance, snapshots
@@ -202,6 +203,40 @@ def test_comparing_with_a_snapshot_counts_copies(spark, warehouse):
     assert set(rows_of(changed.differences)) == {("a", "missing", 2), (None, "extra", 1)}
 
 
+def test_a_comparison_reads_the_snapshot_once(spark, warehouse, monkeypatch):
+    rows, rows_read = spark.range(50), spark.sparkContext.accumulator(0)
+    snapshots.export(warehouse, "numbers", rows)
+
+    def tally(row):
+        rows_read.add(1)
+        return row
+
+    monkeypatch.setattr(snapshots, "read_csv", lambda *source: read_csv(*source).rdd.map(tally).toDF(rows.schema))
+    assert snapshots.compare(warehouse, "numbers", rows).matches
+    assert rows_read.value == 50
+
+
+@pytest.mark.parametrize("letters", [[], [None, None, "", "a", "a"]])
+def test_a_snapshot_keeps_its_row_count_and_compares_alike_without_it(spark, warehouse, letters):
+    rows, output = frame(spark, "letter string", zip(letters)), warehouse.output("snapshots", "letters")
+    current = rows.union(frame(spark, "letter string", [(None,)]))
+
+    snapshots.export(warehouse, "letters", rows.orderBy("letter"))
+    assert output.detail("rows") == len(letters)
+    assert rows_of(snapshots.compare(warehouse, "letters", current).differences) == [(None, "extra", 1)]
+
+    output.replace(lambda path: write_csv(rows, path))
+    assert output.detail("rows") is None
+    assert rows_of(snapshots.compare(warehouse, "letters", current).differences) == [(None, "extra", 1)]
+
+
+def test_a_snapshot_that_proves_empty_after_its_shuffle_has_no_rows(spark, warehouse):
+    none = snapshots.parsed_rows(read_table(spark, data_dir("sf0.001"), "parsed_events").where("length(ns) < 0"))
+    assert snapshots.export(warehouse, "none", none).isEmpty()
+    assert warehouse.output("snapshots", "none").detail("rows") == 0
+    assert snapshots.compare(warehouse, "none", none).matches
+
+
 def test_a_snapshot_needs_a_name(spark, warehouse):
     with pytest.raises(ValueError, match="snapshot name"):
         snapshots.export(warehouse, "", spark.range(1))
